@@ -1,10 +1,14 @@
-"""Comparing query results with DuckDB."""
+"""Ways to compare results: with DuckDB, with plain rows and with written files."""
 
+import io
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from wordpairs.queries.sql import load_sql
@@ -35,11 +39,38 @@ def _canonical(table: pa.Table) -> pd.DataFrame:
     return frame
 
 
-def assert_matches_sql(result: DataFrame, sql: str, tables: str) -> None:
+def assert_matches_sql(result: pa.Table, sql: str, tables: str) -> None:
     """The result has the statement's columns, types and rows: doubles to nine digits, all else exactly."""
-    actual, expected = _canonical(result.toArrow()), _canonical(connect(tables).sql(sql).to_arrow_table())
+    actual, expected = _canonical(result), _canonical(connect(tables).sql(sql).to_arrow_table())
     assert list(actual.dtypes.items()) == list(expected.dtypes.items())
     pd.testing.assert_frame_equal(
         actual.select_dtypes(exclude="float"), expected.select_dtypes(exclude="float"), check_exact=True
     )
     pd.testing.assert_frame_equal(actual.select_dtypes("float"), expected.select_dtypes("float"), rtol=1e-9, atol=1e-11)
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as sorted tuples. Nulls sort last."""
+    rows = (result.select(*columns) if columns else result).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
+
+
+def close_to(rows: Iterable[tuple], tolerance: float = 1e-9) -> list:
+    """Sorted rows that equal those of `rows_of` if their doubles are within the tolerance."""
+    return [
+        tuple(pytest.approx(value, rel=0, abs=tolerance) if isinstance(value, float) else value for value in row)
+        for row in sorted(rows)
+    ]
+
+
+def lines_in(folder: Path | str) -> list[str]:
+    """The lines of a folder's text files, read one after another in name order."""
+    return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text("utf-8").splitlines()]
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run the query and return the physical plan that adaptive execution ended with."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]

@@ -1,5 +1,7 @@
 """Each decade's words as a network whose links are pairs. All decades are worked on at once."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,38 +19,61 @@ def _link_nodes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(sources, ["decade", "w1"]).join(targets, ["decade", "w2"])
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every `node` at an end, `a` or `b`, of an edge between long ids the label of its `component`.
+def _merge_within_blocks(blocked_edges: DataFrame) -> DataFrame:
+    """Give each `node` a new id, `merged`, after the smallest node that it reaches inside one of its blocks."""
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into the smallest
-    hash in its neighbourhood, which shrinks the graph by a constant factor: even a long chain takes only
-    logarithmically many steps. XXH64 of a single long is a bijection, so distinct nodes never collide.
+    # Nested, so that Spark ships it by value and workers need not have this package.
+    def smallest_reachable(block: pa.Table) -> pa.Table:
+        nodes, ends = np.unique([block["a"].to_numpy(), block["b"].to_numpy()], return_inverse=True)
+        roots = np.arange(len(nodes))
+        low, high = np.sort(ends.reshape(2, -1), axis=0)
+        while (low != high).any():
+            np.minimum.at(roots, high, low)
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+            low, high = np.sort([roots[low], roots[high]], axis=0)
+        return pa.table({"node": nodes, "smallest": nodes[roots]})
+
+    reached = blocked_edges.groupBy("decade", "block").applyInArrow(smallest_reachable, "node bigint, smallest bigint")
+    # XXH64 of a single long is a bijection: it shuffles the order for the next step and never collides.
+    return reached.groupBy("node").agg(F.xxhash64(F.min("smallest")).alias("merged"))
+
+
+def connected_components(edges: DataFrame, block_size: int) -> DataFrame:
+    """Label every `node` at an end, `a` or `b`, of a decade's edges with its `component`. Nodes are long ids.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). A step deals the edges into blocks of
+    about `block_size` and merges the nodes that a block connects. That shrinks the graph by a constant
+    factor, so even a long chain takes logarithmically many steps until one block holds all that is left.
     """
-    edges = materialize(edges)
     mergers = []
-    while not mergers or not edges.isEmpty():
-        ends = edges.selectExpr("explode(array(a, b)) AS node", "least(xxhash64(a), xxhash64(b)) AS merged")
-        merger = materialize(ends.groupBy("node").agg(F.min("merged").alias("merged")))
+    while True:
+        edges = materialize(edges)
+        sizes = edges.groupBy("decade").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+        blocked = DECADE.attach(edges, sizes).selectExpr("decade", "pmod(hash(a, b), n_blocks) AS block", "a", "b")
+        merger = materialize(_merge_within_blocks(blocked))
+        if sizes.where("n_blocks > 1").isEmpty():
+            break
         mergers.append(merger)
-        renamed = edges.join(merger.toDF("a", "new_a"), "a").join(merger.toDF("b", "new_b"), "b").where("new_a <> new_b")
-        edges = materialize(renamed.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct())
+        moved = edges.join(merger.toDF("a", "x"), "a").join(merger.toDF("b", "y"), "b").where("x <> y")
+        edges = moved.selectExpr("decade", "least(x, y) AS a", "greatest(x, y) AS b").distinct()
 
     # A component is named by the step in which it became one node, and by that node. Labels pass back
     # from the smallest graph to the largest.
-    labels = mergers.pop().selectExpr("node", f"{len(mergers)} AS step", "merged AS root")
-    while mergers:
-        labelled = mergers.pop().join(labels.withColumnRenamed("node", "merged"), "merged", "left")
-        labels = labelled.selectExpr("node", f"coalesce(step, {len(mergers)}) AS step", "coalesce(root, merged) AS root")
-    return labels.selectExpr("node", "concat_ws(':', step, root) AS component")
+    labels = merger.selectExpr("node", f"concat_ws(':', {len(mergers)}, merged) AS component")
+    for step, merger in reversed(list(enumerate(mergers))):
+        labelled = merger.join(labels.toDF("merged", "component"), "merged", "left")
+        labels = labelled.selectExpr("node", f"coalesce(component, concat_ws(':', {step}, merged)) AS component")
+    return labels
 
 
-def word_families(collocations: DataFrame) -> DataFrame:
+def word_families(collocations: DataFrame, block_size: int = 200_000) -> DataFrame:
     """Group each decade's words into families linked by collocations, each named by its first word."""
-    pairs = materialize(collocations.select(DECADE_PAIR))
+    pairs = collocations.select(DECADE_PAIR)
     words = by_word(pairs).select("decade", "word").distinct()
     nodes = materialize(words.withColumn("node", F.monotonically_increasing_id()))
-    edges = _link_nodes(pairs, nodes).selectExpr("source.node AS a", "target.node AS b")
-    members = materialize(nodes.join(connected_components(edges), "node"))
+    edges = _link_nodes(pairs, nodes).selectExpr("decade", "source.node AS a", "target.node AS b")
+    members = materialize(nodes.join(connected_components(edges, block_size), "node"))
     families = members.groupBy("component").agg(F.min("word").alias("family"), F.count("*").alias("family_size"))
     return join_aggregate(members, families, ["component"]).select("decade", "word", "family", "family_size")
 
@@ -104,8 +129,9 @@ def word_centrality(scores: DataFrame, steps: int = 20, damping: float = 0.85, s
     values = hubs.selectExpr("hub AS node", "hub_slices AS slices", "1 / n_words AS value")
     for step in range(1, steps + 1):
         copies = values.selectExpr("node", "explode(sequence(0, slices - 1)) AS slice", "value")
-        sent = transfers.join(copies, ["node", "slice"])
-        values = sent.groupBy("target", "target_slices").agg(F.expr("sum(share * value)")).toDF("node", "slices", "value")
+        # Steps between checkpoints share one shuffle of the transfers, and a hash join need not sort it.
+        received = transfers.join(copies.hint("shuffle_hash"), ["node", "slice"]).groupBy("target", "target_slices")
+        values = received.agg(F.expr("sum(share * value)")).toDF("node", "slices", "value")
         if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
             values = materialize(values)
 

@@ -7,14 +7,12 @@ from wordpairs.functions.measures import reaches
 from wordpairs.functions.words import is_word
 from wordpairs.operators.cleaning import flag_words
 from wordpairs.operators.counting import with_totals, word_counts
-from wordpairs.operators.joins import DECADE_PAIR, PAIR, Scope
+from wordpairs.operators.joins import DECADE_PAIR, PAIR, PERIOD
 from wordpairs.operators.ranking import top_k
 from wordpairs.operators.scoring import with_npmi
 from wordpairs.operators.text import dated_tokens, mark_without_overlap, token_places
 from wordpairs.sources.scratch import materialize
 
-_ALL_YEARS = Scope(("period",), bounded=True)
-
 
 def find_hits(pages: DataFrame, collocations: DataFrame) -> DataFrame:
     """Every `page_id` and `position` at which a collocation of the page's decade stands."""
@@ -87,8 +85,8 @@ def _first_units(pages: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 def _cohesive_pairs(units: DataFrame, min_count: int, min_npmi: float) -> DataFrame:
     counted = units.where("w2 IS NOT NULL").groupBy(PAIR).agg(F.count("*").alias("c12"))
-    counts = materialize(counted.withColumn("period", F.lit(0)))
-    scored = with_npmi(with_totals(counts, materialize(word_counts(counts, _ALL_YEARS)), _ALL_YEARS))
+    counts = materialize(counted.withColumn("period_start", F.lit(0)))
+    scored = with_npmi(with_totals(counts, materialize(word_counts(counts, PERIOD)), PERIOD))
     return scored.where((F.col("c12") >= min_count) & reaches("npmi", min_npmi)).selectExpr(*PAIR, "true AS cohesive")
 
 
@@ -121,6 +119,6 @@ def grow_phrases(
     units = _first_units(pages, stopwords)
     for _ in range(passes):
         units = materialize(units)
-        units = _fuse(units, _cohesive_pairs(units, min_count, min_npmi))
+        units = _fuse(units, materialize(_cohesive_pairs(units, min_count, min_npmi)))
     phrases = units.where("contains(w1, ' ')").groupBy(F.col("w1").alias("phrase")).count()
     return phrases.selectExpr("phrase", "size(split(phrase, ' ')) AS n_words", "count AS occurrences")

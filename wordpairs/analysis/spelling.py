@@ -45,23 +45,22 @@ def split_words(collocations: DataFrame, words: DataFrame) -> DataFrame:
 def one_letter_apart(vocabulary: DataFrame) -> DataFrame:
     """From distinct `word` and `is_target`, each `target` with every `variant` that is one edit away.
 
-    Each word is keyed by its spellings with one blank, put over a letter or between two. Words one edit
-    apart share a key, and a key belongs to at most one word per letter of the alphabet and one shorter
-    word, so no bucket grows with the corpus. Keys and words travel as hashes, since a word has as many
-    keys as letters; the final comparison removes any chance match.
+    A word is keyed by itself and by its spellings with one letter left out, so words one edit apart share a
+    key. A key has only as many words as there are ways to add a letter, however large the corpus. Keys and
+    words travel as hashes, since a word has as many keys as letters; the final comparison is exact.
     """
     words = materialize(vocabulary.withColumn("id", F.xxhash64("word")))
-    cuts = words.selectExpr("*", "explode(sequence(0, length(word))) AS at")
-    blanks = cuts.selectExpr("*", "explode(array(0, 1)) AS covered").where("at + covered <= length(word)")
-    keys = blanks.selectExpr(
-        "id", "is_target", "xxhash64(left(word, at), substring(word, at + covered + 1)) AS key"
+    # Leaving out any letter of a run gives the same key, so only the first is tried.
+    gaps = words.selectExpr("*", "explode(sequence(0, length(word))) AS at").where(
+        "at = 0 OR substring(word, at, 1) <> substring(word, at + 1, 1)"
     )
+    keys = gaps.selectExpr("id", "is_target", "xxhash64(left(word, at) || substring(word, at + 2)) AS key")
     targets = keys.where("is_target").selectExpr("key", "id AS target_id")
-    near = keys.select("key", "id").join(targets, "key").select("id", "target_id").distinct()
+    near = keys.select("key", "id").join(targets, "key").where("id <> target_id").drop("key").distinct()
     spelt = near.join(words.selectExpr("id", "word AS variant"), "id").join(
         words.selectExpr("id AS target_id", "word AS target"), "target_id"
     )
-    return spelt.where("variant <> target AND levenshtein(variant, target, 1) = 1").select("target", "variant")
+    return spelt.where("levenshtein(variant, target, 1) = 1").select("target", "variant")
 
 
 def misread_variants(counts: DataFrame, collocations: DataFrame, min_length: int = 5, min_ratio: int = 5) -> DataFrame:

@@ -12,10 +12,10 @@ COUNT_FIELD = 3
 BOOKS_FIELD = 5
 
 # The parts of a line, as regular expressions. Eighteen digits always fit 64 bits.
-_PAIR = r"[^ \t]*+ [^ \t]++ *+"
+_PAIR = r"[^ \t]* [^ \t]+ *"
 _YEAR = r"[0-9]{1,4}"
 _COUNT = r"[0-9]{1,18}"
-_ANY_FIELD = r"[^\t]*+"
+_ANY_FIELD = r"[^\t]*"
 _FIELD_END = r"(?:\t|\z)"
 
 
@@ -25,7 +25,7 @@ def _starts_with(pattern: str) -> Column:
 
 def has_three_fields() -> Column:
     """Whether anything but tabs follows the second field."""
-    return _starts_with(rf"{_ANY_FIELD}\t{_ANY_FIELD}\t++[^\t]")
+    return _starts_with(rf"{_ANY_FIELD}\t{_ANY_FIELD}\t+[^\t]")
 
 
 def has_two_words() -> Column:
@@ -33,9 +33,10 @@ def has_two_words() -> Column:
     return _starts_with(rf"{_PAIR}\t")
 
 
-def is_record() -> Column:
-    """Whether the line holds two words, a readable year and a readable count."""
-    return _starts_with(rf"{_PAIR}\t{_YEAR}\t{_COUNT}{_FIELD_END}")
+def is_record(alphabet: str | None = None) -> Column:
+    """Whether the line holds two words, in the `alphabet` if one is given, a readable year and a readable count."""
+    pair = rf"(?:{alphabet}) (?:{alphabet}) *" if alphabet else _PAIR
+    return _starts_with(rf"{pair}\t{_YEAR}\t{_COUNT}{_FIELD_END}")
 
 
 def rejection_reason() -> Column:

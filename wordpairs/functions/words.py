@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An alphabet is a regular expression that a whole word must match.
+# An alphabet is a regular expression that a whole word must match. It matches no white space.
 ENGLISH = "[a-zA-Z]+"
 HEBREW = r"[א-ת]+"
 LETTERS = r"\p{L}+"

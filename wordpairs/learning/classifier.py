@@ -1,7 +1,7 @@
 """Telling good collocations from names and scanning junk, learned from human verdicts."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,18 +42,21 @@ def with_roles(pairs: DataFrame, reviews: DataFrame, hold_out_one_in: int = 5) -
     A pair's first review settles its role in all decades, so no spelling is both learned and tested.
     """
     first_reviews = reviews.groupBy(PAIR).agg(F.min("review_id").alias("first_review"))
-    role = f"CASE WHEN verdict IS NULL THEN 'unlabelled' WHEN first_review % {hold_out_one_in} = 0 THEN 'test' ELSE 'train' END"
+    role = f"IF(verdict IS NULL, 'unlabelled', IF(first_review % {hold_out_one_in} = 0, 'test', 'train'))"
     labelled = pairs.join(verdicts(reviews).join(first_reviews, PAIR), DECADE_PAIR, "left")
     return labelled.selectExpr(*pairs.columns, "verdict", f"{role} AS role")
 
 
 def rate_collocations(described: DataFrame, reviews: DataFrame) -> DataFrame:
     """Give every collocation `p_good`, by logistic regression. It is 0.5 unless both verdicts can be learned."""
-    rows = materialize(with_roles(described, reviews)).withColumn("features", array_to_vector("features"))
-    training = rows.where("role = 'train'").withColumn("label", F.expr("double(verdict = 'GOOD')"))
-    if training.select("label").distinct().count() < 2:
-        rated = rows.withColumn("p_good", F.lit(0.5))
-    else:
-        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-        rated = model.transform(rows).withColumn("p_good", vector_to_array("probability")[1])
-    return rated.select(*DECADE_PAIR, "verdict", "role", "p_good")
+    rows = materialize(with_roles(described, reviews))
+    training = rows.where("role = 'train'").select(
+        array_to_vector("features").alias("features"), F.expr("double(verdict = 'GOOD') AS label")
+    )
+    log_odds = "0D"
+    if training.select("label").distinct().count() == 2:
+        # With so few features, reweighted least squares needs a tenth of the passes of gradient methods.
+        model = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3).fit(training)
+        terms = (f"{weight}D * features[{at}]" for at, weight in enumerate(model.coefficients.toArray()))
+        log_odds = " + ".join([f"{model.intercept}D", *terms])
+    return rows.selectExpr(*DECADE_PAIR, "verdict", "role", f"1 / (1 + exp(-({log_odds}))) AS p_good")

@@ -69,7 +69,7 @@ def _first_guess(cells: DataFrame, row_key: list[str], width: int) -> DataFrame:
 
 
 def project_rows(
-    cells: DataFrame, row_key: list[str], dimensions: int, tolerance: float = 0.02, max_passes: int = 12
+    cells: DataFrame, row_key: list[str], dimensions: int, tolerance: float = 0.03, max_passes: int = 12
 ) -> DataFrame:
     """Each row of a stored matrix as a `vector` on its leading right singular directions, with its `n_cells`.
 

@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordpairs.operators.counting import by_word, with_totals, word_counts
-from wordpairs.operators.joins import PAIR, Scope
+from wordpairs.operators.joins import PAIR, PERIOD
 from wordpairs.operators.ranking import top_k
 from wordpairs.operators.scoring import with_npmi
 from wordpairs.sources.scratch import materialize
 
-_ALL_TIME = Scope(("period",), bounded=True)
-
 
 def _label_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     firsts = classes.selectExpr("word AS w1", "word_class AS class1")
@@ -35,8 +33,9 @@ def _exchange(labelled: DataFrame, n_classes: int, turn: int) -> DataFrame:
     between = np.full((n_classes, n_classes), 0.5)
     for first, second, count in labelled.groupBy("class1", "class2").sum("c12").collect():
         between[first, second] += count
-    # Per class, the log chance of each following class and then of each preceding class.
-    log_chances = np.log(np.hstack([side / side.sum(axis=1, keepdims=True) for side in (between, between.T)]))
+    # Per class, the log chance of being followed by each class, and then of being preceded by each.
+    company = np.hstack([between, between.T])
+    log_chances = np.log(company / company.sum(axis=1, keepdims=True))
     fits = ", ".join(f"sum(c12 * array({', '.join(f'{x}D' for x in row)})[neighbour])" for row in log_chances.tolist())
     ends = by_word(labelled).selectExpr(
         "word", "c12", "IF(is_first, class1, class2) AS own", f"IF(is_first, class2, {n_classes} + class1) AS neighbour"
@@ -59,8 +58,8 @@ def induce_classes(pairs: DataFrame, n_classes: int = 16, turns: int = 5) -> Dat
 def class_patterns(pairs: DataFrame, classes: DataFrame, n_examples: int = 5) -> DataFrame:
     """Score every two classes that meet as a collocation, and show each by its size and commonest words."""
     between = _label_pairs(pairs, classes).groupBy("class1", "class2").sum("c12").toDF(*PAIR, "c12")
-    counts = materialize(between.withColumn("period", F.lit(0)))
-    patterns = with_npmi(with_totals(counts, word_counts(counts, _ALL_TIME), _ALL_TIME))
+    counts = materialize(between.withColumn("period_start", F.lit(0)))
+    patterns = with_npmi(with_totals(counts, word_counts(counts, PERIOD), PERIOD))
     commonest = top_k(classes, ["word_class"], [F.desc("occurrences"), "word"], n_examples)
     examples = commonest.groupBy("word_class").agg(F.expr("sort_array(collect_list(struct(rank, word))).word"))
     summaries = classes.groupBy("word_class").count().join(examples, "word_class")

@@ -8,13 +8,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordpairs.functions.words import ENGLISH, is_word
+from wordpairs.functions.lines import is_record, record_columns
+from wordpairs.functions.words import ENGLISH
 from wordpairs.operators.joins import PAIR, broadcast_if_small
 from wordpairs.operators.parsing import has_bad_number, split_lines
 
 
 def _both_are_words(alphabet: str) -> Column:
-    return is_word("w1", alphabet) & is_word("w2", alphabet)
+    return F.concat("w1", F.lit(" "), "w2").rlike(rf"\A(?:{alphabet}) (?:{alphabet})\z")
 
 
 def filter_alphabetic(ngrams: DataFrame, alphabet: str = ENGLISH) -> DataFrame:
@@ -35,6 +36,11 @@ def clean_ngrams(ngrams: DataFrame, stopwords: DataFrame, alphabet: str = ENGLIS
     return remove_stopwords(filter_alphabetic(ngrams, alphabet), stopwords)
 
 
+def clean_lines(lines: DataFrame, stopwords: DataFrame, alphabet: str = ENGLISH) -> DataFrame:
+    """The clean records of raw lines. One pattern match per line tests both the layout and the alphabet."""
+    return remove_stopwords(lines.where(is_record(alphabet)).withColumns(record_columns()), stopwords)
+
+
 def respell(ngrams: DataFrame, stopwords: DataFrame, spelling: Callable[[str], Column]) -> tuple[DataFrame, DataFrame]:
     """Bring the records and the stop list alike to one spelling, such as `fold_case`, ahead of cleaning."""
     # A generator stops the optimiser from copying the respelling into every later filter.

@@ -31,6 +31,7 @@ class Scope:
 
 
 DECADE = Scope(("decade",), bounded=True)
+PERIOD = Scope(("period_start",), bounded=True)
 PAIR = ["w1", "w2"]
 DECADE_PAIR = DECADE.key(*PAIR)
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wordpairs.functions.periods import LAST_YEAR, period_start
 from wordpairs.operators.joins import Scope
 
-SLIDING_PERIOD = Scope(("period_start",), bounded=True)
 GRAIN_PERIOD = Scope(("grain", "period_start"), bounded=True)
 
 _GRAIN_YEARS = {"year": 1, "century": 100, "all": LAST_YEAR + 1}

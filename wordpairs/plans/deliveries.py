@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordpairs.functions.words import ENGLISH
-from wordpairs.operators.cleaning import clean_ngrams
+from wordpairs.operators.cleaning import clean_lines
 from wordpairs.operators.counting import bigram_counts, decades_of
 from wordpairs.operators.joins import DECADE_PAIR
-from wordpairs.operators.parsing import parse_ngrams
 from wordpairs.sources.scratch import materialize
 from wordpairs.sources.stored_table import Batch, StoredTable
 
@@ -23,7 +22,7 @@ class PairCountStore:
         batch = Batch(delivery)
         if self.table.has_applied(batch):
             return False
-        counts = bigram_counts(clean_ngrams(parse_ngrams(lines, on_error="drop"), stopwords, alphabet))
+        counts = bigram_counts(clean_lines(lines, stopwords, alphabet))
         news = counts.withColumns({"delivery": F.lit(delivery), "added": F.col("c12"), "status": F.lit("inserted")})
         if not self.table.exists():
             self.table.replace(news, batch)

@@ -5,7 +5,7 @@ No job overwrites its output folder, and a folder is marked complete only after
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordpairs.functions.words import ENGLISH
@@ -53,11 +53,10 @@ def _count_corpus(spark: SparkSession, corpus: CorpusInput, output: str) -> tupl
         .groupBy(*DECADE_PAIR, "reason", F.expr("IF(reason IS NULL, NULL, line) AS line"))
         .agg(F.expr("sum(IF(reason IS NULL, occurrences, 1)) AS total"))
     )
-    seen = Observation()
     rejected = tally.where("reason IS NOT NULL").selectExpr("line", "reason", "total AS copies")
-    counted = rejected.observe(seen, F.expr("coalesce(sum(copies), 0) AS n_rejected"))
-    counted.write.parquet(f"{output}/{REJECTED_FOLDER}")
-    return tally.where("reason IS NULL").selectExpr(*DECADE_PAIR, "total AS c12"), seen.get["n_rejected"]
+    rejected.write.parquet(f"{output}/{REJECTED_FOLDER}")
+    n_rejected = rejected.agg(F.sum("copies")).first()[0] or 0
+    return tally.where("reason IS NULL").selectExpr(*DECADE_PAIR, "total AS c12"), n_rejected
 
 
 def run_extraction(spark: SparkSession, corpus: CorpusInput, output: str, thresholds: Thresholds) -> int:

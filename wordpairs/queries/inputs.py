@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 
 from wordpairs.functions.words import ENGLISH
-from wordpairs.operators.cleaning import classify_lines, clean_ngrams
+from wordpairs.operators.cleaning import classify_lines, clean_lines
 from wordpairs.operators.counting import all_time_counts, bigram_counts
 from wordpairs.operators.parsing import parse_ngrams
 from wordpairs.operators.selection import Thresholds
@@ -30,7 +30,7 @@ class Inputs(Tables):
 
     def clean_records(self) -> DataFrame:
         """The records that pass the word filters."""
-        return clean_ngrams(self.records(), self.stopwords())
+        return clean_lines(self.read("bigram_lines"), self.stopwords())
 
     def counts(self, *more: Column) -> DataFrame:
         """Stored pair counts per decade, along with any `more` aggregates."""

@@ -7,7 +7,7 @@ from wordpairs.functions.words import LETTERS, LETTERS_AND_MARKS, compose_accent
 from wordpairs.operators import periods
 from wordpairs.operators.cleaning import clean_ngrams, respell
 from wordpairs.operators.counting import pair_counts
-from wordpairs.operators.joins import DECADE_PAIR, PAIR, Scope
+from wordpairs.operators.joins import DECADE_PAIR, PAIR, PERIOD, Scope
 from wordpairs.operators.ranking import top_k_per_decade
 from wordpairs.operators.text import dated_tokens, pages_to_ngrams, place_records, tokenize
 from wordpairs.plans.intake import accept_typed_corpus
@@ -60,7 +60,7 @@ def any_script_collocations(spark: SparkSession, tables: str) -> DataFrame:
 
 def sliding_period_top_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """The ten strongest pairs of overlapping ten-year periods, which catch phrases on a decade's edge."""
-    return strongest_pairs(periods.in_sliding_periods(Inputs(spark, tables).clean_records()), periods.SLIDING_PERIOD)
+    return strongest_pairs(periods.in_sliding_periods(Inputs(spark, tables).clean_records()), PERIOD)
 
 
 def multi_grain_top_pairs(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,7 +12,7 @@ _KEY_TYPES = {"decade": "int", "w1": "string", "w2": "string"}
 # How a value of each type is spelt. Positive exponents are short, so that every score is finite.
 _SPELLINGS = {
     "int": r"[0-9]{1,4}",
-    "string": r"[^ \t]++",
+    "string": r"[^ \t]+",
     "bigint": r"[0-9]{1,19}",
     "double": r"[+-]?(?:[0-9]{1,19}(?:\.[0-9]*)?|\.[0-9]+)(?:[eE](?:-[0-9]+|\+?0*[0-9]{1,2}))?",
 }

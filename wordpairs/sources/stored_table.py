@@ -64,14 +64,19 @@ class StoredTable:
         return {folder.partition("/")[0] for folder in self._manifest().folders}
 
     def read(self, with_version: bool = False) -> DataFrame:
-        """The rows in force now; later changes do not affect the result. `_version` tells who wrote a row."""
+        """The rows in force now; later changes do not affect the result. `_version` numbers the changes."""
         manifest = self._manifest()
         if manifest.schema is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         schema = StructType.fromJson(manifest.schema)
-        columns = [*schema.names, "int(substring_index(_write, '-', 1)) AS _version"] if with_version else schema.names
+        version = ["int(substring_index(_write, '-', 1)) AS _version"] if with_version else []
         reader = self.spark.read.option("basePath", self.path).schema(StructType([*schema]).add("_write", "string"))
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in manifest.folders)).selectExpr(*columns)
+        files = reader.parquet(*(f"{self.path}/{folder}" for folder in manifest.folders))
+        return files.selectExpr(*schema.names, *version)
+
+    def read_last_change(self) -> DataFrame:
+        """The rows that the latest change wrote."""
+        return self.read(with_version=True).where(F.col("_version") == self._manifest().version).drop("_version")
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless `batch` has been applied before."""

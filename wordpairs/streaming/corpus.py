@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordpairs.functions.words import ENGLISH
-from wordpairs.operators.cleaning import classify_lines, clean_ngrams
+from wordpairs.operators.cleaning import classify_lines, clean_lines
 from wordpairs.operators.counting import bigram_counts, decades_of
 from wordpairs.operators.joins import DECADE_PAIR, PAIR
 from wordpairs.operators.parsing import parse_ngrams, split_lines
@@ -20,17 +20,13 @@ from wordpairs.sources.stored_table import Batch, KeyedTable, StoredTable
 from wordpairs.streaming.job import StreamJob, await_all
 
 
-def _clean_records(lines: DataFrame, stopwords: DataFrame, alphabet: str) -> DataFrame:
-    return clean_ngrams(parse_ngrams(lines, on_error="drop"), stopwords, alphabet)
-
-
 def keep_pair_counts(job: StreamJob, lines: DataFrame, stopwords: DataFrame, alphabet: str = ENGLISH) -> KeyedTable:
     """Keep each decade's pair counts. Lines that do not parse go to the job's `quarantine` folder."""
     table = KeyedTable(job.table("counts"), DECADE_PAIR)
-    counts = bigram_counts(_clean_records(lines, stopwords, alphabet), F.count("*").alias("n_records"))
+    counts = bigram_counts(clean_lines(lines, stopwords, alphabet), F.count("*").alias("n_records"))
     rejected = split_lines(lines).where("reason IS NOT NULL").select(*lines.columns, "reason")
     await_all(
-        job.start_upserts(counts, "counts", table),
+        job.start(counts, "counts", table),
         job.writer(rejected, "quarantine").start(f"{job.folder}/quarantine", format="parquet"),
     )
     return table
@@ -48,15 +44,13 @@ def keep_top_collocations(
     published = job.table("top")
     published.create_if_absent("decade int, rank int, w1 string, w2 string, npmi double")
 
-    def publish(changes: DataFrame, batch: Batch) -> None:
-        changes = materialize(changes)
-        counts.upsert(changes, batch)
-        touched = F.col("decade").isin(decades_of(changes))
+    def publish(batch: Batch) -> None:
+        touched = F.col("decade").isin(decades_of(counts.log.read_last_change()))
         best = top_k_per_decade(Mining(materialize(counts.read().where(touched)), thresholds).collocations, k)
         others = published.read().where(~touched)
         published.replace(others.union(best.select(others.columns)), batch)
 
-    await_all(job.start(bigram_counts(_clean_records(lines, stopwords, alphabet)), "top", publish))
+    await_all(job.start(bigram_counts(clean_lines(lines, stopwords, alphabet)), "counts", counts, then=publish))
     return published
 
 
@@ -66,16 +60,14 @@ def keep_distinct_records(job: StreamJob, lines: DataFrame) -> KeyedTable:
     Rows with equal `record_id` and `line` are copies of one record, however far apart they arrive.
     """
     sums = [F.sum("n_records").alias("n_records"), F.sum("occurrences").alias("occurrences")]
-    totals = KeyedTable(job.table("totals"), ["year"], combine=sums)
+    records, totals = job.table("records"), KeyedTable(job.table("totals"), ["year"], combine=sums)
     totals.log.create_if_absent("year int, n_records bigint, occurrences bigint")
 
-    def store(records: DataFrame, batch: Batch) -> None:
-        records = materialize(records)
-        job.table("records").append(records, batch)
-        totals.upsert(records.withColumn("n_records", F.lit(1)).groupBy("year").agg(*sums), batch)
+    def add_to_totals(batch: Batch) -> None:
+        totals.upsert(records.read_last_change().withColumn("n_records", F.lit(1)).groupBy("year").agg(*sums), batch)
 
     distinct = parse_ngrams(lines.select("record_id", "line"), on_error="drop").dropDuplicates(["record_id", "line"])
-    await_all(job.start(distinct, "records", store))
+    await_all(job.start(distinct, "records", records, then=add_to_totals))
     return totals
 
 
@@ -92,7 +84,7 @@ def keep_intake_health(job: StreamJob, lines: DataFrame, stopwords: DataFrame, a
             F.expr("count_if(reason IS NULL AND clean_words) AS n_clean"),
         )
     )
-    await_all(job.start_upserts(hours.selectExpr("window.start AS hour_start", "* EXCEPT (window)"), "health", table))
+    await_all(job.start(hours.selectExpr("window.start AS hour_start", "* EXCEPT (window)"), "health", table))
     return table
 
 
@@ -105,7 +97,7 @@ def keep_first_attestations(
     values are new get written.
     """
     table = KeyedTable(job.table("attestations"), PAIR)
-    evidence = _clean_records(lines, stopwords, alphabet).where("occurrences > 0")
+    evidence = clean_lines(lines, stopwords, alphabet).where("occurrences > 0")
     # In a stream, the current timestamp is fixed for a batch, also when that batch is run again.
     stamped = evidence.withColumn("batch_time", F.current_timestamp())
     extremes = stamped.groupBy(PAIR).agg(
@@ -115,5 +107,5 @@ def keep_first_attestations(
     news = extremes.where("current_timestamp() IN (earliest.batch_time, latest.batch_time)").selectExpr(
         *PAIR, "earliest.year AS first_year", "-latest.negated_year AS last_year", "earliest.record_id"
     )
-    await_all(job.start_upserts(news, "attestations", table))
+    await_all(job.start(news, "attestations", table))
     return table

@@ -10,5 +10,5 @@ from wordpairs.streaming.job import StreamJob, await_all
 def keep_latest_corrections(job: StreamJob, corrections: DataFrame) -> KeyedTable:
     """Keep the correction in force per pair and year. A deletion keeps its row, so no older count revives it."""
     table = KeyedTable(job.table("corrections"), YEARLY_KEY)
-    await_all(job.start_upserts(winning_corrections(corrections), "corrections", table))
+    await_all(job.start(winning_corrections(corrections), "corrections", table))
     return table

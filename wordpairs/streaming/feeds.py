@@ -1,5 +1,7 @@
 """Feeds: folders in which Parquet files keep arriving."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -10,7 +12,9 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType | str, files_
 
 
 def replay_as_feed(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Copy a stored table to a new feed and stream it in so many batches, to backfill a streaming job."""
-    files_per_batch = max(1, table.rdd.getNumPartitions())
-    table.repartition(batches * files_per_batch).write.parquet(folder)
-    return read_feed(table.sparkSession, folder, table.schema, files_per_batch)
+    """Copy a stored table to a new feed and stream it in about so many batches, to backfill a streaming job."""
+    spark = table.sparkSession
+    rows_per_file = math.ceil(table.count() / (batches * max(1, table.rdd.getNumPartitions())))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    return read_feed(spark, folder, table.schema, math.ceil(n_files / batches))

@@ -33,23 +33,24 @@ class StreamJob:
         writer = rows.writeStream.option("checkpointLocation", f"{self.folder}/progress/{name}")
         return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
 
-    def start(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, Batch], None]) -> StreamingQuery:
-        """Hand the new or changed rows of every batch to `handle`, which must read them all."""
-        writer = self.writer(rows, name).outputMode("update")
-        return writer.foreachBatch(lambda changes, number: handle(changes, Batch(name, number))).start()
-
-    def start_upserts(self, rows: DataFrame, name: str, table: KeyedTable) -> StreamingQuery:
-        """Upsert the changed rows of every batch into a table."""
-
-        def upsert(changes: DataFrame, batch: Batch) -> None:
-            if table.log.has_applied(batch):
+    def start(
+        self, rows: DataFrame, name: str, table: StoredTable | KeyedTable, then: Callable[[Batch], None] | None = None
+    ) -> StreamingQuery:
+        """Append or upsert the new and changed rows of every batch, and `then` update whatever follows from them."""
+        log, store = (table.log, table.upsert) if isinstance(table, KeyedTable) else (table, table.append)
+
+        def handle(changes: DataFrame, number: int) -> None:
+            batch = Batch(name, number)
+            if log.has_applied(batch):
                 # Spark's own state advances only if the batch is computed.
                 changes.write.format("noop").mode("append").save()
             else:
-                table.upsert(changes, batch)
+                store(changes, batch)
+            if then:
+                then(batch)
 
-        table.log.create_if_absent(rows.schema)
-        return self.start(rows, name, upsert)
+        log.create_if_absent(rows.schema)
+        return self.writer(rows, name).outputMode("update").foreachBatch(handle).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -33,8 +33,9 @@ def keep_sightings(job: StreamJob, pages: DataFrame, collocations: DataFrame) ->
     table = KeyedTable(job.table("sightings"), DECADE_PAIR, combine)
     table.log.create_if_absent(places.schema)
 
-    def record(batch_places: DataFrame, batch: Batch) -> None:
-        table.upsert(batch_places.groupBy(DECADE_PAIR).agg(*combine).join(known, DECADE_PAIR), batch)
+    def record(batch_places: DataFrame, number: int) -> None:
+        sightings = batch_places.groupBy(DECADE_PAIR).agg(*combine).join(known, DECADE_PAIR)
+        table.upsert(sightings, Batch("sightings", number))
 
-    await_all(job.start(places, "sightings", record))
+    await_all(job.writer(places, "sightings").foreachBatch(record).start())
     return table
