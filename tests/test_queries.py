@@ -105,11 +105,11 @@ def check_classify_collocations(result, tables):
 def check_date_books(result, tables):
     known = set(tuples(main_relations(tables, "SELECT w1, w2 FROM counts WHERE c12 > 0")))
     books = connect(tables).sql(
-        """SELECT book_id, min(year // 10 * 10) FILTER (year BETWEEN 0 AND 9999), list(coalesce(text, ''))
+        """SELECT book_id, coalesce(min(year // 10 * 10) FILTER (year BETWEEN 0 AND 9999), -1), list(coalesce(text, ''))
            FROM book_pages GROUP BY ALL"""
     )
     expected = [
-        (book, len(known & {pair for text in texts for pair in brute_force.token_pairs(text)}), decade or -1)
+        (book, len(known & {pair for text in texts for pair in brute_force.token_pairs(text)}), decade)
         for book, decade, texts in books.fetchall()
     ]
     assert tuples(result[["book_id", "n_known", "catalog_decade"]].fillna(-1)) == sorted(expected)

@@ -8,7 +8,8 @@ from pyspark.errors import PySparkException
 
 from tests.comparing import lines_in, rows_of
 from wordpairs.sources.corpus import scan_sequencefile, scan_text, write_sequencefile, write_text
-from wordpairs.sources.scratch import materialize, shared_folder
+from wordpairs.sources.filesystem import exists
+from wordpairs.sources.scratch import materialize, scratch_scope, shared_folder
 from wordpairs.sources.stage_text import COUNTS_C1, COUNTS_N, SCORES, read_stage_text, write_stage_text
 from wordpairs.sources.stop_lists import load_named_lists, load_stopwords, stopwords_from, write_named_lists
 
@@ -48,6 +49,10 @@ def test_named_lists_keep_odd_names(spark, frame, tmp_path):
     assert rows_of(load_named_lists(spark, f"{tmp_path}/lists")) == [("", "c"), ("007", "a"), ("007", "b"), ("en/GB=x", "a")]
 
 
+def test_there_may_be_no_named_lists(spark, tmp_path):
+    assert rows_of(load_named_lists(spark, str(tmp_path))) == []
+
+
 def test_stage_lines_have_their_layout(frame, tmp_path):
     counts = frame("decade int, w1 string, w2 string, c12 bigint, n bigint, c1 bigint", [(1990, "a", "b", 2, 2**40, 3)])
     write_stage_text(counts, f"{tmp_path}/n", COUNTS_N)
@@ -81,6 +86,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in stored.inputFiles())
 
 
+def test_a_scratch_scope_removes_only_its_own_results(spark):
+    before = materialize(spark.range(5))
+    with scratch_scope(spark):
+        inside = materialize(before)
+        assert inside.count() == 5
+    assert not any(exists(spark, path) for path in inside.inputFiles())
+    assert materialize(before).count() == 5
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

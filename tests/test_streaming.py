@@ -27,9 +27,8 @@ def raw(*texts: str | None, first_id: int = 0) -> list[tuple]:
 
 
 @pytest.fixture
-def job(spark, configure, tmp_path: Path) -> StreamJob:
-    configure({"spark.sql.shuffle.partitions": 2})
-    return StreamJob(spark, f"{tmp_path}/job")
+def job(spark, tmp_path: Path) -> StreamJob:
+    return StreamJob(spark, f"{tmp_path}/job", state_partitions=2)
 
 
 @pytest.fixture

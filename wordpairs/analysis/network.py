@@ -124,12 +124,13 @@ def word_centrality(scores: DataFrame, steps: int = 20, damping: float = 0.85, s
             F.count("*").alias("n_words"),
         )
     )
-    transfers = materialize(_transfers(links, nodes, hubs, damping))
+    # The optimiser infers this filter for all steps but the last. Stating it makes their scans equal.
+    transfers = materialize(_transfers(links, nodes, hubs, damping)).where("target IS NOT NULL")
 
     values = hubs.selectExpr("hub AS node", "hub_slices AS slices", "1 / n_words AS value")
     for step in range(1, steps + 1):
         copies = values.selectExpr("node", "explode(sequence(0, slices - 1)) AS slice", "value")
-        # Steps between checkpoints share one shuffle of the transfers, and a hash join need not sort it.
+        # Equal scans share one shuffle between checkpoints, and a hash join need not sort it every step.
         received = transfers.join(copies.hint("shuffle_hash"), ["node", "slice"]).groupBy("target", "target_slices")
         values = received.agg(F.expr("sum(share * value)")).toDF("node", "slices", "value")
         if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:

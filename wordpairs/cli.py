@@ -10,6 +10,7 @@ from wordpairs.functions.words import ALPHABETS
 from wordpairs.operators.ranking import top_k_per_decade
 from wordpairs.operators.selection import Thresholds, parse_threshold
 from wordpairs.plans import stages
+from wordpairs.plans.intake import build_page_corpus
 from wordpairs.plans.publishing import write_report
 from wordpairs.plans.resume import extraction_stages, run_stages
 from wordpairs.queries.catalog import QUERIES
@@ -74,6 +75,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     write_report(materialize(format_report(best)), args.output)
 
 
+def _pages(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build a corpus, in the format 'text', from a Parquet table of pages with book_id, year and text."""
+    build_page_corpus(spark.read.parquet(args.source), args.output)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables and write its result as Parquet."""
     require_absent(spark, args.output)
@@ -87,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     corpus.add_argument("--format", choices=CORPUS_READERS, default="sequencefile", help="default: %(default)s")
     corpus.add_argument("--alphabet", choices=ALPHABETS, default="english", help="default: %(default)s")
     corpus.add_argument("--strict", action="store_true", help="fail on a clean pair with an unreadable number")
-    source.add_argument("source", help="complete output folder of the stage before")
+    source.add_argument("source", help="folder to read")
     named.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     named.add_argument("tables", help="folder that holds the input tables")
     output.add_argument("output", help="folder to write")
@@ -112,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     add("select", _select, source, output, thresholds)
     add("sort", _sort, source, output)
     add("report", _report, source, output).add_argument("--top", type=int, default=10, help="pairs per decade")
+    add("pages", _pages, source, output)
     query = add("query", _query, named, output)
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "queries:\n" + "\n".join(f"  {name}\n      {run.__doc__}" for name, run in QUERIES.items())

@@ -25,7 +25,7 @@ def life_profiles(counts: DataFrame, phases: int = 5, min_decades: int = 5) -> D
 def cluster_profiles(profiles: DataFrame, k: int = 6, seed: int = 0) -> DataFrame:
     """Add a `cluster` from 0 to `k` - 1, by k-means over all profiles."""
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    if profiles.select("profile").distinct().offset(1).isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(predictionCol="cluster", k=k, seed=seed, maxIter=100, tol=1e-3).fit(points)

@@ -1,4 +1,4 @@
-"""Loading raw and typed deliveries, with the rows that cannot be used set aside."""
+"""Loading raw lines, typed deliveries and book pages, with the rows that cannot be used set aside."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,10 @@ from wordpairs.functions.words import ENGLISH
 from wordpairs.operators.cleaning import clean_ngrams
 from wordpairs.operators.counting import yearly_counts
 from wordpairs.operators.parsing import split_lines
+from wordpairs.operators.text import pages_to_ngrams
+from wordpairs.sources.corpus import format_ngrams, write_text
+from wordpairs.sources.filesystem import require_absent
+from wordpairs.sources.scratch import materialize
 from wordpairs.sources.stored_table import StoredTable
 
 _RECORD_TYPES = {"w1": "string", "w2": "string", "year": "int", "occurrences": "bigint"}
@@ -57,6 +61,14 @@ def accept_typed_corpus(delivery: DataFrame, quarantine: str | None = None) -> D
     return checked.where("reason IS NULL").select(*_RECORD_TYPES)
 
 
+def build_page_corpus(pages: DataFrame, folder: str) -> DataFrame:
+    """Count the pairs of dated pages per year, and write them as text lines that the counting stage reads."""
+    require_absent(pages.sparkSession, folder)
+    ngrams = materialize(pages_to_ngrams(pages))
+    write_text(format_ngrams(ngrams, "n_pages", "n_books"), folder)
+    return ngrams
+
+
 def store_clean_corpus(ngrams: DataFrame, stopwords: DataFrame, path: str, alphabet: str = ENGLISH) -> StoredTable:
     """Store the clean records, one row per pair and year, in a folder per decade. A rerun replaces them."""
     table = StoredTable(ngrams.sparkSession, path, partition_by="decade")

@@ -1,7 +1,5 @@
 """Help with choosing the stop list and the thresholds, and with sizing a run."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wordpairs.analysis import calibration, sketches, stop_words
@@ -10,11 +8,10 @@ from wordpairs.operators.cleaning import clean_ngrams, remove_stopwords
 from wordpairs.operators.counting import bigram_counts
 from wordpairs.operators.joins import DECADE_PAIR
 from wordpairs.plans.mining import Mining
+from wordpairs.plans.rethreshold import rethreshold
 from wordpairs.queries.inputs import THRESHOLDS, Inputs, stage_folder
 from wordpairs.sources.scratch import materialize, scratch_path
-from wordpairs.sources.stage_text import SCORES, read_stage_text
-
-_log = logging.getLogger(__name__)
+from wordpairs.sources.stage_text import SCORES
 
 
 def stop_word_impact(spark: SparkSession, tables: str) -> DataFrame:
@@ -42,13 +39,8 @@ def stop_list_change_impact(spark: SparkSession, tables: str) -> DataFrame:
 def rethreshold_saved_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How many saved scores each requested setting keeps. Invalid settings are reported and skipped."""
     inputs = Inputs(spark, tables)
-    settings = inputs.read("run_settings")
-    invalid = calibration.check_settings(settings).where("problem IS NOT NULL")
-    if examples := invalid.take(20):
-        report = scratch_path(spark, "invalid-settings")
-        invalid.write.json(report)
-        _log.warning("Skipping invalid settings such as %s; see %s", [row.setting_id for row in examples], report)
-    return calibration.try_settings(read_stage_text(spark, stage_folder(inputs.scores(), SCORES), SCORES), settings)
+    scores = stage_folder(inputs.scores(), SCORES)
+    return rethreshold(spark, scores, inputs.read("run_settings"), scratch_path(spark, "invalid-settings"))
 
 
 def threshold_for_top_share(spark: SparkSession, tables: str) -> DataFrame:

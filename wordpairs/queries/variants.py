@@ -9,11 +9,10 @@ from wordpairs.operators.cleaning import clean_ngrams, respell
 from wordpairs.operators.counting import pair_counts
 from wordpairs.operators.joins import DECADE_PAIR, PAIR, PERIOD, Scope
 from wordpairs.operators.ranking import top_k_per_decade
-from wordpairs.operators.text import dated_tokens, pages_to_ngrams, place_records, tokenize
-from wordpairs.plans.intake import accept_typed_corpus
+from wordpairs.operators.text import dated_tokens, place_records, tokenize
+from wordpairs.plans.intake import accept_typed_corpus, build_page_corpus
 from wordpairs.plans.mining import Mining, mine, strongest_pairs
-from wordpairs.queries.inputs import THRESHOLDS, Inputs, text_files
-from wordpairs.sources.corpus import format_ngrams
+from wordpairs.queries.inputs import THRESHOLDS, Inputs
 from wordpairs.sources.scratch import materialize, scratch_path
 from wordpairs.sources.stop_lists import stopwords_from
 
@@ -23,9 +22,7 @@ _BASIC_STOP_WORDS = "a and by for in is it of on that the to was with".split()
 
 def pages_to_bigrams(spark: SparkSession, tables: str) -> DataFrame:
     """A yearly word-pair corpus from dated book pages, also written as lines that the counting stage reads."""
-    ngrams = materialize(pages_to_ngrams(Inputs(spark, tables).read_texts("book_pages")))
-    text_files(format_ngrams(ngrams, "n_pages", "n_books"))
-    return ngrams
+    return build_page_corpus(Inputs(spark, tables).read_texts("book_pages"), scratch_path(spark, "corpus"))
 
 
 def extract_from_pages(spark: SparkSession, tables: str) -> DataFrame:

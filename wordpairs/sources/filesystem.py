@@ -61,10 +61,16 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Another writer created {path} first")
 
 
-def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a uniquely named folder under `parent`. It alone is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
-    files, location = _resolve(spark, folder)
-    files.mkdirs(location)
-    files.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder under `parent`. It alone is removed, at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/wordpairs-{uuid4().hex}"
+        self._files, self._location = _resolve(spark, self.path)
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

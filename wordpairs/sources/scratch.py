@@ -1,15 +1,19 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from wordpairs.sources.filesystem import new_temporary_folder
+from wordpairs.sources.filesystem import TemporaryFolder
 
-_application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_application_folders: WeakKeyDictionary[SparkContext, TemporaryFolder] = WeakKeyDictionary()
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,11 +27,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in shared storage that lasts as long as the application."""
-    context = spark.sparkContext
-    if context not in _application_folders:
-        _application_folders[context] = new_temporary_folder(spark, shared_folder(spark), "wordpairs")
-    return f"{_application_folders[context]}/{label}-{uuid4().hex}"
+    """An unused path in shared storage. It lasts as long as the application, or the enclosing `scratch_scope`."""
+    folder = _scoped_folder.get() or _application_folders.get(spark.sparkContext)
+    if folder is None:
+        folder = _application_folders[spark.sparkContext] = TemporaryFolder(spark, shared_folder(spark))
+    return f"{folder.path}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block at its end, so that a long-lived application piles up none."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

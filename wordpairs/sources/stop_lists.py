@@ -34,6 +34,8 @@ def write_named_lists(lines: DataFrame, folder: str) -> None:
 def load_named_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Read every list under `<folder>/list_name=<name>/` as distinct `list_name` and `word`."""
     files = spark.read.schema("value string, list_name string").text(folder)
+    if not files.inputFiles():
+        return spark.createDataFrame([], "list_name string, word string")
     # Partition discovery reads an empty name as null.
     lines = files.selectExpr("coalesce(list_name, '') AS list_name", "value AS line")
     return stop_entries(lines, "list_name").distinct()

@@ -6,15 +6,17 @@ written last, lists the folders in force. Nothing is ever deleted. One job may w
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordpairs.sources.filesystem import list_names, read_note, write_note
+from wordpairs.sources.filesystem import exists, list_names, read_note, write_note
 
 
 @dataclass(frozen=True)
@@ -63,20 +65,20 @@ class StoredTable:
         """The subfolders in force. A retention job may remove the other `_write=` folders."""
         return {folder.partition("/")[0] for folder in self._manifest().folders}
 
-    def read(self, with_version: bool = False) -> DataFrame:
-        """The rows in force now; later changes do not affect the result. `_version` numbers the changes."""
-        manifest = self._manifest()
-        if manifest.schema is None:
-            raise FileNotFoundError(f"No table has been stored at {self.path}")
-        schema = StructType.fromJson(manifest.schema)
-        version = ["int(substring_index(_write, '-', 1)) AS _version"] if with_version else []
-        reader = self.spark.read.option("basePath", self.path).schema(StructType([*schema]).add("_write", "string"))
-        files = reader.parquet(*(f"{self.path}/{folder}" for folder in manifest.folders))
-        return files.selectExpr(*schema.names, *version)
+    def read(self) -> DataFrame:
+        """The rows in force now. Later changes do not affect the result."""
+        return self.read_versioned().drop("_version")
 
     def read_last_change(self) -> DataFrame:
         """The rows that the latest change wrote."""
-        return self.read(with_version=True).where(F.col("_version") == self._manifest().version).drop("_version")
+        manifest = self._manifest()
+        folders = [folder for folder in manifest.folders if folder.startswith(f"_write={manifest.version}-")]
+        return self._scan(manifest, folders).drop("_version")
+
+    def read_versioned(self) -> DataFrame:
+        """The rows in force, each with the `_version` of the change that wrote it."""
+        manifest = self._manifest()
+        return self._scan(manifest, manifest.folders)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless `batch` has been applied before."""
@@ -86,11 +88,26 @@ class StoredTable:
         """Replace the whole table, or just `partitions`, also those for which no rows are given."""
         self._commit(rows, batch, replaced=partitions)
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version:010d}.json"
+
     def _manifest(self) -> _Manifest:
-        names = [name for name in list_names(self.spark, f"{self.path}/_manifests") if name.endswith(".json")]
-        if not names:
-            return _Manifest()
-        return _Manifest(**json.loads(read_note(self.spark, f"{self.path}/_manifests/{names[-1]}")))
+        """The latest manifest. Versions have no gaps, so bisection finds it without listing a long history."""
+
+        def is_missing(version: int) -> bool:
+            return not exists(self.spark, self._manifest_path(version))
+
+        beyond = next(filter(is_missing, (2**power for power in count())))
+        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        return _Manifest(**json.loads(read_note(self.spark, self._manifest_path(latest)))) if latest else _Manifest()
+
+    def _scan(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
+        if manifest.schema is None:
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        schema = StructType.fromJson(manifest.schema)
+        reader = self.spark.read.option("basePath", self.path).schema(StructType([*schema]).add("_write", "string"))
+        files = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return files.selectExpr(*schema.names, "int(substring_index(_write, '-', 1)) AS _version")
 
     def _commit(self, rows: DataFrame, batch: Batch | None, replaced: Collection[int] | None) -> None:
         old = self._manifest()
@@ -105,7 +122,7 @@ class StoredTable:
         self._publish(_Manifest(version, rows.schema.jsonValue(), kept + self._write(rows, version), applied))
 
     def _publish(self, manifest: _Manifest) -> None:
-        write_note(self.spark, f"{self.path}/_manifests/{manifest.version:010d}.json", json.dumps(asdict(manifest)))
+        write_note(self.spark, self._manifest_path(manifest.version), json.dumps(asdict(manifest)))
 
     def _write(self, rows: DataFrame, version: int) -> list[str]:
         name = f"_write={version}-{uuid4().hex}"
@@ -140,7 +157,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        changes = self.log.read(with_version=True)
+        changes = self.log.read_versioned()
         columns = changes.drop("_version").columns
         newest = [F.max_by(column, "_version").alias(column) for column in columns if column not in self.key]
         return changes.groupBy(*self.key).agg(*(self.combine or newest)).select(columns)

@@ -46,9 +46,10 @@ def keep_top_collocations(
 
     def publish(batch: Batch) -> None:
         touched = F.col("decade").isin(decades_of(counts.log.read_last_change()))
-        best = top_k_per_decade(Mining(materialize(counts.read().where(touched)), thresholds).collocations, k)
         others = published.read().where(~touched)
-        published.replace(others.union(best.select(others.columns)), batch)
+        with scratch_scope(job.spark):
+            best = top_k_per_decade(Mining(materialize(counts.read().where(touched)), thresholds).collocations, k)
+            published.replace(others.union(best.select(others.columns)), batch)
 
     await_all(job.start(bigram_counts(clean_lines(lines, stopwords, alphabet)), "counts", counts, then=publish))
     return published

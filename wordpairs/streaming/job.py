@@ -4,25 +4,44 @@ After a stop Spark offers the last batch again, under the same number. The store
 that they have applied, so a batch is neither lost nor doubled.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wordpairs.sources.stored_table import Batch, KeyedTable, StoredTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_settings_lock = Lock()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the setting just while a query starts, which is when the query takes its own copy."""
+    with _settings_lock:
+        before = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or before)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, before)
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A job's folder in shared storage. Running a job again with the same folder resumes it.
 
     Without an `interval`, such as '10 minutes', the job ends when it has read the files that are there.
+    `state_partitions` is fixed by the first run, and is otherwise the session's number of shuffle partitions.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def table(self, name: str, sort_by: tuple[str, ...] = ()) -> StoredTable:
         """One of the job's tables."""
@@ -50,7 +69,8 @@ class StreamJob:
                 then(batch)
 
         log.create_if_absent(rows.schema)
-        return self.writer(rows, name).outputMode("update").foreachBatch(handle).start()
+        with _shuffle_partitions(self.spark, self.state_partitions):
+            return self.writer(rows, name).outputMode("update").foreachBatch(handle).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:
