@@ -31,7 +31,8 @@ def test_every_line_is_either_loaded_or_quarantined(spark, frame, tmp_path):
 def test_a_typed_corpus_is_checked_and_its_bad_rows_quarantined(spark, frame, tmp_path):
     delivery = frame(RECORDS, [("a", "b", 0, 0), (None, "b", 1995, 1), ("a", "b", -1, 1), ("a", "b", 1995, -1)])
     assert rows_of(accept_typed_corpus(delivery, f"{tmp_path}/bad")) == [("a", "b", 0, 0)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/bad"), "reason") == [("bad_count",), ("bad_year",), ("missing_value",)]
+    reasons = rows_of(spark.read.parquet(f"{tmp_path}/bad"), "reason")
+    assert reasons == [("bad_count",), ("bad_year",), ("missing_value",)]
     with pytest.raises(ValueError, match="'w2': 'missing', 'year': 'string'"):
         accept_typed_corpus(frame("w1 string, year string, occurrences bigint"))
 

@@ -14,8 +14,8 @@ PAIRS = "decade int, w1 string, w2 string"
 
 
 def test_punctuation_and_odd_spaces_are_tokens(frame):
-    text = "Café no.7\r\nit's\x0b\ta b  😀!"
-    expected = ["Café", "no", ".", "7", "it", "'", "s", "a", " ", "b", " ", "😀", "!"]
+    text = "Cafe\u0301 no.7\r\nit's\x0b\ta\u00a0b\u2028 😀!"
+    expected = ["Cafe\u0301", "no", ".", "7", "it", "'", "s", "a", "\u00a0", "b", "\u2028", "😀", "!"]
     assert rows_of(tokenize(frame("text string", [text, " ", None]))) == [([],), (expected,)]
 
 
@@ -29,7 +29,7 @@ def test_pairs_are_counted_by_place_page_and_book(frame):
 
 
 def test_page_pairs_are_written_as_lines_that_parse(frame):
-    ngrams = pages_to_ngrams(frame(PAGES, [(1, 1, 7, 'say "a b" \\ 9')]))
+    ngrams = pages_to_ngrams(frame(PAGES, [(1, 1, 7, 'say "a\u00a0b" \\ 9')]))
     record = ["w1", "w2", "year", "occurrences"]
     assert rows_of(parse_ngrams(format_ngrams(ngrams, "n_pages", "n_books")), *record) == rows_of(ngrams, *record)
 
@@ -55,7 +55,8 @@ def test_concordance_numbers_hits_and_stops_at_page_edges(frame):
 
 
 def test_chains_need_counts_within_a_factor_of_two(frame):
-    counts = {("a", "m"): 15, ("m", "low"): 7, ("m", "half"): 8, ("m", "double"): 30, ("m", "high"): 31, ("ha", "ha"): 5}
+    counts = {("a", "m"): 15, ("m", "low"): 7, ("m", "half"): 8, ("m", "double"): 30, ("m", "high"): 31}
+    counts["ha", "ha"] = 5
     collocations = frame(f"{PAIRS}, c12 bigint, npmi double", [(1990, *pair, n, n / 100) for pair, n in counts.items()])
     pages = frame(PAGES, [(1, 1, 1995, "ha ha ha ha a m half"), (2, 1, 1985, "a m double")])
     assert rows_of(with_page_hits(chain_collocations(collocations), pages)) == [
@@ -67,7 +68,7 @@ def test_chains_need_counts_within_a_factor_of_two(frame):
 
 def test_grown_phrases_match_fusing_by_hand(frame):
     draw = random.Random(3)
-    pieces = ["one two three four five six", "ha ha ha", "red wine", "red the wine", "the", ",", "7", "x", "y", "é", "ha"]
+    pieces = ["one two three four five six", "ha ha ha", "red wine", "red the wine", *"the , 7 x y é ha".split()]
     texts = [" ".join(draw.choices(pieces, k=draw.randint(0, 40))) for _ in range(25)]
     pages = frame(PAGES, [(page_id, 1, 1900 + page_id, text) for page_id, text in enumerate(texts)])
     expected = brute_force.grown_phrases(texts, {"the"})

@@ -14,7 +14,8 @@ MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql
 
 def many_tied_scores() -> list[tuple]:
     draw = random.Random(1)
-    return [(draw.choice([990, 1990, 1990, 2000]), f"w{at % 7}", f"v{at}", draw.randint(-4, 4) / 5) for at in range(2500)]
+    decades = [990, 1990, 1990, 2000]
+    return [(draw.choice(decades), f"w{at % 7}", f"v{at}", draw.randint(-4, 4) / 5) for at in range(2500)]
 
 
 def ranked_by_hand(scores: list[tuple]) -> list[tuple]:
@@ -24,7 +25,7 @@ def ranked_by_hand(scores: list[tuple]) -> list[tuple]:
 
 
 def test_noise_does_not_break_ties_and_words_compare_by_code_point(frame):
-    words = ["Zebra", "apple", "ｚ", "\U0001d41a"]
+    words = ["Zebra", "apple", "\uff5a", "\U0001d41a"]
     scores = frame(SCORES, [(1990, word, "x", 0.7 + at * 1e-14) for at, word in enumerate(words)])
     assert [row.w1 for row in sort_collocations(scores).collect()] == words
     assert rows_of(top_k_per_decade(scores, 3), "rank", "w1") == list(enumerate(words[:3], 1))

@@ -29,13 +29,15 @@ def test_sequencefiles_keep_every_line_exactly(spark, frame, tmp_path):
 
 def test_text_files_break_at_line_ends_but_not_at_quotes(spark, frame, tmp_path):
     write_text(frame("line string", ['"a b\t1\t2', "c\\ d", "e\rf\ng", None]), f"{tmp_path}/corpus")
-    assert [line for (line,) in rows_of(scan_text(spark, f"{tmp_path}/corpus"))] == ['"a b\t1\t2', "c\\ d", "e", "f", "g"]
+    lines = scan_text(spark, f"{tmp_path}/corpus")
+    assert [line for (line,) in rows_of(lines)] == ['"a b\t1\t2', "c\\ d", "e", "f", "g"]
 
 
 def test_stop_list_entries_are_trimmed_but_not_otherwise_changed(spark, tmp_path):
     path = tmp_path / "stop.txt"
-    path.write_bytes("\tthe \nthe\r\nThe\n\n  \nof course\nso \n\x01a\x00".encode())
-    assert [word for (word,) in rows_of(load_stopwords(spark, str(path)))] == ["The", "a", "of course", "so ", "the"]
+    path.write_bytes("\tthe \nthe\r\nThe\n\n  \nof course\nso\u00a0\n\x01a\x00".encode())
+    words = load_stopwords(spark, str(path))
+    assert [word for (word,) in rows_of(words)] == ["The", "a", "of course", "so\u00a0", "the"]
 
 
 def test_stop_words_can_be_given_in_code(spark):
@@ -46,7 +48,8 @@ def test_stop_words_can_be_given_in_code(spark):
 def test_named_lists_keep_odd_names(spark, frame, tmp_path):
     lines = [("007", "a\rb"), ("007", "a"), ("en/GB=x", "a"), ("", "c"), ("idle", None), ("idle", " ")]
     write_named_lists(frame("list_name string, line string", lines), f"{tmp_path}/lists")
-    assert rows_of(load_named_lists(spark, f"{tmp_path}/lists")) == [("", "c"), ("007", "a"), ("007", "b"), ("en/GB=x", "a")]
+    words = load_named_lists(spark, f"{tmp_path}/lists")
+    assert rows_of(words) == [("", "c"), ("007", "a"), ("007", "b"), ("en/GB=x", "a")]
 
 
 def test_there_may_be_no_named_lists(spark, tmp_path):
@@ -67,7 +70,9 @@ def test_scores_read_back_without_loss(spark, frame, tmp_path):
     assert rows_of(read_stage_text(spark, f"{tmp_path}/scores", SCORES)) == scores
 
 
-@pytest.mark.parametrize("line", ["1990 a b 0.5", "1990 a\t0.5", "1990 a b\tNaN", "1990 a b\t1e999", "1990 a b\t1 2", ""])
+@pytest.mark.parametrize(
+    "line", ["1990 a b 0.5", "1990 a\t0.5", "1990 a b\tNaN", "1990 a b\t1e999", "1990 a b\t1 2", ""]
+)
 def test_a_line_that_breaks_the_layout_fails_any_reading(spark, tmp_path, line):
     scores = read_stage_text(spark, complete_folder(tmp_path, f"1990 a b\t5.0E-4\n{line}\n"), SCORES)
     with pytest.raises(PySparkException, match="is not 'decade w1 w2<TAB>npmi'"):

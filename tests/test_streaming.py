@@ -66,8 +66,9 @@ def test_pair_counts_neither_lose_nor_double_a_batch(spark, job, arrive, stopwor
     lines = arrive(LINES_SCHEMA, raw("x y\t1995\t1", "x y\t1995\t1", "the y\t1995\t1", "broken", None))
     stop(lambda: corpus.keep_pair_counts(job, lines, stopwords), moment)
     lines = arrive(LINES_SCHEMA, raw("x y\t1990\t10", "x z\t1520\t0"))
+    counts = corpus.keep_pair_counts(job, lines, stopwords)
 
-    assert rows_of(corpus.keep_pair_counts(job, lines, stopwords).read()) == [(1520, "x", "z", 0, 1), (1990, "x", "y", 12, 3)]
+    assert rows_of(counts.read()) == [(1520, "x", "z", 0, 1), (1990, "x", "y", 12, 3)]
     quarantined = spark.read.parquet(f"{job.folder}/quarantine")
     assert rows_of(quarantined, "record_id", "reason") == [(3, "few_fields"), (4, "null_line")]
 
@@ -85,7 +86,8 @@ def test_an_overtaken_pair_leaves_the_top_list_and_other_decades_stay(job, arriv
 def test_resent_records_are_recognised_after_a_restart(job, arrive):
     lines = arrive(LINES_SCHEMA, raw("x y\t1995\t1", "the 1\t1995\t10", "broken") * 2)
     stop(lambda: corpus.keep_distinct_records(job, lines))
-    lines = arrive(LINES_SCHEMA, [(0, "other", at(14), "x y\t1995\t1"), *raw("x y\t1995\t1", "x y\t2001\t5", first_id=1)])
+    resent = (0, "other", at(14), "x y\t1995\t1")
+    lines = arrive(LINES_SCHEMA, [resent, *raw("x y\t1995\t1", "x y\t2001\t5", first_id=1)])
 
     assert rows_of(corpus.keep_distinct_records(job, lines).read()) == [(1995, 3, 12), (2001, 1, 5)]
     assert rows_of(job.table("records").read(), "record_id", "w1") == [(0, "x"), (1, "the"), (1, "x"), (2, "x")]
@@ -114,8 +116,9 @@ def test_only_new_or_changed_attestations_are_written(job, arrive, stopwords):
 def test_an_older_correction_never_revives_a_deleted_key(job, arrive):
     feed = arrive(CORRECTIONS_SCHEMA, [(1, "a", "b", 1995, "delete", 3, at(5)), (2, "a", "c", 1995, "set", 3, at(5))])
     stop(lambda: keep_latest_corrections(job, feed))
-    later = [(3, "a", "b", 1995, "set", 9, at(1)), (4, "a", "c", 1995, "set", 7, at(5)), (5, "a", "c", 1995, "hold", 1, at(9))]
-    table = keep_latest_corrections(job, arrive(CORRECTIONS_SCHEMA, later))
+    later = [(3, "a", "b", 1995, "set", 9, at(1)), (4, "a", "c", 1995, "set", 7, at(5))]
+    invalid = [(5, "a", "c", 1995, "hold", 1, at(9))]
+    table = keep_latest_corrections(job, arrive(CORRECTIONS_SCHEMA, later + invalid))
     assert rows_of(table.read(), "correction_id", "change_type", "occurrences") == [(1, "delete", None), (4, "set", 7)]
 
 

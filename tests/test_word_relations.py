@@ -31,7 +31,8 @@ def test_centrality_is_the_same_when_a_hot_word_is_sliced(frame):
     pairs |= {("w0", f"w{at}") for at in range(30)}
     scores = [(1990, *pair, draw.uniform(-0.2, 1)) for pair in sorted(pairs)]
     scores += [(0, "ha", "ha", 0.5), (1970, "a", "b", 0.5), (1980, "a", "b", -0.5)]
-    assert rows_of(word_centrality(frame(SCORES, scores), 7, slice_size=4)) == close_to(brute_force.page_rank(scores, 7))
+    centrality = word_centrality(frame(SCORES, scores), steps=7, slice_size=4)
+    assert rows_of(centrality) == close_to(brute_force.page_rank(scores, steps=7))
 
 
 @pytest.mark.parametrize("hot_contexts", [1, 3])

@@ -39,8 +39,9 @@ def typical_pairs(counts: DataFrame, k: int = 20, min_count: int = 20) -> DataFr
     """
     sizes = counts.groupBy("decade").agg(F.sum("c12_main").alias("n_main"), F.sum("c12_fiction").alias("n_fiction"))
     frequent = DECADE.attach(counts.where(F.col("c12") >= min_count), sizes.where("n_main > 0 AND n_fiction > 0"))
+    in_fiction, in_main = (F.expr(f"(c12_{corpus} + 0.5D) / n_{corpus}") for corpus in ("fiction", "main"))
     leaning = (
-        frequent.withColumn("log_ratio", F.expr("log2((c12_fiction + 0.5D) / n_fiction / ((c12_main + 0.5D) / n_main))"))
+        frequent.withColumn("log_ratio", F.log2(in_fiction / in_main))
         .withColumn("lean", comparable("log_ratio"))
         .where("lean <> 0")
         .withColumn("side", F.expr("IF(lean > 0, 'fiction', 'main')"))

@@ -31,13 +31,14 @@ def concordance(pages: DataFrame, collocations: DataFrame, examples: int = 3, wi
     # A page has fewer hits than tokens, and bundling them keeps its tokens from being copied to each one.
     bundles = chosen.groupBy("page_id").agg(F.expr("collect_list(struct(w1, w2, hit_no, n_hits, position)) AS hits"))
     quoted = dated_tokens(pages.join(bundles, "page_id")).selectExpr("decade", "page_id", "tokens", "inline(hits)")
+    n_before = f"least({width}, position - 1)"
     return quoted.selectExpr(
         *DECADE_PAIR,
         "hit_no",
         "n_hits",
         "page_id",
         "position",
-        f"array_join(slice(tokens, greatest(1, position - {width}), least({width}, position - 1)), ' ') AS left_context",
+        f"array_join(slice(tokens, position - {n_before}, {n_before}), ' ') AS left_context",
         f"array_join(slice(tokens, position + 2, {width}), ' ') AS right_context",
     )
 

@@ -36,7 +36,9 @@ def precision_curve(scores: DataFrame, reviews: DataFrame, step_percent: int = 5
     judged = verdicts(reviews).join(scores, DECADE_PAIR)
     curve = judged.agg(F.expr("count_if(verdict = 'GOOD') AS all_good"), F.expr(f"array({points}) AS points"))
     return curve.selectExpr("inline(points)", "all_good").selectExpr(
-        "* EXCEPT (all_good)", "try_divide(n_good, n_good + n_bad) AS precision", "try_divide(n_good, all_good) AS recall"
+        "* EXCEPT (all_good)",
+        "try_divide(n_good, n_good + n_bad) AS precision",
+        "try_divide(n_good, all_good) AS recall",
     )
 
 

@@ -55,7 +55,8 @@ def one_letter_apart(vocabulary: DataFrame) -> DataFrame:
         "at = 0 OR substring(word, at, 1) <> substring(word, at + 1, 1)"
     )
     keys = gaps.selectExpr("id", "is_target", "xxhash64(left(word, at) || substring(word, at + 2)) AS key")
-    targets = keys.where("is_target").selectExpr("key", "id AS target_id")
+    # The planner sizes the keys as if they were as few as the words, and must not broadcast them.
+    targets = keys.where("is_target").selectExpr("key", "id AS target_id").hint("merge")
     near = keys.select("key", "id").join(targets, "key").where("id <> target_id").drop("key").distinct()
     spelt = near.join(words.selectExpr("id", "word AS variant"), "id").join(
         words.selectExpr("id AS target_id", "word AS target"), "target_id"

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wordpairs.functions.words import ENGLISH, fold_case
 from wordpairs.operators.cleaning import flag_words
 from wordpairs.operators.counting import by_word
-from wordpairs.operators.joins import PAIR
 from wordpairs.operators.ranking import top_k
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # An alphabet is a regular expression that a whole word must match. It matches no white space.
 ENGLISH = "[a-zA-Z]+"
-HEBREW = r"[א-ת]+"
+HEBREW = r"[\u05d0-\u05ea]+"
 LETTERS = r"\p{L}+"
 LETTERS_AND_MARKS = r"\p{L}[\p{L}\p{M}]*"
 

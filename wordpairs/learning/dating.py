@@ -12,7 +12,7 @@ from wordpairs.sources.scratch import materialize
 
 
 def learn_usage(counts: DataFrame, trust: float = 0.99) -> DataFrame:
-    """Per pair, its `evidence` for each decade that has it, from stored counts.
+    """The `evidence` of each pair for each decade that has it, from stored counts.
 
     A decade's language model mixes its own pair frequencies, with weight `trust`, and those of the whole
     corpus. Evidence is the log chance of the pair under that model, less that under a decade without it.
@@ -20,23 +20,28 @@ def learn_usage(counts: DataFrame, trust: float = 0.99) -> DataFrame:
     totals = materialize(decade_totals(counts))
     corpus_size = totals.agg(F.sum(F.col("n").cast("double"))).first()[0] or 0.0
     seen = DECADE.attach(counts.where("c12 > 0").select(*DECADE_PAIR, "c12"), totals)
-    overall = seen.withColumn("pair_total", F.sum("c12").over(Window.partitionBy(PAIR)))
-    weight = F.log1p(F.expr("c12 / n / pair_total") * (corpus_size * trust / (1 - trust)))
-    return overall.groupBy(PAIR).agg(F.collect_list(F.struct("decade", weight.alias("weight"))).alias("evidence"))
+    history = Window.partitionBy(PAIR)
+    lift = F.expr("c12 / n") * corpus_size / F.sum("c12").over(history)
+    return seen.select(
+        *DECADE_PAIR,
+        F.log1p(lift * trust / (1 - trust)).alias("evidence"),
+        (F.col("decade") == F.min("decade").over(history)).alias("once_per_pair"),
+    )
 
 
 def date_books(pages: DataFrame, usage: DataFrame) -> DataFrame:
-    """Each book's likeliest decade under the stored `learn_usage`, beside the one in the catalogue.
+    """Each book's likeliest decade under the result of `learn_usage`, beside the one in the catalogue.
 
     A pair counts once per book, so that a pet phrase cannot outvote the rest. Years play no part.
     """
     book_pairs = token_places(tokenize(pages), "book_id").select("book_id", *PAIR).distinct()
-    clues = book_pairs.join(usage, PAIR).selectExpr("book_id", "posexplode(evidence) AS (at, clue)")
-    decades = clues.groupBy("book_id", "clue.decade").agg(
-        F.sum("clue.weight").alias("weight"), F.expr("count_if(at = 0) AS n_known")
+    decades = (
+        book_pairs.join(usage, PAIR)
+        .groupBy("book_id", "decade")
+        .agg(F.sum("evidence").alias("evidence"), F.count_if("once_per_pair").alias("n_known"))
     )
     guesses = decades.groupBy("book_id").agg(
-        F.sum("n_known").alias("n_known"), F.max(F.struct(comparable("weight"), "decade")).alias("best")
+        F.sum("n_known").alias("n_known"), F.max(F.struct(comparable("evidence"), "decade")).alias("best")
     )
     catalogue = pages.groupBy("book_id").agg(F.min(F.when(is_year(), decade())).alias("catalog_decade"))
     return catalogue.join(guesses, "book_id", "left").selectExpr(

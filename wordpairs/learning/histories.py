@@ -16,7 +16,9 @@ def life_profiles(counts: DataFrame, phases: int = 5, min_decades: int = 5) -> D
     dated = with_decade_total(counts.where("c12 > 0")).withColumns(
         {"born": F.min("decade").over(life), "last_seen": F.max("decade").over(life)}
     )
-    shares = dated.selectExpr(*PAIR, "c12 / n AS share", f"{phases} * (decade - born) DIV (last_seen - born + 10) AS phase")
+    shares = dated.selectExpr(
+        *PAIR, "c12 / n AS share", f"{phases} * (decade - born) DIV (last_seen - born + 10) AS phase"
+    )
     profile = ", ".join(f"sum(IF(phase = {phase}, share, 0)) / sum(share)" for phase in range(phases))
     profiles = shares.groupBy(PAIR).agg(F.count("*").alias("n_decades"), F.expr(f"array({profile}) AS profile"))
     return profiles.where(F.col("n_decades") >= min_decades).drop("n_decades")

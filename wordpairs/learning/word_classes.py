@@ -63,17 +63,19 @@ def class_patterns(pairs: DataFrame, classes: DataFrame, n_examples: int = 5) ->
     commonest = top_k(classes, ["word_class"], [F.desc("occurrences"), "word"], n_examples)
     examples = commonest.groupBy("word_class").agg(F.expr("sort_array(collect_list(struct(rank, word))).word"))
     summaries = classes.groupBy("word_class").count().join(examples, "word_class")
-    described = patterns.join(summaries.toDF("w1", "size1", "examples1"), "w1").join(
-        summaries.toDF("w2", "size2", "examples2"), "w2"
+    return (
+        patterns.selectExpr("w1 AS class1", "w2 AS class2", "c12", "npmi")
+        .join(summaries.toDF("class1", "size1", "examples1"), "class1")
+        .join(summaries.toDF("class2", "size2", "examples2"), "class2")
+        .select("class1", "class2", "c12", "npmi", "size1", "size2", "examples1", "examples2")
     )
-    return described.selectExpr("w1 AS class1", "w2 AS class2", "c12", "npmi", "size1", "size2", "examples1", "examples2")
 
 
 def with_class_patterns(classes: DataFrame, patterns: DataFrame, k: int = 3) -> DataFrame:
     """Add to every word the `k` strongest `patterns` that its class opens, as `next_class`, `c12` and `npmi`."""
     best = top_k(patterns, ["class1"], [F.desc("npmi"), "class2"], k)
     pattern = "struct(rank, struct(class2 AS next_class, c12, npmi) AS pattern)"
-    lists = best.groupBy("class1").agg(F.expr(f"sort_array(collect_list({pattern})).pattern")).toDF("word_class", "best")
+    lists = best.groupBy("class1").agg(F.expr(f"sort_array(collect_list({pattern})).pattern"))
     # There is one list per class.
-    joined = classes.join(F.broadcast(lists), "word_class", "left")
+    joined = classes.join(F.broadcast(lists.toDF("word_class", "best")), "word_class", "left")
     return joined.selectExpr(*classes.columns, "coalesce(best, array()) AS patterns")

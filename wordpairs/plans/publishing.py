@@ -32,7 +32,8 @@ class WordIndex:
 
     def lookup(self, word: str) -> DataFrame:
         """The entries of one word."""
-        return self.table.read().where((F.col("bucket") == _bucket(F.lit(word))) & (F.col("word") == word)).drop("bucket")
+        bucket = self.table.read().where(F.col("bucket") == _bucket(F.lit(word)))
+        return bucket.where(F.col("word") == word).drop("bucket")
 
     def read(self) -> DataFrame:
         """All entries."""

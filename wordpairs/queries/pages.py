@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wordpairs.analysis import passages
 from wordpairs.learning import dating
 from wordpairs.queries.inputs import Inputs
-from wordpairs.sources.scratch import materialize
 
 
 def collocation_concordance(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,4 +35,4 @@ def grow_phrases(spark: SparkSession, tables: str) -> DataFrame:
 def date_books(spark: SparkSession, tables: str) -> DataFrame:
     """The decade in which each book was probably written, judged by its word pairs."""
     inputs = Inputs(spark, tables)
-    return dating.date_books(inputs.read_texts("book_pages"), materialize(dating.learn_usage(inputs.counts())))
+    return dating.date_books(inputs.read_texts("book_pages"), dating.learn_usage(inputs.counts()))

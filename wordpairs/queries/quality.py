@@ -56,4 +56,5 @@ def classify_collocations(spark: SparkSession, tables: str) -> DataFrame:
     """Every collocation's learned chance of being judged good."""
     inputs = Inputs(spark, tables)
     run = inputs.mining(*spread_aggregates())
-    return rate_collocations(describe_collocations(run.collocations, run.counts, run.words), inputs.read("pair_reviews"))
+    described = describe_collocations(run.collocations, run.counts, run.words)
+    return rate_collocations(described, inputs.read("pair_reviews"))
