@@ -15,7 +15,7 @@ from wordpairs.operators.parsing import parse_ngrams, split_lines
 from wordpairs.operators.ranking import top_k_per_decade
 from wordpairs.operators.selection import Thresholds
 from wordpairs.plans.mining import Mining
-from wordpairs.sources.scratch import materialize
+from wordpairs.sources.scratch import materialize, scratch_scope
 from wordpairs.sources.stored_table import Batch, KeyedTable, StoredTable
 from wordpairs.streaming.job import StreamJob, await_all
 
