@@ -1,4 +1,4 @@
-"""Choosing thresholds from saved scores, without recounting."""
+"""Choosing thresholds: how many pairs they keep, and how reliably."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordpairs.functions.measures import SCORE_TOLERANCE
 from wordpairs.operators.counting import decades_of
-from wordpairs.operators.joins import DECADE, Scope
+from wordpairs.operators.joins import DECADE, DECADE_PAIR, Scope
 from wordpairs.operators.ranking import with_rank
 from wordpairs.operators.selection import DECIMAL_NUMBER, npmi_sum, tested_share
 from wordpairs.sources.scratch import materialize
@@ -85,3 +85,22 @@ def thresholds_for_top_shares(scores: DataFrame, percents: Sequence[int] = (1, 5
         "npmi AS min_npmi",
         "IF(npmi_sum > 0, npmi / npmi_sum, NULL) AS rel_min_npmi",
     )
+
+
+def replication_rates(tested_halves: DataFrame) -> DataFrame:
+    """How often a collocation of a decade's even years is also one of its odd years, by its count there.
+
+    This needs no human verdicts, and shows below which count the thresholds mostly select chance. A band
+    holds the counts from `min_count`, a power of ten, up to the next one.
+    """
+    found = tested_halves.where("selected AND NOT odd_years").selectExpr(
+        *DECADE_PAIR, "bigint(rpad('1', length(string(c12)), '0')) AS min_count"
+    )
+    retried = tested_halves.where("odd_years").select(*DECADE_PAIR, "selected")
+    bands = found.join(retried, DECADE_PAIR, "left").groupBy("decade", "min_count")
+    return bands.agg(
+        F.count("*").alias("n_found"),
+        F.count("selected").alias("n_scored_again"),
+        F.count_if("selected").alias("n_found_again"),
+        F.expr("count_if(selected) / count(*) AS replication"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wordpairs.functions.lines import book_count
 from wordpairs.functions.measures import comparable
-from wordpairs.operators.counting import by_word
+from wordpairs.operators.counting import by_word, with_decade
 from wordpairs.operators.joins import DECADE, DECADE_PAIR
 from wordpairs.operators.ranking import top_k
 
@@ -20,24 +20,38 @@ def format_report(top_pairs: DataFrame) -> DataFrame:
     return lines.selectExpr("decade", "at AS rank", "IF(at = 0, concat('Decade: ', string(decade)), entry) AS line")
 
 
+def _key_bytes() -> Column:
+    return F.octet_length(F.concat_ws(" ", *DECADE_PAIR))
+
+
 def stage_volumes(stages: Mapping[str, DataFrame], row_weights: Mapping[str, str] | None = None) -> DataFrame:
     """The rows and the bytes of the keys `decade w1 w2` in each named stage.
 
     `row_weights` names, for a stage given in aggregated form, the column with each key's number of rows.
     """
-    key_bytes = F.octet_length(F.concat_ws(" ", *DECADE_PAIR))
 
     def measure(stage: str) -> DataFrame:
         weight = F.col(row_weights[stage]) if row_weights and stage in row_weights else F.lit(1)
         return stages[stage].agg(
             F.lit(stage).alias("stage"),
             F.zeroifnull(F.sum(weight)).alias("n_rows"),
-            F.zeroifnull(F.sum(weight * key_bytes)).alias("key_bytes"),
+            F.zeroifnull(F.sum(weight * _key_bytes())).alias("key_bytes"),
         )
 
     return reduce(DataFrame.unionByName, map(measure, stages))
 
 
+def aggregation_savings(records: DataFrame) -> DataFrame:
+    """Per shard, the rows and key bytes that counting shuffles without and with summing inside the shard first."""
+    keys = with_decade(records).groupBy("shard", *DECADE_PAIR).count()
+    return keys.groupBy("shard").agg(
+        F.sum("count").alias("n_records"),
+        F.sum(F.col("count") * _key_bytes()).alias("record_bytes"),
+        F.count("*").alias("n_sums"),
+        F.sum(_key_bytes()).alias("sum_bytes"),
+    )
+
+
 def decade_profile(explained: DataFrame, words: DataFrame, tested: DataFrame) -> DataFrame:
     """Each decade's size, vocabulary, losses to pruning and yield.
 

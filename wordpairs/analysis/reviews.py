@@ -13,7 +13,7 @@ _STRATUM = Scope(("decade", "band"), bounded=True)
 def lookup_pairs(scores: DataFrame, labelled: DataFrame) -> DataFrame:
     """Keep every labelled pair and add the columns of its score, which are null if it has none."""
     added = [column for column in scores.columns if column not in labelled.columns]
-    return labelled.join(scores, DECADE_PAIR, "left").select(*labelled.columns, *added)
+    return labelled.join(scores.select(*DECADE_PAIR, *added), DECADE_PAIR, "left").select(*labelled.columns, *added)
 
 
 def verdicts(reviews: DataFrame) -> DataFrame:

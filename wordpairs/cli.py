@@ -126,6 +126,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Check the arguments before Spark starts, then run the command. A failure is raised, never swallowed."""
+    """Check the arguments before Spark starts, then run the command. Any failure gives a non-zero exit status."""
     args = _parser().parse_args(argv)
-    args.run(build_session(), args)
+    try:
+        args.run(build_session(), args)
+    except (FileExistsError, FileNotFoundError) as error:
+        raise SystemExit(f"wordpairs: {error}") from error

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordpairs.functions.periods import LAST_YEAR, period_start
+from wordpairs.functions.periods import LAST_YEAR, decade, period_start
 from wordpairs.operators.joins import Scope
 
 GRAIN_PERIOD = Scope(("grain", "period_start"), bounded=True)
+DECADE_HALF = Scope(("decade", "odd_years"), bounded=True)
 
 _GRAIN_YEARS = {"year": 1, "century": 100, "all": LAST_YEAR + 1}
 
@@ -24,3 +25,8 @@ def at_every_grain(ngrams: DataFrame) -> DataFrame:
         for grain, years in _GRAIN_YEARS.items()
     ]
     return ngrams.select("*", F.inline(F.array(grains)))
+
+
+def in_decade_halves(ngrams: DataFrame) -> DataFrame:
+    """Add `decade` and `odd_years`, which divides a decade into two samples of different books from the same time."""
+    return ngrams.withColumns({"decade": decade(), "odd_years": F.expr("year % 2 = 1")})

@@ -62,14 +62,14 @@ def _count_corpus(spark: SparkSession, corpus: CorpusInput, output: str) -> tupl
 def run_extraction(spark: SparkSession, corpus: CorpusInput, output: str, thresholds: Thresholds) -> int:
     """Write each decade's collocations, strongest first. Returns the number of lines set aside."""
     counts, n_rejected = _count_corpus(spark, corpus, output)
-    write_stage_text(sort_collocations(Mining(counts, thresholds).collocations), output, SCORES, mode="append")
+    write_stage_text(sort_collocations(Mining(counts, thresholds).collocations), output, SCORES, may_exist=True)
     return n_rejected
 
 
 def count_stage(spark: SparkSession, corpus: CorpusInput, output: str) -> int:
     """Stage 1: write each pair's count and its decade's total. Returns the number of lines set aside."""
     counts, n_rejected = _count_corpus(spark, corpus, output)
-    write_stage_text(with_decade_total(counts), output, COUNTS_N, mode="append")
+    write_stage_text(with_decade_total(counts), output, COUNTS_N, may_exist=True)
     return n_rejected
 
 

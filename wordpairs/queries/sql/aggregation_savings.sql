@@ -1,0 +1,8 @@
+WITH {{main}},
+keys AS (
+  SELECT shard, concat_ws(' ', decade, w1, w2) AS key,
+    row_number() OVER (PARTITION BY shard, decade, w1, w2) = 1 AS is_first
+  FROM clean)
+SELECT shard, count(*) AS n_records, sum(strlen(key))::BIGINT AS record_bytes,
+  count(DISTINCT key) AS n_sums, (sum(strlen(key)) FILTER (is_first))::BIGINT AS sum_bytes
+FROM keys GROUP BY shard

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wordpairs.analysis import calibration, sketches, stop_words
 from wordpairs.analysis.comparison import selection_changes
 from wordpairs.operators.cleaning import clean_ngrams, remove_stopwords
-from wordpairs.operators.counting import bigram_counts
+from wordpairs.operators.counting import bigram_counts, pair_counts
 from wordpairs.operators.joins import DECADE_PAIR
+from wordpairs.operators.periods import DECADE_HALF, in_decade_halves
 from wordpairs.plans.mining import Mining
 from wordpairs.plans.rethreshold import rethreshold
 from wordpairs.queries.inputs import THRESHOLDS, Inputs, stage_folder
@@ -48,6 +49,12 @@ def threshold_for_top_share(spark: SparkSession, tables: str) -> DataFrame:
     return calibration.thresholds_for_top_shares(Inputs(spark, tables).mining().scores)
 
 
+def collocation_replication(spark: SparkSession, tables: str) -> DataFrame:
+    """How many collocations of a decade's even years are found again in its odd years, by their count."""
+    counts = materialize(pair_counts(in_decade_halves(Inputs(spark, tables).clean_records()), DECADE_HALF))
+    return calibration.replication_rates(Mining(counts, THRESHOLDS, DECADE_HALF).tested)
+
+
 def approx_score_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate percentiles of each decade's scores, as a cheap guide to thresholds."""
     return sketches.score_quantiles(Inputs(spark, tables).scores())

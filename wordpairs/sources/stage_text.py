@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordpairs.sources.filesystem import is_complete
+from wordpairs.sources.filesystem import is_complete, require_absent
 
 _KEY_TYPES = {"decade": "int", "w1": "string", "w2": "string"}
 
@@ -42,11 +42,16 @@ COUNTS_C1 = Layout({"c12": "bigint", "n": "bigint", "c1": "bigint"})
 SCORES = Layout({"npmi": "double"})
 
 
-def write_stage_text(rows: DataFrame, folder: str, layout: Layout, mode: str = "errorifexists") -> None:
-    """Write rows in their present order, then mark the folder complete. Scores read back without loss."""
+def write_stage_text(rows: DataFrame, folder: str, layout: Layout, may_exist: bool = False) -> None:
+    """Write rows in their present order, then mark the folder complete. Scores read back without loss.
+
+    `may_exist` is for a job that has already begun the folder itself.
+    """
+    if not may_exist:
+        require_absent(rows.sparkSession, folder)
     line = F.concat_ws("\t", F.concat_ws(" ", *_KEY_TYPES), F.concat_ws(" ", *layout.value_types))
     writer = rows.select(line).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.mode(mode).text(folder)
+    writer.mode("append" if may_exist else "errorifexists").text(folder)
 
 
 def read_stage_text(spark: SparkSession, folder: str, layout: Layout, with_places: bool = False) -> DataFrame:

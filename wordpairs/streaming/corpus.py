@@ -7,11 +7,12 @@ grows with the number of keys, and belongs in the RocksDB state store that `buil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordpairs.functions.lines import is_record, record_columns
 from wordpairs.functions.words import ENGLISH
 from wordpairs.operators.cleaning import classify_lines, clean_lines
 from wordpairs.operators.counting import bigram_counts, decades_of
 from wordpairs.operators.joins import DECADE_PAIR, PAIR
-from wordpairs.operators.parsing import parse_ngrams, split_lines
+from wordpairs.operators.parsing import split_lines
 from wordpairs.operators.ranking import top_k_per_decade
 from wordpairs.operators.selection import Thresholds
 from wordpairs.plans.mining import Mining
@@ -20,6 +21,11 @@ from wordpairs.sources.stored_table import Batch, KeyedTable, StoredTable
 from wordpairs.streaming.job import StreamJob, await_all
 
 
+def _with_batch_time(rows: DataFrame) -> DataFrame:
+    """In a stream the current timestamp names the batch: it is fixed for it, also when the batch is run again."""
+    return rows.withColumn("batch_time", F.current_timestamp())
+
+
 def keep_pair_counts(job: StreamJob, lines: DataFrame, stopwords: DataFrame, alphabet: str = ENGLISH) -> KeyedTable:
     """Keep each decade's pair counts. Lines that do not parse go to the job's `quarantine` folder."""
     table = KeyedTable(job.table("counts"), DECADE_PAIR)
@@ -59,6 +65,8 @@ def keep_distinct_records(job: StreamJob, lines: DataFrame) -> KeyedTable:
     """Store each record once in the job's table `records`, and keep the yearly totals, which are returned.
 
     Rows with equal `record_id` and `line` are copies of one record, however far apart they arrive.
+    `dropDuplicates` would shuffle every copy to one task. An aggregation folds them before the shuffle, and a
+    record is new as long as only one batch has had it.
     """
     sums = [F.sum("n_records").alias("n_records"), F.sum("occurrences").alias("occurrences")]
     records, totals = job.table("records"), KeyedTable(job.table("totals"), ["year"], combine=sums)
@@ -67,8 +75,9 @@ def keep_distinct_records(job: StreamJob, lines: DataFrame) -> KeyedTable:
     def add_to_totals(batch: Batch) -> None:
         totals.upsert(records.read_last_change().withColumn("n_records", F.lit(1)).groupBy("year").agg(*sums), batch)
 
-    distinct = parse_ngrams(lines.select("record_id", "line"), on_error="drop").dropDuplicates(["record_id", "line"])
-    await_all(job.start(distinct, "records", records, then=add_to_totals))
+    seen = _with_batch_time(lines.where(is_record())).groupBy("record_id", "line")
+    news = seen.agg(F.expr("min(batch_time) = max(batch_time) AS is_new")).where("is_new").drop("is_new")
+    await_all(job.start(news.withColumns(record_columns()), "records", records, then=add_to_totals))
     return totals
 
 
@@ -99,9 +108,7 @@ def keep_first_attestations(
     """
     table = KeyedTable(job.table("attestations"), PAIR)
     evidence = clean_lines(lines, stopwords, alphabet).where("occurrences > 0")
-    # In a stream, the current timestamp is fixed for a batch, also when that batch is run again.
-    stamped = evidence.withColumn("batch_time", F.current_timestamp())
-    extremes = stamped.groupBy(PAIR).agg(
+    extremes = _with_batch_time(evidence).groupBy(PAIR).agg(
         F.expr("min(struct(year, record_id, batch_time)) AS earliest"),
         F.expr("min(struct(-year AS negated_year, batch_time)) AS latest"),
     )
