@@ -48,36 +48,37 @@ def score_quantiles(
 def _summariser(counters: int, buffer_rows: int) -> Callable[[_Batches], _Batches]:
     """A task's weighted Misra-Gries summary, with at most `counters` pairs per decade.
 
-    Weight that the summary gives up leaves as rows without words, so the decade's total stays exact.
-    The functions are nested so that Spark ships them by value and workers need not have this package.
+    Rows without words carry the exact weight of their decade. The functions are nested so that Spark ships
+    them by value and workers need not have this package.
     """
     key = list(DECADE_PAIR)
 
-    def shrink(batches: list[pa.RecordBatch]) -> tuple[list[pa.RecordBatch], pa.RecordBatch]:
-        summed = pa.Table.from_batches(batches).group_by(key, use_threads=False).aggregate([("weight", "sum")])
+    def decade_weights(records: pa.Table) -> pa.Table:
+        totals = records.group_by("decade", use_threads=False).aggregate([("weight", "sum")])
+        no_words = pa.nulls(len(totals), records["w1"].type)
+        return pa.table([totals["decade"], no_words, no_words, totals["weight_sum"]], records.column_names)
+
+    def shrink(tables: list[pa.Table]) -> pa.Table:
+        """Take from every pair the weight of the first pair of its decade for which there is no counter."""
+        summed = pa.concat_tables(tables).group_by(key, use_threads=False).aggregate([("weight", "sum")])
         ordered = summed.sort_by([("decade", "ascending"), ("weight_sum", "descending")])
         weights = ordered["weight_sum"].to_numpy()
-        decades, starts, sizes = np.unique(ordered["decade"].to_numpy(), return_index=True, return_counts=True)
+        _, starts, sizes = np.unique(ordered["decade"].to_numpy(), return_index=True, return_counts=True)
         cuts = np.where(sizes > counters, weights.take(starts + counters, mode="clip"), 0)
-        given_up = np.minimum(weights, np.repeat(cuts, sizes))
-        kept = ordered.select(key).append_column("weight", pa.array(weights - given_up)).filter(weights > given_up)
-        no_words = pa.nulls(len(decades), ordered["w1"].type)
-        rest = pa.record_batch([decades, no_words, no_words, np.add.reduceat(given_up, starts)], [*key, "weight"])
-        return kept.to_batches(), rest
+        remaining = weights - np.repeat(cuts, sizes)
+        return ordered.select(key).append_column("weight", pa.array(remaining)).filter(remaining > 0)
 
     def summarise(batches: _Batches) -> _Batches:
         held, new_rows = [], 0
         for batch in batches:
-            held.append(pa.record_batch(batch.columns, batch.column_names))
-            new_rows += batch.num_rows
+            records = pa.table(batch.columns, batch.column_names)
+            yield from decade_weights(records).to_batches()
+            held.append(records)
+            new_rows += len(records)
             if new_rows >= buffer_rows:
-                held, rest = shrink(held)
-                new_rows = 0
-                yield rest
-        if new_rows:
-            held, rest = shrink(held)
-            yield rest
-        yield from held
+                held, new_rows = [shrink(held)], 0
+        if held:
+            yield from shrink(held).to_batches()
 
     return summarise
 
@@ -91,5 +92,5 @@ def frequent_pairs(ngrams: DataFrame, one_in: int = 1000, buffer_rows: int = 500
     schema = "decade int, w1 string, w2 string, weight bigint"
     summaries = weighted.mapInArrow(_summariser(2 * one_in, buffer_rows), schema)
     merged = materialize(summaries.groupBy(DECADE_PAIR).agg(F.sum("weight").alias("estimate")))
-    totals = merged.groupBy("decade").agg(F.sum("estimate").alias("n"))
+    totals = merged.where("w1 IS NULL").selectExpr("decade", "estimate AS n")
     return DECADE.attach(merged.where("w1 IS NOT NULL"), totals).where(f"estimate > (n - 1) DIV {2 * one_in}")

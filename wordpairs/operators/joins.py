@@ -36,15 +36,20 @@ PAIR = ["w1", "w2"]
 DECADE_PAIR = DECADE.key(*PAIR)
 
 
+def _scatter(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """End the stage here. Dealing by a hash of the key, unlike dealing in turn, is the same in a retried task."""
+    return rows.repartition(F.xxhash64(*key))
+
+
 def join_aggregate(rows: DataFrame, aggregate: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate by `key`, so that the rows of a hot key are split over many tasks.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An aggregate
-    would otherwise finish inside the join's stage and rule that out, so it is rebalanced first.
+    would otherwise finish inside the join's stage and rule that out.
     """
-    return rows.join(aggregate.hint("rebalance"), list(key), how)
+    return rows.join(_scatter(aggregate, key), list(key), how)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a table for broadcast after checking its size. A larger one is left to a shuffle join."""
-    return F.broadcast(rows) if rows.offset(max_rows).isEmpty() else rows.hint("rebalance")
+    return F.broadcast(rows) if rows.offset(max_rows).isEmpty() else _scatter(rows, rows.columns)

@@ -85,7 +85,7 @@ class StoredTable:
         self._commit(rows, batch, replaced=())
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, partitions: Collection[int] | None = None) -> None:
-        """Replace the whole table, or just `partitions`, also those for which no rows are given."""
+        """Replace the whole table, or just the `partitions` in which all given rows lie. Some may get no rows."""
         self._commit(rows, batch, replaced=partitions)
 
     def _manifest_path(self, version: int) -> str:
