@@ -9,6 +9,7 @@ import pytest
 
 from tests import brute_force
 from tests.comparing import assert_matches_sql, close_to, connect, main_relations
+from tests.odd_tables import write_odd_tables
 from wordpairs.queries.catalog import QUERIES
 from wordpairs.queries.sql import has_sql, load_sql
 
@@ -17,6 +18,15 @@ PAIR_KEY = ["decade", "w1", "w2"]
 # Accuracy is only meaningful with enough held-out rows.
 ON_MEDIUM_TABLES = {"classify_collocations", "cluster_pair_histories", "date_books", "approx_vocabulary_growth"}
 
+# The queries that meet raw rows, or the ends of the calendar, in a way of their own.
+ON_ODD_TABLES = """
+    extract_collocations parse_bigram_lines load_stop_lists year_totals_from_text_files audit_line_fates
+    audit_resent_records merge_new_delivery rescore_after_corrections pages_to_bigrams document_collocations
+    case_folded_collocations any_script_collocations sliding_period_top_pairs multi_grain_top_pairs pool_corpora
+    stop_word_impact stop_list_change_impact reviewed_pair_scores collocation_frequency_series
+    collocation_concordance stream_intake_health stream_totals_without_resends
+""".split()
+
 
 def tuples(table: pd.DataFrame) -> list[tuple]:
     return sorted(table.itertuples(index=False, name=None))
@@ -183,29 +193,34 @@ CHECKS = {name.removeprefix("check_"): check for name, check in globals().items(
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, small_tables, medium_tables):
+def outcomes(request, spark, small_tables, medium_tables, tmp_path_factory):
     """The results of the selected queries. They run side by side, as each alone leaves most cores idle."""
+    odd_tables = write_odd_tables(tmp_path_factory.mktemp("odd"), like=small_tables)
+    folders = {"small": small_tables, "medium": medium_tables, "odd": odd_tables}
 
-    def run(name):
-        tables = medium_tables if name in ON_MEDIUM_TABLES else small_tables
-        return QUERIES[name](spark, tables).toArrow(), tables
+    def run(name, data):
+        return QUERIES[name](spark, folders[data]).toArrow(), folders[data]
 
-    names = [item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {name: pool.submit(run, name) for name in names}
+        yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", CHECKS)
-def test_query_keeps_its_promises(outcomes, name):
-    result, tables = outcomes[name].result()
+@pytest.mark.parametrize(
+    ("name", "data"), [(name, "medium" if name in ON_MEDIUM_TABLES else "small") for name in CHECKS]
+)
+def test_query_keeps_its_promises(outcomes, name, data):
+    result, tables = outcomes[name, data].result()
     assert result.num_rows > 0
     CHECKS[name](result.to_pandas(), tables)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_matches_its_sql(outcomes, name):
-    result, tables = outcomes[name].result()
+@pytest.mark.parametrize(
+    ("name", "data"), [(name, "small") for name in QUERIES if has_sql(name)] + [(name, "odd") for name in ON_ODD_TABLES]
+)
+def test_query_matches_its_sql(outcomes, name, data):
+    result, tables = outcomes[name, data].result()
     assert result.num_rows > 0
     assert_matches_sql(result, load_sql(name), tables)
 
