@@ -167,6 +167,8 @@ def check_aligned_decade_vectors(result, tables):
     for _, path in result.sort_values("decade").groupby("word"):
         np.testing.assert_array_equal(path.previous_decade, path.decade.shift())
         np.testing.assert_allclose(path.path_length, path.step.fillna(0).cumsum())
+    exact = result.merge(connect(tables).sql(load_sql("word_context_drift")).df(), on=["word", "decade"])
+    assert exact.cosine.corr(1 - exact.step) > 0.7
 
 
 def check_word_classes(result, tables):

@@ -24,12 +24,13 @@ def _cosine_distance(a: str, b: str) -> Column:
     return F.expr(f"abs(1 - try_divide({dot(a, b)}, sqrt({dot(a, a)}) * sqrt({dot(b, b)})))")
 
 
-def decade_vectors(scores: DataFrame, dimensions: int = 16, min_contexts: int = 3) -> DataFrame:
+def decade_vectors(scores: DataFrame, dimensions: int = 32, min_contexts: int = 3, passes: int = 1) -> DataFrame:
     """A vector per word and decade, from its positively scored left and right contexts there.
 
     All decades are rows of one matrix over the same contexts and are projected on the same directions.
     They thus share a space without a noisy alignment step (Dubossarsky et al., 2019). Rows are scaled to
-    length 1 first, so that the large decades and common words do not choose the directions alone.
+    length 1 first, so that the large decades and common words do not choose the directions alone. More
+    `passes` sharpen the directions towards the commonest contexts, which hides changes in the rarer ones.
     """
     key = ["word", "decade"]
     ends = by_word(scores.where("npmi > 0"))
@@ -37,7 +38,8 @@ def decade_vectors(scores: DataFrame, dimensions: int = 16, min_contexts: int =
     cells = join_aggregate(ends, norms.where(F.col("size") >= min_contexts), key).selectExpr(
         *key, "concat(IF(is_first, '>', '<'), partner) AS context", "npmi / norm AS value"
     )
-    return project_rows(materialize(cells), key, dimensions, tolerance=0.05).withColumnRenamed("n_cells", "n_contexts")
+    vectors = project_rows(materialize(cells), key, dimensions, max_passes=passes)
+    return vectors.withColumnRenamed("n_cells", "n_contexts")
 
 
 def meaning_paths(vectors: DataFrame) -> DataFrame:
