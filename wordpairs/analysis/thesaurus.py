@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordpairs.functions.measures import comparable
+from wordpairs.functions.measures import SCORE_TOLERANCE, comparable
 from wordpairs.operators.counting import by_word
 from wordpairs.operators.joins import Scope, join_aggregate
 from wordpairs.operators.ranking import top_k, with_rank
@@ -19,6 +19,7 @@ from wordpairs.sources.scratch import materialize
 _WORD = ["decade", "word"]
 _CONTEXT = ["decade", "context"]
 _MATCH = ["decade", "word", "neighbour"]
+_PER_CONTEXT = Scope(tuple(_CONTEXT))
 
 
 def _unit_cells(collocations: DataFrame, min_contexts: int) -> DataFrame:
@@ -53,30 +54,45 @@ def _nearest(shared_cells: DataFrame, k: int, min_shared: int) -> DataFrame:
     return best.select(*_WORD, "rank", "neighbour", "n_shared", "cosine")
 
 
+def _ceilings(asking: DataFrame, unread: DataFrame, min_shared: int) -> DataFrame:
+    """Per word that could still meet an unread one, the highest dot product that such a meeting could give.
+
+    It is the lower of two bounds: context by context, and by the lengths of the two vectors.
+    """
+    limits = unread.groupBy(_CONTEXT).agg(F.max("weight").alias("max_weight"), F.max("length").alias("max_length"))
+    ceiling = f"least(sum(weight * max_weight), sqrt(sum(weight * weight)) * max(max_length)) + {SCORE_TOLERANCE}"
+    return (
+        join_aggregate(asking, limits, _CONTEXT)
+        .groupBy(_WORD)
+        .agg(F.count("*").alias("n_unread"), F.expr(ceiling).alias("ceiling"))
+        .where(F.col("n_unread") >= min_shared)
+    )
+
+
 def _nearest_by_common_contexts(common: DataFrame, k: int, min_shared: int) -> list[DataFrame]:
     """Matches that include each word's `k` best by the common contexts alone."""
-    signature = F.expr("bit_xor(xxhash64(context, round(weight, 12))) AS signature")
-    words = materialize(common.groupBy(_WORD).agg(signature, F.count("*").alias("size")).where(f"size >= {min_shared}"))
+    profiles = common.groupBy(_WORD).agg(
+        F.count("*").alias("size"),
+        F.expr("sqrt(sum(weight * weight)) AS length"),
+        F.expr("bit_xor(xxhash64(context, round(weight, 12))) AS signature"),
+    )
+    words = materialize(profiles.where(F.col("size") >= min_shared))
     if words.isEmpty():
         return []
     # Of words that are alike in these contexts, only the first few by name can be anybody's best.
-    listed = common.join(top_k(words, ["decade", "signature"], ["word"], k + 1), _WORD, "left_semi")
-    postings = materialize(with_rank(listed, F.col("weight"), ["word"], Scope(tuple(_CONTEXT))))
+    distinctive = top_k(words, ["decade", "signature"], ["word"], k + 1).select(*_WORD, "size", "length")
+    postings = with_rank(common.join(distinctive, _WORD), F.expr("length / sqrt(size)"), ["word"], _PER_CONTEXT)
+    postings = materialize(postings)
 
     found, unsettled, depth = [], words, 4 * k
     while not unsettled.isEmpty():
-        asking = common.join(unsettled, _WORD, "left_semi")
-        leads = asking.join(_as_neighbours(postings.where(F.col("rank") <= depth)), _CONTEXT)
+        asking, is_read = common.join(unsettled, _WORD, "left_semi"), F.col("rank") <= depth
+        leads = asking.join(_as_neighbours(postings.where(is_read)), _CONTEXT)
         found.append(materialize(_nearest(_shared_cells(leads, common), k, min_shared)))
-        ceilings = (
-            asking.join(_as_neighbours(postings.where(F.col("rank") == depth + 1)), _CONTEXT)
-            .groupBy(_WORD)
-            .agg(F.count("*").alias("n_unread"), F.expr("sum(weight * neighbour_weight) AS ceiling"))
-            .where(F.col("n_unread") >= min_shared)
-        )
-        could_improve = F.isnull("cosine") | (comparable("ceiling") >= comparable("cosine"))
         last_kept = found[-1].where(F.col("rank") == k)
-        unsettled = materialize(ceilings.join(last_kept, _WORD, "left").where(could_improve).select(_WORD))
+        prospects = _ceilings(asking, postings.where(~is_read), min_shared).join(last_kept, _WORD, "left")
+        could_improve = F.isnull("cosine") | (comparable("ceiling") >= comparable("cosine"))
+        unsettled = materialize(prospects.where(could_improve).select(_WORD))
         depth *= 4
     return found
 

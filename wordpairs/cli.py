@@ -30,7 +30,7 @@ def _thresholds(args: argparse.Namespace) -> Thresholds:
 
 
 def _report_rejected(n_rejected: int, output: str) -> None:
-    print(f"Lines that do not parse: {n_rejected}, set aside in {output}/{stages.REJECTED_FOLDER}")
+    print(f"Lines that do not parse: {n_rejected}, set aside in {output.rstrip('/')}/{stages.REJECTED_FOLDER}")
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
