@@ -1,6 +1,5 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -10,28 +9,41 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from wordpairs.sources.filesystem import TemporaryFolder
+from wordpairs.session import overridden
+from wordpairs.sources.filesystem import TemporaryFolder, on_default_file_system
+
+# Once a table is written, nothing reads the shuffles that made it, so their files need not await garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _application_folders: WeakKeyDictionary[SparkContext, TemporaryFolder] = WeakKeyDictionary()
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach: the configured one, or else one on Hadoop's default file system.
+
+    A cluster whose default file system is each machine's own disk has no such folder, and is refused.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    default = on_default_file_system(spark, "/tmp")
+    if default.startswith("file:") and spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    return tempfile.gettempdir()
+    return default
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in shared storage. It lasts as long as the application, or the enclosing `scratch_scope`."""
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
     folder = _scoped_folder.get() or _application_folders.get(spark.sparkContext)
     if folder is None:
         folder = _application_folders[spark.sparkContext] = TemporaryFolder(spark, shared_folder(spark))
-    return f"{folder.path}/{label}-{uuid4().hex}"
+    return folder
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in shared storage. It lasts as long as the application, or the enclosing `scratch_scope`."""
+    return f"{_current_folder(spark).path}/{label}-{uuid4().hex}"
 
 
 @contextmanager
@@ -46,14 +58,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute rows once, into a Parquet table in shared storage, and return a scan of it.
 
     This cuts lineage, so a lost executor never sends a job back to the raw corpus. Unlike a cache or an
     RDD checkpoint, the table also gives later steps column pruning and a true size to plan joins with.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    # Words are too diverse for dictionaries to repay the time spent building them.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, _current_folder(spark).path)
+    path = f"{folder.path}/rows"
+    with overridden(spark, _DROP_SHUFFLE_FILES):
+        # Words are too diverse for dictionaries to repay the time spent building them.
+        rows.write.option("parquet.enable.dictionary", False).parquet(path, compression=compression)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
