@@ -14,7 +14,7 @@ from wordpairs.shipping import ship_library
 
 CHUNK_BYTES = 2 << 20
 
-Columns = Mapping[str, object]
+Columns = Mapping[str, object] | pa.Table
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
@@ -98,3 +98,13 @@ def map_groups(rows: DataFrame, key: list[str], function: Callable[[pa.Table], C
     ship_library(rows.sparkSession)
     fields = arrow_schema(schema)
     return rows.groupBy(key).applyInArrow(lambda group: pa.table(function(group), fields), schema)
+
+
+def map_cogroups(
+    left: DataFrame, right: DataFrame, key: list[str], function: Callable[[pa.Table, pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Turn the two groups of every key, one of which may be empty, into rows."""
+    ship_library(left.sparkSession)
+    fields = arrow_schema(schema)
+    paired = left.groupBy(key).cogroup(right.groupBy(key))
+    return paired.applyInArrow(lambda first, second: pa.table(function(first, second), fields), schema)

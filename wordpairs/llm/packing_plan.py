@@ -13,6 +13,7 @@ import numpy as np
 Pattern = tuple[int, ...]
 
 MAX_COMPLEMENT = 3
+_NEARLY_FULL = 127 / 128
 
 
 class _Stock:
@@ -59,14 +60,29 @@ class _Stock:
                 self._ways[size, uses * length :] -= comb(size, uses) * self._ways[size - uses, : -uses * length]
 
 
-def _exact_fills(stock: _Stock, capacity: int) -> Iterator[tuple[Pattern, int]]:
-    """Fill the gaps beside the longest pieces. Two pieces that fit exactly can never be bettered, so they go first."""
-    for sizes in ((0, 1), range(2, MAX_COMPLEMENT + 1)):
-        for length in range(capacity, 0, -1):
-            for size in sizes:
-                gap = capacity - length
-                while stock.counts[length] and (size or not gap) and (pattern := stock.complete((length,), gap, size)):
-                    yield pattern, stock.consume(pattern)
+def _complements(stock: _Stock, capacity: int) -> Iterator[Pattern]:
+    """The patterns to use, each chosen from what the earlier ones left.
+
+    Two pieces that fit exactly can never be bettered, so they go first. After that the longest piece takes the
+    pair or triple that fills its gap. Pieces over half the capacity cannot share a sequence with each other, so each
+    rather takes one piece that nearly fits, or the best there is, than leave its gap to be starved by exact fills.
+    """
+    if stock.counts[capacity]:
+        yield (capacity,)
+    for length in range(capacity - 1, 0, -1):
+        if stock.counts[length] and (pattern := stock.complete((length,), capacity - length, 1)):
+            yield pattern
+    for length in range(capacity - 1, 0, -1):
+        gap = capacity - length
+        while stock.counts[length]:
+            pattern = stock.complete((length,), gap, 2) or stock.complete((length,), gap, 3)
+            if length > gap:
+                nearest = (length, *np.flatnonzero(stock.counts[: gap + 1])[-1:].tolist())
+                if not pattern or sum(nearest) >= capacity * _NEARLY_FULL:
+                    pattern = nearest
+            if not pattern:
+                break
+            yield pattern
 
 
 def _best_fit(counts: np.ndarray, capacity: int) -> Iterator[tuple[Pattern, int]]:
@@ -91,5 +107,5 @@ def plan_sequences(pieces_by_length: Mapping[int, int], capacity: int) -> list[t
     if not all(length and 0 < length <= capacity for length in pieces_by_length):
         raise ValueError(f"Every piece must have 1 to {capacity} tokens")
     stock = _Stock(np.array([pieces_by_length.get(length, 0) for length in range(capacity + 1)], np.int64))
-    exact = list(_exact_fills(stock, capacity))
-    return [*exact, *_best_fit(stock.counts, capacity)]
+    filled = [(pattern, stock.consume(pattern)) for pattern in _complements(stock, capacity)]
+    return [*filled, *_best_fit(stock.counts, capacity)]

@@ -1,12 +1,21 @@
 """Each operator applied to the whole of its table in a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordpairs.llm.bottom_k import Similarity
+from wordpairs.llm.decontamination import as_completions, contamination_report, find_leaks
+from wordpairs.llm.near_dedup import near_duplicate_classes
 from wordpairs.llm.packing import cut_pieces, pack_pieces
+from wordpairs.llm.ppm import ppm_scores
+from wordpairs.llm.quality import fit_quality_rules, judge_quality
+from wordpairs.llm.substring_dedup import remove_repeats
 from wordpairs.llm.token_counts import count_tokens
 from wordpairs.llm.token_files import read_token_files, write_token_files
 from wordpairs.llm.tokenizing import tokenizer_file
+from wordpairs.llm.toxicity import fit_toxicity, score_toxicity
+from wordpairs.llm.unigram import unigram_scores
+from wordpairs.llm.words import words_in
 from wordpairs.sources.scratch import scratch_path
 from wordpairs.sources.tables import Tables
 
@@ -19,6 +28,32 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).read("documents")
 
 
+def _is_held_out(folds: int) -> Column:
+    """Whether a row's id falls in the first of so many folds. A null id does not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's PPM score beside its word-unigram score, both learnt from nine tenths of the documents."""
+    docs, held_out = _documents(spark, folder), _is_held_out(10)
+    baseline, model = unigram_scores(docs, ~held_out), ppm_scores(docs, ~held_out).dropDuplicates(["key"])
+    scores = baseline.join(model, "key").withColumn("doc_id", F.col("key.doc_id"))
+    return scores.select("doc_id", held_out.alias("held_out"), *baseline.columns[1:], *model.columns[1:])
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to repeated runs of 35 words, and the digest of the words that stay."""
+    kept_words = F.concat_ws(" ", words_in(F.coalesce("text", F.lit(""))))
+    cut = remove_repeats(_documents(spark, folder), window=35)
+    return cut.select("original.doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document gives benchmark items away, and which."""
+    docs, items = _documents(spark, folder), as_completions(Tables(spark, folder).read("benchmark"))
+    return contamination_report(docs, find_leaks(docs, items))
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it exceeds a sequence."""
     counts = count_tokens(_documents(spark, folder), tokenizer_file(CASED_TOKENIZER))
@@ -32,7 +67,27 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(spark, files).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class under a Jaccard similarity of 0.85 between sets of three-word shingles."""
+    return near_duplicate_classes(_documents(spark, folder), Similarity(shingle_words=3, percent=85))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model that saw the labels of four fifths of the documents."""
+    docs, held_out = _documents(spark, folder), _is_held_out(5)
+    model = fit_toxicity(docs, Tables(spark, folder).read("labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "language")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The sequence and offset of every piece of every document, with the checksum of its ids."""
     pieces = cut_pieces(_documents(spark, folder), tokenizer_file(CASED_TOKENIZER), SEQUENCE_TOKENS, END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's statistics, and whether the base checks and the rules learnt from the labels keep it."""
+    docs = _documents(spark, folder)
+    verdicts = judge_quality(docs, fit_quality_rules(docs, Tables(spark, folder).read("labels")))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "rule")

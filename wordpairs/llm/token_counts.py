@@ -42,14 +42,14 @@ def _most_used(tallies: list[pa.Table], size: int) -> pa.Table:
 def frequent_lengths(texts: DataFrame, tokenizer: Broadcast[str], size: int, sample_docs: int) -> FrequentLengths:
     """A table of the `size` commonest short pre-tokens in a sample of about `sample_docs` documents."""
 
-    def tally(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def tally(chunks: Iterator[pa.RecordBatch]) -> list[pa.Table]:
         leaders = []
         for chunk in chunks:
             found = worker_encoder(tokenizer.value).pre_tokenize(chunk["text"])
             uses = pa.table({"pre_token": found.distinct, "uses": np.bincount(found.codes)})
             short = pc.less_equal(pc.binary_length(found.distinct), _MAX_PRE_TOKEN_BYTES)
             leaders = [_most_used([*leaders, uses.filter(short)], size)]
-        return ({name: table[name] for name in table.column_names} for table in leaders)
+        return leaders
 
     sample = texts.sample(min(1.0, sample_docs / max(texts.count(), 1)), seed=0).repartition(_SAMPLE_TASKS)
     tallies = map_chunk_stream(sample, tally, "pre_token binary, uses bigint").toArrow()
