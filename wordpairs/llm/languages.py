@@ -7,7 +7,7 @@ import numpy as np
 
 _PROFILE_SIZE = 512
 # Two groups whose mean profiles have this cosine are one language.
-_SAME_LANGUAGE = 0.7
+_SAME_LANGUAGE = 0.8
 
 
 def _profiles(texts: Sequence[np.ndarray]) -> np.ndarray:
@@ -15,7 +15,8 @@ def _profiles(texts: Sequence[np.ndarray]) -> np.ndarray:
     profiles = np.zeros((len(texts), _PROFILE_SIZE), np.float32)
     for profile, buckets in zip(profiles, texts, strict=True):
         profile += np.bincount(buckets[:, 0] & _PROFILE_SIZE - 1, minlength=_PROFILE_SIZE)
-    return _unit(profiles - profiles.mean(axis=1, keepdims=True))
+    profiles -= profiles.mean(axis=1, keepdims=True)
+    return _unit(profiles)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -33,7 +34,7 @@ class Languages:
         return (_profiles(texts) @ self.centres.T).argmax(axis=1)
 
 
-def discover_languages(texts: Sequence[np.ndarray], max_languages: int, min_texts: int = 5) -> Languages:
+def discover_languages(texts: Sequence[np.ndarray], max_languages: int, min_share: float = 0.02) -> Languages:
     """Spherical k-means from the first texts, dropping groups that are tiny or resemble a larger one, until stable."""
     profiles = _profiles(texts)
     centres, fit = profiles[:max_languages], -np.inf
@@ -41,9 +42,12 @@ def discover_languages(texts: Sequence[np.ndarray], max_languages: int, min_text
         closeness = profiles @ centres.T
         nearest = closeness.argmax(axis=1)
         sizes = np.bincount(nearest)
-        groups = np.argsort(-sizes, kind="stable")[: max(np.count_nonzero(sizes >= min_texts), 1)]
+        groups = np.argsort(-sizes, kind="stable")
         means = _unit((nearest == groups[:, None]).astype(np.float32) @ profiles)
-        means = means[~np.tril(means @ means.T > _SAME_LANGUAGE, -1).any(axis=1)]
+        is_twin = np.tril(means @ means.T > _SAME_LANGUAGE, -1).any(axis=1)
+        # Only the smallest group goes, and only once no twins are left, so the scraps of a language can still unite.
+        is_scrap = (sizes[groups] < min_share * len(texts)) & (groups == groups[-1])
+        means = means[~(is_twin if is_twin.any() else is_scrap)]
         before, fit = fit, closeness.max(axis=1).mean()
         if len(means) == len(centres) and abs(fit - before) < 1e-5:
             break

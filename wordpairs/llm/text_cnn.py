@@ -1,15 +1,21 @@
 """A convolutional text classifier (Kim, 2014) over hashed word embeddings, trained in NumPy.
 
-A word's vector is the sum of two rows of a table, chosen by two parts of its hash, so that two words rarely collide in
-both. Filters of several widths slide over the vectors, each keeps its strongest response, and a logistic unit reads
-those. Only the winning window of a filter has a gradient, which makes training as cheap as scoring.
+A word's vector is the sum of three rows of a table. Two parts of its hash choose two, so that two words rarely collide
+in both, and the hash of its stem chooses the third, which carries what was learnt over to unseen forms. Filters of
+several widths slide over the vectors, each keeps its strongest response, and a logistic unit reads those. Only the
+winning window of a filter has a gradient, which makes training as cheap as scoring.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 
+from wordpairs.llm.words import hash_spans, split_terms
+
+ROWS_PER_WORD = 3
 _BUCKET_BITS = 19
+_STEM_BYTES = 6
 _SLICE_WORDS = 1 << 15
 
 
@@ -17,10 +23,13 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def word_buckets(hashes: np.ndarray) -> np.ndarray:
-    """The two table rows of each word, as two columns. Row 0 is kept for the padding around a text."""
-    halves = np.ascontiguousarray(hashes).view("<u4").reshape(-1, 2)
-    return ((halves >> 32 - _BUCKET_BITS) + 1).view(np.int32)
+def word_buckets(texts: pa.Array) -> list[np.ndarray]:
+    """For each text, the table rows of its words, in lower case and without punctuation. Row 0 is kept for padding."""
+    words = split_terms(texts)
+    starts, hashes = words.edges[::2], words.hashes()
+    stems = hash_spans(words.data, starts, np.minimum(words.edges[1::2], starts + _STEM_BYTES))
+    parts = np.column_stack([part.astype(np.int32) for part in (hashes, hashes >> 20, stems >> 40)])
+    return np.split((parts & (1 << _BUCKET_BITS) - 1) + 1, words.bounds[1:])[:-1]
 
 
 def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray, n_rows: int) -> np.ndarray:
@@ -89,14 +98,14 @@ class TextCnn:
         return rows, by_word, (for_filters, by_filter.sum(axis=0), errors @ pooled, errors.sum(keepdims=True))
 
     def _padded(self, buckets: np.ndarray) -> np.ndarray:
-        return np.concatenate([buckets, np.zeros((self._span, 2), np.int32)])
+        return np.concatenate([buckets, np.zeros((self._span, ROWS_PER_WORD), np.int32)])
 
     def _pool(self, padded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's highest rectified response, and where it is. A long text is read in overlapping slices."""
         best, places = np.zeros(len(self._biases), np.float32), np.zeros(len(self._biases), np.int64)
         for first in range(0, len(padded) - self._span + 1, _SLICE_WORDS):
             piece = padded[first : first + _SLICE_WORDS + self._span - 1]
-            vectors = self._table.take(piece[:, 0], axis=0) + self._table.take(piece[:, 1], axis=0)
+            vectors = self._table.take(piece.T, axis=0).sum(axis=0)
             windows = np.hstack([vectors[skip : len(piece) - self._span + 1 + skip] for skip in range(self._span)])
             responses = self._filters @ windows.T
             where = responses.argmax(axis=1)
