@@ -14,7 +14,7 @@ from wordpairs.sources.tables import CORRECTIONS_SCHEMA, LINES_SCHEMA, PAGES_SCH
 from wordpairs.streaming import corpus
 from wordpairs.streaming.corrections import keep_latest_corrections
 from wordpairs.streaming.feeds import read_feed, replay_as_feed
-from wordpairs.streaming.job import StreamJob, await_all
+from wordpairs.streaming.job import StreamJob
 from wordpairs.streaming.pages import keep_sightings
 
 
@@ -28,7 +28,7 @@ def raw(*texts: str | None, first_id: int = 0) -> list[tuple]:
 
 @pytest.fixture
 def job(spark, tmp_path: Path) -> StreamJob:
-    return StreamJob(spark, f"{tmp_path}/job", state_partitions=2)
+    return StreamJob(spark, f"{tmp_path}/job")
 
 
 @pytest.fixture
@@ -47,29 +47,31 @@ def stopwords(frame):
     return frame("word string", sample.STOP_WORDS)
 
 
-def stop(run: Callable, moment: str = "after") -> None:
-    """Run a job that dies just before or after it stores a batch, so that Spark offers the batch again."""
-    append = StoredTable.append
+def stop(run: Callable, moment: str = "after", table: str = "") -> None:
+    """Run a job that dies just before or after it stores a batch in a table, so that Spark offers the batch again."""
+    commit = StoredTable._commit
 
-    def die(*arguments):
-        if moment == "after":
-            append(*arguments)
-        raise ConnectionError("stopped")
+    def die(stored, *arguments, **named):
+        is_fatal = stored.path.endswith(table)
+        if moment == "after" or not is_fatal:
+            commit(stored, *arguments, **named)
+        if is_fatal:
+            raise ConnectionError("stopped")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(StoredTable, "append", die)
+        patch.setattr(StoredTable, "_commit", die)
         run()
 
 
 @pytest.mark.parametrize("moment", ["before", "after"])
-def test_pair_counts_neither_lose_nor_double_a_batch(spark, job, arrive, stopwords, moment):
+def test_pair_counts_neither_lose_nor_double_a_batch(job, arrive, stopwords, moment):
     lines = arrive(LINES_SCHEMA, raw("x y\t1995\t1", "x y\t1995\t1", "the y\t1995\t1", "broken", None))
-    stop(lambda: corpus.keep_pair_counts(job, lines, stopwords), moment)
+    stop(lambda: corpus.keep_pair_counts(job, lines, stopwords), moment, "counts")
     lines = arrive(LINES_SCHEMA, raw("x y\t1990\t10", "x z\t1520\t0"))
     counts = corpus.keep_pair_counts(job, lines, stopwords)
 
     assert rows_of(counts.read()) == [(1520, "x", "z", 0, 1), (1990, "x", "y", 12, 3)]
-    quarantined = spark.read.parquet(f"{job.folder}/quarantine")
+    quarantined = job.table("quarantine").read()
     assert rows_of(quarantined, "record_id", "reason") == [(3, "few_fields"), (4, "null_line")]
 
 
@@ -83,6 +85,25 @@ def test_an_overtaken_pair_leaves_the_top_list_and_other_decades_stay(job, arriv
     assert run() == close_to([(1990, 1, "Hong", "Kong", 0.926817), (2000, 1, "cold", "tea", -0.261860)], 1e-6)
 
 
+def test_a_batch_of_one_decade_rewrites_only_that_decade_and_leaves_no_state(job, arrive, stopwords):
+    def files_after(*texts: str) -> set[str]:
+        corpus.keep_top_collocations(job, arrive(LINES_SCHEMA, raw(*texts)), stopwords, Thresholds(0.5, 0.2))
+        return set(job.table("counts").read().inputFiles())
+
+    before, after = files_after(*sample.LINES), files_after("Hong Li\t1997\t1")
+    assert before != after and all("decade=1990" in path for path in before ^ after)
+    assert files_after("nothing clean") == after
+    assert not list(Path(job.folder).glob("progress/*/state"))
+
+
+def test_state_goes_to_rocksdb_whatever_the_session_prefers(job, arrive, stopwords, configure):
+    heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    configure({"spark.sql.streaming.stateStore.providerClass": heap})
+    corpus.keep_intake_health(job, arrive(LINES_SCHEMA, raw("x y\t1995\t1")), stopwords)
+    assert "RocksDBStateStoreProvider" in Path(f"{job.folder}/progress/health/offsets/0").read_text()
+    assert job.spark.conf.get("spark.sql.streaming.stateStore.providerClass") == heap
+
+
 def test_resent_records_are_recognised_after_a_restart(job, arrive):
     lines = arrive(LINES_SCHEMA, raw("x y\t1995\t1", "the 1\t1995\t10", "broken") * 2)
     stop(lambda: corpus.keep_distinct_records(job, lines))
@@ -131,8 +152,9 @@ def test_sightings_add_up_over_batches(job, arrive, frame):
     assert [tuple(row.values()) for row in sightings] == [(1990, "ha", "ha", 3, 2, at(2), at(5))]
 
 
-def test_a_backfill_takes_several_batches(spark, job, tmp_path):
+@pytest.mark.parametrize(("max_batch_rows", "n_batches"), [(1000, 3), (10, 10)])
+def test_a_backfill_takes_several_batches_of_bounded_size(spark, job, tmp_path, max_batch_rows, n_batches):
     table = job.table("rows")
-    await_all(job.start(replay_as_feed(spark.range(100), f"{tmp_path}/feed"), "rows", table))
-    assert len(table.live_writes()) == 3
+    job.run(replay_as_feed(spark.range(100), f"{tmp_path}/feed", max_batch_rows=max_batch_rows), "rows", table.append)
+    assert len(table.live_writes()) == n_batches
     assert rows_of(table.read()) == [(number,) for number in range(100)]

@@ -12,11 +12,10 @@ from wordpairs.streaming.pages import keep_sightings
 
 
 def _backfill(inputs: Inputs, name: str) -> tuple[StreamJob, DataFrame]:
-    """A new job and a feed of the table. Every state partition costs a commit per batch, so a small table gets few."""
-    spark, table = inputs.spark, inputs.read(name)
-    partitions = max(1, min(table.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    job = StreamJob(spark, scratch_path(spark, "stream"), state_partitions=partitions)
-    return job, replay_as_feed(table, scratch_path(spark, "feed"))
+    """A new job and a feed of the table."""
+    spark = inputs.spark
+    feed = replay_as_feed(inputs.read(name), scratch_path(spark, "feed"))
+    return StreamJob(spark, scratch_path(spark, "stream")), feed
 
 
 def stream_pair_counts(spark: SparkSession, tables: str) -> DataFrame:

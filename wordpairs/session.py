@@ -5,6 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Streams keep state for every key they have seen, which belongs on disk and not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 RECOMMENDED_SETTINGS = {
     # A sum that outgrows 64 bits must stop the job instead of wrapping around.
     "spark.sql.ansi.enabled": "true",
@@ -15,11 +23,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Those joins need no sorting where the word side's partitions are measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Streams keep state for every pair they have seen, which belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
     # Recording the Python call site of every column expression dominates the planning of short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -38,9 +42,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, and then give the session its own back."""
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    before = {key: own for key, value in settings.items() if (own := spark.conf.get(key)) != value}
+    for key in before:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

@@ -1,7 +1,7 @@
 """Jobs on a stream of raw corpus lines.
 
-None has a watermark: a record counts however late it comes and however old its year is. State therefore
-grows with the number of keys, and belongs in the RocksDB state store that `build_session` selects.
+None has a watermark: a record counts however late it comes and however old its year is. What grows with the corpus
+is therefore kept in stored tables, which each batch is merged into, and not as the state of the stream.
 """
 
 from pyspark.sql import DataFrame
@@ -10,32 +10,43 @@ from pyspark.sql import functions as F
 from wordpairs.functions.lines import is_record, record_columns
 from wordpairs.functions.words import ENGLISH
 from wordpairs.operators.cleaning import classify_lines, clean_lines
-from wordpairs.operators.counting import bigram_counts, decades_of
-from wordpairs.operators.joins import DECADE_PAIR, PAIR
-from wordpairs.operators.parsing import split_lines
+from wordpairs.operators.counting import bigram_counts, decades_of, with_decade
+from wordpairs.operators.joins import DECADE_PAIR, PAIR, broadcast_if_small
 from wordpairs.operators.ranking import top_k_per_decade
 from wordpairs.operators.selection import Thresholds
 from wordpairs.plans.mining import Mining
-from wordpairs.sources.scratch import materialize, scratch_scope
+from wordpairs.sources.scratch import materialize
 from wordpairs.sources.stored_table import Batch, KeyedTable, StoredTable
-from wordpairs.streaming.job import StreamJob, await_all
+from wordpairs.streaming.job import StreamJob
 
+_PAIR_COUNTS = "decade int, w1 string, w2 string, c12 bigint"
 
-def _with_batch_time(rows: DataFrame) -> DataFrame:
-    """In a stream the current timestamp names the batch: it is fixed for it, also when the batch is run again."""
-    return rows.withColumn("batch_time", F.current_timestamp())
 
+def _add_to_decades(counts: StoredTable, sums: DataFrame, batch: Batch) -> None:
+    """Add a batch's stored sums per pair to the counts, rewriting only the decades that it touches."""
+    decades = decades_of(sums)
+    both = counts.read().where(F.col("decade").isin(decades)).unionByName(sums)
+    totals = (F.sum(name).alias(name) for name in both.drop(*DECADE_PAIR).columns)
+    counts.replace(both.groupBy(DECADE_PAIR).agg(*totals), batch, decades)
 
-def keep_pair_counts(job: StreamJob, lines: DataFrame, stopwords: DataFrame, alphabet: str = ENGLISH) -> KeyedTable:
-    """Keep each decade's pair counts. Lines that do not parse go to the job's `quarantine` folder."""
-    table = KeyedTable(job.table("counts"), DECADE_PAIR)
-    counts = bigram_counts(clean_lines(lines, stopwords, alphabet), F.count("*").alias("n_records"))
-    rejected = split_lines(lines).where("reason IS NOT NULL").select(*lines.columns, "reason")
-    await_all(
-        job.start(counts, "counts", table),
-        job.writer(rejected, "quarantine").start(f"{job.folder}/quarantine", format="parquet"),
-    )
-    return table
+
+def keep_pair_counts(job: StreamJob, lines: DataFrame, stopwords: DataFrame, alphabet: str = ENGLISH) -> StoredTable:
+    """Keep each decade's pair counts, in one reading of the feed.
+
+    Rows that do not parse go to the job's table `quarantine`, with their `reason` and number of `copies`.
+    """
+    counts, quarantine = job.table("counts", partition_by="decade"), job.table("quarantine")
+    counts.create_if_absent(f"{_PAIR_COUNTS}, n_records bigint")
+
+    def merge(classified: DataFrame, batch: Batch) -> None:
+        rejected = F.when(F.isnotnull("reason"), F.struct(*lines.columns, "reason")).alias("rejected")
+        sums = F.expr("sum(IF(reason IS NULL, occurrences, 0)) AS c12"), F.count("*").alias("n_records")
+        tally = materialize(with_decade(classified).groupBy(*DECADE_PAIR, rejected).agg(*sums))
+        quarantine.append(tally.where("rejected IS NOT NULL").selectExpr("rejected.*", "n_records AS copies"), batch)
+        _add_to_decades(counts, tally.where("rejected IS NULL").drop("rejected"), batch)
+
+    job.run(classify_lines(lines, stopwords, alphabet).where("reason IS NOT NULL OR clean_words"), "counts", merge)
+    return counts
 
 
 def keep_top_collocations(
@@ -44,46 +55,50 @@ def keep_top_collocations(
     """Keep each decade's `k` best collocations.
 
     A new record moves its decade's totals and with them every score there, so a batch rescores the decades
-    that it touches, from the stored counts.
+    that it touches. These are just the counts that it rewrote.
     """
-    counts = KeyedTable(job.table("counts", sort_by=("decade",)), DECADE_PAIR)
-    published = job.table("top")
+    counts, published = job.table("counts", partition_by="decade"), job.table("top")
+    counts.create_if_absent(_PAIR_COUNTS)
     published.create_if_absent("decade int, rank int, w1 string, w2 string, npmi double")
 
-    def publish(batch: Batch) -> None:
-        touched = F.col("decade").isin(decades_of(counts.log.read_last_change()))
-        others = published.read().where(~touched)
-        with scratch_scope(job.spark):
-            best = top_k_per_decade(Mining(materialize(counts.read().where(touched)), thresholds).collocations, k)
-            published.replace(others.union(best.select(others.columns)), batch)
+    def publish(records: DataFrame, batch: Batch) -> None:
+        sums = materialize(bigram_counts(records))
+        _add_to_decades(counts, sums, batch)
+        others = published.read().where(~F.col("decade").isin(decades_of(sums)))
+        best = top_k_per_decade(Mining(counts.read_last_change(), thresholds).collocations, k)
+        published.replace(others.union(best.select(others.columns)), batch)
 
-    await_all(job.start(bigram_counts(clean_lines(lines, stopwords, alphabet)), "counts", counts, then=publish))
+    job.run(clean_lines(lines, stopwords, alphabet).select(*PAIR, "year", "occurrences"), "counts", publish)
     return published
 
 
 def keep_distinct_records(job: StreamJob, lines: DataFrame) -> KeyedTable:
     """Store each record once in the job's table `records`, and keep the yearly totals, which are returned.
 
-    Rows with equal `record_id` and `line` are copies of one record, however far apart they arrive.
-    `dropDuplicates` would shuffle every copy to one task. An aggregation folds them before the shuffle, and a
-    record is new as long as only one batch has had it.
+    Rows with equal `record_id` and `line` are copies of one record, however far apart they arrive. A batch folds its
+    own copies before the shuffle. It then meets just the ids and line digests of the stored records in its id range.
     """
     sums = [F.sum("n_records").alias("n_records"), F.sum("occurrences").alias("occurrences")]
-    records, totals = job.table("records"), KeyedTable(job.table("totals"), ["year"], combine=sums)
+    records, totals = job.table("records", sort_by=("record_id",)), KeyedTable(job.table("totals"), ["year"], sums)
+    parsed = {"digest": F.unhex(F.sha2("line", 256)), **record_columns()}
+    offered = lines.where(is_record()).select("record_id", "line")
+    records.create_if_absent(offered.withColumns(parsed).schema)
     totals.log.create_if_absent("year int, n_records bigint, occurrences bigint")
 
-    def add_to_totals(batch: Batch) -> None:
+    def store(rows: DataFrame, batch: Batch) -> None:
+        if not records.has_applied(batch):
+            distinct = materialize(rows.distinct())
+            id_range = distinct.agg(F.min("record_id"), F.max("record_id")).first()
+            known = records.read().where(F.col("record_id").between(*id_range))
+            records.append(distinct.withColumns(parsed).join(known, ["record_id", "digest"], "left_anti"), batch)
         totals.upsert(records.read_last_change().withColumn("n_records", F.lit(1)).groupBy("year").agg(*sums), batch)
 
-    seen = _with_batch_time(lines.where(is_record())).groupBy("record_id", "line")
-    news = seen.agg(F.expr("min(batch_time) = max(batch_time) AS is_new")).where("is_new").drop("is_new")
-    await_all(job.start(news.withColumns(record_columns()), "records", records, then=add_to_totals))
+    job.run(offered, "records", store)
     return totals
 
 
 def keep_intake_health(job: StreamJob, lines: DataFrame, stopwords: DataFrame, alphabet: str = ENGLISH) -> KeyedTable:
     """Keep, per UTC hour of `exported_at`, how many lines were malformed, filtered out and clean."""
-    table = KeyedTable(job.table("health"), ["hour_start"])
     hours = (
         classify_lines(lines, stopwords, alphabet)
         .groupBy(F.window("exported_at", "1 hour"))
@@ -94,8 +109,7 @@ def keep_intake_health(job: StreamJob, lines: DataFrame, stopwords: DataFrame, a
             F.expr("count_if(reason IS NULL AND clean_words) AS n_clean"),
         )
     )
-    await_all(job.start(hours.selectExpr("window.start AS hour_start", "* EXCEPT (window)"), "health", table))
-    return table
+    return job.keep(hours.selectExpr("window.start AS hour_start", "* EXCEPT (window)"), "health", ["hour_start"])
 
 
 def keep_first_attestations(
@@ -103,17 +117,27 @@ def keep_first_attestations(
 ) -> KeyedTable:
     """Keep each pair's first and last known year, and the record that attests the first.
 
-    Most evidence changes nothing. The state notes which batch set each extreme, so that only pairs whose
-    values are new get written.
+    Most evidence changes nothing. A pair is written only if the batch's evidence beats what is stored for it.
     """
     table = KeyedTable(job.table("attestations"), PAIR)
     evidence = clean_lines(lines, stopwords, alphabet).where("occurrences > 0")
-    extremes = _with_batch_time(evidence).groupBy(PAIR).agg(
-        F.expr("min(struct(year, record_id, batch_time)) AS earliest"),
-        F.expr("min(struct(-year AS negated_year, batch_time)) AS latest"),
-    )
-    news = extremes.where("current_timestamp() IN (earliest.batch_time, latest.batch_time)").selectExpr(
-        *PAIR, "earliest.year AS first_year", "-latest.negated_year AS last_year", "earliest.record_id"
-    )
-    await_all(job.start(news, "attestations", table))
+    evidence = evidence.selectExpr(*PAIR, "year AS first_year", "year AS last_year", "record_id")
+    table.log.create_if_absent(evidence.schema)
+
+    def extremes(rows: DataFrame) -> DataFrame:
+        """One row per pair. It `is_new` if a new row wins either end; old rows win ties."""
+        ends = rows.groupBy(PAIR).agg(
+            F.expr("min(struct(first_year, record_id, is_new)) AS earliest"),
+            F.expr("min(struct(-last_year AS negated_year, is_new)) AS latest"),
+        )
+        years = "earliest.first_year", "-latest.negated_year AS last_year"
+        return ends.selectExpr(*PAIR, *years, "earliest.record_id", "earliest.is_new OR latest.is_new AS is_new")
+
+    def revise(rows: DataFrame, batch: Batch) -> None:
+        news = materialize(extremes(rows.withColumn("is_new", F.lit(True))))
+        stored = table.log.read().join(broadcast_if_small(news.select(PAIR)), PAIR, "left_semi")
+        revised = extremes(news.unionByName(stored.withColumn("is_new", F.lit(False))))
+        table.upsert(revised.where("is_new").drop("is_new"), batch)
+
+    job.run(evidence, "attestations", revise)
     return table

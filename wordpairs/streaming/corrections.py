@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame
 
 from wordpairs.operators.corrections import YEARLY_KEY, winning_corrections
 from wordpairs.sources.stored_table import KeyedTable
-from wordpairs.streaming.job import StreamJob, await_all
+from wordpairs.streaming.job import StreamJob
 
 
 def keep_latest_corrections(job: StreamJob, corrections: DataFrame) -> KeyedTable:
     """Keep the correction in force per pair and year. A deletion keeps its row, so no older count revives it."""
-    table = KeyedTable(job.table("corrections"), YEARLY_KEY)
-    await_all(job.start(winning_corrections(corrections), "corrections", table))
-    return table
+    return job.keep(winning_corrections(corrections), "corrections", YEARLY_KEY)

@@ -11,10 +11,12 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType | str, files_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_as_feed(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Copy a stored table to a new feed and stream it in about so many batches, to backfill a streaming job."""
+def replay_as_feed(table: DataFrame, folder: str, min_batches: int = 3, max_batch_rows: int = 10**9) -> DataFrame:
+    """Copy a stored table to a new feed and stream it in batches of bounded size, to backfill a streaming job."""
     spark = table.sparkSession
-    rows_per_file = math.ceil(table.count() / (batches * max(1, table.rdd.getNumPartitions())))
+    even_share = math.ceil(table.count() / (min_batches * max(1, table.rdd.getNumPartitions())))
+    rows_per_file = min(max(even_share, 1), max_batch_rows)
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return read_feed(spark, folder, table.schema, math.ceil(n_files / batches))
+    n_files = spark.read.format("binaryFile").load(folder).count()
+    files_per_batch = min(math.ceil(n_files / min_batches), max_batch_rows // rows_per_file)
+    return read_feed(spark, folder, table.schema, files_per_batch)

@@ -4,81 +4,63 @@ After a stop Spark offers the last batch again, under the same number. The store
 that they have applied, so a batch is neither lost nor doubled.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wordpairs.session import STATE_ON_DISK, overridden
+from wordpairs.sources.scratch import scratch_scope
 from wordpairs.sources.stored_table import Batch, KeyedTable, StoredTable
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _settings_lock = Lock()
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Change the setting just while a query starts, which is when the query takes its own copy."""
-    with _settings_lock:
-        before = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or before)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, before)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A job's folder in shared storage. Running a job again with the same folder resumes it.
 
     Without an `interval`, such as '10 minutes', the job ends when it has read the files that are there.
-    `state_partitions` is fixed by the first run, and is otherwise the session's number of shuffle partitions.
+    Any state lies in RocksDB, in as many partitions as the session had shuffle partitions on the first run.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
-    state_partitions: int | None = None
 
-    def table(self, name: str, sort_by: tuple[str, ...] = ()) -> StoredTable:
+    def table(self, name: str, partition_by: str | None = None, sort_by: tuple[str, ...] = ()) -> StoredTable:
         """One of the job's tables."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", sort_by=sort_by)
-
-    def writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        """A writer that records its progress under `name`."""
-        writer = rows.writeStream.option("checkpointLocation", f"{self.folder}/progress/{name}")
-        return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-
-    def start(
-        self, rows: DataFrame, name: str, table: StoredTable | KeyedTable, then: Callable[[Batch], None] | None = None
-    ) -> StreamingQuery:
-        """Append or upsert the new and changed rows of every batch, and `then` update whatever follows from them."""
-        log, store = (table.log, table.upsert) if isinstance(table, KeyedTable) else (table, table.append)
-
-        def handle(changes: DataFrame, number: int) -> None:
-            batch = Batch(name, number)
-            if log.has_applied(batch):
+        return StoredTable(self.spark, f"{self.folder}/{name}", partition_by, sort_by)
+
+    def run(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, Batch], None]) -> None:
+        """Give the new and changed rows of every batch to `handle`, and remove its scratch tables afterwards."""
+
+        def handle_numbered(changes: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                handle(changes, Batch(name, number))
+
+        writer = rows.writeStream.option("checkpointLocation", f"{self.folder}/progress/{name}").outputMode("update")
+        writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+        # A query takes its own copy of the settings as it starts.
+        with _settings_lock, overridden(rows.sparkSession, STATE_ON_DISK):
+            query = writer.foreachBatch(handle_numbered).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def keep(self, aggregate: DataFrame, name: str, key: list[str]) -> KeyedTable:
+        """Keep a streaming aggregate in the job's table `name`."""
+        table = KeyedTable(self.table(name), key)
+        table.log.create_if_absent(aggregate.schema)
+
+        def store(changes: DataFrame, batch: Batch) -> None:
+            if table.log.has_applied(batch):
                 # Spark's own state advances only if the batch is computed.
                 changes.write.format("noop").mode("append").save()
             else:
-                store(changes, batch)
-            if then:
-                then(batch)
-
-        log.create_if_absent(rows.schema)
-        with _shuffle_partitions(self.spark, self.state_partitions):
-            return self.writer(rows, name).outputMode("update").foreachBatch(handle).start()
-
-
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    try:
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
+                table.upsert(changes, batch)
+
+        self.run(aggregate, name, store)
+        return table

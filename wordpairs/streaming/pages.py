@@ -7,7 +7,7 @@ from wordpairs.operators.joins import DECADE_PAIR
 from wordpairs.operators.text import dated_tokens, page_pairs
 from wordpairs.sources.scratch import materialize
 from wordpairs.sources.stored_table import Batch, KeyedTable
-from wordpairs.streaming.job import StreamJob, await_all
+from wordpairs.streaming.job import StreamJob
 
 
 def keep_sightings(job: StreamJob, pages: DataFrame, collocations: DataFrame) -> KeyedTable:
@@ -33,9 +33,9 @@ def keep_sightings(job: StreamJob, pages: DataFrame, collocations: DataFrame) ->
     table = KeyedTable(job.table("sightings"), DECADE_PAIR, combine)
     table.log.create_if_absent(places.schema)
 
-    def record(batch_places: DataFrame, number: int) -> None:
+    def record(batch_places: DataFrame, batch: Batch) -> None:
         sightings = batch_places.groupBy(DECADE_PAIR).agg(*combine).join(known, DECADE_PAIR)
-        table.upsert(sightings, Batch("sightings", number))
+        table.upsert(sightings, batch)
 
-    await_all(job.writer(places, "sightings").foreachBatch(record).start())
+    job.run(places, "sightings", record)
     return table
