@@ -30,5 +30,6 @@ def cluster_profiles(profiles: DataFrame, k: int = 6, seed: int = 0) -> DataFram
     if profiles.select("profile").distinct().offset(1).isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(predictionCol="cluster", k=k, seed=seed, maxIter=100, tol=1e-3).fit(points)
+    # Lloyd's method always converges, so the tolerance alone ends it.
+    model = KMeans(predictionCol="cluster", k=k, seed=seed, maxIter=2**31 - 1, tol=1e-3).fit(points)
     return model.transform(points).drop("features")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordpairs.sources.scratch import materialize
+from wordpairs.sources.scratch import materialize, release
 
 
 def _multiply(cells: DataFrame, factor: DataFrame, on: list[str], by: list[str], width: int) -> DataFrame:
@@ -68,21 +68,20 @@ def _first_guess(cells: DataFrame, row_key: list[str], width: int) -> DataFrame:
     return rows.selectExpr(*row_key, f"transform(sequence(1, {width}), at -> {noise} * {weight}) AS vector")
 
 
-def project_rows(
-    cells: DataFrame, row_key: list[str], dimensions: int, tolerance: float = 0.03, max_passes: int = 12
-) -> DataFrame:
+def project_rows(cells: DataFrame, row_key: list[str], dimensions: int, tolerance: float = 0.03) -> DataFrame:
     """Each row of a stored matrix as a `vector` on its leading right singular directions, with its `n_cells`.
 
-    Passes stop once they add less than the share `tolerance` to the vectors' squared lengths.
+    Passes go on until one adds less than the share `tolerance` to the vectors' squared lengths. Those only grow
+    and have the matrix's own as their bound, so that always happens.
     """
-    width = 2 * dimensions
-    left, captured = _first_guess(cells, row_key, width), 0.0
-    for _ in range(max_passes):
-        right = _multiply(cells, left, row_key, ["context"], width)
+    width, captured = 2 * dimensions, 0.0
+    right = _multiply(cells, _first_guess(cells, row_key, width), row_key, ["context"], width)
+    while True:
         projected = _multiply(cells, _orthonormal(right, *_principal_axes(right, width)), ["context"], row_key, width)
+        release(right)
         energies, axes = _principal_axes(projected, width)
         previous, captured = captured, energies[:dimensions].sum()
         if captured - previous <= tolerance * captured:
-            break
-        left = _orthonormal(projected, energies, axes)
-    return _rotate(projected, axes[:, :dimensions])
+            return _rotate(projected, axes[:, :dimensions])
+        right = _multiply(cells, _orthonormal(projected, energies, axes), row_key, ["context"], width)
+        release(projected)

@@ -15,31 +15,37 @@ def word_vectors(scores: DataFrame, dimensions: int = 16) -> DataFrame:
     return project_rows(cells, ["word"], dimensions).withColumnRenamed("n_cells", "n_contexts")
 
 
-def _cosine_distance(a: str, b: str) -> Column:
-    """From 0 for vectors in the same direction to 2 for opposite ones. Null if either is null or zero."""
+def _dot(a: str, b: str) -> str:
+    return f"aggregate(zip_with({a}, {b}, (p, q) -> p * q), 0D, (total, term) -> total + term)"
 
-    def dot(x: str, y: str) -> str:
-        return f"aggregate(zip_with({x}, {y}, (p, q) -> p * q), 0D, (total, term) -> total + term)"
 
-    return F.expr(f"abs(1 - try_divide({dot(a, b)}, sqrt({dot(a, a)}) * sqrt({dot(b, b)})))")
+def _cosine_distance(a: str, b: str) -> Column:
+    """From 0 for vectors in the same direction to 2 for opposite ones. Null if either is null or zero."""
+    return F.expr(f"abs(1 - try_divide({_dot(a, b)}, sqrt({_dot(a, a)}) * sqrt({_dot(b, b)})))")
 
 
-def decade_vectors(scores: DataFrame, dimensions: int = 32, min_contexts: int = 3, passes: int = 1) -> DataFrame:
-    """A vector per word and decade, from its positively scored left and right contexts there.
+def decade_vectors(scores: DataFrame, dimensions: int = 16, hashed_dimensions: int = 32) -> DataFrame:
+    """A vector of length 1 for every word and decade with a positive score, from its left and right contexts there.
 
     All decades are rows of one matrix over the same contexts and are projected on the same directions.
     They thus share a space without a noisy alignment step (Dubossarsky et al., 2019). Rows are scaled to
-    length 1 first, so that the large decades and common words do not choose the directions alone. More
-    `passes` sharpen the directions towards the commonest contexts, which hides changes in the rarer ones.
+    length 1 first, so that the large decades and common words do not choose the directions alone.
+
+    The learnt directions describe the common contexts, and would hide any change among rare ones. The part of a
+    row's length that they miss therefore goes to `hashed_dimensions` more, a random projection of its contexts.
     """
     key = ["word", "decade"]
     ends = by_word(scores.where("npmi > 0"))
-    norms = ends.groupBy(key).agg(F.count("*").alias("size"), F.expr("sqrt(sum(npmi * npmi)) AS norm"))
-    cells = join_aggregate(ends, norms.where(F.col("size") >= min_contexts), key).selectExpr(
+    norms = ends.groupBy(key).agg(F.expr("sqrt(sum(npmi * npmi)) AS norm"))
+    cells = join_aggregate(ends, norms, key).selectExpr(
         *key, "concat(IF(is_first, '>', '<'), partner) AS context", "npmi / norm AS value"
     )
-    vectors = project_rows(materialize(cells), key, dimensions, max_passes=passes)
-    return vectors.withColumnRenamed("n_cells", "n_contexts")
+    cells = materialize(cells)
+    sums = ", ".join(f"sum(value * hash(context, {at}))" for at in range(hashed_dimensions))
+    parts = project_rows(cells, key, dimensions).join(cells.groupBy(key).agg(F.expr(f"array({sums}) AS hashed")), key)
+    scale = f"sqrt(greatest(1 - {_dot('vector', 'vector')}, 0) / greatest({_dot('hashed', 'hashed')}, 1))"
+    vector = f"concat(vector, zip_with(hashed, array_repeat({scale}, {hashed_dimensions}), (x, by) -> x * by))"
+    return parts.selectExpr(*key, "n_cells AS n_contexts", f"{vector} AS vector")
 
 
 def meaning_paths(vectors: DataFrame) -> DataFrame:

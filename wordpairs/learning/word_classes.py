@@ -12,7 +12,7 @@ from wordpairs.operators.counting import by_word, with_totals, word_counts
 from wordpairs.operators.joins import PAIR, PERIOD
 from wordpairs.operators.ranking import top_k
 from wordpairs.operators.scoring import with_npmi
-from wordpairs.sources.scratch import materialize
+from wordpairs.sources.scratch import materialize, release
 
 
 def _label_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -28,13 +28,25 @@ def _seed_labels(pairs: DataFrame, n_classes: int) -> DataFrame:
     return pairs.withColumns({f"class{at}": F.array_position(seeds, F.col(f"w{at}")).cast("int") for at in (1, 2)})
 
 
-def _exchange(labelled: DataFrame, n_classes: int, turn: int) -> DataFrame:
-    """Move words to their best classes. A quarter of them sit out each turn, so partners do not swap forever."""
-    between = np.full((n_classes, n_classes), 0.5)
+def _counts_between(labelled: DataFrame, n_classes: int) -> np.ndarray:
+    between = np.zeros((n_classes, n_classes))
     for first, second, count in labelled.groupBy("class1", "class2").sum("c12").collect():
-        between[first, second] += count
+        between[first, second] = count
+    return between
+
+
+def mutual_information(between: np.ndarray) -> float:
+    """What a word's class tells about the next word's, in nats, from the counts between classes."""
+    first, second = np.nonzero(between)
+    joint, expected = between[first, second], between.sum(axis=1)[first] * between.sum(axis=0)[second]
+    return float(np.sum(joint / between.sum() * np.log(joint * between.sum() / expected)))
+
+
+def _exchange(labelled: DataFrame, between: np.ndarray, turn: int) -> DataFrame:
+    """Move words to their best classes. A quarter of them sit out each turn, so partners do not swap forever."""
+    n_classes = len(between)
     # Per class, the log chance of being followed by each class, and then of being preceded by each.
-    company = np.hstack([between, between.T])
+    company = np.hstack([between, between.T]) + 0.5
     log_chances = np.log(company / company.sum(axis=1, keepdims=True))
     fits = ", ".join(f"sum(c12 * array({', '.join(f'{x}D' for x in row)})[neighbour])" for row in log_chances.tolist())
     ends = by_word(labelled).selectExpr(
@@ -47,12 +59,24 @@ def _exchange(labelled: DataFrame, n_classes: int, turn: int) -> DataFrame:
     return words.selectExpr("word", f"{choice} AS word_class", "occurrences")
 
 
-def induce_classes(pairs: DataFrame, n_classes: int = 16, turns: int = 5) -> DataFrame:
-    """Give every word of the stored `all_time_counts` a `word_class` from 0, along with its `occurrences`."""
-    labelled = _seed_labels(pairs, n_classes)
-    for turn in range(turns - 1):
-        labelled = materialize(_label_pairs(pairs, materialize(_exchange(labelled, n_classes, turn))))
-    return materialize(_exchange(labelled, n_classes, turns - 1))
+def induce_classes(pairs: DataFrame, n_classes: int = 16, min_gain: float = 0.005) -> DataFrame:
+    """Give every word of the stored `all_time_counts` a `word_class` from 0, along with its `occurrences`.
+
+    Every word may move in one of any two turns. Learning ends when two turns together add less than `min_gain`
+    to the best `mutual_information` before them. That is at most ln(`n_classes`), so it always ends.
+    """
+    labelled = materialize(_seed_labels(pairs, n_classes))
+    between, history = _counts_between(labelled, n_classes), []
+    while True:
+        classes = materialize(_exchange(labelled, between, len(history)))
+        release(labelled)
+        labelled = materialize(_label_pairs(pairs, classes))
+        between = _counts_between(labelled, n_classes)
+        history.append(mutual_information(between))
+        if len(history) > 2 and history[-1] - max(history[:-2]) <= min_gain:
+            release(labelled)
+            return classes
+        release(classes)
 
 
 def class_patterns(pairs: DataFrame, classes: DataFrame, n_examples: int = 5) -> DataFrame:
