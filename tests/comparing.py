@@ -1,6 +1,7 @@
 """Ways to compare results: with DuckDB, with plain rows and with written files."""
 
 import io
+import math
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -74,3 +75,12 @@ def final_plan(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         result.explain()
     return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+def assert_recalls_interchangeable_words(found: Iterable[tuple], expected: Iterable[tuple]) -> None:
+    """Every row is exact, and at most 5% of the rows from 0.7 up and 20% of all are missing, rounded up."""
+    found, expected = list(found), set(expected)
+    assert len(set(found)) == len(found) and set(found) <= expected
+    for lowest, share in ((0.7, 0.05), (0.5, 0.2)):
+        wanted = {row for row in expected if row[3] >= lowest}
+        assert len(wanted.difference(found)) <= math.ceil(share * len(wanted))

@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.comparing import close_to, rows_of
-from wordpairs.analysis.interchangeable import interchangeable_words
+from tests.comparing import assert_recalls_interchangeable_words, close_to, rows_of
+from wordpairs.analysis import interchangeable, thesaurus
+from wordpairs.analysis.interchangeable import approx_interchangeable_words, interchangeable_words
 from wordpairs.analysis.network import word_centrality, word_families
 from wordpairs.analysis.thesaurus import similar_words
 
@@ -57,3 +59,45 @@ def test_no_interchangeable_words_are_missed(frame, min_jaccard):
     expected = brute_force.interchangeable_words(pairs, min_jaccard)
     assert any(jaccard == min_jaccard for *_, jaccard in expected)
     assert rows_of(interchangeable_words(frame("w1 string, w2 string", pairs), min_jaccard)) == close_to(expected)
+
+
+def count_rows_from(monkeypatch, module, name: str) -> list[int]:
+    """The sizes of all results that a function of the module returns from now on."""
+    sizes, function = [], getattr(module, name)
+
+    def counting(*arguments):
+        result = function(*arguments)
+        sizes.append(result.count())
+        return result
+
+    monkeypatch.setattr(module, name, counting)
+    return sizes
+
+
+def test_bands_verify_few_pairs_of_words_that_have_only_common_followers(frame, monkeypatch):
+    draw = random.Random(5)
+    sets = [draw.sample(range(100), draw.randint(8, 12)) for _ in range(3600)]
+    sets += [{*sets[at][at % 4 :], *draw.sample(range(100), at % 3)} for at in range(370)] + [sets[0]] * 30
+    pairs = [(f"w{at}", f"f{follower}") for at, followers in enumerate(sets) for follower in followers]
+    candidates = count_rows_from(monkeypatch, interchangeable, "_band_candidates")
+    found = rows_of(approx_interchangeable_words(frame("w1 string, w2 string", pairs)))
+    assert_recalls_interchangeable_words(found, brute_force.interchangeable_words(pairs))
+    assert sum(jaccard == 1 for *_, jaccard in found) >= 32 * 31 / 2
+    assert sum(candidates) < 100_000
+
+
+def test_the_thesaurus_examines_few_rows_where_all_contexts_are_common(frame, monkeypatch):
+    draw = np.random.default_rng(6)
+    weights = draw.uniform(0.1, 1, (2400, 12)) * (draw.random((2400, 12)) < 0.5)
+    weights = weights[(weights > 0).sum(axis=1) >= 3]
+    rows = [(1990, f"w{word}", f"c{context}", weights[word, context]) for word, context in np.argwhere(weights)]
+    postings_read = count_rows_from(monkeypatch, thesaurus, "_read_band")
+    found = similar_words(frame(SCORES, rows)).where("word LIKE 'w%'")
+
+    units, has = weights / np.linalg.norm(weights, axis=1, keepdims=True), (weights > 0) * 1.0
+    cosines = units @ units.T * (has @ has.T >= 2) * (1 - np.eye(len(units)))
+    best = -np.sort(-cosines, axis=1)[:, :5]
+    expected = [(f"w{word}", rank + 1, cosine) for (word, rank), cosine in np.ndenumerate(best)]
+    assert rows_of(found, "word", "rank", "cosine") == close_to(expected)
+    # Reading every posting once per word would be 17 million rows.
+    assert sum(postings_read) < 5_000_000

@@ -1,14 +1,24 @@
-"""Words that are followed by much the same words, by a set similarity join (Xiao et al., 2008)."""
+"""Words that are followed by much the same words. No word's followers are ever gathered into one row or task.
+
+There are two searches. The exact one (Xiao et al., 2008) is quick where words have rare followers, but compares all
+words that have only common ones. MinHash bands (Broder, 1997) miss a few pairs, and mind no common follower.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordpairs.operators.joins import Scope, join_aggregate
+from wordpairs.operators.joins import Scope, join_aggregate, join_in_tiles
 from wordpairs.operators.ranking import with_rank
 from wordpairs.sources.scratch import materialize
 
+_ROLES = ("small", "large")
+_IN_ROLE = "small_size < large_size OR small_size = large_size AND small < large"
+_SLICE_LINKS = 100_000
 
-def _candidates(followers: DataFrame, min_jaccard: float) -> DataFrame:
+
+def _prefix_candidates(followers: DataFrame, min_jaccard: float) -> DataFrame:
     """The `small` and `large` words that could reach `min_jaccard`, from followers ranked rarest first.
 
     Two such words must share one of the first few followers of each, with enough followers left after it.
@@ -24,33 +34,78 @@ def _candidates(followers: DataFrame, min_jaccard: float) -> DataFrame:
     )
     return (
         smalls.join(larges, "follower")
-        .where("small_size < large_size OR small_size = large_size AND small < large")
+        .where(_IN_ROLE)
         .where(f"1 + least(small_rest, large_rest) >= (small_size + large_size) * {bar / (1 + bar)}D")
         .selectExpr("small", "large", "small_size + large_size AS both_sizes")
         .distinct()
     )
 
 
-def interchangeable_words(pairs: DataFrame, min_jaccard: float = 0.5, min_followers: int = 5) -> DataFrame:
-    """From stored distinct pairs, every two words whose sets of followers reach the given Jaccard index.
+def _band_candidates(links: DataFrame, min_jaccard: float, recall: float, band_rows: int) -> DataFrame:
+    """The `small` and `large` words that agree in a band of MinHash values, from links with their word's `size`.
 
-    The filters lose no pair, and no word's followers are ever gathered into one row or task.
+    There are enough bands to find a pair right at `min_jaccard` with the chance `recall`. A large bucket is tiled.
     """
-    links = pairs.selectExpr("w1 AS word", "w2 AS follower")
-    sizes = links.groupBy("word").agg(F.count("*").alias("size")).where(F.col("size") >= min_followers)
-    uses = links.groupBy("follower").agg(F.count("*").alias("n_uses"))
-    weighed = materialize(join_aggregate(join_aggregate(links, sizes, ["word"]), uses, ["follower"]))
-    followers = with_rank(weighed, -F.col("n_uses"), ["follower"], Scope(("word",)))
+    n_bands = math.ceil(math.log1p(-recall) / math.log1p(-min(min_jaccard**band_rows, recall)))
+    # A word's links come together first, in slices, so that only their minima are shuffled once per band.
+    sliced = links.repartition("word", F.expr(f"pmod(hash(follower), size DIV {_SLICE_LINKS} + 1)"))
+    seeded = sliced.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+    minima = ", ".join(f"min(xxhash64(follower, band, {row}))" for row in range(band_rows))
+    buckets = materialize(seeded.groupBy("word", "size", "band").agg(F.expr(f"xxhash64({minima}) AS bucket")))
+    smalls, larges = (buckets.selectExpr("bucket", f"word AS {role}", f"size AS {role}_size") for role in _ROLES)
+    return (
+        join_in_tiles(smalls, larges, ["bucket"])
+        .where(_IN_ROLE)
+        .where(F.expr("small_size / large_size") >= min_jaccard)
+        .selectExpr("small", "large", "small_size + large_size AS both_sizes")
+        .distinct()
+    )
+
+
+def _confirm(candidates: DataFrame, links: DataFrame, min_jaccard: float) -> DataFrame:
+    """The candidates whose exact `jaccard` reaches the minimum, with `n_shared`."""
     overlaps = (
-        _candidates(followers, min_jaccard)
-        .join(links.toDF("small", "follower"), "small")
+        candidates.join(links.toDF("small", "follower"), "small")
         .join(links.toDF("large", "follower"), ["large", "follower"], "left_semi")
         .groupBy("small", "large", "both_sizes")
         .agg(F.count("*").alias("n_shared"))
     )
-    return overlaps.selectExpr(
-        "least(small, large) AS word_a",
-        "greatest(small, large) AS word_b",
-        "n_shared",
-        "n_shared / (both_sizes - n_shared) AS jaccard",
-    ).where(F.col("jaccard") >= min_jaccard)
+    measured = overlaps.selectExpr(*_ROLES, "n_shared", "n_shared / (both_sizes - n_shared) AS jaccard")
+    return measured.where(F.col("jaccard") >= min_jaccard)
+
+
+def _in_word_order(found: DataFrame) -> DataFrame:
+    return found.selectExpr("least(small, large) AS word_a", "greatest(small, large) AS word_b", "n_shared", "jaccard")
+
+
+def interchangeable_words(pairs: DataFrame, min_jaccard: float = 0.5, min_followers: int = 5) -> DataFrame:
+    """From stored distinct pairs, every two words whose sets of followers reach the given Jaccard index."""
+    links = pairs.selectExpr("w1 AS word", "w2 AS follower")
+    sizes = links.groupBy("word").agg(F.count("*").alias("size")).where(F.col("size") >= min_followers)
+    uses = links.groupBy("follower").agg(F.count("*").alias("n_uses"))
+    weighed = materialize(join_aggregate(join_aggregate(links, sizes, ["word"]), uses, ["follower"]))
+    followers = with_rank(weighed, -F.col("n_uses"), ["follower"], Scope(("word",)))
+    return _in_word_order(_confirm(_prefix_candidates(followers, min_jaccard), links, min_jaccard))
+
+
+def approx_interchangeable_words(
+    pairs: DataFrame, min_jaccard: float = 0.5, min_followers: int = 5, recall: float = 0.98, band_rows: int = 4
+) -> DataFrame:
+    """Rows of `interchangeable_words`: each with at least the chance `recall`, and the more surely the more alike.
+
+    Words with the very same followers are searched and verified once, through the first of them.
+    """
+    links = pairs.selectExpr("w1 AS word", "w2 AS follower")
+    fingerprint = (F.expr(f"bit_xor(xxhash64({half}, follower)) AS half{half}") for half in (1, 2))
+    words = links.groupBy("word").agg(F.count("*").alias("size"), *fingerprint)
+    words, same_set = materialize(words.where(F.col("size") >= min_followers)), ["size", "half1", "half2"]
+    members = materialize(join_aggregate(words, words.groupBy(same_set).agg(F.min("word").alias("first")), same_set))
+    firsts = members.where("word = first").select("word", "size")
+
+    candidates = _band_candidates(links.join(firsts, "word"), min_jaccard, recall, band_rows)
+    twins = members.where("word <> first").selectExpr("first AS small", "first AS large", "size", "1D").distinct()
+    found = _confirm(candidates, links, min_jaccard).union(twins).withColumn("one_set", F.expr("small = large"))
+    for role in _ROLES:
+        unfolded = join_in_tiles(materialize(found), members.selectExpr(f"first AS {role}", "word"), [role])
+        found = unfolded.drop(role).withColumnRenamed("word", role)
+    return _in_word_order(found.where("NOT one_set OR small < large"))

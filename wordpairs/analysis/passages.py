@@ -3,20 +3,29 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordpairs.functions.measures import reaches
+from wordpairs.functions.measures import comparable, reaches
+from wordpairs.functions.periods import is_year
 from wordpairs.functions.words import is_word
 from wordpairs.operators.cleaning import flag_words
 from wordpairs.operators.counting import with_totals, word_counts
-from wordpairs.operators.joins import DECADE_PAIR, PAIR, PERIOD
+from wordpairs.operators.joins import (
+    DECADE_PAIR,
+    PAIR,
+    PERIOD,
+    TILE_ROWS,
+    broadcast_if_small,
+    join_aggregate,
+    join_in_tiles,
+)
 from wordpairs.operators.ranking import top_k
 from wordpairs.operators.scoring import with_npmi
 from wordpairs.operators.text import dated_tokens, mark_without_overlap, token_places
-from wordpairs.sources.scratch import materialize
+from wordpairs.sources.scratch import materialize, release
 
 
-def find_hits(pages: DataFrame, collocations: DataFrame) -> DataFrame:
+def find_hits(pages: DataFrame, collocations: DataFrame, *keep: str) -> DataFrame:
     """Every `page_id` and `position` at which a collocation of the page's decade stands."""
-    places = token_places(dated_tokens(pages), "decade", "page_id")
+    places = token_places(dated_tokens(pages), "decade", "page_id", *keep)
     return places.join(materialize(collocations.select(DECADE_PAIR)), DECADE_PAIR, "left_semi")
 
 
@@ -52,27 +61,49 @@ def tag_pages(pages: DataFrame, collocations: DataFrame) -> DataFrame:
     return tagged.selectExpr("page_id", "n_tokens", "size(positions) AS n_marked", "positions")
 
 
-def chain_collocations(collocations: DataFrame, min_count: int = 5) -> DataFrame:
+def key_phrases(pages: DataFrame, collocations: DataFrame, k: int = 10) -> DataFrame:
+    """Each book's `k` most characteristic collocations, with the numbers of the pages on which they stand.
+
+    A pair's `weight` is its hits in the book, times the log of all dated books over the books that have it.
+    """
+    dated = pages.where(is_year() & F.isnotnull("text"))
+    n_dated_books = dated.select("book_id").distinct().count()
+    hits = find_hits(pages, collocations, "book_id", "page_no").groupBy("book_id", *PAIR)
+    page_nos = F.sort_array(F.collect_set("page_no")).alias("page_nos")
+    entries = materialize(hits.agg(F.count("*").alias("n_hits"), page_nos))
+    spread = join_aggregate(entries, entries.groupBy(PAIR).agg(F.count("*").alias("n_books")), PAIR)
+    weighed = spread.withColumn("weight", F.col("n_hits") * F.log(n_dated_books / F.col("n_books")))
+    best = top_k(weighed, ["book_id"], [comparable("weight").desc(), *PAIR], k)
+    return best.select("book_id", "rank", *PAIR, "n_hits", "n_books", "weight", "page_nos")
+
+
+def chain_collocations(collocations: DataFrame, min_count: int = 5, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Join (w1, w2) to (w2, w3) where neither count is more than twice the other, as in one phrase.
 
     Such counts have the same or neighbouring binary lengths. Joining on that length too keeps a common
-    middle word from pairing up collocations that could never match.
+    middle word from pairing up collocations that could never match, and tiles spread those that do.
     """
-    links = collocations.where(F.col("c12") >= min_count).withColumn("bits", F.length(F.bin("c12")))
+    frequent = collocations.where(F.col("c12") >= min_count)
+    links = materialize(frequent.selectExpr(*DECADE_PAIR, "c12", "npmi", "length(bin(c12)) AS bits"))
     lefts = links.selectExpr(
         *DECADE_PAIR, "c12 AS left_count", "npmi AS left_npmi", "explode(sequence(bits - 1, bits + 1)) AS right_bits"
     )
     rights = links.selectExpr("decade", "w1 AS w2", "w2 AS w3", "c12 AS right_count", "npmi", "bits AS right_bits")
-    chains = lefts.join(rights, ["decade", "w2", "right_bits"])
+    chains = join_in_tiles(lefts, rights, ["decade", "w2", "right_bits"], tile_rows)
     return chains.where("abs(left_count - right_count) <= least(left_count, right_count)").selectExpr(
         *DECADE_PAIR, "w3", "left_count", "right_count", "least(left_npmi, npmi) AS npmi"
     )
 
 
 def with_page_hits(phrases: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add how often each three-word phrase stands on the pages of its decade."""
-    key = [*DECADE_PAIR, "w3"]
-    hits = token_places(dated_tokens(pages), "decade", length=3).groupBy(key).agg(F.count("*").alias("page_hits"))
+    """Add how often each three-word phrase stands on the pages of its decade.
+
+    Only the places where some phrase's first two words stand are counted.
+    """
+    key, phrases = [*DECADE_PAIR, "w3"], materialize(phrases)
+    openings = broadcast_if_small(materialize(phrases.select(DECADE_PAIR).distinct()))
+    places = token_places(dated_tokens(pages), "decade", length=3).join(openings, DECADE_PAIR, "left_semi")
+    hits = materialize(places.select(key)).groupBy(key).agg(F.count("*").alias("page_hits"))
     return phrases.join(hits, key, "left").fillna({"page_hits": 0})
 
 
@@ -117,9 +148,11 @@ def grow_phrases(
 
     This is the phrase learning of Mikolov et al. (2013), with NPMI as its score.
     """
-    units = _first_units(pages, stopwords)
+    units, inputs = _first_units(pages, stopwords), ()
     for _ in range(passes):
-        units = materialize(units)
-        units = _fuse(units, materialize(_cohesive_pairs(units, min_count, min_npmi)))
+        stored = materialize(units)
+        release(*inputs)
+        inputs = stored, materialize(_cohesive_pairs(stored, min_count, min_npmi))
+        units = _fuse(*inputs)
     phrases = units.where("contains(w1, ' ')").groupBy(F.col("w1").alias("phrase")).count()
     return phrases.selectExpr("phrase", "size(split(phrase, ' ')) AS n_words", "count AS occurrences")

@@ -2,24 +2,25 @@
 
 A word is a unit vector over its contexts. Words are matched directly through rare contexts, which have a
 bounded number of users. A common context is never expanded into all pairs of its users: they are read
-heaviest first, and only until nobody further down could matter (Fagin, Lotem and Naor, 2003).
+heaviest first, band by band, and only until nobody further down could matter (Fagin, Lotem and Naor, 2003).
+A word also gives up its lightest contexts once they could not make a better neighbour by themselves.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordpairs.functions.measures import SCORE_TOLERANCE, comparable
+from wordpairs.functions.measures import comparable
 from wordpairs.operators.counting import by_word
-from wordpairs.operators.joins import Scope, join_aggregate
+from wordpairs.operators.joins import Scope, join_aggregate, join_in_tiles
 from wordpairs.operators.ranking import top_k, with_rank
-from wordpairs.sources.scratch import materialize
+from wordpairs.sources.scratch import materialize, release
 
 _WORD = ["decade", "word"]
 _CONTEXT = ["decade", "context"]
 _MATCH = ["decade", "word", "neighbour"]
 _PER_CONTEXT = Scope(tuple(_CONTEXT))
+# A bar is lowered by this much, so that neither a tie after rounding nor an error in a bound can lose a neighbour.
+_ROUNDING_MARGIN = 1e-7
 
 
 def _unit_cells(collocations: DataFrame, min_contexts: int) -> DataFrame:
@@ -43,34 +44,55 @@ def _shared_cells(matches: DataFrame, cells: DataFrame) -> DataFrame:
     return own.join(_as_neighbours(cells), [*_CONTEXT, "neighbour"])
 
 
-def _nearest(shared_cells: DataFrame, k: int, min_shared: int) -> DataFrame:
-    matches = (
+def _cosines(shared_cells: DataFrame, min_shared: int) -> DataFrame:
+    return (
         shared_cells.where("word <> neighbour")
         .groupBy(_MATCH)
         .agg(F.count("*").alias("n_shared"), F.expr("sum(weight * neighbour_weight) AS cosine"))
         .where(F.col("n_shared") >= min_shared)
     )
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
     best = top_k(matches, _WORD, [comparable("cosine").desc(), "neighbour"], k)
     return best.select(*_WORD, "rank", "neighbour", "n_shared", "cosine")
 
 
-def _ceilings(asking: DataFrame, unread: DataFrame, min_shared: int) -> DataFrame:
-    """Per word that could still meet an unread one, the highest dot product that such a meeting could give.
+def _unsettled(asking: DataFrame, postings: DataFrame, depth: int, min_shared: int) -> DataFrame:
+    """The cells of the words that must read beyond `depth`, because one not yet met could reach their `bar`.
 
-    It is the lower of two bounds: context by context, and by the lengths of the two vectors.
+    A context is probed if it and all lighter ones, whose length is `tail`, could reach the bar. A word that was
+    not met lies beyond `depth` in every probed context, but anywhere in the others. Its dot product is bounded
+    context by context, and by the lengths of the two vectors.
     """
-    limits = unread.groupBy(_CONTEXT).agg(F.max("weight").alias("max_weight"), F.max("length").alias("max_length"))
-    ceiling = f"least(sum(weight * max_weight), sqrt(sum(weight * weight)) * max(max_length)) + {SCORE_TOLERANCE}"
-    return (
-        join_aggregate(asking, limits, _CONTEXT)
-        .groupBy(_WORD)
-        .agg(F.count("*").alias("n_unread"), F.expr(ceiling).alias("ceiling"))
-        .where(F.col("n_unread") >= min_shared)
+    unread = F.col("rank") > depth
+    limits = postings.groupBy(_CONTEXT).agg(
+        F.max("weight").alias("max_weight"),
+        F.max(F.when(unread, F.col("weight"))).alias("unread_weight"),
+        F.max(F.when(unread, F.col("length"))).alias("unread_length"),
     )
+    limited = join_aggregate(asking, limits, _CONTEXT)
+    partner_weight = "IF(tail >= bar, unread_weight, max_weight)"
+    hopeful = f"""count({partner_weight}) >= {min_shared} AND sum(weight * {partner_weight}) >= max(bar)
+        AND max(IF(tail >= bar, length * unread_length, NULL)) >= max(bar)"""
+    unsettled = limited.groupBy(_WORD).agg(F.expr(hopeful).alias("hopeful")).where("hopeful")
+    return join_aggregate(asking, unsettled, _WORD, "left_semi")
 
 
-def _nearest_by_common_contexts(common: DataFrame, k: int, min_shared: int) -> list[DataFrame]:
-    """Matches that include each word's `k` best by the common contexts alone."""
+def _read_band(probes: DataFrame, band: DataFrame) -> DataFrame:
+    """Every probe with every posting of its context in the band."""
+    met = band.selectExpr(*_CONTEXT, "word AS neighbour", "weight AS neighbour_weight", "length AS neighbour_length")
+    return join_in_tiles(probes, met, _CONTEXT)
+
+
+def _promising(leads: DataFrame) -> DataFrame:
+    """The leads that could reach the bar if this were the heaviest of the asker's contexts that they share."""
+    rests = "sqrt(abs((tail * tail - weight * weight) * (pow(neighbour_length, 2) - pow(neighbour_weight, 2))))"
+    return leads.where(f"weight * neighbour_weight + {rests} >= bar")
+
+
+def _nearest_by_common_contexts(common: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """Each word's `k` best matches by the common contexts alone. No word reads a posting twice."""
     profiles = common.groupBy(_WORD).agg(
         F.count("*").alias("size"),
         F.expr("sqrt(sum(weight * weight)) AS length"),
@@ -78,23 +100,28 @@ def _nearest_by_common_contexts(common: DataFrame, k: int, min_shared: int) -> l
     )
     words = materialize(profiles.where(F.col("size") >= min_shared))
     if words.isEmpty():
-        return []
+        return words.selectExpr(*_WORD, "word AS neighbour")
     # Of words that are alike in these contexts, only the first few by name can be anybody's best.
     distinctive = top_k(words, ["decade", "signature"], ["word"], k + 1).select(*_WORD, "size", "length")
     postings = with_rank(common.join(distinctive, _WORD), F.expr("length / sqrt(size)"), ["word"], _PER_CONTEXT)
     postings = materialize(postings)
-
-    found, unsettled, depth = [], words, 4 * k
-    while not unsettled.isEmpty():
-        asking, is_read = common.join(unsettled, _WORD, "left_semi"), F.col("rank") <= depth
-        leads = asking.join(_as_neighbours(postings.where(is_read)), _CONTEXT)
-        found.append(materialize(_nearest(_shared_cells(leads, common), k, min_shared)))
-        last_kept = found[-1].where(F.col("rank") == k)
-        prospects = _ceilings(asking, postings.where(~is_read), min_shared).join(last_kept, _WORD, "left")
-        could_improve = F.isnull("cosine") | (comparable("ceiling") >= comparable("cosine"))
-        unsettled = materialize(prospects.where(could_improve).select(_WORD))
-        depth *= 4
-    return found
+    # Common contexts have many users each, so they are few, and a window can hold one word's.
+    tail = F.sqrt(F.sum(F.pow("weight", 2)).over(Window.partitionBy(_WORD).orderBy("weight", "context")))
+    asking = common.join(words, _WORD).select(*_WORD, "context", "weight", "length", tail.alias("tail"))
+    asking, best, read, depth = materialize(asking.withColumn("bar", F.lit(0.0))), None, 0, 4 * k
+
+    while not asking.isEmpty():
+        leads = _read_band(asking.where("tail >= bar"), postings.where(F.col("rank").between(read + 1, depth)))
+        matches, superseded = _cosines(_shared_cells(_promising(leads), common), min_shared), [asking]
+        if best is not None:
+            matches = matches.unionByName(best.drop("rank")).dropDuplicates(_MATCH)
+            superseded.append(best)
+        best = materialize(_best(matches, k))
+        bars = best.where(F.col("rank") == k).select(*_WORD, (F.col("cosine") - _ROUNDING_MARGIN).alias("bar"))
+        asking = asking.drop("bar").join(bars, _WORD, "left").fillna({"bar": 0.0})
+        asking, read, depth = materialize(_unsettled(asking, postings, depth, min_shared)), depth, 4 * depth
+        release(*superseded)
+    return best
 
 
 def similar_words(
@@ -109,6 +136,6 @@ def similar_words(
     rare, common = cells.where(is_rare), cells.where(~is_rare)
     shared = rare.join(_as_neighbours(rare), _CONTEXT)
     if not common.isEmpty():
-        matches = [found.select(_MATCH) for found in (shared, *_nearest_by_common_contexts(common, k, min_shared))]
-        shared = shared.unionByName(_shared_cells(reduce(DataFrame.union, matches), common))
-    return _nearest(shared, k, min_shared)
+        matches = shared.select(_MATCH).union(_nearest_by_common_contexts(common, k, min_shared).select(_MATCH))
+        shared = shared.unionByName(_shared_cells(matches, common))
+    return _best(_cosines(shared, min_shared), k)

@@ -35,8 +35,9 @@ def date_books(pages: DataFrame, usage: DataFrame) -> DataFrame:
     A pair counts once per book, so that a pet phrase cannot outvote the rest. Years play no part.
     """
     book_pairs = token_places(tokenize(pages), "book_id").select("book_id", *PAIR).distinct()
+    # With the usage stored, no window shares the join's stage, and the books of a common pair can be split.
     decades = (
-        book_pairs.join(usage, PAIR)
+        book_pairs.join(materialize(usage), PAIR)
         .groupBy("book_id", "decade")
         .agg(F.sum("evidence").alias("evidence"), F.count_if("once_per_pair").alias("n_known"))
     )

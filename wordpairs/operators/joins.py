@@ -6,7 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordpairs.sources.scratch import materialize
+
 MAX_BROADCAST_ROWS = 100_000
+TILE_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -53,3 +56,32 @@ def join_aggregate(rows: DataFrame, aggregate: DataFrame, key: Sequence[str], ho
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a table for broadcast after checking its size. A larger one is left to a shuffle join."""
     return F.broadcast(rows) if rows.offset(max_rows).isEmpty() else _scatter(rows, rows.columns)
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner join for keys that have many rows on both sides. Each side is read twice.
+
+    Adaptive execution looks at a task's input, and so misses a key whose product is large. Here each key's rows
+    are counted and dealt into tiles of about `tile_rows`, and the pairs of tiles are spread over all tasks.
+    """
+    sides = left.selectExpr(*key, "true AS is_left").union(right.selectExpr(*key, "false"))
+    layout = sides.groupBy(*key).agg(
+        F.ceil(F.count_if("is_left") / tile_rows).alias("left_tiles"),
+        F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("right_tiles"),
+    )
+    layout = materialize(layout.where("left_tiles * right_tiles > 1"))
+    if layout.isEmpty():
+        return left.join(right, list(key))
+    layout, cell = broadcast_if_small(layout), [*key, "left_tile", "right_tile"]
+    # An explicit number of partitions keeps adaptive execution from merging the tiles again.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        tiles = (
+            F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce({own}_tiles, 1)")).alias(f"{own}_tile"),
+            F.expr(f"explode(sequence(0, coalesce({other}_tiles, 1) - 1)) AS {other}_tile"),
+        )
+        return rows.join(layout, list(key), "left").select(*rows.columns, *tiles).repartition(partitions, *cell)
+
+    joined = dealt(left, "left", "right").join(dealt(right, "right", "left").hint("merge"), cell)
+    return joined.drop("left_tile", "right_tile")
