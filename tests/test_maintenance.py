@@ -1,6 +1,6 @@
 """Loading, deliveries, corrections and published tables."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -9,7 +9,7 @@ from tests.comparing import final_plan, rows_of
 from wordpairs.operators.parsing import parse_ngrams
 from wordpairs.operators.selection import Thresholds
 from wordpairs.plans.corrections import PublishedCollocations, YearlyCorpus
-from wordpairs.plans.deliveries import PairCountStore
+from wordpairs.plans.deliveries import PairCountStore, split_newest_day
 from wordpairs.plans.intake import accept_typed_corpus, load_lines, loaded_records, rejected_lines, store_clean_corpus
 from wordpairs.plans.publishing import WordIndex
 from wordpairs.sources.tables import CORRECTIONS_SCHEMA
@@ -64,7 +64,18 @@ def test_a_delivery_is_merged_once_and_rewrites_only_its_decades(spark, frame, t
     assert ["decade=1980" in path for path in files_before & set(store.table.read().inputFiles())] == [True]
 
 
-def test_the_latest_correction_wins_also_across_runs(spark, frame, tmp_path):
+def test_the_newest_utc_day_is_cut_out_by_the_scan(spark, frame, configure, tmp_path):
+    configure({"spark.sql.session.timeZone": "Asia/Kolkata", "spark.sql.maxMetadataStringLength": 500})
+    moments = [day(1), day(14) - timedelta(microseconds=1), day(14), day(15) - timedelta(microseconds=1)]
+    frame("record_id bigint, exported_at timestamp", enumerate(moments)).write.parquet(f"{tmp_path}/lines")
+    name, backlog, delivery = split_newest_day(spark.read.parquet(f"{tmp_path}/lines"))
+    assert name == "2024-03-14"
+    assert (rows_of(backlog, "record_id"), rows_of(delivery, "record_id")) == ([(0,), (1,)], [(2,), (3,)])
+    assert "GreaterThanOrEqual(exported_at" in final_plan(delivery).partition("PushedFilters")[2]
+    assert "LessThan(exported_at" in final_plan(backlog).partition("PushedFilters")[2]
+
+
+def test_the_latest_correction_wins_also_across_runs_and_retries(spark, frame, tmp_path):
     corpus = YearlyCorpus(spark, f"{tmp_path}/yearly")
     corpus.load(frame(RECORDS, [("a", second, 1995, 4) for second in ("kept", "kept", "same", "gone", "tied")]))
     corrections = [
@@ -86,10 +97,10 @@ def test_the_latest_correction_wins_also_across_runs(spark, frame, tmp_path):
         ("a", "same", 1995, 4, True),
         ("a", "tied", 1995, 0, True),
     ]
-    for offered in (corrections, corrections[:1] + late):
-        assert corpus.correct(frame(CORRECTIONS_SCHEMA, offered), f"{tmp_path}/bad") == [1990, 2000]
+    for name, offered in (("first", corrections), ("first", corrections), ("second", corrections[:1] + late)):
+        assert corpus.correct(name, frame(CORRECTIONS_SCHEMA, offered)) == [1990, 2000]
         assert rows_of(corpus.read()) == expected
-    reasons = rows_of(spark.read.parquet(f"{tmp_path}/bad"), "correction_id", "reason")
+    reasons = rows_of(corpus.quarantine.read(), "correction_id", "reason")
     assert reasons == [(7, "bad_change_type"), (8, "bad_count"), (9, "missing_word"), (10, "bad_year")]
 
 
@@ -99,7 +110,7 @@ def test_refreshing_replaces_corrected_decades_even_with_nothing(spark, frame, t
     published = PublishedCollocations(f"{tmp_path}/out", frame("word string", sample.STOP_WORDS), Thresholds(0.5, 0.9))
     published.publish(corpus)
     corrections = [(1, "cold", "tea", 2001, "delete", None, day(1)), (2, "Hong", "Kong", 1997, "set", 10, day(1))]
-    changes = published.refresh(corpus, corpus.correct(frame(CORRECTIONS_SCHEMA, corrections), f"{tmp_path}/bad"))
+    changes = published.refresh(corpus, corpus.correct("monday", frame(CORRECTIONS_SCHEMA, corrections)))
 
     assert [row[:4] for row in rows_of(changes)] == [(1990, "fast", "car", "gained"), (2000, "cold", "tea", "lost")]
     assert rows_of(published.read(), "w1", "w2") == [("fast", "car"), ("fast", "food"), ("red", "wine")]

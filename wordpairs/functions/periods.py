@@ -19,9 +19,3 @@ def period_start(length: int, year: str = "year") -> Column:
 def decade(year: str = "year") -> Column:
     """The year with its last digit zeroed."""
     return period_start(10, year)
-
-
-def utc_day(timestamp: str) -> Column:
-    """The UTC date of a timestamp, whatever the session's time zone."""
-    micros, day = f"unix_micros({timestamp})", 86_400_000_000
-    return F.expr(f"date_from_unix_date(int(({micros} - pmod({micros}, {day})) DIV {day}))")

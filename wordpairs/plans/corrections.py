@@ -17,7 +17,7 @@ from wordpairs.operators.joins import DECADE_PAIR
 from wordpairs.operators.selection import Thresholds
 from wordpairs.plans.mining import mine
 from wordpairs.sources.scratch import materialize
-from wordpairs.sources.stored_table import StoredTable
+from wordpairs.sources.stored_table import Batch, StoredTable
 
 
 def _read_decades(table: StoredTable, decades: list[int] | None) -> DataFrame:
@@ -29,14 +29,18 @@ class YearlyCorpus:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(spark, path, partition_by="decade")
+        self.quarantine = StoredTable(spark, f"{path}/quarantine")
 
     def load(self, ngrams: DataFrame) -> None:
         """Start the table from uncorrected records."""
         self.table.replace(as_uncorrected(yearly_counts(ngrams)))
 
-    def correct(self, corrections: DataFrame, quarantine: str) -> list[int]:
-        """Apply the valid corrections and add the others to `quarantine`. Returns the decades rewritten."""
-        check_corrections(corrections).where("reason IS NOT NULL").write.mode("append").parquet(quarantine)
+    def correct(self, delivery: str, corrections: DataFrame) -> list[int]:
+        """Apply a named delivery's valid corrections and quarantine the others. Returns the decades rewritten.
+
+        A retry changes nothing: the same corrections win again, and the quarantine knows the name.
+        """
+        self.quarantine.append(check_corrections(corrections).where("reason IS NOT NULL"), Batch(delivery))
         winners = materialize(winning_corrections(corrections))
         decades = decades_of(with_decade(winners))
         self.table.replace(merge_corrections(_read_decades(self.table, decades), winners), partitions=decades)

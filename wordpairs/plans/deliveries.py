@@ -1,5 +1,7 @@
 """Stored pair counts that grow delivery by delivery, without recounting the corpus."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,19 @@ from wordpairs.operators.joins import DECADE_PAIR
 from wordpairs.sources.scratch import materialize
 from wordpairs.sources.stored_table import Batch, StoredTable
 
+_DAY_SECONDS = 86_400
+
+
+def split_newest_day(lines: DataFrame) -> tuple[str, DataFrame, DataFrame]:
+    """The latest UTC day of `exported_at`, the lines before it and its own lines.
+
+    Both filters compare the column with a literal, so they reach the scan and skip the other days' files.
+    """
+    newest = lines.agg(F.unix_micros(F.max("exported_at"))).first()[0] or 0
+    midnight = datetime.fromtimestamp(newest // 1_000_000 // _DAY_SECONDS * _DAY_SECONDS, UTC)
+    is_earlier = F.col("exported_at") < midnight
+    return midnight.date().isoformat(), lines.where(is_earlier), lines.where(~is_earlier)
+
 
 class PairCountStore:
     """Pair counts per decade. Each row also remembers what the last delivery that touched it did."""

@@ -1,11 +1,9 @@
 """Keeping stored tables current under new deliveries and corrections."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wordpairs.functions.periods import utc_day
 from wordpairs.plans.corrections import PublishedCollocations, YearlyCorpus
-from wordpairs.plans.deliveries import PairCountStore
+from wordpairs.plans.deliveries import PairCountStore, split_newest_day
 from wordpairs.queries.inputs import THRESHOLDS, Inputs
 from wordpairs.sources.scratch import scratch_path
 
@@ -13,11 +11,9 @@ from wordpairs.sources.scratch import scratch_path
 def merge_new_delivery(spark: SparkSession, tables: str) -> DataFrame:
     """Stored pair counts after the newest day's lines were merged into them and then offered once more."""
     inputs = Inputs(spark, tables)
-    lines, stopwords, day = inputs.read("bigram_lines"), inputs.stopwords(), utc_day("exported_at")
-    newest_day = lines.agg(F.max(day)).first()[0]
-    name, delivery = f"day {newest_day}", lines.where(day == newest_day)
-    store = PairCountStore(spark, scratch_path(spark, "counts"))
-    store.merge("backlog", lines.where(day < newest_day), stopwords)
+    name, backlog, delivery = split_newest_day(inputs.read("bigram_lines"))
+    store, stopwords = PairCountStore(spark, scratch_path(spark, "counts")), inputs.stopwords()
+    store.merge("backlog", backlog, stopwords)
     store.merge(name, delivery, stopwords)
     store.merge(name, delivery, stopwords)
     return store.after(name)
@@ -33,7 +29,7 @@ def apply_corrections(spark: SparkSession, tables: str) -> DataFrame:
     """The stored yearly corpus after its recounts and deletions."""
     inputs = Inputs(spark, tables)
     corpus = _stored_corpus(inputs)
-    corpus.correct(inputs.read("count_corrections"), scratch_path(spark, "quarantine"))
+    corpus.correct("count_corrections", inputs.read("count_corrections"))
     return corpus.read()
 
 
@@ -43,5 +39,5 @@ def rescore_after_corrections(spark: SparkSession, tables: str) -> DataFrame:
     corpus = _stored_corpus(inputs)
     published = PublishedCollocations(scratch_path(spark, "published"), inputs.stopwords(), THRESHOLDS)
     published.publish(corpus)
-    decades = corpus.correct(inputs.read("count_corrections"), scratch_path(spark, "quarantine"))
+    decades = corpus.correct("count_corrections", inputs.read("count_corrections"))
     return published.refresh(corpus, decades)
