@@ -1,6 +1,8 @@
 """Choosing thresholds: how many pairs they keep, and how reliably."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +15,10 @@ from wordpairs.operators.selection import DECIMAL_NUMBER, npmi_sum, tested_share
 from wordpairs.sources.scratch import materialize
 
 _THRESHOLDS = ("min_npmi", "rel_min_npmi")
-_DECADE_TEST = Scope(("decade", "test"), bounded=True)
+_TESTS = ((0, "n_absolute"), (1, "n_relative"))
+# Scores lie between -1 and 1, which bounds the number of bins.
+_BINS_PER_UNIT = 2048
+_DECADE_BIN = Scope(("decade", "bin"), bounded=True)
 
 
 def _decade_summaries(scores: DataFrame) -> DataFrame:
@@ -30,37 +35,42 @@ def check_settings(settings: DataFrame) -> DataFrame:
     return settings.withColumn("problem", F.coalesce(*map(problem, _THRESHOLDS)))
 
 
-def try_settings(scores: DataFrame, settings: DataFrame) -> DataFrame:
+def _steps_reached(steps: Sequence[float], first: int = 0) -> str:
+    """SQL for how many of the rising `steps` the `value` reaches, by bisection."""
+    if not steps:
+        return str(first)
+    middle = len(steps) // 2
+    above, below = _steps_reached(steps[middle + 1 :], first + middle + 1), _steps_reached(steps[:middle], first)
+    return f"IF(value >= {steps[middle]!r}D, {above}, {below})"
+
+
+def _count_passing(values: DataFrame, steps: Sequence[float]) -> DataFrame:
+    """Per decade and test, how many values reach each step. Only one count per interval is shuffled."""
+    intervals = values.groupBy("decade", "test", F.expr(_steps_reached(steps)).alias("reached")).count()
+    passed = F.explode(F.slice(F.lit(list(steps)).cast("array<double>"), 1, F.col("reached"))).alias("value")
+    return intervals.select("decade", "test", passed, "count")
+
+
+def try_settings(scores: DataFrame, settings: DataFrame, steps_per_pass: int = 256) -> DataFrame:
     """How many stored scores of each decade pass the tests of each valid setting.
 
-    Scores are not compared with every setting. Thresholds are sorted in among the values that they test,
-    and the number of values ahead of a threshold is the number that pass it.
+    Scores are neither sorted nor compared with every setting. They are counted per interval between thresholds,
+    in one pass for every `steps_per_pass` distinct thresholds.
     """
     summaries = materialize(_decade_summaries(scores))
     shares = DECADE.attach(scores, summaries).withColumn("rel_npmi", F.try_divide("npmi", "npmi_sum"))
-    values = shares.select(
-        "decade",
-        F.posexplode(F.array("npmi", tested_share())).alias("test", "value"),
-        F.hash("w1", "w2").alias("spread"),
-    )
-    cuts = (
-        check_settings(settings)
-        .where("problem IS NULL")
-        .withColumn("decade", F.explode(F.lit(decades_of(summaries)).cast("array<int>")))
-        .selectExpr(
-            "decade",
-            f"posexplode(array(double(min_npmi) - {SCORE_TOLERANCE}, double(rel_min_npmi))) AS (test, value)",
-            "setting_id",
-        )
-    )
-    # Nulls sort first, so a value precedes an equal threshold. `spread` lets equal values span tasks.
-    mixed = values.unionByName(cuts, allowMissingColumns=True)
-    placed = with_rank(mixed, F.col("value"), ["setting_id", "spread"], _DECADE_TEST).where("setting_id IS NOT NULL")
-    cuts_so_far = F.row_number().over(Window.partitionBy(_DECADE_TEST.key()).orderBy("rank"))
+    values = shares.select("decade", F.posexplode(F.array("npmi", tested_share())).alias("test", "value"))
+    thresholds = f"posexplode(array(double(min_npmi) - {SCORE_TOLERANCE}, double(rel_min_npmi))) AS (test, value)"
+    cuts = check_settings(settings).where("problem IS NULL").selectExpr("setting_id", thresholds)
+
+    steps = (row.value for row in cuts.select("value").distinct().toLocalIterator())
+    passes = [_count_passing(values, some) for some in iter(lambda: sorted(islice(steps, steps_per_pass)), [])]
+    counts = reduce(DataFrame.union, passes or [_count_passing(values, [])])
     passing = (
-        placed.withColumn("n_passing", F.col("rank") - cuts_so_far)
+        cuts.withColumn("decade", F.explode(F.lit(decades_of(summaries)).cast("array<int>")))
+        .join(counts, ["decade", "test", "value"], "left")
         .groupBy("setting_id", "decade")
-        .agg(F.min_by("n_passing", "test").alias("n_absolute"), F.max_by("n_passing", "test").alias("n_relative"))
+        .agg(*(F.expr(f"coalesce(sum(count) FILTER (WHERE test = {test}), 0) AS {name}") for test, name in _TESTS))
     )
     # Both tests take scores from the top, unless a negative sum turns the relative one to the bottom.
     either = "IF(npmi_sum < 0, least(n_scores, n_absolute + n_relative), greatest(n_absolute, n_relative))"
@@ -68,16 +78,23 @@ def try_settings(scores: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def thresholds_for_top_shares(scores: DataFrame, percents: Sequence[int] = (1, 5, 10, 25)) -> DataFrame:
-    """The exact thresholds that keep the given top shares of each decade's stored scores."""
+    """The exact thresholds that keep the given top shares of each decade's stored scores.
+
+    A histogram finds the bin of each wanted score, and only those bins are sorted.
+    """
     wanted = (
         _decade_summaries(scores)
         .withColumn("top_percent", F.explode(F.lit(list(percents))))
         .withColumn("k", F.expr("(n_scores * top_percent + 99) DIV 100"))
     )
-    values = scores.select("decade", "npmi", F.hash("w1", "w2").alias("spread"))
-    ranked = with_rank(values, F.col("npmi"), ["spread"], name="k")
+    values = scores.selectExpr("decade", f"floor(npmi * {_BINS_PER_UNIT}) AS bin", "npmi", "hash(w1, w2) AS spread")
+    above = F.sum("count").over(Window.partitionBy("decade").orderBy(F.desc("bin"))) - F.col("count")
+    histogram = values.groupBy(_DECADE_BIN.key()).count().withColumn("above", above)
     # One row per decade and percentage is wanted.
-    return ranked.join(F.broadcast(wanted), ["decade", "k"]).selectExpr(
+    located = histogram.join(F.broadcast(wanted), "decade").withColumn("rank", F.expr("k - above"))
+    located = F.broadcast(materialize(located.where("rank BETWEEN 1 AND count")))
+    ranked = with_rank(values.join(located, _DECADE_BIN.key(), "left_semi"), F.col("npmi"), ["spread"], _DECADE_BIN)
+    return ranked.join(located, _DECADE_BIN.key("rank")).selectExpr(
         "decade",
         "top_percent",
         "n_scores",

@@ -27,11 +27,12 @@ def significant_pairs(scores: DataFrame, false_discovery_rate: float = 0.01) ->
     """The positively associated pairs that a G-test finds significant, by Benjamini and Hochberg per decade.
 
     The p-value falls as the statistic grows, so pairs are ranked and cut by the statistic, which does not
-    underflow as tiny p-values do.
+    underflow as tiny p-values do. No p-value above the rate can pass, so the others alone are ranked.
     """
     tested = materialize(scores.select(*DECADE_PAIR, "c12", "npmi", measures.g_squared().alias("g2")))
     sizes = tested.groupBy("decade").agg(F.count("*").alias("n_tests"))
-    ranked = with_rank(tested.select("decade", "g2", F.hash(*PAIR).alias("spread")), F.col("g2"), ["spread"])
+    hopeful = tested.where(chi_square_tail("g2") <= false_discovery_rate)
+    ranked = with_rank(hopeful.select("decade", "g2", F.hash(*PAIR).alias("spread")), F.col("g2"), ["spread"])
     is_discovery = chi_square_tail("g2") <= F.expr("rank / n_tests") * false_discovery_rate
     cuts = DECADE.attach(ranked, sizes).groupBy("decade").agg(F.min(F.when(is_discovery, F.col("g2"))).alias("cut"))
     return DECADE.attach(tested.where("npmi > 0"), cuts).where("g2 >= cut").drop("cut")
