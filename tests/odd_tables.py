@@ -14,6 +14,7 @@ WORDS = [
 YEARS = [0, 1, 4, 5, 9, 10, 15, 25, 35, 45, 99, 100, 1985, 1990, 1991, 1995, 1999, 2000, 9989, 9990, 9999]
 BAD_YEARS = [-1, 10_000, 2**31 - 1, -(2**31), None]
 DAMAGED_LINES = [None, "", "\t", "a A\t1\t1\rA a\t2\t2", "\r\na A\t5\t3\t1\r\n", '"a A\t5\t5', "a\x00 A\t5\t5"]
+BAD_YEAR_LINES = [f"aa b\t{year}\t5" for year in (-(2**31), 2**31 - 1, -1, "+1990")]
 STOP_LISTS = {"eng": ["the\rb", " the", None, "\N{KELVIN SIGN}", "é", "it's"], "eng_revised": ["The\nthe"], "": ["z"]}
 
 
@@ -44,10 +45,12 @@ def write_odd_tables(folder: Path, like: str) -> str:
         return None if length is None else " ".join(draw.choices([*WORDS, "a a a a", ",", "\r\n"], k=length))
 
     lines = [(draw.randrange(-50, 3000), draw.choice(["", "s"]), moment(), line()) for _ in range(2500)]
+    lines += [(at, "s", moment(), text) for at, text in enumerate(BAD_YEAR_LINES)]
     changes = ["set", "set", "delete", "SET", None]
     labels = ["GOOD", "bad ", " Good", "unsure", None]
     tables = {
         "bigram_lines": lines + lines[:300],
+        "hebrew_lines": lines,
         "stop_lines": [(name, *entry) for name, entries in STOP_LISTS.items() for entry in enumerate(entries)],
         "fiction_bigrams": [(*pair(), year(), count()) for _ in range(900)],
         "count_corrections": [(at, *pair(), year(), draw.choice(changes), count(), moment()) for at in range(900)] * 2,

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.comparing import lines_in, rows_of
+from wordpairs.sources import scratch
 from wordpairs.sources.corpus import scan_sequencefile, scan_text, write_sequencefile, write_text
 from wordpairs.sources.filesystem import exists
-from wordpairs.sources.scratch import materialize, scratch_scope, shared_folder
+from wordpairs.sources.scratch import materialize, release, scratch_scope, shared_folder
 from wordpairs.sources.stage_text import COUNTS_C1, COUNTS_N, SCORES, read_stage_text, write_stage_text
 from wordpairs.sources.stop_lists import load_named_lists, load_stopwords, stopwords_from, write_named_lists
 
@@ -100,9 +101,21 @@ def test_a_scratch_scope_removes_only_its_own_results(spark):
     assert materialize(before).count() == 5
 
 
+def test_only_a_table_that_was_stored_here_can_be_released(spark):
+    stored, other = materialize(spark.range(5)), materialize(spark.range(3))
+    with pytest.raises(KeyError):
+        release(other.select("id"))
+    release(stored)
+    assert not any(exists(spark, path) for path in stored.inputFiles())
+    assert other.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
+def test_a_cluster_needs_a_named_folder_or_a_shared_default_file_system(master, monkeypatch):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/x"}, sparkContext=context)) == "hdfs:/x"
+    monkeypatch.setattr(scratch, "on_default_file_system", lambda _, path: f"hdfs://main{path}")
+    assert shared_folder(SimpleNamespace(conf={}, sparkContext=context)) == "hdfs://main/tmp"
+    monkeypatch.setattr(scratch, "on_default_file_system", lambda _, path: f"file:{path}")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

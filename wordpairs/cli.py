@@ -19,6 +19,7 @@ from wordpairs.sources.corpus import CORPUS_READERS
 from wordpairs.sources.filesystem import require_absent
 from wordpairs.sources.scratch import materialize
 from wordpairs.sources.stage_text import SCORES, read_stage_text
+from wordpairs.sources.stop_lists import BUILT_IN_ENGLISH
 
 
 def _corpus(args: argparse.Namespace) -> stages.CorpusInput:
@@ -89,7 +90,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     corpus, source, named, output, thresholds = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     corpus.add_argument("corpus", help="files with lines 'w1 w2<TAB>year<TAB>occurrences'")
-    corpus.add_argument("stop_list", help="text file with one stop word per line")
+    stop_list_help = "text file with one stop word per line, or builtin:<language>; default: %(default)s"
+    corpus.add_argument("stop_list", nargs="?", default=BUILT_IN_ENGLISH, help=stop_list_help)
     corpus.add_argument("--format", choices=CORPUS_READERS, default="sequencefile", help="default: %(default)s")
     corpus.add_argument("--alphabet", choices=ALPHABETS, default="english", help="default: %(default)s")
     corpus.add_argument("--strict", action="store_true", help="fail on a clean pair with an unreadable number")

@@ -14,10 +14,12 @@ def filter_well_formed(lines: DataFrame) -> DataFrame:
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Keep every line, and add its record columns and the `reason` why it is no record, if any."""
+    """Keep every line, and add its record columns and the `reason` why it is no record, which then has no year."""
     # A generator stops the optimiser from copying the pattern tests into every later filter.
     judged = lines.withColumn("reason", F.explode(F.array(layout.rejection_reason())))
-    return judged.withColumns(layout.record_columns())
+    record = layout.record_columns()
+    # A rejected line's year can be any integer, and would overflow in the arithmetic of periods.
+    return judged.withColumns(record | {"year": F.when(F.isnull("reason"), record["year"])})
 
 
 def has_bad_number() -> Column:

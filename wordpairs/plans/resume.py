@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from wordpairs.operators.selection import Thresholds
 from wordpairs.plans.stages import CorpusInput, count_stage, first_word_stage, score_stage, select_stage, sort_stage
 from wordpairs.sources.filesystem import is_complete, list_names
+from wordpairs.sources.stop_lists import BUILT_IN
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,9 @@ def extraction_stages(corpus: CorpusInput, thresholds: Thresholds) -> list[Stage
     def count(spark: SparkSession, source: str, output: str) -> int:
         return count_stage(spark, replace(corpus, path=source), output)
 
+    stop_files = () if corpus.stop_list.startswith(BUILT_IN) else (corpus.stop_list,)
     return [
-        Stage("count", count, corpus, side_inputs=(corpus.stop_list,)),
+        Stage("count", count, corpus, side_inputs=stop_files),
         Stage("add-first-words", first_word_stage),
         Stage("score", score_stage),
         Stage("select", partial(select_stage, thresholds=thresholds), thresholds),

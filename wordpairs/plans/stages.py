@@ -21,7 +21,7 @@ from wordpairs.sources.corpus import CORPUS_READERS
 from wordpairs.sources.filesystem import require_absent
 from wordpairs.sources.scratch import materialize
 from wordpairs.sources.stage_text import COUNTS_C1, COUNTS_N, SCORES, read_stage_text, write_stage_text
-from wordpairs.sources.stop_lists import load_stopwords
+from wordpairs.sources.stop_lists import BUILT_IN_ENGLISH, load_stopwords
 
 # Spark and Hadoop skip names that start with an underscore when they read the folder around them.
 REJECTED_FOLDER = "_rejected"
@@ -35,7 +35,7 @@ class CorpusInput:
     """
 
     path: str
-    stop_list: str
+    stop_list: str = BUILT_IN_ENGLISH
     format: str = "sequencefile"
     alphabet: str = ENGLISH
     strict: bool = False

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DEFLATE_CODEC = "org.apache.hadoop.io.compress.DefaultCodec"
+
 
 def scan_sequencefile(spark: SparkSession, path: str) -> DataFrame:
-    """Read SequenceFiles with long keys and text values, ignoring the keys.
+    """Read SequenceFiles with long keys and text values, ignoring the keys. Each file names its own codec, if any.
 
     `SparkContext.sequenceFile` would pickle every record through a Python worker. Spark's Java API
     can view Hadoop's `Text` as a bean, a buffer and its used length, which keeps the scan in the JVM.
@@ -17,8 +19,11 @@ def scan_sequencefile(spark: SparkSession, path: str) -> DataFrame:
     return buffers.selectExpr("string(substring(bytes, 1, length)) AS line")
 
 
-def write_sequencefile(lines: DataFrame, path: str) -> None:
-    """Write the non-null lines as SequenceFiles keyed by `record_id`, without leaving the JVM."""
+def write_sequencefile(lines: DataFrame, path: str, codec: str | None = None) -> None:
+    """Write the non-null lines as SequenceFiles keyed by `record_id`, without leaving the JVM.
+
+    With the class name of a Hadoop `codec`, the files are compressed in blocks.
+    """
     jvm = lines.sparkSession._jvm
     api = jvm.org.apache.spark
     key, value = api.sql.Encoders.LONG(), api.sql.Encoders.STRING()
@@ -31,7 +36,7 @@ def write_sequencefile(lines: DataFrame, path: str) -> None:
         api.WritableFactory.longWritableFactory(),
         api.WritableFactory.stringWritableFactory(),
     )
-    writer.saveAsSequenceFile(path, jvm.scala.Option.empty())
+    writer.saveAsSequenceFile(path, jvm.scala.Option.apply(jvm.java.lang.Class.forName(codec) if codec else None))
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:

@@ -1,12 +1,16 @@
-"""Stop lists: UTF-8 text files with one word per line."""
+"""Stop lists: UTF-8 text files with one word per line, or the lists that come with Spark."""
 
 from collections.abc import Iterable
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordpairs.sources.corpus import scan_text
 
+BUILT_IN = "builtin:"
+BUILT_IN_ENGLISH = f"{BUILT_IN}english"
+
 # A line without the spaces and control characters at its ends. No-break spaces are part of the entry.
 _ENTRY = r"[^\x00-\x20](?:[^\r\n]*[^\x00-\x20])?"
 
@@ -17,7 +21,9 @@ def stop_entries(lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def load_stopwords(spark: SparkSession, path: str) -> DataFrame:
-    """Read one list as a set of words."""
+    """Read one list as a set of words. In place of a path, `builtin:<language>` names one of Spark's own lists."""
+    if path.startswith(BUILT_IN):
+        return stopwords_from(spark, StopWordsRemover.loadDefaultStopWords(path.removeprefix(BUILT_IN)))
     return stop_entries(scan_text(spark, path)).distinct()
 
 
