@@ -6,15 +6,20 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import StopWordsRemover
 
 from tests import brute_force
-from tests.comparing import assert_matches_sql, close_to, connect, main_relations
+from tests.comparing import assert_matches_sql, assert_recalls_interchangeable_words, close_to, connect, main_relations
 from tests.odd_tables import write_odd_tables
+from wordpairs.learning.word_classes import mutual_information
 from wordpairs.queries.catalog import QUERIES
 from wordpairs.queries.sql import has_sql, load_sql
 
 PAIR_KEY = ["decade", "w1", "w2"]
 
+# In nats.
+MIN_CLASS_INFORMATION = 0.9
+
 # Accuracy is only meaningful with enough held-out rows.
 ON_MEDIUM_TABLES = {"classify_collocations", "cluster_pair_histories", "date_books", "approx_vocabulary_growth"}
 
@@ -24,7 +29,8 @@ ON_ODD_TABLES = """
     audit_resent_records merge_new_delivery rescore_after_corrections pages_to_bigrams document_collocations
     case_folded_collocations any_script_collocations sliding_period_top_pairs multi_grain_top_pairs pool_corpora
     stop_word_impact stop_list_change_impact reviewed_pair_scores collocation_frequency_series
-    collocation_concordance stream_intake_health stream_totals_without_resends
+    collocation_concordance stream_intake_health stream_totals_without_resends count_pairs
+    extract_hebrew_collocations stream_pair_counts gapped_collocations book_key_phrases predict_next_words
 """.split()
 
 
@@ -32,6 +38,13 @@ def tuples(table: pd.DataFrame) -> list[tuple]:
     return sorted(table.itertuples(index=False, name=None))
 
 
+def check_extract_with_builtin_stop_list(result, tables):
+    words = StopWordsRemover.loadDefaultStopWords("english")
+    connection = connect(tables)
+    connection.register("stop_lines", pd.DataFrame({"list_name": "eng", "line": words}))
+    assert tuples(result) == close_to(connection.sql(load_sql("extract_collocations")).fetchall())
+
+
 def check_significant_pairs(result, tables):
     scores = main_relations(tables, "SELECT decade, w1, w2, c12, n, c1, c2, npmi FROM scores")
     assert tuples(result) == close_to(brute_force.significant_pairs(tuples(scores)), 1e-6)
@@ -50,7 +63,7 @@ def check_grow_phrases(result, tables):
 
 def check_approx_interchangeable_words(result, tables):
     pairs = main_relations(tables, "SELECT w1, w2 FROM counts WHERE c12 > 0")
-    assert tuples(result) == close_to(brute_force.interchangeable_words(tuples(pairs)))
+    assert_recalls_interchangeable_words(tuples(result), brute_force.interchangeable_words(tuples(pairs)))
 
 
 def check_approx_vocabulary_growth(result, tables):
@@ -161,7 +174,7 @@ def check_word_vectors(result, tables):
 
 
 def check_aligned_decade_vectors(result, tables):
-    entries = main_relations(tables, "SELECT word, decade, count(*) FROM contexts GROUP BY ALL HAVING count(*) >= 3")
+    entries = main_relations(tables, "SELECT word, decade, count(*) FROM contexts GROUP BY ALL")
     assert tuples(result[["word", "decade", "n_contexts"]]) == tuples(entries)
     assert np.isfinite(np.stack(result.vector)).all()
     for _, path in result.sort_values("decade").groupby("word"):
@@ -178,7 +191,11 @@ def check_word_classes(result, tables):
     between = Counter()
     for w1, w2, count in tuples(pairs):
         between[classes[w1], classes[w2]] += count
-    scores = brute_force.npmi_of(between)
+    scores, total = brute_force.npmi_of(between), between.total()
+    information = sum(count / total * scores[key] * np.log(total / count) for key, count in between.items())
+    shuffled = dict(zip(np.random.default_rng(0).permutation(result.word), result.word_class, strict=True))
+    by_chance = pairs.groupby([pairs.w1.map(shuffled), pairs.w2.map(shuffled)]).c12.sum().unstack(fill_value=0)
+    assert information >= MIN_CLASS_INFORMATION > mutual_information(by_chance.to_numpy(float))
     for own, patterns in result.groupby("word_class").patterns.first().items():
         best = sorted((-score, second) for (first, second), score in scores.items() if first == own)[:3]
         assert [(-pattern["npmi"], pattern["next_class"]) for pattern in patterns] == close_to(best)

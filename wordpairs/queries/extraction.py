@@ -6,6 +6,7 @@ from wordpairs.functions.words import HEBREW
 from wordpairs.operators.counting import with_decade_total, with_left_count
 from wordpairs.plans import stages
 from wordpairs.queries.inputs import THRESHOLDS, Inputs, stage_folder
+from wordpairs.sources.corpus import DEFLATE_CODEC, write_sequencefile
 from wordpairs.sources.scratch import scratch_path
 from wordpairs.sources.stage_text import COUNTS_C1, COUNTS_N, SCORES, read_stage_text
 
@@ -17,6 +18,14 @@ def extract_collocations(spark: SparkSession, tables: str) -> DataFrame:
     return stages.read_ranked(spark, output)
 
 
+def extract_with_builtin_stop_list(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole job out of the box: a compressed corpus and two thresholds, with Spark's own English stop list."""
+    corpus, output = scratch_path(spark, "corpus"), scratch_path(spark, "collocations")
+    write_sequencefile(Inputs(spark, tables).read("bigram_lines"), corpus, DEFLATE_CODEC)
+    stages.run_extraction(spark, stages.CorpusInput(corpus), output, THRESHOLDS)
+    return stages.read_ranked(spark, output)
+
+
 def extract_hebrew_collocations(spark: SparkSession, tables: str) -> DataFrame:
     """The whole job for the Hebrew corpus, with its own alphabet and stop list."""
     output = scratch_path(spark, "collocations")

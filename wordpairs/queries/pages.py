@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordpairs.analysis import passages
+from wordpairs.analysis import gaps, passages
 from wordpairs.learning import dating
-from wordpairs.queries.inputs import Inputs
+from wordpairs.operators.joins import DECADE_PAIR
+from wordpairs.plans.mining import Mining
+from wordpairs.queries.inputs import THRESHOLDS, Inputs
+from wordpairs.sources.scratch import materialize
 
 
 def collocation_concordance(spark: SparkSession, tables: str) -> DataFrame:
@@ -19,6 +22,19 @@ def tag_page_collocations(spark: SparkSession, tables: str) -> DataFrame:
     return passages.tag_pages(inputs.read_texts("book_pages"), inputs.mining().collocations)
 
 
+def book_key_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """Every book's ten most characteristic collocations, with the pages on which they stand."""
+    inputs = Inputs(spark, tables)
+    return passages.key_phrases(inputs.read_texts("book_pages"), inputs.mining().collocations)
+
+
+def gapped_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each decade's words that go together within five tokens on a page, and how far apart they stand."""
+    inputs = Inputs(spark, tables)
+    run = Mining(materialize(gaps.gapped_counts(inputs.read_texts("book_pages"), inputs.stopwords())), THRESHOLDS)
+    return run.collocations.select(*DECADE_PAIR, "c12", "npmi", "by_distance", "mean_distance")
+
+
 def three_word_phrases(spark: SparkSession, tables: str) -> DataFrame:
     """Likely three-word phrases chained from overlapping collocations, and how often pages have them."""
     inputs = Inputs(spark, tables)

@@ -27,11 +27,6 @@ def stage_volumes(spark: SparkSession, tables: str) -> DataFrame:
     return reports.stage_volumes(stages, row_weights={"clean_records": "n_records"})
 
 
-def aggregation_savings(spark: SparkSession, tables: str) -> DataFrame:
-    """How much shuffle traffic each shard saves by summing its records locally."""
-    return reports.aggregation_savings(Inputs(spark, tables).clean_records())
-
-
 def decade_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Each decade's size, vocabulary, losses to pruning, score sum and yield."""
     run = Inputs(spark, tables).mining()

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordpairs.analysis import network, thesaurus
-from wordpairs.analysis.interchangeable import interchangeable_words
+from wordpairs.analysis import interchangeable, network, thesaurus
 from wordpairs.learning import vectors
+from wordpairs.learning.next_words import likeliest_followers
 from wordpairs.learning.word_classes import class_patterns, induce_classes, with_class_patterns
+from wordpairs.operators.cleaning import filter_alphabetic
+from wordpairs.operators.counting import bigram_counts
 from wordpairs.queries.inputs import Inputs
 from wordpairs.sources.scratch import materialize
 
@@ -16,8 +18,14 @@ def similar_words(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_interchangeable_words(spark: SparkSession, tables: str) -> DataFrame:
-    """The words that share at least half of their followers, across the whole vocabulary."""
-    return interchangeable_words(materialize(Inputs(spark, tables).all_time_counts()))
+    """Nearly all words that share at least half of their followers, across the whole vocabulary."""
+    return interchangeable.approx_interchangeable_words(materialize(Inputs(spark, tables).all_time_counts()))
+
+
+def predict_next_words(spark: SparkSession, tables: str) -> DataFrame:
+    """The three likeliest followers of every word in every decade, stop words included, under a smoothed model."""
+    records = filter_alphabetic(Inputs(spark, tables).records().where("occurrences > 0"))
+    return likeliest_followers(materialize(bigram_counts(records)))
 
 
 def collocation_families(spark: SparkSession, tables: str) -> DataFrame:
