@@ -47,8 +47,8 @@ def as_completions(benchmark: DataFrame) -> DataFrame:
     """Make items of passages (`item_id`, `text`): the last quarter of the words answers the rest."""
     words = words_in(F.coalesce("text", F.lit("")))
     asked = F.size(words) - F.floor(F.size(words) / 4).cast("int")
-    question, answer = F.slice(words, 1, asked), F.slice(words, asked + 1, F.size(words))
-    return benchmark.select("item_id", F.concat_ws(" ", question).alias("question"), F.concat_ws(" ", answer).alias("answer"))
+    parts = {"question": F.slice(words, 1, asked), "answer": F.slice(words, asked + 1, F.size(words))}
+    return benchmark.select("item_id", *(F.concat_ws(" ", part).alias(name) for name, part in parts.items()))
 
 
 class _Searcher:

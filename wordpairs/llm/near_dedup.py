@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wordpairs.llm.batches import Columns, map_chunks, map_groups, texts_of
 from wordpairs.llm.bottom_k import Similarity
 from wordpairs.llm.components import connected_components
+from wordpairs.llm.words import WORD
 from wordpairs.operators.joins import broadcast_if_small, join_aggregate
 from wordpairs.sources.scratch import materialize, release
 
@@ -67,13 +68,13 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return members
 
 
-def _tiles_for(seats: Column, tile_docs: int) -> Column:
-    return F.ceil(F.sum(seats) / tile_docs)
+def _n_tiles(tile_docs: int) -> Column:
+    return F.ceil(F.sum("seats") / tile_docs)
 
 
 def _cells_within_tiles(members: DataFrame, tile_docs: int) -> DataFrame:
     """One cell per tile. The neighbourhood's first node sits in all of them, and ties their links together."""
-    summary = _tiles_for(F.col("seats"), tile_docs).alias("tiles"), F.min("node").alias("first"), F.count("*").alias("n")
+    summary = _n_tiles(tile_docs).alias("tiles"), F.min("node").alias("first"), F.count("*").alias("n")
     placed = join_aggregate(members, members.groupBy("neighbourhood").agg(*summary).where("n > 1"), ["neighbourhood"])
     tiles = F.expr("IF(node = first, sequence(0, tiles - 1), array(pmod(xxhash64(node), tiles)))")
     cells = placed.select("neighbourhood", "node", F.col("node").alias("component"), F.explode(tiles).alias("tile"))
@@ -82,7 +83,7 @@ def _cells_within_tiles(members: DataFrame, tile_docs: int) -> DataFrame:
 
 def _cells_across_tiles(members: DataFrame, components: DataFrame, tile_docs: int) -> DataFrame:
     """Cells in which the nodes outside a split neighbourhood's main component meet all of its nodes."""
-    split = members.groupBy("neighbourhood").agg(_tiles_for(F.col("seats"), tile_docs).alias("n")).where("n > 1")
+    split = members.groupBy("neighbourhood").agg(_n_tiles(tile_docs).alias("n")).where("n > 1")
     labelled = join_aggregate(members, split, ["neighbourhood"], "left_semi").join(components, "node", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     sizes = labelled.groupBy("neighbourhood", "component").agg(F.sum("seats").alias("seats"))
@@ -192,6 +193,7 @@ def drop_near_duplicates(
     keepers = nodes.where("n_shingles > 0").join(beaten, "digest", "left_anti")
     keepers = keepers.select(F.struct(F.col("first_doc").alias("doc_id"), "digest").alias("key"))
     key = F.struct(docs["doc_id"].cast("long").alias("doc_id"), _text_digest(docs).alias("digest"))
-    has_words = F.coalesce(docs["text"].rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    has_words = F.coalesce(docs["text"].rlike(WORD), F.lit(False))
     worded = docs.where(has_words).select(F.struct("*").alias("row"), key.alias("key"))
-    return worded.join(keepers, "key", "left_semi").dropDuplicates(["key"]).select("row.*").union(docs.where(~has_words))
+    kept = worded.join(keepers, "key", "left_semi").dropDuplicates(["key"])
+    return kept.select("row.*").union(docs.where(~has_words))

@@ -1,0 +1,71 @@
+"""What the queries return, or their exactly defined columns, stated independently in DuckDB's SQL."""
+
+from string import ascii_lowercase, ascii_uppercase
+
+_WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+_LOWER_CASE_WORDS = _WORDS.replace("text", f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')")
+
+REPEATED_PASSAGE_REMOVAL_SQL = f"""
+WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 33)) AS start,
+        unnest([array_to_string(words[first_word : first_word + 34], ' ') FOR first_word IN range(1, len(words) - 33)])
+            AS spelt
+    FROM docs
+),
+repeated AS (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY spelt) > 1),
+covered AS (SELECT doc_id, unnest(range(start, start + 35)) AS place FROM repeated),
+places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
+kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS spelt
+    FROM places ANTI JOIN covered USING (doc_id, place) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(spelt, '')) AS kept_sha256
+FROM docs LEFT JOIN kept USING (doc_id)
+"""
+
+NEAR_DUPLICATES_SQL = f"""
+WITH RECURSIVE docs AS (SELECT doc_id, {_LOWER_CASE_WORDS} AS words FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[start : start + 2], ' ') FOR start IN range(1, greatest(len(words) - 1, 2))])
+            AS shingle
+    FROM docs WHERE len(words) > 0
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, other, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+),
+reached (doc_id, other) AS (
+    SELECT doc_id, doc_id FROM docs
+    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
+    min(other) AS component_id, min(other) = doc_id AS kept
+FROM reached GROUP BY doc_id
+"""
+
+BASE_QUALITY_COUNTS_SQL = rf"""
+WITH docs AS (
+    SELECT doc_id, coalesce(text, '') AS whole, {_WORDS} AS words,
+        [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+),
+windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
+        unnest([words[first_word : first_word + 7] FOR first_word IN range(1, len(words) - 6)]) AS run
+    FROM docs
+),
+repeated AS (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
+covered AS (
+    SELECT doc_id, count(DISTINCT place) AS n_covered
+    FROM (SELECT doc_id, unnest(range(start, start + 8)) AS place FROM repeated) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    length(regexp_replace(whole, '[^#*$%&|<>]', '', 'g')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n_covered, 0) AS n_repeat_words,
+    n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM docs LEFT JOIN covered USING (doc_id)
+"""

@@ -58,8 +58,8 @@ def _suspect_stretches(docs: pa.Table, merged: pa.Table, sketch: CountMin, windo
     lengths = n_windows + window - 1
     spelt = pa.LargeListArray.from_arrays(bounds_of(lengths), words.strings(ranges(starts, lengths)))
     text = pc.binary_join(spelt, pa.scalar(b" ", pa.large_binary())).view(pa.large_string())
-    key = {name: docs[name].take(rows) for name in ("doc_id", "text_hash")}
-    return key | {"start": starts - words.bounds[rows], "n_windows": n_windows, "anchor": anchors[firsts], "words": text}
+    place = {name: docs[name].take(rows) for name in ("doc_id", "text_hash")} | {"start": starts - words.bounds[rows]}
+    return place | {"n_windows": n_windows, "anchor": anchors[firsts], "words": text}
 
 
 def _tally(rows: DataFrame, key: list[str], copies: Column) -> DataFrame:

@@ -41,7 +41,7 @@ def _covered_words(starts: Column) -> Column:
 
 def _repeated_words(words: Column, hashes: Column) -> Column:
     """The words in windows that occur twice or more. Hashes spare most texts the sorting of their windows."""
-    windows = _over_windows(words, lambda run, start: F.struct(F.concat_ws(" ", run).alias("words"), start.alias("start")))
+    windows = _over_windows(words, lambda run, at: F.struct(F.concat_ws(" ", run).alias("words"), at.alias("start")))
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
         .when(_surplus(_over_windows(hashes, lambda run, _: F.xxhash64(run))) == 0, 0)
