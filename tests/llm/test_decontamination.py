@@ -63,7 +63,8 @@ def test_odd_rows_and_odd_items(frame, odd_docs):
     leaks = find_leaks(odd_docs, as_completions(frame("item_id bigint, text string", passages)))
     report, clean = contamination_report(odd_docs, leaks), drop_contaminated(odd_docs, leaks)
     assert report.count() == len(ODD_ROWS)
-    assert rows_of(report.where("contaminated")) == [(10, True, [1])] * 2 + [(None, True, [])] * 2
+    found = rows_of(report.where("contaminated"), "doc_id", "item_ids", "answer_overlap")
+    assert found == [(10, [1], 1)] * 2 + [(None, [], 1)] * 2
     assert rows_of(clean) == [row for row in rows_of(odd_docs) if row[1] not in (prose(10, 60), prose(12, 60))]
 
 

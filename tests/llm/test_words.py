@@ -37,6 +37,11 @@ def test_terms_ignore_case_and_punctuation():
     assert split_terms(pa.array(["Él, it's--OK."])).strings().to_pylist() == ["él".encode(), b"it", b"s", b"ok"]
 
 
+def test_terms_survive_broken_utf8():
+    texts = pa.array([b"A \xff\xc3 B", b"C"]).view(pa.string())
+    assert np.diff(split_terms(texts).bounds).tolist() == [3, 1]
+
+
 def test_portions_cover_every_run_once():
     assert list(portions(np.array([0, 0, 4, 30, 31, 31]), 10)) == [(0, 3), (3, 5)]
     assert list(portions(np.array([0]), 10)) == []

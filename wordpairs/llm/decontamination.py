@@ -21,6 +21,7 @@ from wordpairs.llm.words import split_terms, window_hashes, words_in
 from wordpairs.operators.joins import broadcast_if_small
 from wordpairs.sources.scratch import materialize
 
+_EVIDENCE = ["question_overlap", "answer_overlap", "score"]
 _LEAK_SCHEMA = f"key {ROW_KEY_TYPE}, item_id bigint, score double, question_overlap double, answer_overlap double"
 
 
@@ -29,8 +30,8 @@ class LeakTest:
     """When a passage gives an item away.
 
     It must reach `min_score` of the item's own BM25 score. An overlap is the share of the question's or the answer's
-    words that lie in runs of `run_words` which the passage has too. Both must reach `min_overlap`, or one part must
-    reach `min_lone_overlap` and be longer than the other. An item shorter than a run is no evidence and never matches.
+    words that lie in runs of `run_words` which the passage has too. Both must reach `min_overlap`, or the longer part
+    must reach `min_lone_overlap`. An item shorter than a run is no evidence and never matches.
     """
 
     min_score: float = 0.5
@@ -78,7 +79,7 @@ class _Searcher:
         return {
             "key": chunk["key"].take(np.array([row for row, _ in best], int)),
             "item_id": [self._item_ids[item] for _, item in best],
-            **dict(zip(("question_overlap", "answer_overlap", "score"), evidence, strict=True)),
+            **dict(zip(_EVIDENCE, evidence, strict=True)),
         }
 
     def _retrieve(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, int, float]]:
@@ -154,14 +155,17 @@ def find_leaks(
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For every row: `doc_id`, `contaminated`, and the `item_ids` that `find_leaks` found in it, in rising order.
+    """For every row: `doc_id`, `contaminated`, the rising `item_ids` that `find_leaks` found, and their best evidence.
 
-    A null or empty text is clean, as is every text if there are no items.
+    That is the highest `score`, `question_overlap` and `answer_overlap`, or 0. A null or empty text is clean, as is
+    every text if there are no items.
     """
-    per_document = leaks.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    evidence = (F.max(name).alias(name) for name in _EVIDENCE)
+    per_document = leaks.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), *evidence)
     judged = docs.select(row_key(docs).alias("key")).join(per_document, "key", "left")
     item_ids = F.coalesce("item_ids", F.array().cast("array<bigint>")).alias("item_ids")
-    return judged.select("key.doc_id", F.col("item_ids").isNotNull().alias("contaminated"), item_ids)
+    contaminated = F.col("item_ids").isNotNull().alias("contaminated")
+    return judged.select("key.doc_id", contaminated, item_ids, *_EVIDENCE).fillna(0.0, _EVIDENCE)
 
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:

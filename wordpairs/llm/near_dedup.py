@@ -36,6 +36,13 @@ def _text_digest(docs: DataFrame) -> Column:
     return F.unhex(F.sha2(F.coalesce(docs["text"], F.lit("")), 256))
 
 
+def _representatives(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One `row` for each node, with the node's columns. The id is part of the key, so copies do not crowd a task."""
+    key = F.struct(docs["doc_id"].cast("long").alias("first_doc"), _text_digest(docs).alias("digest"))
+    keyed = nodes.withColumn("key", F.struct("first_doc", "digest"))
+    return docs.select(F.struct("*").alias("row"), key.alias("key")).join(keyed, "key").dropDuplicates(["key"])
+
+
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per distinct text: `digest`, `node`, `first_doc`, `n_shingles` and `sketch`."""
 
@@ -147,9 +154,8 @@ def _classes(docs: DataFrame, similarity: Similarity, tile_docs: int) -> tuple[D
     nodes = _sketch(docs, similarity)
     members = _neighbourhoods(nodes, similarity)
     candidates = materialize(nodes.join(broadcast_if_small(members.select("node")), "node", "left_semi"))
-    texts = texts_of(docs, _text_digest(docs).alias("digest")).drop("doc_id")
-    texts = texts.join(broadcast_if_small(candidates.select("digest")), "digest").dropDuplicates(["digest"])
-    profiles = materialize(candidates.join(texts, "digest"), "zstd")
+    texts = _representatives(texts_of(docs), broadcast_if_small(candidates.select("node", "first_doc", "digest")))
+    profiles = materialize(candidates.join(texts.select("node", "row.text"), "node"), "zstd")
 
     components = connected_components(_confirmed_links(_cells_within_tiles(members, tile_docs), profiles, similarity))
     remaining = materialize(_cells_across_tiles(members, components, tile_docs))
@@ -190,10 +196,6 @@ def drop_near_duplicates(
     """
     nodes, classes = _classes(docs, similarity, tile_docs)
     beaten = classes.where("digest <> keeper.digest")
-    keepers = nodes.where("n_shingles > 0").join(beaten, "digest", "left_anti")
-    keepers = keepers.select(F.struct(F.col("first_doc").alias("doc_id"), "digest").alias("key"))
-    key = F.struct(docs["doc_id"].cast("long").alias("doc_id"), _text_digest(docs).alias("digest"))
-    has_words = F.coalesce(docs["text"].rlike(WORD), F.lit(False))
-    worded = docs.where(has_words).select(F.struct("*").alias("row"), key.alias("key"))
-    kept = worded.join(keepers, "key", "left_semi").dropDuplicates(["key"])
-    return kept.select("row.*").union(docs.where(~has_words))
+    keepers = nodes.where("n_shingles > 0").select("first_doc", "digest").join(beaten, "digest", "left_anti")
+    wordless = docs.where(~F.coalesce(docs["text"].rlike(WORD), F.lit(False)))
+    return _representatives(docs, keepers).select("row.*").union(wordless)

@@ -96,11 +96,11 @@ def sum_over_units(docs: DataFrame, units: Units, table: DataFrame, max_broadcas
         left_over = pa.ListArray.from_arrays(np.searchsorted(rare, bounds), found.take(rare))
         return {"key": chunk["key"], "n_units": np.diff(bounds), "rare": left_over, **sums}
 
-    schema = f"key {ROW_KEY_TYPE}, n_units bigint, rare array<{units.sql_type}>, " + ", ".join(
-        f"{name} double" for name in names
-    )
+    sum_fields = ", ".join(f"{name} double" for name in names)
+    schema = f"key {ROW_KEY_TYPE}, n_units bigint, rare array<{units.sql_type}>, {sum_fields}"
     partial = map_chunks(texts_of(docs, row_key(docs).alias("key")), sum_common, schema)
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "zstd")
+    common.destroy()
     rare = partial.select("row", F.explode("rare").alias("unit")).join(table.where(~is_common), "unit")
     rest = rare.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in names))
     totals = ((F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0))).alias(name) for name in names)

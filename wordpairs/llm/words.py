@@ -108,5 +108,9 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def split_terms(texts: pa.Array) -> Words:
-    """The words of the texts in lower case, with ASCII punctuation taken for white space."""
-    return _split(pc.utf8_lower(texts), _IN_TERM)
+    """The words of the texts in lower case, with ASCII punctuation taken for white space. Broken UTF-8 is mended."""
+    try:
+        lowered = pc.utf8_lower(texts)
+    except pa.ArrowInvalid:
+        lowered = pc.utf8_lower([text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()])
+    return _split(lowered, _IN_TERM)
