@@ -5,16 +5,20 @@ written as Parquet to shared storage and read again, so a failure never costs mo
 last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordpairs.llm.decontamination import as_completions, drop_contaminated, find_leaks
 from wordpairs.llm.near_dedup import drop_near_duplicates
-from wordpairs.llm.packing import cut_pieces, pack_pieces
+from wordpairs.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from wordpairs.llm.quality import drop_low_quality, fit_quality_rules
 from wordpairs.llm.queries import CASED_TOKENIZER, END_ID, SEQUENCE_TOKENS
 from wordpairs.llm.substring_dedup import remove_repeats
 from wordpairs.llm.tokenizing import tokenizer_file
+from wordpairs.session import build_session
+from wordpairs.sources.filesystem import require_absent
 from wordpairs.sources.scratch import scratch_path, scratch_scope
 from wordpairs.sources.tables import Tables
 
@@ -67,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(output)
         docs = spark.read.parquet(output)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the sequences")
+    args, spark = parser.parse_args(), build_session()
+    require_absent(spark, args.output)
+    assemble_sequences(run(spark, args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
