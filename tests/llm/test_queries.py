@@ -47,7 +47,8 @@ def test_benchmark_contamination(spark, medium_tables):
     items, docs = table(medium_tables, "benchmark").sort_values("item_id"), table(medium_tables, "documents")
     quoted = [[item.item_id for item in items.itertuples() if item.text in text] for text in docs.text]
     expected = sorted((doc_id, bool(ids), ids) for doc_id, ids in zip(docs.doc_id, quoted, strict=True))
-    assert any(quoted) and rows_of(queries.benchmark_contamination(spark, medium_tables)) == expected
+    report = queries.benchmark_contamination(spark, medium_tables)
+    assert any(quoted) and rows_of(report, "doc_id", "contaminated", "item_ids") == expected
 
 
 def test_token_counts(spark, small_tables, documents):

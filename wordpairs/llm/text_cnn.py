@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from wordpairs.llm.words import hash_spans, split_terms
 
-ROWS_PER_WORD = 3
+_ROWS_PER_WORD = 3
 _BUCKET_BITS = 19
 _STEM_BYTES = 6
 _SLICE_WORDS = 1 << 15
@@ -32,13 +32,20 @@ def word_buckets(texts: pa.Array) -> list[np.ndarray]:
     return np.split((parts & (1 << _BUCKET_BITS) - 1) + 1, words.bounds[1:])[:-1]
 
 
-def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray, n_rows: int) -> np.ndarray:
-    """For each table row, the smoothed log-ratio of positive texts that use it to those that chance would give."""
+def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each table row, the smoothed log-ratio of positive texts that use it to those that chance would give.
+
+    The second result is, by label, how much of that comes from one text that uses the row.
+    """
     users = np.zeros((2, n_rows), np.float32)
     for buckets, label in zip(texts, labels, strict=True):
         users[label, buckets.ravel()] += 1
-    expected = users.sum(axis=0) * labels.mean()
-    return np.log((users[1] + 2) / (expected + 2))
+
+    def log_ratio(counts: np.ndarray) -> np.ndarray:
+        return np.log((counts[1] + 2) / (counts.sum(axis=0) * float(labels.mean()) + 2))
+
+    without_one = [log_ratio(np.maximum(users - own[:, None], 0)) for own in np.eye(2, dtype=np.float32)]
+    return log_ratio(users), log_ratio(users) - without_one
 
 
 class TextCnn:
@@ -63,12 +70,13 @@ class TextCnn:
         """Minimise the logistic loss, by Adam for the dense weights and plain descent for the table.
 
         One dimension of the table starts from count evidence. Random vectors would leave the pooling to pick words
-        blindly, and a rare telling word would seldom get a gradient.
+        blindly, and a rare telling word would seldom get a gradient. A training text is seen without its own share
+        of the evidence, as a new text would be.
         """
         self._intercept[0] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 2))
         if len(set(labels)) < 2:
             return
-        self._table[1:, 0] = _evidence(texts, labels, len(self._table))[1:]
+        self._table[:, 0], own_shares = _evidence(texts, labels, len(self._table))
         self._filters[:, 0] += 1
         self._biases -= self._random.uniform(0, 3, len(self._biases))
         dense = self._filters, self._biases, self._output, self._intercept
@@ -76,7 +84,7 @@ class TextCnn:
         order = np.concatenate([self._random.permutation(len(texts)) for _ in range(epochs)])
         for step, first in enumerate(range(0, len(order), batch_size), 1):
             batch, pace = order[first : first + batch_size], 1 - first / len(order)
-            rows, row_gradients, gradients = self.gradients([texts[row] for row in batch], labels[batch])
+            rows, row_gradients, gradients = self._gradients([texts[row] for row in batch], labels[batch], own_shares)
             np.subtract.at(self._table, rows, pace * row_gradients)
             self._table[0] = 0
             for weights, mean, square, gradient in zip(dense, means, squares, gradients, strict=True):
@@ -84,12 +92,15 @@ class TextCnn:
                 square += 0.01 * (gradient**2 - square)
                 weights -= 0.02 * pace * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
 
-    def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
+    def _gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray, own_shares: np.ndarray) -> tuple:
         """The mean loss's gradient: the table rows that it touches, theirs, and those of the four dense arrays."""
-        padded = [self._padded(buckets) for buckets in texts]
-        pooled, places = map(np.array, zip(*map(self._pool, padded), strict=True))
-        rows = np.array([text[own[:, None] + np.arange(self._span)] for text, own in zip(padded, places, strict=True)])
-        windows = self._table[rows].sum(axis=3).reshape(*pooled.shape, -1)
+        winners = []
+        for padded, label in zip(map(self._padded, texts), labels, strict=True):
+            peaks, places = self._pool(padded, own_shares[label])
+            buckets = padded[places[:, None] + np.arange(self._span)]
+            vectors = self._vectors(buckets.reshape(-1, _ROWS_PER_WORD), own_shares[label])
+            winners.append((peaks, buckets, vectors.reshape(len(peaks), -1)))
+        pooled, rows, windows = map(np.array, zip(*winners, strict=True))
 
         errors = ((sigmoid(pooled @ self._output + self._intercept) - labels) / len(labels)).astype(np.float32)
         by_filter = errors[:, None] * self._output * (pooled > 0)
@@ -98,14 +109,20 @@ class TextCnn:
         return rows, by_word, (for_filters, by_filter.sum(axis=0), errors @ pooled, errors.sum(keepdims=True))
 
     def _padded(self, buckets: np.ndarray) -> np.ndarray:
-        return np.concatenate([buckets, np.zeros((self._span, ROWS_PER_WORD), np.int32)])
+        return np.concatenate([buckets, np.zeros((self._span, _ROWS_PER_WORD), np.int32)])
+
+    def _vectors(self, buckets: np.ndarray, own_share: np.ndarray | None) -> np.ndarray:
+        vectors = self._table.take(buckets.T, axis=0).sum(axis=0)
+        if own_share is not None:
+            vectors[:, 0] -= own_share.take(buckets.T).sum(axis=0)
+        return vectors
 
-    def _pool(self, padded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _pool(self, padded: np.ndarray, own_share: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's highest rectified response, and where it is. A long text is read in overlapping slices."""
         best, places = np.zeros(len(self._biases), np.float32), np.zeros(len(self._biases), np.int64)
         for first in range(0, len(padded) - self._span + 1, _SLICE_WORDS):
             piece = padded[first : first + _SLICE_WORDS + self._span - 1]
-            vectors = self._table.take(piece.T, axis=0).sum(axis=0)
+            vectors = self._vectors(piece, own_share)
             windows = np.hstack([vectors[skip : len(piece) - self._span + 1 + skip] for skip in range(self._span)])
             responses = self._filters @ windows.T
             where = responses.argmax(axis=1)
