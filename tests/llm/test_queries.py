@@ -9,7 +9,7 @@ import pytest
 from tests.comparing import assert_matches_sql, rows_of
 from tests.llm.test_language_models import PlainPpm, approximately, plain_unigram_scores
 from tests.llm.test_tokens import ids_of
-from wordpairs.llm import queries, reference_sql
+from wordpairs.llm import expected_sql, queries
 
 
 def table(folder: str, name: str) -> pd.DataFrame:
@@ -40,7 +40,7 @@ def test_language_model_scores(spark, small_tables, documents):
 
 def test_repeated_passage_removal(spark, small_tables):
     result = queries.repeated_passage_removal(spark, small_tables).toArrow()
-    assert_matches_sql(result, reference_sql.REPEATED_PASSAGE_REMOVAL_SQL, small_tables)
+    assert_matches_sql(result, expected_sql.REPEATED_PASSAGE_REMOVAL_SQL, small_tables)
 
 
 def test_benchmark_contamination(spark, medium_tables):
@@ -67,7 +67,7 @@ def test_token_file_index(spark, small_tables, documents):
 
 def test_near_duplicates(spark, medium_tables):
     result = queries.near_duplicates(spark, medium_tables).toArrow()
-    assert_matches_sql(result, reference_sql.NEAR_DUPLICATES_SQL, medium_tables)
+    assert_matches_sql(result, expected_sql.NEAR_DUPLICATES_SQL, medium_tables)
 
 
 def test_toxicity_scores(spark, large_tables):
@@ -91,6 +91,6 @@ def test_packed_pieces(spark, small_tables, documents):
 
 def test_quality_verdicts(spark, medium_tables):
     result = queries.quality_verdicts(spark, medium_tables).toArrow()
-    assert_matches_sql(result.drop_columns(["kept", "rule"]), reference_sql.BASE_QUALITY_COUNTS_SQL, medium_tables)
+    assert_matches_sql(result.drop_columns(["kept", "rule"]), expected_sql.BASE_QUALITY_COUNTS_SQL, medium_tables)
     judged = result.to_pandas().merge(table(medium_tables, "labels"))
     assert (judged.kept == (judged.quality == 1) & ~judged.base_failed).mean() >= 0.99

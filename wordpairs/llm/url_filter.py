@@ -49,17 +49,17 @@ def _without_dot_segments(path: Column) -> Column:
     return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), walk), "/")
 
 
-def _resolve(base: Column, reference: Column) -> Column:
+def _resolve(base: Column, link: Column) -> Column:
     """The address that a link on the page `base` leads to."""
-    path, rest = F.regexp_extract(reference, r"^[^?#]*", 0), F.regexp_extract(reference, r"^[^?#]*([^#]*)", 1)
+    path, rest = F.regexp_extract(link, r"^[^?#]*", 0), F.regexp_extract(link, r"^[^?#]*([^#]*)", 1)
     folder = F.regexp_replace(path_of(base), r"/[^/]*\z", "")
     full_path = (
         F.when(path == "", path_of(base)).when(path.startswith("/"), path).otherwise(F.concat(folder, F.lit("/"), path))
     )
     return _address(
-        F.when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
-        .when(reference.startswith("//"), F.concat(F.lit(":"), reference))
-        .when(reference.startswith("#"), base)
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(link.startswith("//"), F.concat(F.lit(":"), link))
+        .when(link.startswith("#"), base)
         .otherwise(F.concat(F.lit("://"), host_of(base), _without_dot_segments(full_path), rest))
     )
 
