@@ -45,7 +45,7 @@ def byte_view(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of `data[bounds[i]:bounds[i + 1]]` for every `i`, without copying them."""
-    offsets = pa.py_buffer(np.asarray(bounds, np.int64) * data.itemsize)
+    offsets = pa.py_buffer(np.asarray(bounds if data.itemsize == 1 else bounds * data.itemsize, np.int64))
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
 
 

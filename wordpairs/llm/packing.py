@@ -36,7 +36,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
         doc, piece = np.repeat(np.arange(len(chunk)), n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
         cuts = np.append(0, bounds[doc + 1] - (n_pieces[doc] - 1 - piece) * capacity)
         place = {"doc_id": chunk["doc_id"].take(doc), "piece": piece, "start": cuts[:-1] - bounds[doc]}
-        return {**place, "length": np.diff(cuts), "ids": binary_array(ids.astype("<u4", copy=False), cuts)}
+        return {**place, "length": np.diff(cuts), "ids": binary_array(ids, cuts)}
 
     return map_chunks(texts_of(docs), cut, PIECE_SCHEMA)
 

@@ -1,13 +1,9 @@
-"""An adaptive context-mixing range coder for blocks of token ids.
-
-Three predictions are mixed for every id. Order 0 is the ids' frequency so far in the block. Orders 1 and 2 each
-predict the id that last followed the same one or two ids. Their weights are learnt as the block goes, separately
-for every combination of their recent hits and their agreement. All of it is reset for each block and uses
-integers only, so a block decodes alone and identically on any machine.
+"""A range coder for blocks of token ids, driven by the adaptive model of `context_mixing`.
 
+The model starts afresh for each block and uses integers only, so a block decodes alone and identically on any machine.
 Coding is sequential within a block, so many blocks are coded side by side, one per array lane.
 
-A block is a header (`_HEADER`), the gaps between its distinct ids in rising order, and the range code.
+A block is a header with two checksums, the gaps between its distinct ids in rising order, and the range code.
 """
 
 import struct
@@ -17,17 +13,15 @@ from collections.abc import Sequence
 import numpy as np
 
 from wordpairs.llm.batches import bounds_of
-
-MAX_BLOCK_TOKENS = 8192
+from wordpairs.llm.context_mixing import MAX_BLOCK_TOKENS, Predictor, intervals_of
 
 # Magic, CRC-32 of the rest of the block; then the number of ids, the bytes of their alphabet, and the ids' CRC-32.
 _PREFIX, _HEADER = struct.Struct("<4sI"), struct.Struct("<HII")
 _MAGIC = b"TRC1"
 _LONG_GAP = 255
 
-_CONTEXT_SLOTS, _CONTEXT_MULTIPLIER = 2048, 181
-_STATES, _OUTCOMES = 32, 4
-_MAX_ODDS = 1024
+# Lanes are turned into columns and back in strips that stay in the processor's cache.
+_STRIP = 16
 
 # The range stays in [2 ** 31, 2 ** 63), and 32 bits are shifted out whenever it falls below.
 _MIN_RANGE_BITS, _WORD_BITS = 31, 32
@@ -38,113 +32,25 @@ class CorruptBlock(ValueError):
     """A block is not what its writer wrote."""
 
 
-class _Mixer:
-    """The model of many blocks. Symbols are places in a block's alphabet, and probabilities are integer masses.
-
-    Every symbol has its order-0 count as mass, and the guesses of orders 1 and 2 get their weights on top of that.
-    """
-
-    def __init__(self, alphabet_sizes: np.ndarray, steps: int) -> None:
-        lanes, width = np.arange(len(alphabet_sizes)), int(alphabet_sizes.max()) + 1
-        self.symbols = np.zeros((steps, len(lanes)), np.int16)
-        self._events = np.zeros((steps, len(lanes)), np.uint8)
-        self._counts = (np.arange(width) < alphabet_sizes[:, None]).astype(np.int16)
-        self._outcomes = np.zeros((len(lanes), _STATES, _OUTCOMES), np.int32)
-        self._count_rows, self._state_rows = lanes * width, lanes * _STATES
-        self._context_rows = lanes * (width + _CONTEXT_SLOTS) + np.array([[0], [width]])
-        # A context remembers the symbol that last followed it, above two bits that tell its last two hits.
-        self._memories = np.zeros(len(lanes) * (width + _CONTEXT_SLOTS), np.int16)
-        self._contexts = np.zeros((2, len(lanes)), np.int16)
-        self._step = self._learnt = 0
-        self._learn()
-
-    def predict(self) -> np.ndarray:
-        """Look up the guesses and weights for the next symbol, and return the total mass."""
-        self._slots = self._context_rows + self._contexts
-        memories = self._memories.take(self._slots)
-        self._guesses, self._records = memories >> 2, memories & 3
-        self._state = self._records[0] << 3 | self._records[1] << 1 | (self._guesses[0] == self._guesses[1])
-        self._weights = self._weight_table.take(self._state_rows + self._state, axis=1)
-        return self._count_totals + self._weights[0] + self._weights[1]
-
-    def symbol_at(self, mass: np.ndarray) -> np.ndarray:
-        """The symbol whose interval holds this cumulative mass."""
-        if self._symbol_table is None:
-            symbols = np.tile(np.arange(self._counts.shape[1], dtype=np.int16), len(self._counts))
-            self._symbol_table = np.repeat(symbols, self._counts.ravel())
-            self._symbol_rows = bounds_of(self._count_totals)[:-1]
-        past = mass - self._counts_below.take(self._count_rows + self._guesses)
-        second_is_lower = self._guesses[1] < self._guesses[0]
-        past[0] -= self._weights[1] * second_is_lower
-        past[1] -= self._weights[0] * ~second_is_lower
-        past = np.minimum(np.maximum(past, 0), self._weights)
-        return self._symbol_table.take(self._symbol_rows + (mass - past[0] - past[1]))
-
-    def observe(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the mass below the symbol and its own, and adapt to it."""
-        place, hits = self._count_rows + symbol, self._guesses == symbol
-        below, own = self._weights * (self._guesses < symbol), self._weights * hits
-        counts_below = self._counts_below.take(place)
-        count = self._counts_below[1:].take(place) - counts_below
-
-        self._memories[self._slots] = symbol << 2 | (self._records & 1) << 1 | hits
-        self._contexts[1] = (self._contexts[0] * _CONTEXT_MULTIPLIER + symbol) & (_CONTEXT_SLOTS - 1)
-        self._contexts[0] = self.symbols[self._step] = symbol
-        self._events[self._step] = (self._state << 1 | hits[1]) << 1 | hits[0]
-        self._step += 1
-        if self._step == max(3 * self._learnt, 32) and self._step < len(self.symbols):
-            self._learn()
-        return counts_below + below[0] + below[1], count + own[0] + own[1]
-
-    def _learn(self) -> None:
-        """Bring counts and weights up to date. They settle quickly, so this is done ever more rarely."""
-        recent = slice(self._learnt, self._step)
-        self._learnt = self._step
-        self._counts += 2 * _tally(self.symbols[recent], self._counts.shape[1])
-        self._outcomes += _tally(self._events[recent], _STATES * _OUTCOMES).reshape(self._outcomes.shape)
-        running = np.cumsum(self._counts, axis=1, dtype=np.int16)
-        self._counts_below, self._count_totals = (running - self._counts).ravel(), running[:, -1].astype(np.int32)
-        self._symbol_table = None
-
-        neither, first, second, both = np.moveaxis(self._outcomes, 2, 0)
-        hits = np.stack([first, second + both])
-        totals = self._count_totals[:, None]
-        weights = np.minimum(totals * (4 * hits + 1) // (4 * neither + 8), totals * _MAX_ODDS)
-        self._weight_table = weights.reshape(2, -1)
-
-
-def _tally(values: np.ndarray, size: int) -> np.ndarray:
-    """How often each value below `size` occurs in each column."""
-    counts = np.empty((values.shape[1], size), np.int16)
-    for first in range(0, len(counts), 32):
-        columns = values[:, first : first + 32]
-        places = (columns + np.arange(columns.shape[1]) * size).ravel()
-        counts[first : first + 32] = np.bincount(places, minlength=columns.shape[1] * size).reshape(-1, size)
-    return counts
-
-
-def _encode_lanes(symbols: np.ndarray, lengths: np.ndarray, alphabet_sizes: np.ndarray) -> list[bytes]:
-    """The range code of the first `lengths[lane]` symbols in every column."""
-    steps, lanes = symbols.shape
-    mixer = _Mixer(alphabet_sizes, steps)
+def _encode_lanes(intervals: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+    """The range code of every lane's first `lengths[lane]` steps. A step has rows of lower, own and total masses."""
+    steps, _, lanes = intervals.shape
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, _FULL_RANGE)
-    words, n_words = np.zeros((steps, lanes), np.uint64), np.zeros(lanes, np.int64)
+    words, cursor = np.zeros(steps * lanes, np.uint64), np.arange(lanes)
     ending = {length: np.flatnonzero(lengths == length) for length in set(lengths.tolist())}
     codes = [b""] * lanes
-    for step, symbol in enumerate(symbols, 1):
-        unit = span // mixer.predict()
-        below, own = mixer.observe(symbol)
+    for step, (below, own, total) in enumerate(intervals, 1):
+        unit = span // total
         low += (unit * below).view(np.uint64)
         span = unit * own
 
-        narrow = np.flatnonzero(span < _MIN_RANGE)
-        settled, filled = low[narrow], n_words[narrow]
-        words.ravel()[filled * lanes + narrow] = settled >> _MIN_RANGE_BITS
-        n_words[narrow] = filled + 1
+        (narrow,) = (span < _MIN_RANGE).nonzero()
+        settled, places = low[narrow], cursor[narrow]
+        words[places], cursor[narrow] = settled >> _MIN_RANGE_BITS, places + lanes
         low[narrow] = (settled & (_MIN_RANGE - 1)) << _WORD_BITS
         span[narrow] <<= _WORD_BITS
         for lane in ending.get(step, ()):
-            codes[lane] = _resolve_carries(words[: n_words[lane], lane].copy(), int(low[lane]))
+            codes[lane] = _resolve_carries(words[lane : cursor[lane] : lanes].copy(), int(low[lane]))
     return codes
 
 
@@ -157,32 +63,32 @@ def _resolve_carries(words: np.ndarray, low: int) -> bytes:
 
 def _decode_lanes(codes: Sequence[bytes], steps: int, alphabet_sizes: np.ndarray) -> np.ndarray:
     """`steps` symbols from every code, in columns. Those past the end of a shorter code are arbitrary."""
-    mixer = _Mixer(alphabet_sizes, steps)
+    model = Predictor(alphabet_sizes, steps)
     words = np.frombuffer(b"".join(codes), ">u4").astype(np.uint32)
     cursor = bounds_of([len(code) // 4 for code in codes])[:-1] + 2
     offset = words[cursor - 2].astype(np.int64) << _WORD_BITS | words[cursor - 1]
     span = np.full(len(codes), _FULL_RANGE)
     for _ in range(steps):
-        total = mixer.predict()
+        total = model.predict()
         unit = span // total
         mass = np.minimum((offset // unit).astype(np.uint32), (total - 1).view(np.uint32)).view(np.int32)
-        below, own = mixer.observe(mixer.symbol_at(mass))
+        below, own = model.accept(mass)
         offset -= unit * below
         span = unit * own
 
-        narrow = np.flatnonzero(span < _MIN_RANGE)
+        (narrow,) = (span < _MIN_RANGE).nonzero()
         places = cursor[narrow]
         offset[narrow] = offset[narrow] << _WORD_BITS | words.take(places, mode="clip")
         cursor[narrow] = places + 1
         span[narrow] <<= _WORD_BITS
-    return mixer.symbols
+    return model.symbols
 
 
 def _transposed(matrix: np.ndarray) -> np.ndarray:
     """A transposed copy, made in strips that stay in the processor's cache."""
     result = np.empty(matrix.shape[::-1], matrix.dtype)
-    for first in range(0, len(matrix), 64):
-        result[:, first : first + 64] = matrix[first : first + 64].T
+    for first in range(0, len(matrix), _STRIP):
+        result[:, first : first + _STRIP] = matrix[first : first + _STRIP].T
     return result
 
 
@@ -200,24 +106,31 @@ def _unpack_alphabet(packed: bytes) -> np.ndarray:
     return np.cumsum(gaps, dtype="<u4")[gaps != _LONG_GAP]
 
 
+def _describe(ids: np.ndarray) -> tuple[bytes, tuple[np.ndarray, ...]]:
+    """A block's header with its alphabet, and its intervals."""
+    places, used = ids.astype(np.int64), np.zeros(ids.max() + 1, bool)
+    used[places] = True
+    alphabet, symbol_of = np.flatnonzero(used), np.empty(len(used), np.int16)
+    symbol_of[alphabet] = np.arange(len(alphabet))
+    packed = _pack_alphabet(alphabet)
+    header = _HEADER.pack(len(ids), len(packed), zlib.crc32(ids.astype("<u4")))
+    return header + packed, intervals_of(symbol_of[places], len(alphabet))
+
+
 def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     """Compress blocks of 1 to `MAX_BLOCK_TOKENS` ids. A block's bytes do not depend on the others."""
     lengths = np.array([len(ids) for ids in blocks])
     if not 1 <= lengths.min() <= lengths.max() <= MAX_BLOCK_TOKENS:
         raise ValueError(f"A block holds 1 to {MAX_BLOCK_TOKENS} ids")
-    symbols = np.zeros((len(blocks), lengths.max()), np.int16)
-    symbol_of = np.zeros(max(int(ids.max()) for ids in blocks) + 1, np.int16)
-    headers, alphabet_sizes = [], []
-    for lane, ids in enumerate(blocks):
-        places, used = ids.astype(np.int64), np.zeros(len(symbol_of), bool)
-        used[places] = True
-        alphabet = np.flatnonzero(used)
-        symbol_of[alphabet] = np.arange(len(alphabet))
-        symbols[lane, : len(ids)] = symbol_of.take(places)
-        packed = _pack_alphabet(alphabet)
-        headers.append(_HEADER.pack(len(ids), len(packed), zlib.crc32(ids.astype("<u4"))) + packed)
-        alphabet_sizes.append(len(alphabet))
-    bodies = map(bytes.__add__, headers, _encode_lanes(_transposed(symbols), lengths, np.array(alphabet_sizes)))
+    headers, intervals = [], np.empty((lengths.max(), 3, len(blocks)), np.int32)
+    # Past the end of a short block its lane codes leftovers, which are never kept.
+    strip = np.ones((3, _STRIP, len(intervals) + _STRIP), np.int32)[:, :, :-_STRIP]
+    for first in range(0, len(blocks), _STRIP):
+        for lane, ids in enumerate(blocks[first : first + _STRIP]):
+            header, strip[:, lane, : len(ids)] = _describe(ids)
+            headers.append(header)
+        intervals[:, :, first : first + _STRIP] = strip[:, : len(blocks) - first].transpose(2, 0, 1)
+    bodies = map(bytes.__add__, headers, _encode_lanes(intervals, lengths))
     return [_PREFIX.pack(_MAGIC, zlib.crc32(body)) + body for body in bodies]
 
 

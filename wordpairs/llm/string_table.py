@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wordpairs.llm.batches import byte_view
+from wordpairs.llm.batches import binary_array, byte_view
 from wordpairs.llm.words import hash_spans
 
 ABSENT = -1
@@ -15,6 +15,39 @@ def _hash(strings: pa.Array) -> np.ndarray:
     return hash_spans(data, bounds[:-1], bounds[1:]).view(np.int64)
 
 
+def _written(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """The buffer with the values from `start` on. One that is too short is replaced by at least twice its size."""
+    end = start + len(values)
+    if end > len(buffer):
+        used, buffer = buffer[:start], np.zeros(max(end, 2 * len(buffer)), buffer.dtype)
+        buffer[:start] = used
+    buffer[start:end] = values
+    return buffer
+
+
+class StringList:
+    """Byte strings end to end, in buffers that grow without being copied each time."""
+
+    def __init__(self) -> None:
+        self._data, self._bounds, self._size = np.zeros(0, np.uint8), np.zeros(1, np.int64), 0
+
+    def __len__(self) -> int:
+        return self._size
+
+    @property
+    def nbytes(self) -> int:
+        return int(self._bounds[self._size]) + 8 * self._size
+
+    def extend(self, strings: pa.Array) -> None:
+        (data, bounds), used = byte_view(strings), self._bounds[self._size]
+        self._data = _written(self._data, used, data)
+        self._bounds = _written(self._bounds, self._size, used + bounds)
+        self._size += len(strings)
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        return binary_array(self._data, self._bounds[: self._size + 1]).take(numbers)
+
+
 class StringTable:
     """Numbers strings in the order of their arrival, by open addressing over flat arrays.
 
@@ -22,16 +55,16 @@ class StringTable:
     """
 
     def __init__(self) -> None:
-        self._strings = pa.array([], pa.large_binary())
+        self._strings = StringList()
         self._hashes = np.empty(0, np.int64)
         self._slots = np.full(1, ABSENT, np.int32)
 
     def __len__(self) -> int:
-        return len(self._hashes)
+        return len(self._strings)
 
     @property
     def nbytes(self) -> int:
-        return self._strings.nbytes + self._hashes.nbytes + self._slots.nbytes
+        return self._strings.nbytes + 8 * len(self) + self._slots.nbytes
 
     def find(self, strings: pa.Array) -> np.ndarray:
         """The number of each string, or `ABSENT`."""
@@ -49,8 +82,8 @@ class StringTable:
     def add(self, strings: pa.Array) -> np.ndarray:
         """Enter distinct strings that are not in the table yet, and return their numbers."""
         numbers = pending = np.arange(len(self), len(self) + len(strings))
-        self._strings = pa.concat_arrays([self._strings, strings.cast(pa.large_binary())])
-        self._hashes = np.concatenate([self._hashes, _hash(strings)])
+        self._hashes = _written(self._hashes, len(self), _hash(strings))
+        self._strings.extend(strings)
         if 2 * len(self) > len(self._slots):
             self._slots = np.full(2 << len(self).bit_length(), ABSENT, np.int32)
             pending = np.arange(len(self))

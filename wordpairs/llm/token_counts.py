@@ -30,7 +30,7 @@ class FrequentLengths:
         missed = numbers == ABSENT
         lengths = np.empty(len(distinct), np.int64)
         lengths[~missed] = self.lengths[numbers[~missed]]
-        lengths[missed] = encoder.ids_of(distinct.filter(missed)).value_lengths().to_numpy()
+        lengths[missed] = encoder.lengths_of(distinct.filter(missed))
         return lengths
 
 
@@ -56,8 +56,7 @@ def frequent_lengths(texts: DataFrame, tokenizer: Broadcast[str], size: int, sam
     pre_tokens = _most_used([tallies], size)["pre_token"].combine_chunks().cast(pa.large_binary())
     table = StringTable()
     table.add(pre_tokens)
-    lengths = Encoder(tokenizer.value).ids_of(pre_tokens).value_lengths()
-    return FrequentLengths(table, lengths.to_numpy().astype(np.uint16))
+    return FrequentLengths(table, Encoder(tokenizer.value).lengths_of(pre_tokens).astype(np.uint16))
 
 
 def count_tokens(

@@ -7,20 +7,23 @@ is treated as one, and the library splits it when it is first seen.
 
 import json
 import os
-import re
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from wordpairs.llm.batches import binary_array, byte_view
-from wordpairs.llm.string_table import ABSENT, StringTable
+from wordpairs.llm.string_table import ABSENT, StringList, StringTable
 
 MAX_CACHE_BYTES = 96 << 20
 
@@ -51,8 +54,12 @@ _FOLDED_LAYOUT = (
 
 # The first bytes of all white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# The first bytes of the combining accents, some of which compose with a letter in one case only.
+_ACCENT_LEADS = b"\xcc", b"\xcd"
+_FOLDED_BYTES = bytes(range(256)).lower().replace(b"\n", b" ")
 _BEFORE_SPACE, _BEFORE_MARK = 1, 2
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Latin-1 letters in UTF-8.
+_PLAIN_WORD = r"(?:[A-Za-z]|\xC3[^\x97\xB7])+"
 
 # Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others as U+0100 and up.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -75,7 +82,6 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
         self._max_cache_bytes = max_cache_bytes
         self._empty_cache()
 
@@ -83,6 +89,8 @@ class Encoder:
         layout, added = (settings["normalizer"], settings["pre_tokenizer"]), settings["added_tokens"]
         self._folds = layout == _FOLDED_LAYOUT
         self._can_cut = layout in (_CASED_LAYOUT, _FOLDED_LAYOUT) and all(map(_stands_apart, added))
+        self._plain = (r"\A\s*" if self._folds else r"\A ?") + _PLAIN_WORD + r"\z"
+        self._case_marks = [*_ACCENT_LEADS, *(token["content"].encode().lower() for token in added)]
         marks = set(string.punctuation).difference(*(token["content"] for token in added))
         self._may_start = bytes(
             _BEFORE_SPACE * (chr(byte) in string.whitespace) + _BEFORE_MARK * (chr(byte) in marks)
@@ -95,6 +103,9 @@ class Encoder:
     def pre_tokenize(self, texts: pa.Array) -> PreTokens:
         """Cut before white space that follows anything else, and before punctuation that follows a letter or digit."""
         data, bounds = byte_view(texts)
+        if self._folds and self._can_cut:
+            folded = (self._fold(data[start:end].tobytes()) for start, end in pairwise(bounds.tolist()))
+            data = np.frombuffer(b"".join(folded), np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._can_cut:
             raw = data.tobytes()
@@ -109,34 +120,58 @@ class Encoder:
         coded = binary_array(data, cuts).dictionary_encode()
         return PreTokens(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, bounds))
 
-    def ids_of(self, distinct: pa.Array) -> pa.LargeListArray:
-        """The ids of distinct pre-tokens, from the cache where it has them. A full cache starts afresh."""
+    def ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The 32-bit ids of distinct pre-tokens as bytes, from the cache if possible. A full cache starts afresh."""
         if self._cached.nbytes + self._cached_ids.nbytes > self._max_cache_bytes:
             self._empty_cache()
         numbers = self._cached.find(distinct)
-        unseen = distinct.filter(numbers == ABSENT)
-        new_ids = pa.array(map(self._encode_piece, unseen.to_pylist()), self._cached_ids.type)
-        self._cached_ids = pa.concat_arrays([self._cached_ids, new_ids])
-        numbers[numbers == ABSENT] = self._cached.add(unseen)
+        unseen = np.flatnonzero(numbers == ABSENT)
+        is_plain = np.asarray(pc.match_substring_regex(distinct.take(unseen), self._plain)) & self._can_cut
+        for places, encode in ((unseen[is_plain], self._merge_words), (unseen[~is_plain], self._encode_pieces)):
+            pieces = distinct.take(places)
+            self._cached_ids.extend(_as_bytes(encode(pieces.to_pylist())))
+            numbers[places] = self._cached.add(pieces)
         return self._cached_ids.take(numbers)
 
+    def lengths_of(self, distinct: pa.Array) -> np.ndarray:
+        """The number of ids of distinct pre-tokens."""
+        return pc.binary_length(self.ids_of(distinct)).to_numpy() // 4
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, each text followed by `end_id`, and the bounds of the texts in it."""
         pre_tokens = self.pre_tokenize(texts)
-        encoded = self.ids_of(pre_tokens.distinct).take(pre_tokens.codes)
-        bounds = encoded.offsets.to_numpy()[pre_tokens.bounds]
-        return np.insert(encoded.values.to_numpy(), bounds[1:], end_id), bounds + np.arange(len(bounds))
+        data, offsets = byte_view(self.ids_of(pre_tokens.distinct).take(pre_tokens.codes))
+        bounds = offsets[pre_tokens.bounds] // 4
+        return np.insert(data.view("<u4"), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _empty_cache(self) -> None:
-        self._cached, self._cached_ids = StringTable(), pa.array([], pa.large_list(pa.uint32()))
-
-    def _encode_piece(self, piece: bytes) -> list[int]:
-        text = piece.decode(errors="replace")
-        if not (self._can_cut and _PLAIN_WORD.fullmatch(text)):
-            return self._tokenizer.encode(text, add_special_tokens=False).ids
-        # Normalizing and splitting take three quarters of the library's time, and a plain word needs neither.
-        word = text.lstrip().lower().encode() if self._folds else piece
-        return [token.id for token in self._merge(word.decode("latin-1").translate(_BYTE_LETTERS))]
+        self._cached, self._cached_ids = StringTable(), StringList()
+
+    def _fold(self, text: bytes) -> bytes:
+        """Fold A-Z early, which spares the cache many spellings, unless an accent or an added token could tell."""
+        folded = text.translate(_FOLDED_BYTES)
+        return text if any(mark[:1] in folded and mark in folded for mark in self._case_marks) else folded
+
+    def _encode_pieces(self, pieces: list[bytes]) -> Iterable[Iterable[int]]:
+        texts = (piece.decode(errors="replace") for piece in pieces)
+        return (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+
+    def _merge_words(self, words: list[bytes]) -> Iterable[Iterable[int]]:
+        """Run BPE alone. Normalizing and splitting take most of the library's time, and a plain word needs neither."""
+        joined = b",".join([*words, b""])
+        if self._folds:
+            joined = "".join(joined.decode().lower().split()).encode()
+        spelt = joined.decode("latin-1").translate(_BYTE_LETTERS).split(",")[:-1]
+        id_of = attrgetter("id")
+        return (map(id_of, tokens) for tokens in map(self._tokenizer.model.tokenize, spelt))
+
+
+def _as_bytes(id_lists: Iterable[Iterable[int]]) -> pa.Array:
+    ids, bounds = [], [0]
+    for own in id_lists:
+        ids += own
+        bounds.append(len(ids))
+    return binary_array(np.array(ids, "<u4"), np.array(bounds))
 
 
 def _stands_apart(added_token: dict) -> bool:
