@@ -22,6 +22,11 @@ _STATES, _OUTCOMES = 32, 4
 _MAX_ODDS = 1024
 
 
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`table[places]` on the flattened table, a third quicker for want of a bounds check."""
+    return table.take(places, mode="wrap")
+
+
 def _pair_context(previous: np.ndarray, last: np.ndarray) -> np.ndarray:
     return (previous * _PAIR_MULTIPLIER + last) & (_PAIR_SLOTS - 1)
 
@@ -36,15 +41,14 @@ def _event(state: np.ndarray, hits: np.ndarray) -> np.ndarray:
 
 def _weight_table(events: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """The two weights by state and then row: a guess's odds against a miss, less what order 0 typically gives it."""
-    neither, first, second, both = events.reshape(-1, _STATES, _OUTCOMES).T[..., None]
-    hits, totals = np.concatenate([first, second + both], axis=2), totals[:, None]
-    typical = np.einsum("rs,rs->r", counts, counts, dtype=np.int32)[:, None] // totals
+    neither, first, second, both = events.reshape(-1, _STATES, _OUTCOMES).T
+    hits, typical = np.array([first, second + both]), np.square(counts, dtype=np.int32).sum(axis=1) // totals
     weights = np.minimum((totals - typical + 1) * (4 * hits + 1) // (4 * neither + 8), totals * _MAX_ODDS)
-    return np.maximum(weights - typical, 0).ravel().view(np.int64)
+    return np.maximum(weights - typical, 0).transpose(1, 2, 0).astype(np.int32).ravel().view(np.int64)
 
 
 def _weights_at(table: np.ndarray, state: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    both = table.take(state * np.int32(len(table) // _STATES) + rows)
+    both = _at(table, state * np.int64(len(table) // _STATES) + rows)
     return both.view(np.int32).reshape(-1, 2).T.copy()
 
 
@@ -57,15 +61,15 @@ def _guessed_mass(guesses: np.ndarray, weights: np.ndarray, symbol: np.ndarray,
 def _recall(symbols: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every step, the symbol that last followed its context and the context's last two hits; 0 if it is new."""
     order = contexts.argsort(kind="stable")
-    ordered, earlier = contexts[order], np.full(len(symbols) + 1, -1)
+    ordered, earlier = _at(contexts, order), np.full(len(symbols) + 1, len(symbols))
     earlier[order[1:]] = order[:-1]
-    earlier[order[1:][ordered[1:] != ordered[:-1]]] = -1
+    earlier[order[1:][ordered[1:] != ordered[:-1]]] = len(symbols)
     symbols = np.concatenate([symbols, np.zeros(1, np.int16)])
-    guesses = symbols[earlier]
+    guesses = _at(symbols, earlier)
     hits = (guesses == symbols).astype(np.int16)
     hits[-1] = 0
-    last_hits = hits[earlier]
-    return guesses[:-1], (last_hits + 2 * last_hits[earlier])[:-1]
+    last_hits = _at(hits, earlier)
+    return guesses[:-1], (last_hits + 2 * _at(last_hits, earlier))[:-1]
 
 
 def _counts_before(values: np.ndarray, size: int, periods: np.ndarray) -> np.ndarray:
@@ -88,9 +92,9 @@ def intervals_of(symbols: np.ndarray, alphabet_size: int) -> tuple[np.ndarray, n
     running, places = counts.cumsum(axis=1, dtype=np.int32), periods * alphabet_size + symbols
     events = _counts_before(_event(state, hits), _STATES * _OUTCOMES, periods)
     table = _weight_table(events, counts, running[:, -1])
-    weights, count = _weights_at(table, state, periods), counts.take(places)
+    weights, count = _weights_at(table, state, periods), _at(counts, places)
     below, own = _guessed_mass(guesses, weights, symbols, hits)
-    return running.take(places) - count + below, count + own, running[:, -1].take(periods) + weights[0] + weights[1]
+    return _at(running, places) - count + below, count + own, _at(running[:, -1], periods) + weights[0] + weights[1]
 
 
 def _tally_columns(values: np.ndarray, size: int) -> np.ndarray:
@@ -128,7 +132,7 @@ class Predictor:
         """Prepare for the next symbol, and return the total mass."""
         if self._step in _REFRESH_STEPS:
             self._refresh()
-        memories = self._memories.take(self._slots)
+        memories = _at(self._memories, self._slots)
         self._guesses, self._records = memories >> 2, memories & 3
         self._state = _state(self._guesses, self._records)
         self._weights = _weights_at(self._weight_table, self._state, self._lanes)
@@ -144,18 +148,18 @@ class Predictor:
         self.symbols[self._step], self._events[self._step] = symbol, _event(self._state, hits)
         self._step += 1
 
-        counts_below = self._tables[place]
+        counts_below = _at(self._tables, place)
         below, own = _guessed_mass(self._guesses, self._weights, symbol, hits)
-        return counts_below + below, self._tables[2:][place] - counts_below + own
+        return counts_below + below, _at(self._tables[2:], place) - counts_below + own
 
     def _symbol_at(self, mass: np.ndarray) -> np.ndarray:
         """With the guesses' share of the mass taken out, the order-0 counts name the symbol."""
-        past = mass - self._tables.take(self._symbol_rows + 2 * self._guesses)
+        past = mass - _at(self._tables, self._symbol_rows + 2 * self._guesses)
         second_is_lower = self._guesses[1] < self._guesses[0]
         past[0] -= self._weights[1] * second_is_lower
         past[1] -= self._weights[0] * ~second_is_lower
         past = np.minimum(np.maximum(past, 0), self._weights)
-        return self._count_owners[self._count_rows + (mass - past[0] - past[1])]
+        return _at(self._count_owners, self._count_rows + (mass - past[0] - past[1]))
 
     def _refresh(self) -> None:
         recent, (n_lanes, width) = slice(self._refreshed, self._step), self._counts.shape

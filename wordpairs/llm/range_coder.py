@@ -1,6 +1,6 @@
 """A range coder for blocks of token ids, driven by the adaptive model of `context_mixing`.
 
-The model starts afresh for each block and uses integers only, so a block decodes alone and identically on any machine.
+The model starts afresh for each block and nothing depends on the machine, so any block decodes alone anywhere.
 Coding is sequential within a block, so many blocks are coded side by side, one per array lane.
 
 A block is a header with two checksums, the gaps between its distinct ids in rising order, and the range code.
@@ -21,26 +21,32 @@ _MAGIC = b"TRC1"
 _LONG_GAP = 255
 
 # Lanes are turned into columns and back in strips that stay in the processor's cache.
-_STRIP = 16
+_STRIP = 32
 
 # The range stays in [2 ** 31, 2 ** 63), and 32 bits are shifted out whenever it falls below.
 _MIN_RANGE_BITS, _WORD_BITS = 31, 32
 _MIN_RANGE, _FULL_RANGE = 1 << _MIN_RANGE_BITS, (1 << 63) - 1
+_JUST_OVER_ONE = 1 + 2.0**-26
 
 
 class CorruptBlock(ValueError):
     """A block is not what its writer wrote."""
 
 
+def _unit(span: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """The part of the range for one unit of mass. Dividing doubles is much quicker, and is made to err downwards."""
+    return (span.astype(np.float64) / (total * _JUST_OVER_ONE)).astype(np.int64)
+
+
 def _encode_lanes(intervals: np.ndarray, lengths: np.ndarray) -> list[bytes]:
-    """The range code of every lane's first `lengths[lane]` steps. A step has rows of lower, own and total masses."""
-    steps, _, lanes = intervals.shape
+    """The range code of each lane's first `lengths` steps. An interval is a lower, an own and a total mass."""
+    steps, lanes, _ = intervals.shape
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, _FULL_RANGE)
     words, cursor = np.zeros(steps * lanes, np.uint64), np.arange(lanes)
     ending = {length: np.flatnonzero(lengths == length) for length in set(lengths.tolist())}
     codes = [b""] * lanes
-    for step, (below, own, total) in enumerate(intervals, 1):
-        unit = span // total
+    for step, (below, own, total) in enumerate(intervals.transpose(0, 2, 1), 1):
+        unit = _unit(span, total)
         low += (unit * below).view(np.uint64)
         span = unit * own
 
@@ -57,7 +63,7 @@ def _encode_lanes(intervals: np.ndarray, lengths: np.ndarray) -> list[bytes]:
 def _resolve_carries(words: np.ndarray, low: int) -> bytes:
     """Join 33-bit words, whose top bit carries into the word before, and the final `low` into one number."""
     digits, carries = (int.from_bytes(part.astype(">u4").tobytes()) for part in (words, words >> _WORD_BITS))
-    number = (digits + (carries << _WORD_BITS) << _MIN_RANGE_BITS + _WORD_BITS) + low
+    number = ((digits + (carries << _WORD_BITS)) << (_MIN_RANGE_BITS + _WORD_BITS)) + low
     return number.to_bytes(4 * len(words) + 8)
 
 
@@ -70,7 +76,8 @@ def _decode_lanes(codes: Sequence[bytes], steps: int, alphabet_sizes: np.ndarray
     span = np.full(len(codes), _FULL_RANGE)
     for _ in range(steps):
         total = model.predict()
-        unit = span // total
+        unit = _unit(span, total)
+        # Only a lane past its end can point beyond the total.
         mass = np.minimum((offset // unit).astype(np.uint32), (total - 1).view(np.uint32)).view(np.int32)
         below, own = model.accept(mass)
         offset -= unit * below
@@ -94,8 +101,10 @@ def _transposed(matrix: np.ndarray) -> np.ndarray:
 
 def _pack_alphabet(alphabet: np.ndarray) -> bytes:
     """Rising ids as one byte per gap. A byte of 255 adds to the gap that follows."""
-    fillers, rest = np.divmod(np.diff(alphabet, prepend=0), _LONG_GAP)
-    ends = np.cumsum(fillers + 1)
+    gaps = alphabet.copy()
+    gaps[1:] -= alphabet[:-1]
+    fillers, rest = np.divmod(gaps, _LONG_GAP)
+    ends = (fillers + 1).cumsum()
     packed = np.full(ends[-1], _LONG_GAP, np.uint8)
     packed[ends - 1] = rest
     return packed.tobytes()
@@ -113,7 +122,7 @@ def _describe(ids: np.ndarray) -> tuple[bytes, tuple[np.ndarray, ...]]:
     alphabet, symbol_of = np.flatnonzero(used), np.empty(len(used), np.int16)
     symbol_of[alphabet] = np.arange(len(alphabet))
     packed = _pack_alphabet(alphabet)
-    header = _HEADER.pack(len(ids), len(packed), zlib.crc32(ids.astype("<u4")))
+    header = _HEADER.pack(len(ids), len(packed), zlib.crc32(np.ascontiguousarray(ids, "<u4")))
     return header + packed, intervals_of(symbol_of[places], len(alphabet))
 
 
@@ -122,14 +131,15 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     lengths = np.array([len(ids) for ids in blocks])
     if not 1 <= lengths.min() <= lengths.max() <= MAX_BLOCK_TOKENS:
         raise ValueError(f"A block holds 1 to {MAX_BLOCK_TOKENS} ids")
-    headers, intervals = [], np.empty((lengths.max(), 3, len(blocks)), np.int32)
+    headers, intervals = [], np.empty((lengths.max(), len(blocks), 3), np.int32)
     # Past the end of a short block its lane codes leftovers, which are never kept.
-    strip = np.ones((3, _STRIP, len(intervals) + _STRIP), np.int32)[:, :, :-_STRIP]
+    strip = np.ones((_STRIP, len(intervals) + _STRIP, 3), np.int32)[:, :-_STRIP]
     for first in range(0, len(blocks), _STRIP):
         for lane, ids in enumerate(blocks[first : first + _STRIP]):
-            header, strip[:, lane, : len(ids)] = _describe(ids)
+            header, masses = _describe(ids)
+            np.stack(masses, axis=1, out=strip[lane, : len(ids)])
             headers.append(header)
-        intervals[:, :, first : first + _STRIP] = strip[:, : len(blocks) - first].transpose(2, 0, 1)
+        intervals.view("V12")[:, first : first + _STRIP] = strip.view("V12")[: len(blocks) - first].swapaxes(0, 1)
     bodies = map(bytes.__add__, headers, _encode_lanes(intervals, lengths))
     return [_PREFIX.pack(_MAGIC, zlib.crc32(body)) + body for body in bodies]
 
