@@ -8,8 +8,8 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.llm.texts import DOCS, ODD_ROWS, edited, in_order, lower, prose, words_of
-from wordpairs.llm import near_dedup
 from wordpairs.llm.bottom_k import Similarity
+from wordpairs.llm.linking import Linker
 from wordpairs.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 
 
@@ -59,24 +59,36 @@ def test_the_threshold_is_inclusive(frame):
     assert [component for _, component in rows_of(classes, "doc_id", "component_id")] == [0, 0, 2, 3, 4, 4]
 
 
-def test_hot_copies_and_boilerplate_cost_linear_work(frame, monkeypatch):
-    seats, confirm = [], near_dedup._confirmed_links
+BASE = prose(1, 300)
+CROWDS = {
+    "copies": ([edited(BASE, at, 1) for at in range(600)] + [prose(2, 100)] * 600, 2),
+    "boilerplate": ([f"{prose(3, 60)} {prose(10 + at, 100)}" for at in range(1200)], 1200),
+    # With 296 common shingles, two pages are linked if they have up to 74 words of their own between them.
+    "template": ([BASE + "".join(f" p{at}x{own}" for own in range(30 + at % 40)) for at in range(1200)], 751),
+    "near misses": ([BASE] + [BASE.replace(BASE[:200], prose(at, 45) + " ", 1) for at in range(2, 1201)], 1200),
+    "odd guest": ([edited(BASE, at, 2) for at in range(1199)] + [" ".join(BASE.split()[:225])], 2),
+}
 
-    def counting(cells, *more):
+
+@pytest.mark.parametrize("crowd", CROWDS)
+def test_a_crowd_of_alike_texts_costs_linear_work(frame, monkeypatch, crowd):
+    (texts, n_classes), seats, connect = CROWDS[crowd], [], Linker._connect
+
+    def counting(linker, cells, components):
         seats.append(cells.count())
-        return confirm(cells, *more)
+        return connect(linker, cells, components)
 
-    monkeypatch.setattr(near_dedup, "_confirmed_links", counting)
-    texts = [edited(prose(1, 300), at, 1) for at in range(600)] + [prose(2, 100)] * 600
-    texts += [f"{prose(3, 60)} {prose(10 + at, 100)}" for at in range(600)]
-    assert near_duplicate_classes(frame(DOCS, enumerate(texts)), tile_docs=32).where("kept").count() == 602
-    assert len(seats) == 1 and seats[0] < 4 * 600
+    monkeypatch.setattr(Linker, "_connect", counting)
+    assert near_duplicate_classes(frame(DOCS, enumerate(texts)), tile_docs=32).where("kept").count() == n_classes
+    # If all tiles met, each text would take 38 seats in each of its neighbourhoods.
+    assert sum(seats) < 8 * len(texts)
 
 
 def test_the_union_estimate_passes_similar_pairs_and_stops_distant_ones():
     base, similarity = prose(1, 3000), Similarity()
-    sizes, sketches = similarity.sketches(pa.array([base, edited(base, 1, 60), edited(base, 2, 400), prose(2, 3000)]))
-    pairs = similarity.plausible_pairs(pa.array(sketches), np.array(sizes), np.tri(4, k=-1, dtype=bool))
+    sets = list(similarity.hashed_sets(pa.array([base, edited(base, 1, 60), edited(base, 2, 400), prose(2, 3000)])))
+    sketches, sizes = pa.array([own[: similarity.sketch_size] for own in sets]), np.array([len(own) for own in sets])
+    pairs = similarity.plausible_pairs(sketches, sizes, np.tri(4, k=-1, dtype=bool))
     assert np.argwhere(pairs).tolist() == [[1, 0]]
 
 

@@ -5,6 +5,7 @@ that both hold estimates the Jaccard similarity. All filters here follow from on
 sample a truly similar pair may fail to share.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -58,20 +59,16 @@ class Similarity:
         words = text.lower().split()
         return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words)))), strict=False))
 
-    def sketches(self, texts: pa.Array) -> tuple[list[int], list[np.ndarray]]:
-        """The size of each text's set, and its sketch in rising order."""
+    def hashed_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The hashes of each text's shingles in rising order. The first `sketch_size` are its sketch."""
         words = split_words(pc.ascii_lower(texts))
         hashes, width = words.hashes(), self.shingle_words
         shingles = window_hashes(hashes, width)
-        sizes, sketches = [], []
         for first, end in pairwise(words.bounds.tolist()):
             is_short = end - first < width
             own = window_hashes(hashes[first:end], end - first) if is_short else shingles[first : end - width + 1]
             own = np.sort(own.view(np.int64))
-            distinct = np.append(own[:1], own[1:][own[1:] != own[:-1]])
-            sizes.append(len(distinct))
-            sketches.append(distinct[: self.sketch_size])
-        return sizes, sketches
+            yield np.append(own[:1], own[1:][own[1:] != own[:-1]])
 
     def plausible_pairs(self, sketches: pa.ListArray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Narrow a matrix of `wanted` pairs to those that their sizes, overlap and union estimate leave possible."""

@@ -3,34 +3,23 @@
 1. Equal texts become one node, which has one sketch.
 2. The retained values are inverted. A node enters only the lists of its rarest values, as many as it takes to meet
    every similar node, so boilerplate brings no one together. Lists with the same first holder form a neighbourhood.
-3. A neighbourhood is cut into tiles of bounded size. In a tile, union estimates screen the pairs and exact Jaccard
-   confirms them. Two nodes that are already connected are not compared, and only a spanning forest is emitted.
-4. Tiles then meet each other only where their nodes are still unconnected. A huge group of near copies is thus joined
-   in linear time, and only its stragglers are compared with the rest. No list is cut short.
+3. Within each neighbourhood, `linking` screens pairs by their union estimate and confirms them by exact Jaccard.
+   No list is cut short.
 """
 
-from functools import partial
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordpairs.llm.batches import Columns, map_chunks, map_groups, texts_of
+from wordpairs.llm.batches import Columns, map_chunks, texts_of
 from wordpairs.llm.bottom_k import Similarity
-from wordpairs.llm.components import connected_components
+from wordpairs.llm.linking import Linker
 from wordpairs.llm.words import WORD
 from wordpairs.operators.joins import broadcast_if_small, join_aggregate
 from wordpairs.sources.scratch import materialize, release
 
 DEFAULT_SIMILARITY = Similarity()
 
-_CELL = ["neighbourhood", "first_tile", "second_tile"]
-_SCREENED_SCHEMA = "neighbourhood bigint, first_tile bigint, second_tile bigint, node bigint, component bigint, "
-_SCREENED_SCHEMA += "place int, partners binary"
-# A long document weighs as much in a tile as one document per this many shingles.
-_SHINGLES_PER_SEAT = 1000
-
 
 def _text_digest(docs: DataFrame) -> Column:
     return F.unhex(F.sha2(F.coalesce(docs["text"], F.lit("")), 256))
@@ -47,7 +36,8 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per distinct text: `digest`, `node`, `first_doc`, `n_shingles` and `sketch`."""
 
     def sketch(chunk: pa.RecordBatch) -> Columns:
-        sizes, sketches = similarity.sketches(chunk["text"])
+        sets = list(similarity.hashed_sets(chunk["text"]))
+        sizes, sketches = [len(own) for own in sets], [own[: similarity.sketch_size] for own in sets]
         return {"doc_id": chunk["doc_id"], "digest": chunk["digest"], "n_shingles": sizes, "sketch": sketches}
 
     schema = "doc_id bigint, digest binary, n_shingles bigint, sketch array<bigint>"
@@ -58,7 +48,7 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """`neighbourhood`, `node` and its `seats`, such that any two similar nodes have a neighbourhood in common."""
+    """`neighbourhood`, `node` and `n_shingles`, such that any two similar nodes have a neighbourhood in common."""
     postings = nodes.select("node", F.explode("sketch").alias("value"))
     lists = postings.groupBy("value").agg(F.count("*").alias("holders"), F.min("node").alias("neighbourhood"))
     lists = materialize(lists.where("holders > 1"))
@@ -69,104 +59,25 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     retained = F.least(F.col("n_shingles"), F.lit(similarity.sketch_size)).cast("int")
     places = F.greatest(similarity.indexed_values(retained) - (retained - F.size("shared")), F.lit(0))
     entered = F.explode(F.array_distinct(F.slice("shared", 1, places))).alias("neighbourhood")
-    seats = F.ceil(F.col("n_shingles") / _SHINGLES_PER_SEAT).alias("seats")
-    members = materialize(shared.join(nodes.select("node", "n_shingles"), "node").select(entered, "node", seats))
+    members = materialize(shared.join(nodes.select("node", "n_shingles"), "node").select(entered, "node", "n_shingles"))
     release(lists)
     return members
 
 
-def _n_tiles(tile_docs: int) -> Column:
-    return F.ceil(F.sum("seats") / tile_docs)
-
-
-def _cells_within_tiles(members: DataFrame, tile_docs: int) -> DataFrame:
-    """One cell per tile. The neighbourhood's first node sits in all of them, and ties their links together."""
-    summary = _n_tiles(tile_docs).alias("tiles"), F.min("node").alias("first"), F.count("*").alias("n")
-    placed = join_aggregate(members, members.groupBy("neighbourhood").agg(*summary).where("n > 1"), ["neighbourhood"])
-    tiles = F.expr("IF(node = first, sequence(0, tiles - 1), array(pmod(xxhash64(node), tiles)))")
-    cells = placed.select("neighbourhood", "node", F.col("node").alias("component"), F.explode(tiles).alias("tile"))
-    return cells.withColumns({"first_tile": F.col("tile"), "second_tile": F.col("tile")})
-
-
-def _cells_across_tiles(members: DataFrame, components: DataFrame, tile_docs: int) -> DataFrame:
-    """Cells in which the nodes outside a split neighbourhood's main component meet all of its nodes."""
-    split = members.groupBy("neighbourhood").agg(_n_tiles(tile_docs).alias("n")).where("n > 1")
-    labelled = join_aggregate(members, split, ["neighbourhood"], "left_semi").join(components, "node", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
-    sizes = labelled.groupBy("neighbourhood", "component").agg(F.sum("seats").alias("seats"))
-    layouts = sizes.groupBy("neighbourhood").agg(
-        F.max(F.struct("seats", "component")).component.alias("main"),
-        F.ceil(F.max("seats") / tile_docs).alias("main_tiles"),
-        F.ceil((F.sum("seats") - F.max("seats")) / tile_docs).alias("stray_tiles"),
-    )
-    placed = join_aggregate(labelled, layouts.where("stray_tiles > 0"), ["neighbourhood"])
-    tile = "IF(component = main, stray_tiles + pmod(xxhash64(node), main_tiles), pmod(xxhash64(node), stray_tiles))"
-    opposite = F.explode(F.expr("sequence(0, stray_tiles + IF(component = main, 0, main_tiles) - 1)"))
-    cells = placed.select("neighbourhood", "node", "component", F.expr(tile).alias("tile"), opposite.alias("opposite"))
-    return cells.withColumns({"first_tile": F.least("tile", "opposite"), "second_tile": F.greatest("tile", "opposite")})
-
-
-def _screen(cell: pa.Table, similarity: Similarity) -> Columns:
-    """The nodes that may have a link here, each with a bitmap of the `place`s of its earlier `partners`."""
-    cell = cell.sort_by([("tile", "ascending"), ("node", "ascending")])
-    components, tiles = cell["component"].to_numpy(), cell["tile"].to_numpy()
-    wanted = np.tril(components[:, None] != components)
-    if cell["first_tile"][0] != cell["second_tile"][0]:
-        wanted &= tiles[:, None] != tiles
-    pairs = similarity.plausible_pairs(cell["sketch"].combine_chunks(), cell["n_shingles"].to_numpy(), wanted)
-    involved = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
-    partners = [row.tobytes() for row in np.packbits(pairs[involved][:, involved], axis=1)]
-    carried = {name: cell[name].take(involved) for name in (*_CELL, "node", "component")}
-    return {**carried, "place": np.arange(len(involved)), "partners": partners}
-
-
-def _verify(cell: pa.Table, similarity: Similarity) -> Columns:
-    """Confirm screened pairs on their full sets, and tie every node to the smallest one that it is linked with."""
-    cell = cell.sort_by("place")
-    numbers: dict[tuple, int] = {}
-    sets = [
-        np.array([numbers.setdefault(shingle, len(numbers)) for shingle in similarity.shingles(text)])
-        for text in cell["text"].cast(pa.large_binary()).to_pylist()
-    ]
-    labels, is_own = cell["component"].to_numpy().copy(), np.zeros(len(numbers), bool)
-    for place, (own, bitmap) in enumerate(zip(sets, cell["partners"].to_pylist(), strict=True)):
-        is_own[own] = True
-        for partner in np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8))).tolist():
-            if labels[partner] != labels[place]:
-                common = np.count_nonzero(is_own[sets[partner]])
-                if 100 * common >= similarity.percent * (len(own) + len(sets[partner]) - common):
-                    lower, higher = sorted((labels[place], labels[partner]))
-                    labels[labels == higher] = lower
-        is_own[own] = False
-    return {"node": cell["component"], "component": labels}
-
-
-def _confirmed_links(cells: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Sketches travel to all their cells, and texts only to those where the estimate found them a partner."""
-    sketched = cells.join(profiles.select("node", "n_shingles", "sketch"), "node")
-    screened = map_groups(sketched, _CELL, partial(_screen, similarity=similarity), _SCREENED_SCHEMA)
-    spelt = screened.join(profiles.select("node", "text"), "node")
-    return map_groups(spelt, _CELL, partial(_verify, similarity=similarity), "node bigint, component bigint")
-
-
 def _classes(docs: DataFrame, similarity: Similarity, tile_docs: int) -> tuple[DataFrame, DataFrame]:
     """The nodes, and for the `digest` of each linked text the `keeper` of its class: (`first_doc`, `digest`)."""
     nodes = _sketch(docs, similarity)
     members = _neighbourhoods(nodes, similarity)
     candidates = materialize(nodes.join(broadcast_if_small(members.select("node")), "node", "left_semi"))
     texts = _representatives(texts_of(docs), broadcast_if_small(candidates.select("node", "first_doc", "digest")))
-    profiles = materialize(candidates.join(texts.select("node", "row.text"), "node"), "zstd")
-
-    components = connected_components(_confirmed_links(_cells_within_tiles(members, tile_docs), profiles, similarity))
-    remaining = materialize(_cells_across_tiles(members, components, tile_docs))
-    if not remaining.isEmpty():
-        components = connected_components(components.union(_confirmed_links(remaining, profiles, similarity)))
+    profiles = materialize(candidates.select("node", "sketch").join(texts.select("node", "row.text"), "node"), "zstd")
+    components = Linker(profiles, similarity, tile_docs).components(members)
 
     labelled = candidates.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     precedence = F.struct(F.col("first_doc").isNull().alias("unnamed"), "first_doc", "digest")
     keepers = labelled.groupBy("component").agg(F.min(precedence).alias("keeper"))
     classes = materialize(join_aggregate(labelled, keepers, ["component"]).select("digest", "keeper"))
-    release(members, candidates, profiles, remaining)
+    release(members, candidates, profiles)
     return nodes, classes
 
 
