@@ -11,7 +11,7 @@ import pytest
 from tests.comparing import rows_of
 from tests.llm.texts import DOCS, ODD_ROWS, in_order, prose, words_of
 from wordpairs.llm.count_min import CountMin, merge_shard
-from wordpairs.llm.substring_dedup import remove_repeats
+from wordpairs.llm.substring_dedup import _deal_into_parts, remove_repeats
 
 
 def brute_force(rows, window: int) -> list[tuple]:
@@ -47,6 +47,12 @@ def test_neither_a_useless_sketch_nor_hot_anchors_change_the_result(frame, windo
     assert outcome(remove_repeats(frame(DOCS, rows), window, part_bytes=3000, **costs)) == brute_force(rows, window)
 
 
+def test_a_flood_of_identical_rows_does_not_fill_one_part(frame):
+    rows = [(None, prose(1, 50))] * 500 + [(1, f"{prose(1, 40)} end"), (2, prose(2, 50))]
+    assert _deal_into_parts(frame(DOCS, rows), 35, part_bytes=3000)[0].count() == 4
+    assert outcome(remove_repeats(frame(DOCS, rows), part_bytes=3000)) == brute_force(rows, 35)
+
+
 def test_the_layout_around_a_cut_stays(frame):
     rows = [(1, " A\tb\nx y z  C\nd "), (2, "x\ny z E"), (3, "F\n\nx y z\n"), (4, "G x y z x y z H"), (5, "X y z")]
     assert rows_of(remove_repeats(frame(DOCS, rows), window=3), "original.doc_id", "text", "removed") == [

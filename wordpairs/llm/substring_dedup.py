@@ -33,6 +33,7 @@ from wordpairs.llm.batches import (
 from wordpairs.llm.count_min import PIECE_SCHEMA, CountMin, merge_shard
 from wordpairs.llm.words import Words, slide, split_words, window_hashes
 from wordpairs.operators.joins import broadcast_if_small
+from wordpairs.operators.ranking import top_k
 from wordpairs.sources.scratch import materialize, release
 
 _STRETCH_SCHEMA = "doc_id bigint, text_hash bigint, start int, n_windows int, anchor bigint, words string"
@@ -71,38 +72,48 @@ def _tally(rows: DataFrame, key: list[str], copies: Column) -> DataFrame:
 def _lone_windows(stretches: DataFrame, window: int, max_anchor_windows: int) -> DataFrame:
     """The places of the windows that occur once. The windows of a crowded anchor are shuffled one by one."""
 
-    def lone_in(distinct: DataFrame) -> DataFrame:
-        steps = distinct.withColumn("words", F.split("words", " "))
+    def lone_in(some: DataFrame) -> DataFrame:
+        steps = some.withColumn("words", F.split("words", " "))
         steps = steps.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n_windows") - 1)))
         spelt = F.concat_ws(" ", F.slice("words", F.col("step") + 1, window))
         windows = steps.withColumns({"window": spelt, "start": F.expr("start + step")})
         return _tally(windows, ["anchor", "window"], F.col("copies")).where("copies = 1")
 
-    loads = stretches.groupBy("anchor").agg(F.sum("n_windows").alias("load"))
+    distinct = materialize(_tally(stretches, ["anchor", "n_windows", "words"], F.lit(1)), "zstd")
+    loads = distinct.groupBy("anchor").agg(F.sum("n_windows").alias("load"))
     crowded = broadcast_if_small(materialize(loads.where(F.col("load") > max_anchor_windows).drop("load")))
-    calm, hot = (
-        _tally(stretches.join(crowded, "anchor", how), ["anchor", "n_windows", "words"], F.lit(1))
-        for how in ("left_anti", "left_semi")
-    )
+    calm, hot = (distinct.join(crowded, "anchor", how) for how in ("left_anti", "left_semi"))
     return lone_in(calm.repartition("anchor")).union(lone_in(hot)).select("doc_id", "text_hash", "start")
 
 
+def _deal_into_parts(docs: DataFrame, window: int, part_bytes: int) -> tuple[DataFrame, int]:
+    """The texts that could hold a window, each with its `part`, and their bytes in all.
+
+    Identical rows share a part. Where they would overfill it, two of them stand for all: that proves every repeat.
+    """
+    texts = texts_of(docs, row_key(docs).alias("key")).drop("doc_id").where(F.octet_length("text") >= 2 * window - 1)
+    sizes = texts.groupBy("key").agg(F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("size"))
+    sizes = materialize(sizes.withColumn("overfills", F.expr(f"copies > 2 AND copies * size > {part_bytes}")))
+    totals = sizes.selectExpr("coalesce(sum(size * IF(overfills, 2, copies)), 0)", "any(overfills)")
+    n_bytes, any_overfills = totals.first()
+    if any_overfills:
+        heavy = broadcast_if_small(sizes.where("overfills"))
+        two_of_each = top_k(texts.join(heavy, "key", "left_semi"), ["key"], ["key"], 2).drop("rank")
+        texts = texts.join(heavy, "key", "left_anti").union(two_of_each)
+    n_parts = max(n_bytes // part_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    return texts.select("key.*", "text", F.pmod(F.xxhash64("key"), F.lit(n_parts)).alias("part")), n_bytes
+
+
 def _find_repeats(
     docs: DataFrame, window: int, part_bytes: int, cells_per_byte: float, max_anchor_windows: int
 ) -> DataFrame:
     """Per `key` of a document: the `suspects`, as runs of windows, and the starts of the `lone` ones among them."""
-    texts = texts_of(docs, row_key(docs).text_hash.alias("text_hash"))
-    n_rows, n_bytes = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    parts, n_bytes = _deal_into_parts(docs, window, part_bytes)
     sketch = CountMin(width=int(cells_per_byte * n_bytes) + 1)
-    n_parts = max((n_bytes + 32 * n_rows) // part_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
-
-    def parts() -> DataFrame:
-        return texts.withColumn("part", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(n_parts)))
-
-    pieces = map_groups(parts(), ["part"], partial(_sketch_part, sketch=sketch, window=window), PIECE_SCHEMA)
+    pieces = map_groups(parts, ["part"], partial(_sketch_part, sketch=sketch, window=window), PIECE_SCHEMA)
     merged = map_groups(pieces, ["shard"], merge_shard, PIECE_SCHEMA)
     pick = partial(_suspect_stretches, sketch=sketch, window=window)
-    stretches = materialize(map_cogroups(parts(), merged, ["part"], pick, _STRETCH_SCHEMA), "zstd")
+    stretches = materialize(map_cogroups(parts, merged, ["part"], pick, _STRETCH_SCHEMA), "zstd")
 
     lone = _lone_windows(stretches, window, max_anchor_windows)
     marks = stretches.drop("anchor", "words").unionByName(lone, allowMissingColumns=True)
@@ -151,7 +162,7 @@ def remove_repeats(
     window: int = 35,
     part_bytes: int = 4 << 20,
     cells_per_byte: float = 4,
-    max_anchor_windows: int = 200_000,
+    max_anchor_windows: int = 2000,
 ) -> DataFrame:
     """Remove each word in a run of `window` words that also starts anywhere else, in the same document too.
 
@@ -161,7 +172,7 @@ def remove_repeats(
     is untouched; repeated rows repeat each other's windows.
 
     The other parameters change only the cost: the bytes of text in a partition, the width of the sketch per byte of
-    the corpus, and the number of windows above which an anchor is spread over all tasks.
+    the corpus, and the number of windows in distinct stretches above which an anchor is spread over all tasks.
     """
     if window < 1:
         raise ValueError("A window has at least one word")
