@@ -38,7 +38,8 @@ def test_exactly_one_row_of_each_class_stays(odd_docs):
 
 
 @pytest.mark.parametrize("tile_docs", [512, 8])
-def test_no_link_is_lost_around_the_threshold_or_between_tiles(frame, tile_docs):
+def test_no_link_is_lost_around_the_threshold_or_between_tiles(frame, monkeypatch, tile_docs):
+    monkeypatch.setattr("wordpairs.llm.linking._COPIES_PER_TASK", 4)
     base, boilerplate, chain = prose(1, 400), prose(2, 70), [prose(3, 200)]
     for step in range(25):
         chain.append(edited(chain[-1], step, 4))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wordpairs.llm.batches import Columns, map_chunks, map_groups
 from wordpairs.llm.bottom_k import Similarity
 from wordpairs.llm.components import connected_components
-from wordpairs.operators.joins import broadcast_if_small, join_aggregate
+from wordpairs.operators.joins import broadcast_if_small, join_aggregate, join_in_tiles
 from wordpairs.sources.scratch import materialize
 
 _MEMBER = ["neighbourhood", "node", "n_shingles", "n_own", "component"]
@@ -31,6 +31,8 @@ _LINK_SCHEMA = "node bigint, component bigint"
 _SCREENED_SCHEMA = f"{' bigint, '.join(_CELL)} bigint, {_LINK_SCHEMA}, place int, partners binary"
 # A long text takes one seat in a tile for this many shingles.
 _SHINGLES_PER_SEAT = 1000
+# One task copies a text to about this many cells at most.
+_COPIES_PER_TASK = 1000
 
 
 def _screen(cell: pa.Table, similarity: Similarity) -> Columns:
@@ -161,8 +163,14 @@ class Linker:
         similarity = self.similarity
         tiles = "least(tile, opposite) AS first_tile", "greatest(tile, opposite) AS second_tile"
         cells = seats.selectExpr("neighbourhood", *tiles, "tile", "node", "component", "n_shingles")
-        sketched = cells.join(self.profiles.select("node", "sketch"), "node")
-        screened = map_groups(sketched, _CELL, lambda cell: _screen(cell, similarity), _SCREENED_SCHEMA)
-        spelt = screened.join(self.profiles.select("node", "text"), "node")
-        links = map_groups(spelt, _CELL, lambda cell: _verify(cell, similarity), _LINK_SCHEMA)
+        has_many_tiles = cells.where(F.col("second_tile") >= _COPIES_PER_TASK).count() > 0
+
+        def attach(rows: DataFrame, column: str) -> DataFrame:
+            profiles = self.profiles.select("node", column)
+            if has_many_tiles:
+                return join_in_tiles(materialize(rows), profiles, ["node"], _COPIES_PER_TASK)
+            return rows.join(profiles, "node")
+
+        screened = map_groups(attach(cells, "sketch"), _CELL, lambda cell: _screen(cell, similarity), _SCREENED_SCHEMA)
+        links = map_groups(attach(screened, "text"), _CELL, lambda cell: _verify(cell, similarity), _LINK_SCHEMA)
         return connected_components(components.union(links))
