@@ -9,6 +9,7 @@ import pytest
 from tests import sample
 from tests.comparing import close_to, rows_of
 from wordpairs.operators.selection import Thresholds
+from wordpairs.session import STATE_ON_DISK
 from wordpairs.sources.stored_table import StoredTable
 from wordpairs.sources.tables import CORRECTIONS_SCHEMA, LINES_SCHEMA, PAGES_SCHEMA
 from wordpairs.streaming import corpus
@@ -96,12 +97,13 @@ def test_a_batch_of_one_decade_rewrites_only_that_decade_and_leaves_no_state(job
     assert not list(Path(job.folder).glob("progress/*/state"))
 
 
-def test_state_goes_to_rocksdb_whatever_the_session_prefers(job, arrive, stopwords, configure):
-    heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-    configure({"spark.sql.streaming.stateStore.providerClass": heap})
+def test_state_goes_to_rocksdb_on_a_session_with_default_settings(spark, job, arrive, stopwords, configure):
+    configure(STATE_ON_DISK)
+    for key in STATE_ON_DISK:
+        spark.conf.unset(key)
     corpus.keep_intake_health(job, arrive(LINES_SCHEMA, raw("x y\t1995\t1")), stopwords)
     assert "RocksDBStateStoreProvider" in Path(f"{job.folder}/progress/health/offsets/0").read_text()
-    assert job.spark.conf.get("spark.sql.streaming.stateStore.providerClass") == heap
+    assert [spark.conf.get(key, None) for key in STATE_ON_DISK] == [None, None]
 
 
 def test_resent_records_are_recognised_after_a_restart(job, arrive):

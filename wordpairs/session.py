@@ -42,11 +42,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, and then give the session its own back."""
-    before = {key: own for key, value in settings.items() if (own := spark.conf.get(key)) != value}
+    before = {key: own for key, value in settings.items() if (own := spark.conf.get(key, None)) != value}
     for key in before:
         spark.conf.set(key, settings[key])
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
