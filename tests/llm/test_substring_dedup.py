@@ -38,7 +38,7 @@ def test_odd_rows_lose_exactly_their_repeated_windows(odd_docs):
 
 @pytest.mark.parametrize(
     ("window", "costs"),
-    [(12, {}), (12, {"cells_per_byte": 0}), (12, {"cells_per_byte": 0.2, "max_anchor_windows": 6}), (1, {}), (3, {})],
+    [(12, {}), (12, {"cells_per_byte": 0}), (12, {"cells_per_byte": 0.2, "max_anchor_stretches": 2}), (1, {}), (3, {})],
 )
 def test_neither_a_useless_sketch_nor_hot_anchors_change_the_result(frame, window, costs):
     draw, passages = random.Random(1), [prose(seed, length) for seed, length in enumerate([11, 12, 13, 40, 40])]

@@ -69,7 +69,7 @@ def _tally(rows: DataFrame, key: list[str], copies: Column) -> DataFrame:
     return rows.groupBy(key).agg(F.sum(copies).alias("copies"), *place)
 
 
-def _lone_windows(stretches: DataFrame, window: int, max_anchor_windows: int) -> DataFrame:
+def _lone_windows(stretches: DataFrame, window: int, max_anchor_stretches: int) -> DataFrame:
     """The places of the windows that occur once. The windows of a crowded anchor are shuffled one by one."""
 
     def lone_in(some: DataFrame) -> DataFrame:
@@ -80,8 +80,8 @@ def _lone_windows(stretches: DataFrame, window: int, max_anchor_windows: int) ->
         return _tally(windows, ["anchor", "window"], F.col("copies")).where("copies = 1")
 
     distinct = materialize(_tally(stretches, ["anchor", "n_windows", "words"], F.lit(1)), "zstd")
-    loads = distinct.groupBy("anchor").agg(F.sum("n_windows").alias("load"))
-    crowded = broadcast_if_small(materialize(loads.where(F.col("load") > max_anchor_windows).drop("load")))
+    crowded = distinct.groupBy("anchor").count().where(F.col("count") > max_anchor_stretches)
+    crowded = broadcast_if_small(materialize(crowded.select("anchor")))
     calm, hot = (distinct.join(crowded, "anchor", how) for how in ("left_anti", "left_semi"))
     return lone_in(calm.repartition("anchor")).union(lone_in(hot)).select("doc_id", "text_hash", "start")
 
@@ -105,7 +105,7 @@ def _deal_into_parts(docs: DataFrame, window: int, part_bytes: int) -> tuple[Dat
 
 
 def _find_repeats(
-    docs: DataFrame, window: int, part_bytes: int, cells_per_byte: float, max_anchor_windows: int
+    docs: DataFrame, window: int, part_bytes: int, cells_per_byte: float, max_anchor_stretches: int
 ) -> DataFrame:
     """Per `key` of a document: the `suspects`, as runs of windows, and the starts of the `lone` ones among them."""
     parts, n_bytes = _deal_into_parts(docs, window, part_bytes)
@@ -115,7 +115,7 @@ def _find_repeats(
     pick = partial(_suspect_stretches, sketch=sketch, window=window)
     stretches = materialize(map_cogroups(parts, merged, ["part"], pick, _STRETCH_SCHEMA), "zstd")
 
-    lone = _lone_windows(stretches, window, max_anchor_windows)
+    lone = _lone_windows(stretches, window, max_anchor_stretches)
     marks = stretches.drop("anchor", "words").unionByName(lone, allowMissingColumns=True)
     is_lone = F.col("n_windows").isNull()
     repeats = marks.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(
@@ -162,7 +162,7 @@ def remove_repeats(
     window: int = 35,
     part_bytes: int = 4 << 20,
     cells_per_byte: float = 4,
-    max_anchor_windows: int = 2000,
+    max_anchor_stretches: int = 64,
 ) -> DataFrame:
     """Remove each word in a run of `window` words that also starts anywhere else, in the same document too.
 
@@ -172,11 +172,11 @@ def remove_repeats(
     is untouched; repeated rows repeat each other's windows.
 
     The other parameters change only the cost: the bytes of text in a partition, the width of the sketch per byte of
-    the corpus, and the number of windows in distinct stretches above which an anchor is spread over all tasks.
+    the corpus, and the number of distinct stretches above which an anchor is spread over all tasks.
     """
     if window < 1:
         raise ValueError("A window has at least one word")
-    repeats = _find_repeats(docs, window, part_bytes, cells_per_byte, max_anchor_windows)
+    repeats = _find_repeats(docs, window, part_bytes, cells_per_byte, max_anchor_stretches)
     fields = arrow_schema(_CUT_SCHEMA)
 
     @F.arrow_udf(_CUT_SCHEMA)
