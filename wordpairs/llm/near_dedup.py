@@ -25,11 +25,22 @@ def _text_digest(docs: DataFrame) -> Column:
     return F.unhex(F.sha2(F.coalesce(docs["text"], F.lit("")), 256))
 
 
-def _representatives(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One `row` for each node, with the node's columns. The id is part of the key, so copies do not crowd a task."""
+def _node_key() -> Column:
+    """Names the rows that can stand for a node. The id is part of it, so copies do not crowd a task."""
+    return F.struct("first_doc", "digest").alias("key")
+
+
+def _representatives(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One `row` for each node's `key`."""
     key = F.struct(docs["doc_id"].cast("long").alias("first_doc"), _text_digest(docs).alias("digest"))
-    keyed = nodes.withColumn("key", F.struct("first_doc", "digest"))
-    return docs.select(F.struct("*").alias("row"), key.alias("key")).join(keyed, "key").dropDuplicates(["key"])
+    return docs.select(F.struct("*").alias("row"), key.alias("key")).join(keys, "key").dropDuplicates(["key"])
+
+
+def _profiles(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each `node` with its `sketch` and its `text`. All steps share one key, so a text is shuffled once."""
+    texts = _representatives(texts_of(docs), broadcast_if_small(nodes.select(_node_key())))
+    profiles = texts.join(nodes.select(_node_key(), "node", "sketch"), "key")
+    return materialize(profiles.select("node", "sketch", "row.text"), "zstd")
 
 
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -69,8 +80,7 @@ def _classes(docs: DataFrame, similarity: Similarity, tile_docs: int) -> tuple[D
     nodes = _sketch(docs, similarity)
     members = _neighbourhoods(nodes, similarity)
     candidates = materialize(nodes.join(broadcast_if_small(members.select("node")), "node", "left_semi"))
-    texts = _representatives(texts_of(docs), broadcast_if_small(candidates.select("node", "first_doc", "digest")))
-    profiles = materialize(candidates.select("node", "sketch").join(texts.select("node", "row.text"), "node"), "zstd")
+    profiles = _profiles(docs, candidates)
     components = Linker(profiles, similarity, tile_docs).components(members)
 
     labelled = candidates.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -107,6 +117,6 @@ def drop_near_duplicates(
     """
     nodes, classes = _classes(docs, similarity, tile_docs)
     beaten = classes.where("digest <> keeper.digest")
-    keepers = nodes.where("n_shingles > 0").select("first_doc", "digest").join(beaten, "digest", "left_anti")
+    keepers = nodes.where("n_shingles > 0").join(beaten, "digest", "left_anti").select(_node_key())
     wordless = docs.where(~F.coalesce(docs["text"].rlike(WORD), F.lit(False)))
     return _representatives(docs, keepers).select("row.*").union(wordless)
