@@ -33,6 +33,8 @@ _SCREENED_SCHEMA = f"{' bigint, '.join(_CELL)} bigint, {_LINK_SCHEMA}, place int
 _SHINGLES_PER_SEAT = 1000
 # One task copies a text to about this many cells at most.
 _COPIES_PER_TASK = 1000
+# A node is eight bytes, so a list this long is still far cheaper to send than the texts that it selects.
+_MAX_BROADCAST_NODES = 1_000_000
 
 
 def _screen(cell: pa.Table, similarity: Similarity) -> Columns:
@@ -151,7 +153,8 @@ class Linker:
             return {"node": chunk["node"], "shingles": list(similarity.hashed_sets(chunk["text"]))}
 
         members = members.join(broadcast_if_small(crowded), "neighbourhood", "left")
-        texts = self.profiles.join(members.where(is_crowded), "node", "left_semi").select("node", "text")
+        in_crowds = broadcast_if_small(members.where(is_crowded).select("node"), _MAX_BROADCAST_NODES)
+        texts = self.profiles.join(in_crowds, "node", "left_semi").select("node", "text")
         sets = map_chunks(texts, hash_shingles, "node bigint, shingles array<bigint>")
         holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
         owned = holders.agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
