@@ -5,6 +5,8 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.comparing import rows_of
 from tests.llm.texts import DOCS, ODD_ROWS, edited, in_order, lower, prose, words_of
@@ -13,9 +15,13 @@ from wordpairs.llm.linking import Linker
 from wordpairs.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 
 
+def shingles_of(text: str | None, width: int) -> set[tuple]:
+    words = words_of(lower(text))
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words}
+
+
 def brute_force(rows, width: int, percent: int) -> list[tuple]:
-    texts = [words_of(lower(text)) for _, text in rows]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words} for words in texts]
+    sets = [shingles_of(text, width) for _, text in rows]
     labels = list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
@@ -85,6 +91,14 @@ def test_a_crowd_of_alike_texts_costs_linear_work(frame, monkeypatch, crowd):
     assert sum(seats) < 8 * len(texts)
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aAbéÉ \n\x00\N{NO-BREAK SPACE}", max_size=30), min_size=1, max_size=5), st.integers(1, 6))
+def test_exact_sets_have_the_sizes_and_overlaps_of_the_shingles_themselves(texts, width):
+    numbered = [set(own.tolist()) for own in Similarity(width).exact_sets(pa.array(texts))]
+    spelt = [shingles_of(text, width) for text in texts]
+    assert [len(a & b) for a in numbered for b in numbered] == [len(a & b) for a in spelt for b in spelt]
+
+
 def test_the_union_estimate_passes_similar_pairs_and_stops_distant_ones():
     base, similarity = prose(1, 3000), Similarity()
     sets = list(similarity.hashed_sets(pa.array([base, edited(base, 1, 60), edited(base, 2, 400), prose(2, 3000)])))

@@ -18,7 +18,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wordpairs.llm.batches import owners
-from wordpairs.llm.words import split_words, window_hashes
+from wordpairs.llm.words import slide, split_words, window_hashes
+
+
+def _numbered(values: pa.Array) -> np.ndarray:
+    """For every value, its place among the distinct ones."""
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
 
 
 @dataclass(frozen=True)
@@ -54,10 +64,15 @@ class Similarity:
         if_complete = F.floor(retained * (100 - self.percent) / 100)
         return (F.greatest(if_sampled, if_complete) + 1).cast("int")
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """The full set of a text, with the words themselves."""
-        words = text.lower().split()
-        return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words)))), strict=False))
+    def exact_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's full set as small rising numbers, which within one call are equal just for equal shingles."""
+        words, width = split_words(pc.ascii_lower(texts)), self.shingle_words
+        # Zeros fill up the one shingle of a text that is too short.
+        padded = np.insert(_numbered(words.strings()) + 1, np.repeat(words.bounds[1:], width - 1), 0)
+        shingles = slide(padded, width, lambda earlier, later: _numbered(pa.array(earlier << 32 | later)))
+        n_words, firsts = np.diff(words.bounds), words.bounds[:-1] + np.arange(len(texts)) * (width - 1)
+        ends = firsts + np.maximum(n_words - width + 1, n_words > 0)
+        return [_distinct(shingles[first:end]) for first, end in zip(firsts.tolist(), ends.tolist(), strict=True)]
 
     def hashed_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The hashes of each text's shingles in rising order. The first `sketch_size` are its sketch."""
@@ -67,8 +82,7 @@ class Similarity:
         for first, end in pairwise(words.bounds.tolist()):
             is_short = end - first < width
             own = window_hashes(hashes[first:end], end - first) if is_short else shingles[first : end - width + 1]
-            own = np.sort(own.view(np.int64))
-            yield np.append(own[:1], own[1:][own[1:] != own[:-1]])
+            yield _distinct(own.view(np.int64))
 
     def plausible_pairs(self, sketches: pa.ListArray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Narrow a matrix of `wanted` pairs to those that their sizes, overlap and union estimate leave possible."""

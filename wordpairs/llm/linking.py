@@ -54,12 +54,8 @@ def _screen(cell: pa.Table, similarity: Similarity) -> Columns:
 def _verify(cell: pa.Table, similarity: Similarity) -> Columns:
     """Confirm screened pairs on their full sets, and tie every node to the smallest one that it is linked with."""
     cell = cell.sort_by("place")
-    numbers: dict[tuple, int] = {}
-    sets = [
-        np.array([numbers.setdefault(shingle, len(numbers)) for shingle in similarity.shingles(text)])
-        for text in cell["text"].cast(pa.large_binary()).to_pylist()
-    ]
-    labels, is_own = cell["component"].to_numpy().copy(), np.zeros(len(numbers), bool)
+    sets = similarity.exact_sets(cell["text"].combine_chunks())
+    labels, is_own = cell["component"].to_numpy().copy(), np.zeros(max(own[-1] for own in sets) + 1, bool)
     for place, (own, bitmap) in enumerate(zip(sets, cell["partners"].to_pylist(), strict=True)):
         is_own[own] = True
         for partner in np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8))).tolist():
