@@ -22,7 +22,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and its smaller neighbours on the smallest of them."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     joined = join_aggregate(edges, _lowest_parents(edges), ["node"])
-    return joined.select(moved.alias("node"), F.col("lowest").alias("parent")).distinct()
+    return joined.select(moved.alias("node"), F.col("lowest").alias("parent"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
