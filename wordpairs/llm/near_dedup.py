@@ -36,13 +36,6 @@ def _representatives(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), key.alias("key")).join(keys, "key").dropDuplicates(["key"])
 
 
-def _profiles(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each `node` with its `sketch` and its `text`. All steps share one key, so a text is shuffled once."""
-    texts = _representatives(texts_of(docs), broadcast_if_small(nodes.select(_node_key())))
-    profiles = texts.join(nodes.select(_node_key(), "node", "sketch"), "key")
-    return materialize(profiles.select("node", "sketch", "row.text"), "zstd")
-
-
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per distinct text: `digest`, `node`, `first_doc`, `n_shingles` and `sketch`."""
 
@@ -75,20 +68,31 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return members
 
 
-def _classes(docs: DataFrame, similarity: Similarity, tile_docs: int) -> tuple[DataFrame, DataFrame]:
-    """The nodes, and for the `digest` of each linked text the `keeper` of its class: (`first_doc`, `digest`)."""
+def _profiles(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """The `sketch` and `text` of each `node` in a neighbourhood. The steps share a key, so a text is shuffled once."""
+    wanted = materialize(nodes.join(broadcast_if_small(members.select("node")), "node", "left_semi"))
+    texts = _representatives(texts_of(docs), broadcast_if_small(wanted.select(_node_key())))
+    described = texts.join(wanted.select(_node_key(), "node", "sketch"), "key")
+    profiles = materialize(described.select("node", "sketch", "row.text"), "zstd")
+    release(wanted)
+    return profiles
+
+
+def _classes(docs: DataFrame, similarity: Similarity, tile_docs: int) -> DataFrame:
+    """Per distinct text: `first_doc`, `digest`, `n_shingles`, and the first two of its class's `keeper`."""
     nodes = _sketch(docs, similarity)
     members = _neighbourhoods(nodes, similarity)
-    candidates = materialize(nodes.join(broadcast_if_small(members.select("node")), "node", "left_semi"))
-    profiles = _profiles(docs, candidates)
+    profiles = _profiles(docs, nodes, members)
     components = Linker(profiles, similarity, tile_docs).components(members)
+    release(members, profiles)
 
-    labelled = candidates.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     precedence = F.struct(F.col("first_doc").isNull().alias("unnamed"), "first_doc", "digest")
     keepers = labelled.groupBy("component").agg(F.min(precedence).alias("keeper"))
-    classes = materialize(join_aggregate(labelled, keepers, ["component"]).select("digest", "keeper"))
-    release(members, candidates, profiles)
-    return nodes, classes
+    classes = join_aggregate(labelled, keepers, ["component"])
+    classes = materialize(classes.select("first_doc", "digest", "n_shingles", "keeper"))
+    release(nodes)
+    return classes
 
 
 def near_duplicate_classes(
@@ -99,13 +103,11 @@ def near_duplicate_classes(
     A text without words is a class of its own. A null id names a class only if the class has no other. Rows that share
     an id are judged by their own texts, and repeated rows get equal results. `tile_docs` changes only the cost.
     """
-    nodes, classes = _classes(docs, similarity, tile_docs)
-    smallest = F.coalesce("keeper.first_doc", "first_doc").alias("smallest")
-    by_text = nodes.join(classes, "digest", "left").select("digest", "n_shingles", smallest)
+    classes = _classes(docs, similarity, tile_docs)
     rows = docs.select(F.col("doc_id").cast("long"), _text_digest(docs).alias("digest"))
-    component = F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
+    component = F.when(F.col("n_shingles") > 0, F.col("keeper.first_doc")).otherwise(F.col("doc_id"))
     verdicts = component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    return join_aggregate(rows, by_text, ["digest"]).select("doc_id", "n_shingles", *verdicts)
+    return rows.join(classes, "digest").select("doc_id", "n_shingles", *verdicts)
 
 
 def drop_near_duplicates(
@@ -115,8 +117,7 @@ def drop_near_duplicates(
 
     It is a row with the smallest id, and among several such texts the one with the smallest digest.
     """
-    nodes, classes = _classes(docs, similarity, tile_docs)
-    beaten = classes.where("digest <> keeper.digest")
-    keepers = nodes.where("n_shingles > 0").join(beaten, "digest", "left_anti").select(_node_key())
+    classes = _classes(docs, similarity, tile_docs)
+    keepers = classes.where("n_shingles > 0 AND digest = keeper.digest").select(_node_key())
     wordless = docs.where(~F.coalesce(docs["text"].rlike(WORD), F.lit(False)))
     return _representatives(docs, keepers).select("row.*").union(wordless)
