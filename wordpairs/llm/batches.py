@@ -72,15 +72,15 @@ def portions(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
 
 
 def map_chunk_stream(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str, bulk: str = "text"
 ) -> DataFrame:
-    """Give each task's rows to `function`, in chunks of whole documents with about `CHUNK_BYTES` of `text`."""
+    """Give each task's rows to `function`, in chunks of whole rows with about `CHUNK_BYTES` in the column `bulk`."""
     ship_library(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = (
-            batch[first:end] for batch in batches for first, end in portions(byte_view(batch["text"])[1], CHUNK_BYTES)
+            batch[first:end] for batch in batches for first, end in portions(byte_view(batch[bulk])[1], CHUNK_BYTES)
         )
         for columns in function(chunks):
             yield from pa.table(columns, fields).to_batches()
@@ -88,9 +88,11 @@ def map_chunk_stream(
     return rows.mapInArrow(run, schema)
 
 
-def map_chunks(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_chunks(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, bulk: str = "text"
+) -> DataFrame:
     """Turn every chunk of documents into rows, independently of all others."""
-    return map_chunk_stream(rows, lambda chunks: map(function, chunks), schema)
+    return map_chunk_stream(rows, lambda chunks: map(function, chunks), schema, bulk)
 
 
 def map_groups(rows: DataFrame, key: list[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:

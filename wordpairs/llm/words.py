@@ -94,7 +94,17 @@ class Words:
         return ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - width + 1, 0))
 
 
-def _split(texts: pa.Array, in_word: bytes) -> Words:
+def mended(texts: pa.Array) -> pa.Array:
+    """The texts, with U+FFFD in place of any bytes that are no UTF-8."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()])
+    return texts
+
+
+def split_runs(texts: pa.Array, in_word: bytes) -> Words:
+    """The runs of the bytes for which the table `in_word` holds 1."""
     data, bounds = byte_view(texts)
     data = np.insert(data, bounds[1:], ord(" "))
     origins = bounds + np.arange(len(bounds))
@@ -104,13 +114,9 @@ def _split(texts: pa.Array, in_word: bytes) -> Words:
 
 def split_words(texts: pa.Array) -> Words:
     """The words of the texts, unchanged."""
-    return _split(texts, _IN_WORD)
+    return split_runs(texts, _IN_WORD)
 
 
 def split_terms(texts: pa.Array) -> Words:
     """The words of the texts in lower case, with ASCII punctuation taken for white space. Broken UTF-8 is mended."""
-    try:
-        lowered = pc.utf8_lower(texts)
-    except pa.ArrowInvalid:
-        lowered = pc.utf8_lower([text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()])
-    return _split(lowered, _IN_TERM)
+    return split_runs(pc.utf8_lower(mended(texts)), _IN_TERM)
