@@ -1,5 +1,6 @@
 """Every query on the test tables: against its SQL, a plain version or held-out labels."""
 
+import hashlib
 import zlib
 
 import numpy as np
@@ -7,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tests.comparing import assert_matches_sql, rows_of
+from tests.llm.test_byte_bpe import library
 from tests.llm.test_language_models import PlainPpm, approximately, plain_unigram_scores
 from tests.llm.test_tokens import ids_of
 from wordpairs.llm import expected_sql, queries
@@ -94,3 +96,22 @@ def test_quality_verdicts(spark, medium_tables):
     assert_matches_sql(result.drop_columns(["kept", "rule"]), expected_sql.BASE_QUALITY_COUNTS_SQL, medium_tables)
     judged = result.to_pandas().merge(table(medium_tables, "labels"))
     assert (judged.kept == (judged.quality == 1) & ~judged.base_failed).mean() >= 0.99
+
+
+def test_bpe_round_trip(spark, small_tables, documents):
+    expected = []
+    for doc_id, text in documents:
+        ids = library().encode_ordinary(text)
+        digests = (hashlib.sha256(own.encode()).hexdigest() for own in (" ".join(map(str, ids)), text))
+        expected.append((doc_id, len(ids), *digests))
+    assert rows_of(queries.bpe_round_trip(spark, small_tables)) == expected
+
+
+def test_filter_interactions(spark, medium_tables):
+    result = queries.filter_interactions(spark, medium_tables).toArrow()
+    assert_matches_sql(result, expected_sql.FILTER_INTERACTIONS_SQL, medium_tables)
+
+
+def test_phrase_collocations(spark, large_tables):
+    result = queries.phrase_collocations(spark, large_tables).toArrow()
+    assert_matches_sql(result, expected_sql.PHRASE_COLLOCATIONS_SQL, large_tables)

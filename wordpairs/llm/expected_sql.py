@@ -69,3 +69,74 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x
     n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM docs LEFT JOIN covered USING (doc_id)
 """
+
+FILTER_INTERACTIONS_SQL = f"""
+WITH RECURSIVE docs AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS whole, {_WORDS} AS words FROM documents
+),
+judged AS (
+    SELECT part, doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+        [letter FOR letter IN [
+            IF(len(words) < 100, 'A', NULL),
+            IF(100 * len(list_distinct(words)) < 80 * len(words), 'B', NULL),
+            IF(100 * len(regexp_extract_all(whole, '[A-Z]')) > 10 * length(whole), 'C', NULL),
+            IF(regexp_matches(whole, '[#$%&*|]'), 'D', NULL),
+            IF(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', NULL)
+        ] IF letter IS NOT NULL] AS failed
+    FROM docs
+),
+orders (letters) AS (
+    SELECT []::VARCHAR[]
+    UNION ALL SELECT letters || [letter] FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS filters (letter)
+    WHERE letter NOT IN letters
+),
+fates AS (
+    SELECT *, letters[step] IN failed AS fails, list_has_any(letters[: step - 1], failed) AS gone
+    FROM judged, orders, range(1, 6) AS steps (step) WHERE len(letters) = 5
+),
+counted AS (
+    SELECT part, array_to_string(letters, '') AS filter_order, step::INTEGER AS step, letters[step] AS filter,
+        count(*) FILTER (NOT gone AND NOT fails) AS kept, count(*) FILTER (fails AND NOT gone) AS removed,
+        count(*) FILTER (fails AND gone) AS redundant, count(*) FILTER (fails AND len(failed) = 1) AS unique_fails,
+        count(*) FILTER (fails AND NOT gone AND good) AS good_lost,
+        count(*) FILTER (fails AND NOT gone AND toxic) AS toxic_lost
+    FROM fates GROUP BY ALL
+)
+SELECT * EXCLUDE (filter), (sum(removed) OVER (PARTITION BY part, filter))::BIGINT AS shapley, filter FROM counted
+"""
+
+PHRASE_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(
+        unnest(regexp_split_to_array(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[.,;:!?\x0A-\x0D]')),
+        '[^\x20\x09]+') AS words
+    FROM documents
+),
+counts AS (
+    SELECT lang, run, count(*) AS f
+    FROM (
+        SELECT lang, unnest([words[start : start + size - 1] FOR start IN range(1, len(words) - size + 2)]) AS run
+        FROM pieces, range(1, 6) AS sizes (size)
+    ) GROUP BY ALL
+),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+candidates AS (SELECT lang, run, array_to_string(run, ' ') AS phrase, f AS a FROM counts WHERE len(run) > 1 AND f >= 100),
+free AS (
+    FROM candidates AS own WHERE NOT EXISTS (
+        FROM candidates AS longer
+        WHERE longer.lang = own.lang AND len(longer.run) > len(own.run) AND longer.a >= own.a
+            AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' ')
+    )
+),
+weakest AS (
+    SELECT cuts.lang, phrase, a, head.f AS l, tail.f AS r, n, (1000 * a::HUGEINT * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(run))) AS k FROM free) AS cuts
+    JOIN totals USING (lang)
+    JOIN counts AS head ON head.lang = cuts.lang AND head.run = cuts.run[:k]
+    JOIN counts AS tail ON tail.lang = cuts.lang AND tail.run = cuts.run[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM weakest QUALIFY rank <= 2000
+"""

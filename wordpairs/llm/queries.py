@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordpairs.llm.bottom_k import Similarity
+from wordpairs.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from wordpairs.llm.decontamination import as_completions, contamination_report, find_leaks
+from wordpairs.llm.filter_audit import STANDARD_FILTERS, audit_filters, standard_failures, with_label_flags
 from wordpairs.llm.near_dedup import near_duplicate_classes
 from wordpairs.llm.packing import cut_pieces, pack_pieces
+from wordpairs.llm.phrases import frequent_phrases, score_phrases, top_phrases
 from wordpairs.llm.ppm import ppm_scores
 from wordpairs.llm.quality import fit_quality_rules, judge_quality
 from wordpairs.llm.substring_dedup import remove_repeats
@@ -22,6 +25,7 @@ from wordpairs.sources.tables import Tables
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 CASED_TOKENIZER, FOLDED_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +95,26 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     verdicts = judge_quality(docs, fit_quality_rules(docs, Tables(spark, folder).read("labels")))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of BPE tokens, with digests of its ids and of the bytes that they decode to."""
+    vocabulary = read_ranks(tokenizer_file(RANK_FILE))
+    return decode_ids(encode_texts(_documents(spark, folder), vocabulary), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each language under every order, and the good and toxic texts in that."""
+    failures = with_label_flags(standard_failures(_documents(spark, folder)), Tables(spark, folder).read("labels"))
+    return audit_filters(failures, STANDARD_FILTERS, {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words among those that occur 100 times."""
+    best = top_phrases(score_phrases(frequent_phrases(_documents(spark, folder))))
+    return best.selectExpr("lang", "rank", "phrase", "count AS a", "head_count AS l", "tail_count AS r", "n", "score")
