@@ -58,7 +58,8 @@ def test_dense_and_sparse_tiles_count_every_pair(tile_bits):
 @pytest.mark.parametrize(("max_broadcast_rows", "inside_percent"), [(10**6, 100), (20, 80), (0, 100)])
 def test_phrases_equal_a_plain_count_however_little_is_broadcast(frame, max_broadcast_rows, inside_percent):
     draw, long_word = random.Random(1), "x" * 100
-    sayings = ["New York", "new\tYORK city", "as far as I can tell", "ha ha ha ha", f"{long_word} É\x01 é\x85z", "a\x00 b"]
+    sayings = ["New York", "new\tYORK city", "as far as I can tell", "ha ha ha ha", "a\x00 b"]
+    sayings += [f"{long_word} É\x01 é\x85z"]
     marks = [" ", " ", " ", "  ", ". ", ",", "\n", "\x0b", "?!"]
 
     def text(seed: int) -> str:
@@ -80,7 +81,8 @@ def test_odd_rows_each_count(odd_docs):
 
 def test_scores_are_exact_beyond_64_bits_and_the_first_weakest_cut_counts(frame):
     count, n = 10**13, 10**15
-    rows = [("en", "a b", count, n, [10 * count + 1], [10 * count - 1], 0), ("en", "c d", count, n, [n], [count + 1], 0)]
+    rows = [("en", "a b", count, n, [10 * count + 1], [10 * count - 1], 0)]
+    rows += [("en", "c d", count, n, [n], [count + 1], 0)]
     rows += [("en", "e f g", 100, 10**6, [30_000, 30_001], [30_000, 30_000], 99)]
     scored = score_phrases(frame(PHRASES, rows))
     assert rows_of(scored, "phrase", "score", "cut") == [("a b", 1000, 1), ("c d", 999, 1), ("e f g", 111, 1)]

@@ -121,7 +121,9 @@ counts AS (
     ) GROUP BY ALL
 ),
 totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
-candidates AS (SELECT lang, run, array_to_string(run, ' ') AS phrase, f AS a FROM counts WHERE len(run) > 1 AND f >= 100),
+candidates AS (
+    SELECT lang, run, array_to_string(run, ' ') AS phrase, f AS a FROM counts WHERE len(run) > 1 AND f >= 100
+),
 free AS (
     FROM candidates AS own WHERE NOT EXISTS (
         FROM candidates AS longer
@@ -130,13 +132,15 @@ free AS (
     )
 ),
 weakest AS (
-    SELECT cuts.lang, phrase, a, head.f AS l, tail.f AS r, n, (1000 * a::HUGEINT * n // (l::HUGEINT * r))::BIGINT AS score
+    SELECT cuts.lang, phrase, a, head.f AS l, tail.f AS r, n,
+        (1000 * a::HUGEINT * n // (l::HUGEINT * r))::BIGINT AS score
     FROM (SELECT *, unnest(range(1, len(run))) AS k FROM free) AS cuts
     JOIN totals USING (lang)
     JOIN counts AS head ON head.lang = cuts.lang AND head.run = cuts.run[:k]
     JOIN counts AS tail ON tail.lang = cuts.lang AND tail.run = cuts.run[k + 1:]
     QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, k) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
 FROM weakest QUALIFY rank <= 2000
 """

@@ -13,7 +13,7 @@ _CELLS_PER_OCCURRENCE = 4
 
 
 def count_pairs(left: np.ndarray, right: np.ndarray, tile_bits: int = TILE_BITS) -> dict[str, np.ndarray]:
-    """Each distinct pair of 64-bit ids as `left` and `right`, with its `count`. Ids lie below `2 ** (31 + tile_bits)`."""
+    """Each distinct pair as `left` and `right`, with its `count`. Ids lie below `2 ** (31 + tile_bits)`."""
     cell_bits, in_tile = 2 * tile_bits, (1 << tile_bits) - 1
     coded = pa.array(left >> tile_bits << 32 | right >> tile_bits).dictionary_encode()
     corners, tiles = coded.dictionary.to_numpy(), coded.indices.to_numpy()
