@@ -1,14 +1,86 @@
-"""Retrieval against exhaustive scoring, and leaks that the test plants."""
+"""Retrieval against exhaustive scoring, and whole searches against a plain version. All items are made up."""
+
+import math
+import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.comparing import close_to, rows_of
 from tests.llm.texts import DOCS, ODD_ROWS, edited, prose
 from wordpairs.llm import bm25
-from wordpairs.llm.decontamination import as_completions, contamination_report, drop_contaminated, find_leaks
+from wordpairs.llm.decontamination import (
+    DEFAULT_TEST,
+    _searchers,
+    as_completions,
+    contamination_report,
+    drop_contaminated,
+    find_leaks,
+)
+from wordpairs.llm.overlap import ANSWER, FULL, KINDS, QUESTION, LeakTest
 
 ITEMS = "item_id bigint, question string, answer string"
+UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
+
+
+def plain_words(text: str | None) -> list[str]:
+    return regex.findall(rf"(?V1)[{UNSPACED}]|[[\p{{L}}\p{{M}}\p{{N}}]--[{UNSPACED}]]+", (text or "").lower())
+
+
+def runs_of(words: list, width: int) -> list[tuple]:
+    return list(zip(*(words[skip:] for skip in range(width)), strict=False))
+
+
+def plain_overlap(part: list, span: list, run_words: int) -> float:
+    width = min(run_words, len(part))
+    present = set(runs_of(span, width))
+    covered = {at + step for at, run in enumerate(runs_of(part, width)) if run in present for step in range(width)}
+    return len(covered) / max(len(part), 1)
+
+
+def plain_verdict(question: list, answer: list, passage: list, test: LeakTest = DEFAULT_TEST) -> tuple | None:
+    size, verdicts = test.stretch * (len(question) + len(answer)) + test.slack_words, []
+    for start in range(max(len(passage) - size, 0) + 1):
+        asked, answered = (plain_overlap(part, passage[start:][:size], test.run_words) for part in (question, answer))
+        is_full = min(asked, answered) >= 0.5 if question and answer else max(asked, answered) >= 0.8
+        tests = answered >= 0.8, asked >= 0.8, is_full
+        verdicts += [(kind, asked, answered) for kind, holds in enumerate(tests) if holds]
+    return max(verdicts, default=None)
+
+
+def plain_leaks(rows, items) -> list[tuple]:
+    """Score every passage against every item, and verify every span of those that reach the threshold."""
+    parts = [(item_id, plain_words(question), plain_words(answer)) for item_id, question, answer in items]
+    counts = [Counter(runs_of(question + answer, 1) + runs_of(question + answer, 2)) for _, question, answer in parts]
+    holders, mean_length = Counter(term for own in counts for term in own), np.mean([own.total() for own in counts])
+    shelves: dict[int, list] = {}
+    for (item_id, question, answer), own in zip(parts, counts, strict=True):
+        damping = 1.2 * (0.25 + 0.75 * own.total() / mean_length)
+        rarity = {term: math.log(1 + (len(items) - holders[term] + 0.5) / (holders[term] + 0.5)) for term in own}
+        weights = {term: rarity[term] * count * 2.2 / (count + damping) for term, count in own.items()}
+        stride = next(size for size in (128, 512, 2048, 8192) if size >= 2 * len(question + answer) + 8)
+        shelves.setdefault(stride, []).append((item_id, question, answer, weights, sum(weights.values())))
+    best = {}
+    for doc_id, text in rows:
+        words = plain_words(text)
+        for stride, shelf in shelves.items():
+            for start in range(0, max(len(words) - stride, 1), stride):
+                passage = words[start : start + 2 * stride]
+                terms = {*runs_of(passage, 1), *runs_of(passage, 2)}
+                for item_id, question, answer, weights, own_score in shelf:
+                    score = sum(weights[term] for term in terms.intersection(weights)) / own_score
+                    if score >= 0.5 - 1e-9 and (verdict := plain_verdict(question, answer, passage)):
+                        best[doc_id, item_id] = max(best.get((doc_id, item_id), ()), (*verdict, score))
+    return sorted((*key, KINDS[kind], *evidence) for key, (kind, *evidence) in best.items())
+
+
+def found_in(leaks) -> list[tuple]:
+    return rows_of(leaks, "key.doc_id", "item_id", "kind", "question_overlap", "answer_overlap", "score")
 
 
 @pytest.mark.parametrize("block_items", [1, 4, 64])
@@ -19,26 +91,68 @@ def test_block_max_wand_finds_exactly_the_items_above_the_threshold(monkeypatch,
     weights = draw.random((60, 150)) * (draw.random((60, 150)) < 1 / np.sqrt(np.arange(2, 62))[:, None])
     asks = draw.random((80, 60)) < draw.random((80, 1)) ** 2
     terms, items = np.nonzero(weights)
-    index = bm25.BlockMaxIndex(terms, items, weights[terms, items], block_items)
-    queries, asked = np.nonzero(asks)
-    scores = asks @ weights
+    index = bm25.BlockMaxIndex(terms, items, weights[terms, items], draw.random(len(terms)), threshold, block_items)
+    bounds, scores = 2 * np.append(0, asks.sum(axis=1).cumsum()), asks @ weights
     expected = [(int(query), int(item), scores[query, item]) for query, item in np.argwhere(scores >= threshold)]
-    found = index.search(np.repeat(queries, 2), index.term_numbers(np.repeat(asked, 2)), threshold)
+    found = index.search(np.repeat(np.nonzero(asks)[1], 2), bounds[:-1], bounds[1:])
     assert expected and sorted(found) == close_to(expected)
 
 
-def test_weights_follow_the_bm25_formula():
-    weight = bm25.bm25_weights(np.array([2]), np.array([1]), np.array([20]), n_items=10, mean_length=10)
-    assert weight[0] == pytest.approx(np.log(1 + 9.5 / 1.5) * 2 * 2.2 / (2 + 1.2 * 1.75))
+def test_a_passage_reads_few_entries_however_many_items_share_its_common_words(frame):
+    texts = [prose(-1 - at, 1000, 100_000) for at in range(100)]
+    chunk, entries_per_word = pa.record_batch({"key": range(100), "text": texts}), []
+    for n_items in (2000, 20_000):
+        items = frame(ITEMS, [(at, prose(1000 + at, 15 + at % 40, 100_000), None) for at in range(n_items)])
+        (searcher,) = _searchers(items, DEFAULT_TEST, 10**7)
+        assert searcher.leaks(chunk)["item_id"] == []
+        entries_per_word.append(sum(shelf.index.entries_read for shelf in searcher.shelves) / 100_000)
+    # The list of the commonest word alone would make 4 and 40 entries a word.
+    assert entries_per_word[0] < 0.5 and entries_per_word[1] < 2
+
+
+WORD_LISTS = st.lists(st.integers(1, 3), max_size=7)
+
+
+@settings(deadline=None, max_examples=300)
+@given(WORD_LISTS, WORD_LISTS, st.lists(st.integers(1, 4), max_size=40), st.integers(1, 4), st.integers(0, 2))
+def test_verification_equals_trying_every_span(question, answer, passage, run_words, slack_words):
+    test = LeakTest(run_words=run_words, stretch=1, slack_words=slack_words)
+    verdict = test.verify(*(np.array(words, np.uint64) for words in (question, answer, passage)))
+    assert verdict == plain_verdict(question, answer, passage, test)
+
 
+def test_a_long_repetitive_item_is_verified_without_comparing_all_places():
+    laughter = np.ones(200_000, np.uint64)
+    assert DEFAULT_TEST.verify(laughter[:50_000], laughter[:9] + 1, laughter) == (KINDS.index(QUESTION), 1, 0)
 
-@pytest.mark.parametrize("max_index_words", [10**6, 500])
-def test_planted_leaks_are_found_and_look_alikes_are_not(frame, max_index_words):
+
+@pytest.mark.parametrize("max_index_terms", [10**6, 4000])
+def test_the_search_equals_a_plain_version_for_items_of_every_size(frame, max_index_terms):
+    draw = random.Random(1)
+    sizes = [1, 2, 3, 5, 9, 20, 30, 45, 48, 49, 100, 250, 2400]
+    items = [(at, prose(1000 + at, size), prose(2000 + at, size // 4)) for at, size in enumerate(sizes)]
+    items += [(20, "日本で一番高い山は何ですか。", "富士山です。"), (21, "Name it!", prose(3000, 40)), (22, None, "ภาษาไทย")]
+    rows = []
+    for _, question, answer in items:
+        question, whole = question or "", f"{question or ''} {answer}"
+        scraps = [" ".join(whole.split()[at : at + 6]) for at in range(0, len(whole.split()), 6)]
+        plants = [whole, question, answer, *(edited(whole, at, len(whole.split()) // at) for at in (4, 6, 12))]
+        plants += [f" {prose(gap, gap)} ".join(scraps) for gap in (4, 9, 20) if len(scraps) < 100]
+        rows += [f"{prose(draw.random(), draw.randrange(300))} {plant} {prose(draw.random(), 30)}" for plant in plants]
+    rows = list(enumerate([*rows, "「クイズ」日本で一番高い山は何ですか？答えは富士山です！"]))
+    expected = plain_leaks(rows, items)
+    assert {row[1] for row in expected} == {item[0] for item in items} and {row[2] for row in expected} == {*KINDS}
+    assert (rows[-1][0], 20, FULL) in [row[:3] for row in expected]
+    leaks = find_leaks(frame(DOCS, rows), frame(ITEMS, items), max_index_terms=max_index_terms)
+    assert found_in(leaks) == close_to(expected)
+
+
+def test_planted_leaks_are_found_and_look_alikes_are_not(frame):
     items = [(at, prose(1000 + at, 30), prose(2000 + at, 10)) for at in range(30)]
     question, answer = items[0][1:]
     plants = {
         "verbatim": f"{question} {answer}",
-        "restyled": f"{question.upper().replace(' ', ', ')}?\nAnswer: {answer}.",
+        "restyled": f"“{question.upper().replace(' ', ', ')}?”\nAnswer: {answer}.",
         "edited": f"{edited(question, 1, 2)} {answer}",
         "question": question,
         "answer": answer,
@@ -50,12 +164,28 @@ def test_planted_leaks_are_found_and_look_alikes_are_not(frame, max_index_words)
     rows += [(300, " ".join(f"{item[1]} {item[2]}" for item in items))]
     rows += [(400 + at, prose(at, 900)) for at in range(50)]
     docs = frame(DOCS, rows)
-    leaks = find_leaks(docs, frame(ITEMS, items), max_index_words=max_index_words)
+    leaks = find_leaks(docs, frame(ITEMS, items))
+
+    expected = [(at, [0]) for at in range(3)] + [(100 + at, [7]) for at in range(180)] + [(300, [*range(30)])]
+    report = contamination_report(docs, leaks)
+    assert rows_of(report.where("contaminated"), "doc_id", "item_ids") == expected
+    assert found_in(leaks)[0] == (0, 0, FULL, 1, 1, pytest.approx(1))
+
+    assert rows_of(report.where("size(question_only_ids) > 0").drop("score")) == [(3, False, [], [0], [], 1, 0)]
+    stricter = contamination_report(docs, leaks, [FULL, QUESTION]).where("contaminated")
+    assert rows_of(stricter, "doc_id", "item_ids") == sorted([*expected, (3, [0])])
+    assert rows_of(drop_contaminated(docs, leaks).subtract(drop_contaminated(docs, leaks, KINDS))) == [rows[3]]
+
 
-    expected = [(at, [0]) for at in range(4)] + [(100 + at, [7]) for at in range(180)] + [(300, [*range(30)])]
-    assert rows_of(contamination_report(docs, leaks).where("contaminated"), "doc_id", "item_ids") == expected
-    evidence = rows_of(leaks, "key.doc_id", "score", "question_overlap", "answer_overlap")
-    assert evidence[0] == (0, pytest.approx(1), 1, 1) and evidence[3][2:] == (1, 0)
+def test_a_long_item_does_not_make_the_scattered_scraps_of_another_a_leak(frame):
+    item, long_item = (1, prose(1, 30), prose(2, 10)), (2, prose(3, 3000), prose(4, 5))
+    words = f"{item[1]} {item[2]}".split()
+    scraps = [" ".join(words[at : at + 4]) for at in range(0, 40, 4)]
+    docs = frame(DOCS, [(gap, f" {'filler ' * gap}".join(scraps)) for gap in (1, 20, 300)])
+    for items in ([item], [item, long_item]):
+        # With gaps of 20 words a span holds four scraps, which can make up the answer but not the question.
+        leaks = find_leaks(docs, frame(ITEMS, items))
+        assert rows_of(leaks, "key.doc_id", "item_id", "kind") == [(1, 1, FULL), (20, 1, ANSWER)]
 
 
 def test_odd_rows_and_odd_items(frame, odd_docs):
@@ -64,8 +194,9 @@ def test_odd_rows_and_odd_items(frame, odd_docs):
     report, clean = contamination_report(odd_docs, leaks), drop_contaminated(odd_docs, leaks)
     assert report.count() == len(ODD_ROWS)
     found = rows_of(report.where("contaminated"), "doc_id", "item_ids", "answer_overlap")
-    assert found == [(10, [1], 1)] * 2 + [(None, [], 1)] * 2
-    assert rows_of(clean) == [row for row in rows_of(odd_docs) if row[1] not in (prose(10, 60), prose(12, 60))]
+    assert found == [(4, [4], 0), (5, [4], 0)] + [(10, [1], 1)] * 2 + [(None, [], 1)] * 2
+    leaking = prose(10, 60), prose(12, 60), "One", "one"
+    assert rows_of(clean) == [row for row in rows_of(odd_docs) if row[1] not in leaking]
 
 
 def test_without_items_or_documents_nothing_leaks(frame, odd_docs, no_docs):

@@ -1,7 +1,13 @@
 """A BM25 inverted index that finds all items above a threshold, by block-max WAND (Ding and Suel, 2011).
 
 Blocks are fixed ranges of item numbers, so the bounds of all of a query's terms line up and one sum rules out a block
-for good (Dimopoulos et al., 2013). WAND then pivots through the blocks that are left, with their maxima as bounds.
+for good (Dimopoulos et al., 2013). The threshold is known in advance, which lets the first pivot be taken when the
+index is built: an item's commonest terms cannot reach the threshold by themselves, so only its other terms lead to it.
+
+1. A query reads just the leading postings of its terms. The long lists of common terms have hardly any.
+2. A block stays live if their maxima could make up what its items' other terms fall short by.
+3. The cursors of all the query's lists skip to the live blocks, and WAND pivots through each, with the block's maxima.
+
 A batch of queries moves in step, which keeps the loops in NumPy.
 """
 
@@ -15,7 +21,9 @@ from wordpairs.llm.batches import bounds_of, owners, portions, ranges
 # BM25's usual saturation of term frequency and weight of length.
 K1, B = 1.2, 0.75
 
-_BATCH_ENTRIES = 1 << 17
+# An item's common terms may hold this share of the threshold. The rest keeps one chance hit from opening its block.
+_TRAILING_SHARE = 0.8
+_BATCH_ENTRIES = 1 << 18
 _ROUNDING = 1e-9
 
 Hit = tuple[int, int, float]
@@ -25,79 +33,125 @@ def _run_starts(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(keys, prepend=-1))
 
 
-class BlockMaxIndex:
-    """Postings of (term, item, weight). An item's score is the sum of its weights over a query's distinct terms.
-
-    An entry is the part of one term's list that lies in one block.
-    """
+class _Lists:
+    """The postings of every term, by rising item. An entry is the part of one term's list that lies in one block."""
 
-    def __init__(self, terms: np.ndarray, items: np.ndarray, weights: np.ndarray, block_items: int = 4) -> None:
-        vocabulary, terms = np.unique(terms, return_inverse=True)
-        order = np.lexsort((items, terms))
-        terms, self._items, self._weights = terms[order], items[order], weights[order]
+    def __init__(self, terms: np.ndarray, items: np.ndarray, weights: np.ndarray, block_items: int) -> None:
+        vocabulary, lists = np.unique(terms, return_inverse=True)
         self._vocabulary = pd.Index(vocabulary)
-        self._block_items, self._n_blocks = block_items, int(items.max()) // block_items + 1
+        # Most terms of a query are in no list, and this table of their low bits says so at little cost.
+        self._may_hold = np.zeros(8 << len(vocabulary).bit_length(), bool)
+        self._may_hold[vocabulary & len(self._may_hold) - 1] = True
+
+        order = np.lexsort((items, lists))
+        self.items, self.weights = items[order].astype(np.int32), weights[order]
+        keys = lists[order] << 32 | self.items // block_items
+        firsts = _run_starts(keys)
+        self.entry_keys, self.entry_postings = keys[firsts], np.append(firsts, len(keys)).astype(np.int32)
+        self.entry_maxima = np.maximum.reduceat(self.weights, firsts)
+        self.list_entries = np.searchsorted(self.entry_keys, np.arange(len(vocabulary) + 1) << 32)
+
+    def asked_by(self, terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the distinct lists of every query `terms[start:end]`, and the queries' bounds among them."""
+        places = np.flatnonzero(self._may_hold.take(terms & len(self._may_hold) - 1))
+        lists = self._vocabulary.get_indexer(terms[places])
+        places, lists = places[lists >= 0], lists[lists >= 0]
+        firsts = np.searchsorted(places, starts)
+        sizes = np.searchsorted(places, ends) - firsts
+        pairs = np.sort(np.repeat(np.arange(len(starts)) << 32, sizes) | lists[ranges(firsts, sizes)])
+        pairs = pairs[_run_starts(pairs)]
+        return pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(len(starts) + 1) << 32)
+
 
-        firsts = _run_starts(terms * self._n_blocks + self._items // block_items)
-        self._entry_postings = np.append(firsts, len(terms))
-        self._entry_blocks = self._items[firsts] // block_items
-        self._entry_maxima = np.maximum.reduceat(self._weights, firsts)
-        self._term_entries = np.searchsorted(terms[firsts], np.arange(len(vocabulary) + 1))
+class BlockMaxIndex:
+    """Postings of (term, item, weight). An item's score is the sum of its weights over a query's distinct terms.
 
-    def term_numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """The index's number for each term, or -1."""
-        return self._vocabulary.get_indexer(hashes)
+    Terms are 64-bit integers and the threshold is positive. `commonness` says of each posting how likely a query is to
+    have its term, which changes only the cost. `entries_read` counts the entries that searches have read or sought.
+    """
 
-    def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[Hit]:
-        """Every (query, item, score) that reaches a positive threshold, for queries given as (query, term) pairs."""
-        pairs = np.sort(queries << 32 | terms)
-        pairs = pairs[_run_starts(pairs)]
-        queries, terms = pairs >> 32, pairs & 0xFFFFFFFF
-        query_bounds = np.append(_run_starts(queries), len(queries))
-        first_entries = self._term_entries[terms]
-        n_entries = self._term_entries[terms + 1] - first_entries
-        entry_bounds = bounds_of(n_entries)[query_bounds]
-
-        live = []
-        for first, end in portions(entry_bounds + np.arange(len(entry_bounds)) * self._n_blocks, _BATCH_ENTRIES):
-            own = slice(query_bounds[first], query_bounds[end])
-            entries = ranges(first_entries[own], n_entries[own])
-            cells = np.repeat(np.arange(end - first) * self._n_blocks, np.diff(entry_bounds[first : end + 1]))
-            cells += self._entry_blocks.take(entries)
-            is_live = (np.bincount(cells, self._entry_maxima.take(entries)) >= threshold - _ROUNDING).take(cells)
-            live.append((cells[is_live] + first * self._n_blocks, entries[is_live]))
-            if end == len(query_bounds) - 1 or sum(len(found) for found, _ in live) > _BATCH_ENTRIES:
-                for cell, item, score in self._wand(*map(np.concatenate, zip(*live, strict=True)), threshold):
-                    yield int(queries[query_bounds[cell // self._n_blocks]]), item, score
-                live = []
-
-    def _wand(self, cells: np.ndarray, entries: np.ndarray, threshold: float) -> Iterator[Hit]:
-        """Run WAND in every cell, a query's visit to a block, with a cursor for each of its entries."""
-        cursors = self._entry_postings[entries]
-        while len(cells):
-            order = np.argsort(cells * self._block_items + self._items[cursors] % self._block_items)
-            cells, entries, cursors = cells[order], entries[order], cursors[order]
-            bounds = np.append(_run_starts(cells), len(cells))
-            visits = owners(bounds)
+    def __init__(
+        self,
+        terms: np.ndarray,
+        items: np.ndarray,
+        weights: np.ndarray,
+        commonness: np.ndarray,
+        threshold: float,
+        block_items: int = 4,
+    ) -> None:
+        order = np.lexsort((terms, -commonness, items))
+        terms, items, weights = terms[order], items[order], weights[order]
+        running = np.append(0, np.cumsum(weights))
+        trails = running[1:] - running[np.searchsorted(items, items)] <= _TRAILING_SHARE * threshold
+        trailing_weights = np.bincount(items, weights * trails)
+        self._shortfalls = threshold - np.maximum.reduceat(trailing_weights, np.arange(0, items[-1] + 1, block_items))
+        self._all = _Lists(terms, items, weights, block_items)
+        self._leading = _Lists(terms[~trails], items[~trails], weights[~trails], block_items)
+        self._threshold, self._block_items = threshold - _ROUNDING, block_items
+        self.entries_read = 0
+
+    def search(self, terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[Hit]:
+        """Every (query, item, score) that reaches the threshold. Query `q` has `terms[starts[q]:ends[q]]`."""
+        for queries, blocks in self._live_blocks(terms, starts, ends):
+            visitors, visitor_of = np.unique(queries, return_inverse=True)
+            sizes = ends[visitors] - starts[visitors]
+            bounds = bounds_of(sizes)
+            lists, bounds = self._all.asked_by(terms[ranges(starts[visitors], sizes)], bounds[:-1], bounds[1:])
+            n_cursors = np.diff(bounds)[visitor_of]
+            for first, end in portions(bounds_of(n_cursors), _BATCH_ENTRIES):
+                visits = np.repeat(np.arange(first, end), n_cursors[first:end])
+                sought = lists[ranges(bounds[visitor_of[first:end]], n_cursors[first:end])] << 32 | blocks[visits]
+                entries = self._all.entry_keys.searchsorted(sought)
+                is_there = self._all.entry_keys.take(entries, mode="clip") == sought
+                self.entries_read += len(sought)
+                for visit, item, score in self._wand(visits[is_there], entries[is_there]):
+                    yield int(queries[visit]), item, score
+
+    def _live_blocks(self, terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of queries and, beside each, a block in which it may have a hit."""
+        leading = self._leading
+        lists, bounds = leading.asked_by(terms, starts, ends)
+        first_entries = leading.list_entries[lists]
+        n_entries = leading.list_entries[lists + 1] - first_entries
+        entry_bounds = bounds_of(n_entries)[bounds]
+        for first, end in portions(entry_bounds, _BATCH_ENTRIES):
+            entries = ranges(first_entries[bounds[first] : bounds[end]], n_entries[bounds[first] : bounds[end]])
+            queries = first + owners(entry_bounds[first : end + 1])
+            visit_of, visits = pd.factorize(queries << 32 | leading.entry_keys[entries] & 0xFFFFFFFF)
+            reach = np.bincount(visit_of, leading.entry_maxima[entries])
+            live = visits[reach >= self._shortfalls[visits & 0xFFFFFFFF] - 2 * _ROUNDING]
+            self.entries_read += len(entries)
+            if len(live):
+                yield live >> 32, live & 0xFFFFFFFF
+
+    def _wand(self, visits: np.ndarray, entries: np.ndarray) -> Iterator[Hit]:
+        """Run WAND for every visit of a query to a block, with a cursor for each of its entries there."""
+        items, postings = self._all.items, self._all.entry_postings
+        cursors = postings[entries]
+        while len(visits):
+            order = np.argsort(visits * self._block_items + items[cursors] % self._block_items)
+            visits, entries, cursors = visits[order], entries[order], cursors[order]
+            bounds = np.append(_run_starts(visits), len(visits))
+            owner = owners(bounds)
 
             # The pivot is the first item at which the maxima of the cursors up to it reach the threshold.
-            reach = np.append(0, np.cumsum(self._entry_maxima[entries]))
-            places = np.maximum(np.searchsorted(reach, reach[bounds[:-1]] + threshold - _ROUNDING) - 1, bounds[:-1])
-            pivots = np.where(places < bounds[1:], self._items[cursors.take(places, mode="clip")], -1)
+            reach = np.append(0, np.cumsum(self._all.entry_maxima[entries]))
+            places = np.maximum(reach.searchsorted(reach[bounds[:-1]] + self._threshold - _ROUNDING) - 1, bounds[:-1])
+            pivots = np.where(places < bounds[1:], items[cursors.take(places, mode="clip")], -1)
 
-            ends, scores = self._entry_postings[entries + 1], np.zeros(len(pivots))
-            moving = np.flatnonzero(self._items[cursors] <= pivots[visits])
+            ends, scores = postings[entries + 1], np.zeros(len(pivots))
+            moving = np.flatnonzero(items[cursors] <= pivots[owner])
             while len(moving):
-                scoring = moving[self._items[cursors[moving]] == pivots[visits[moving]]]
-                scores += np.bincount(visits[scoring], self._weights[cursors[scoring]], len(scores))
+                scoring = moving[items[cursors[moving]] == pivots[owner[moving]]]
+                scores += np.bincount(owner[scoring], self._all.weights[cursors[scoring]], len(scores))
                 cursors[moving] += 1
                 moving = moving[cursors[moving] < ends[moving]]
-                moving = moving[self._items[cursors[moving]] <= pivots[visits[moving]]]
-            found = np.flatnonzero(scores >= threshold)
-            yield from zip(cells[bounds[found]].tolist(), pivots[found].tolist(), scores[found].tolist(), strict=True)
+                moving = moving[items[cursors[moving]] <= pivots[owner[moving]]]
+            found = np.flatnonzero(scores >= self._threshold)
+            yield from zip(visits[bounds[found]].tolist(), pivots[found].tolist(), scores[found].tolist(), strict=True)
 
-            goes_on = (pivots[visits] >= 0) & (cursors < ends)
-            cells, entries, cursors = cells[goes_on], entries[goes_on], cursors[goes_on]
+            goes_on = (pivots[owner] >= 0) & (cursors < ends)
+            visits, entries, cursors = visits[goes_on], entries[goes_on], cursors[goes_on]
 
 
 def bm25_weights(

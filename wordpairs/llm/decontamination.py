@@ -1,48 +1,37 @@
 """Finds test items in training documents: BM25 retrieval for every passage, then a check of the wording.
 
-Words are compared in lower case and without ASCII punctuation. An item's BM25 score is divided by the score of its
-own text, so that one threshold suits short and long items. Passages overlap by the longest item, so no leak is
-split between two. The index goes to the documents, which are never shuffled.
+Words are compared in lower case and without punctuation. In scripts that are written without spaces, every character
+is a word. The terms of the index are the words and the pairs of adjacent words. An item's BM25 score is divided by the
+score of its own text, so that one threshold suits short and long items.
+
+Items of like length share an index, and documents are cut into passages of a fitting size for each index. Passages
+overlap by half, so no leak is split between two. The indexes go to the documents, which are never shuffled.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordpairs.llm.batches import ROW_KEY_TYPE, Columns, map_chunks, owners, ranges, row_key, texts_of
+from wordpairs.llm.batches import ROW_KEY_TYPE, Columns, bounds_of, map_chunks, owners, ranges, row_key, texts_of
 from wordpairs.llm.bm25 import BlockMaxIndex, bm25_weights
-from wordpairs.llm.words import split_terms, window_hashes, words_in
+from wordpairs.llm.overlap import ANSWER, FULL, KINDS, QUESTION, LeakTest
+from wordpairs.llm.words import Words, mended, split_terms, window_hashes, words_in
 from wordpairs.operators.joins import broadcast_if_small
 from wordpairs.sources.scratch import materialize
 
-_EVIDENCE = ["question_overlap", "answer_overlap", "score"]
-_LEAK_SCHEMA = f"key {ROW_KEY_TYPE}, item_id bigint, score double, question_overlap double, answer_overlap double"
-
-
-@dataclass(frozen=True)
-class LeakTest:
-    """When a passage gives an item away.
-
-    It must reach `min_score` of the item's own BM25 score. An overlap is the share of the question's or the answer's
-    words that lie in runs of `run_words` which the passage has too. Both must reach `min_overlap`, or the longer part
-    must reach `min_lone_overlap`. An item shorter than a run is no evidence and never matches.
-    """
-
-    min_score: float = 0.5
-    run_words: int = 4
-    min_overlap: float = 0.5
-    min_lone_overlap: float = 0.8
-    passage_words: int = 128
-
-
 DEFAULT_TEST = LeakTest()
 
+_EVIDENCE = ["question_overlap", "answer_overlap", "score"]
+_LEAK_SCHEMA = f"key {ROW_KEY_TYPE}, item_id bigint, kind string, {' double, '.join(_EVIDENCE)} double"
+_SHORTEST_STRIDE, _STRIDE_FACTOR = 128, 4
+# A character of a script without spaces, or else any beyond ASCII that is no letter, accent or number.
+_STANDS_APART = r"[^\x00-\x7F\pL\pM\pN]|([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
 
 def as_completions(benchmark: DataFrame) -> DataFrame:
     """Make items of passages (`item_id`, `text`): the last quarter of the words answers the rest."""
@@ -52,123 +41,148 @@ def as_completions(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", *(F.concat_ws(" ", part).alias(name) for name, part in parts.items()))
 
 
-class _Searcher:
-    """The index of some items, with what is needed to verify a hit."""
+def _split(texts: pa.Array) -> Words:
+    return split_terms(pc.replace_substring_regex(mended(texts), _STANDS_APART, r" \1 "))
 
-    def __init__(self, items: pa.Table, holders: pa.Table, totals: dict, test: LeakTest) -> None:
-        # Items of like length have like weights, which keeps a block's maxima tight.
-        items = items.take(pc.sort_indices(pc.list_value_length(items["terms"])))
+
+def _terms(words: Words) -> np.ndarray:
+    """Word `i` at the place `2 * i`, followed by the pair that it opens. A run of `n` words has `2 * n - 1` terms."""
+    hashes = words.hashes()
+    terms = np.zeros(2 * len(hashes), np.uint64)
+    terms[::2], terms[1:-1:2] = hashes, window_hashes(hashes, 2)
+    return terms.view(np.int64)
+
+
+class _Shelf:
+    """The index of the items whose spans fit in `stride` words, with what is needed to verify a hit."""
+
+    def __init__(self, items: pa.Table, stride: int, holders: pa.Table, totals: dict, test: LeakTest) -> None:
         terms = items["terms"].combine_chunks()
-        self._words, self._bounds = terms.flatten().to_numpy().view(np.uint64), terms.offsets.to_numpy()
+        self._terms, self._bounds = terms.flatten().to_numpy(), bounds_of(pc.list_value_length(terms).to_numpy())
         self._item_ids, self._asked = items["item_id"].to_pylist(), items["asked"].to_numpy()
-        self._test, self._overlap = test, totals["longest"] - 1
+        self._stride, self._test = stride, test
 
-        occurrences = pa.table({"item": owners(self._bounds), "term": terms.flatten()})
-        postings = occurrences.group_by(["item", "term"]).aggregate([([], "count_all")]).join(holders, "term")
-        item, term, count, held = (postings[name].to_numpy() for name in ("item", "term", "count_all", "count"))
+        item = owners(self._bounds)
+        is_word = (np.arange(len(item)) - self._bounds[item]) % 2 == 0
+        uses = pa.table({"item": item, "term": self._terms, "is_word": is_word})
+        postings = uses.group_by(uses.column_names).aggregate([([], "count_all")]).join(holders, "term")
+        item, term, is_word, count, held = (column.to_numpy() for column in postings.columns)
         weights = bm25_weights(count, held, np.diff(self._bounds)[item], totals["items"], totals["mean_length"])
-        self._index = BlockMaxIndex(term.view(np.uint64), item, weights / np.bincount(item, weights)[item])
+        weights /= np.bincount(item, weights)[item]
+        # A word is commoner in other texts than a pair that as many items hold.
+        self.index = BlockMaxIndex(term, item, weights, held + is_word, test.min_score)
+
+    def leaks(self, terms: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int | None, tuple]]:
+        """The text, item id and evidence of every verified hit in the passages of texts with these bounds in words."""
+        n_passages = np.maximum((np.diff(bounds) - 1) // self._stride, np.diff(bounds) > 0)
+        rows = np.repeat(np.arange(len(n_passages)), n_passages)
+        firsts = bounds[rows] + self._stride * ranges(np.zeros_like(n_passages), n_passages)
+        starts, ends = 2 * firsts, 2 * np.minimum(firsts + 2 * self._stride, bounds[rows + 1]) - 1
+        for passage, item, score in self.index.search(terms, starts, ends):
+            own = self._terms[self._bounds[item] : self._bounds[item + 1] : 2].view(np.uint64)
+            words = terms[starts[passage] : ends[passage] : 2].view(np.uint64)
+            if verdict := self._test.verify(own[: self._asked[item]], own[self._asked[item] :], words):
+                yield int(rows[passage]), self._item_ids[item], (*verdict, score)
+
+
+class _Searcher:
+    """The shelves of some items."""
+
+    def __init__(self, items: pa.Table, holders: pa.Table, totals: dict, test: LeakTest) -> None:
+        # Items of like length also have like weights, which keeps a block's maxima tight.
+        items = items.take(pc.sort_indices(pc.list_value_length(items["terms"])))
+        spans = test.span((pc.list_value_length(items["terms"]).to_numpy().astype(np.int64) + 1) // 2)
+        self.shelves, stride, first = [], _SHORTEST_STRIDE, 0
+        while first < len(items):
+            if (end := int(np.searchsorted(spans, stride, "right"))) > first:
+                self.shelves.append(_Shelf(items[first:end], stride, holders, totals, test))
+            stride, first = stride * _STRIDE_FACTOR, end
 
     def leaks(self, chunk: pa.RecordBatch) -> Columns:
-        """The verified hits in a chunk of documents, with the best passage for each document and item."""
-        best: dict[tuple[int, int], tuple] = {}
-        for row, passage, item, score in self._retrieve(chunk["text"]):
-            if overlaps := self._verify(item, passage):
-                best[row, item] = max(best.get((row, item), ()), (*overlaps, score))
-        evidence = np.array(list(best.values())).reshape(-1, 3).T
+        """The leaks in a chunk of documents, with the gravest passage for each document and item id."""
+        words, best = _split(chunk["text"]), {}
+        terms = _terms(words)
+        for shelf in self.shelves:
+            for row, item_id, evidence in shelf.leaks(terms, words.bounds):
+                best[row, item_id] = max(best.get((row, item_id), ()), evidence)
+        kinds, *evidence = np.array(list(best.values())).reshape(-1, 1 + len(_EVIDENCE)).T
         return {
             "key": chunk["key"].take(np.array([row for row, _ in best], int)),
-            "item_id": [self._item_ids[item] for _, item in best],
+            "item_id": [item_id for _, item_id in best],
+            "kind": [KINDS[int(kind)] for kind in kinds],
             **dict(zip(_EVIDENCE, evidence, strict=True)),
         }
 
-    def _retrieve(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, int, float]]:
-        words, stride = split_terms(texts), max(self._test.passage_words, self._overlap)
-        hashes = words.hashes()
-        n_passages = np.maximum(-((self._overlap - np.diff(words.bounds)) // stride), 1)
-        rows = np.repeat(np.arange(len(texts)), n_passages)
-        starts = words.bounds[rows] + stride * ranges(np.zeros_like(n_passages), n_passages)
-        ends = np.minimum(starts + stride + self._overlap, words.bounds[rows + 1])
-
-        terms = self._index.term_numbers(hashes)
-        indexed = np.flatnonzero(terms >= 0)
-        firsts = np.searchsorted(indexed, starts)
-        sizes = np.searchsorted(indexed, ends) - firsts
-        queries = np.repeat(np.arange(len(rows)), sizes), terms[indexed][ranges(firsts, sizes)]
-        for passage, item, score in self._index.search(*queries, self._test.min_score):
-            yield int(rows[passage]), hashes[starts[passage] : ends[passage]], item, score
-
-    def _verify(self, item: int, passage: np.ndarray) -> tuple[float, float] | None:
-        """The question's and the answer's overlap, if they amount to a leak. A part without words has none."""
-        words, run = self._words[self._bounds[item] : self._bounds[item + 1]], self._test.run_words
-        present = set(window_hashes(passage, run).tolist())
-        covered = np.zeros(len(words), bool)
-        for start, phrase in enumerate(window_hashes(words, run).tolist()):
-            if phrase in present:
-                covered[start : start + run] = True
-        parts = covered[: self._asked[item]], covered[self._asked[item] :]
-        question, answer = (np.count_nonzero(part) / max(len(part), 1) for part in parts)
-        main = question if len(parts[0]) >= len(parts[1]) else answer
-        is_leak = min(question, answer) >= self._test.min_overlap or main >= self._test.min_lone_overlap
-        return (question, answer) if is_leak else None
-
-
-def _hash_items(items: DataFrame) -> DataFrame:
-    """The distinct items with words: `item_id`, the hashes of all `terms`, and how many of them are `asked`."""
-
-    def split(chunk: pa.RecordBatch) -> Columns:
-        words = split_terms(chunk["text"])
-        terms = pa.ListArray.from_arrays(words.bounds, words.hashes().view(np.int64))
-        return {"item_id": chunk["item_id"], "terms": terms, "asked": np.diff(split_terms(chunk["question"]).bounds)}
 
+def _item_terms(chunk: pa.RecordBatch) -> Columns:
+    words = _split(chunk["text"])
+    sizes = np.maximum(2 * np.diff(words.bounds) - 1, 0)
+    terms = pa.ListArray.from_arrays(bounds_of(sizes), _terms(words)[ranges(2 * words.bounds[:-1], sizes)])
+    return {"item_id": chunk["item_id"], "terms": terms, "asked": np.diff(_split(chunk["question"]).bounds)}
+
+
+def _searchers(items: DataFrame, test: LeakTest, max_index_terms: int) -> Iterator[_Searcher]:
+    """Shards of the distinct items with words, one at a time. All have the weights of the whole benchmark."""
     question, text = F.coalesce("question", F.lit("")), F.concat_ws(" ", "question", "answer")
     texts = items.select(F.col("item_id").cast("long"), question.alias("question"), text.alias("text")).distinct()
-    return map_chunks(texts, split, "item_id bigint, terms array<bigint>, asked bigint").where("size(terms) > 0")
+    hashed = map_chunks(texts, _item_terms, "item_id bigint, terms array<bigint>, asked bigint")
+    hashed = materialize(hashed.where("size(terms) > 0"))
+    totals = hashed.selectExpr("count(*) AS items", "avg(size(terms)) AS mean_length").first().asDict()
+    holders = hashed.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
+    n_shards = int(totals["items"] * (totals["mean_length"] or 0)) // max_index_terms + 1
+    for number in range(n_shards):
+        shard = hashed.where(F.pmod(F.xxhash64("item_id", "terms"), F.lit(n_shards)) == number)
+        if len(own := shard.toArrow()):
+            needed = holders.join(shard.select(F.explode("terms").alias("term")).distinct(), "term")
+            yield _Searcher(own, needed.toArrow(), totals, test)
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, test: LeakTest = DEFAULT_TEST, max_index_words: int = 2_000_000
+    docs: DataFrame, items: DataFrame, test: LeakTest = DEFAULT_TEST, max_index_terms: int = 2_000_000
 ) -> DataFrame:
-    """One row per document `key` and item in it: `item_id`, `score`, `question_overlap` and `answer_overlap`.
+    """One row per document `key` and `item_id` in it: `kind`, `question_overlap`, `answer_overlap` and `score`.
 
-    `items` has `item_id`, `question` and `answer`; a null part is empty and repeated items count once. A benchmark of
-    over `max_index_words` is indexed in shards of that size, with a pass over the documents for each and equal results.
+    `items` has `item_id`, `question` and `answer`. A null part is empty, an item without words is in no text, repeated
+    items count once, and of items that share an id the gravest leak counts. A benchmark of over `max_index_terms` is
+    indexed in shards of that size, with a pass over the documents for each and equal results.
     """
-    spark, hashed = docs.sparkSession, materialize(_hash_items(items))
-    length = F.size("terms")
-    totals = hashed.agg(F.count("*").alias("items"), F.avg(length).alias("mean_length"), F.max(length).alias("longest"))
-    totals = totals.first().asDict()
-    holders = hashed.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    n_shards = int(totals["items"] * (totals["mean_length"] or 0)) // max_index_words + 1
-    texts = texts_of(docs, row_key(docs).alias("key"))
-
-    def search(shard: DataFrame) -> DataFrame:
-        needed = holders.join(shard.select(F.explode("terms").alias("term")).distinct(), "term")
-        searcher = spark.sparkContext.broadcast(_Searcher(shard.toArrow(), needed.toArrow(), totals, test))
-        leaks = materialize(map_chunks(texts, lambda chunk: searcher.value.leaks(chunk), _LEAK_SCHEMA).distinct())
-        searcher.destroy()
+    spark, texts = docs.sparkSession, texts_of(docs, row_key(docs).alias("key"))
+
+    def search(searcher: _Searcher) -> DataFrame:
+        shared = spark.sparkContext.broadcast(searcher)
+        leaks = materialize(map_chunks(texts, lambda chunk: shared.value.leaks(chunk), _LEAK_SCHEMA))
+        shared.destroy()
         return leaks
 
-    shards = (hashed.where(F.pmod(F.xxhash64("item_id", "terms"), F.lit(n_shards)) == own) for own in range(n_shards))
-    found = [search(shard) for shard in shards if not shard.isEmpty()]
-    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], _LEAK_SCHEMA)
+    found = [*map(search, _searchers(items, test, max_index_terms))] or [spark.createDataFrame([], _LEAK_SCHEMA)]
+    gravest = F.max(F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("gravity"), "kind", *_EVIDENCE))
+    merged = reduce(DataFrame.union, found).groupBy("key", "item_id").agg(gravest.alias("leak"))
+    return merged.select("key", "item_id", "leak.*").drop("gravity")
 
 
-def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For every row: `doc_id`, `contaminated`, the rising `item_ids` that `find_leaks` found, and their best evidence.
+def contamination_report(docs: DataFrame, leaks: DataFrame, kinds: Collection[str] = (FULL,)) -> DataFrame:
+    """For every row: `doc_id`, whether it is `contaminated` by a leak of these `kinds`, and those leaks' `item_ids`.
 
-    That is the highest `score`, `question_overlap` and `answer_overlap`, or 0. A null or empty text is clean, as is
-    every text if there are no items.
+    Whatever the `kinds`, `question_only_ids` and `answer_only_ids` list the partial leaks, and `question_overlap`,
+    `answer_overlap` and `score` are the highest of any leak, or 0. Ids rise, and a null one is not listed. A null or
+    empty text is clean, as is every text if there are no items.
     """
-    evidence = (F.max(name).alias(name) for name in _EVIDENCE)
-    per_document = leaks.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), *evidence)
+
+    def ids_of(wanted: Collection[str]) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("kind").isin(*wanted), F.col("item_id"))))
+
+    lists = {"item_ids": kinds, "question_only_ids": [QUESTION], "answer_only_ids": [ANSWER]}
+    per_document = leaks.groupBy("key").agg(
+        F.bool_or(F.col("kind").isin(*kinds)).alias("contaminated"),
+        *(ids_of(wanted).alias(name) for name, wanted in lists.items()),
+        *(F.max(name).alias(name) for name in _EVIDENCE),
+    )
     judged = docs.select(row_key(docs).alias("key")).join(per_document, "key", "left")
-    item_ids = F.coalesce("item_ids", F.array().cast("array<bigint>")).alias("item_ids")
-    contaminated = F.col("item_ids").isNotNull().alias("contaminated")
-    return judged.select("key.doc_id", contaminated, item_ids, *_EVIDENCE).fillna(0.0, _EVIDENCE)
+    ids = (F.coalesce(name, F.array().cast("array<bigint>")).alias(name) for name in lists)
+    return judged.select("key.doc_id", "contaminated", *ids, *_EVIDENCE).fillna(0.0, _EVIDENCE).fillna(False)
 
 
-def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows in which `find_leaks` found nothing, unchanged."""
-    keys = broadcast_if_small(leaks.select("key"))
+def drop_contaminated(docs: DataFrame, leaks: DataFrame, kinds: Collection[str] = (FULL,)) -> DataFrame:
+    """The rows without a leak of these `kinds`, unchanged."""
+    keys = broadcast_if_small(leaks.where(F.col("kind").isin(*kinds)).select("key"))
     return docs.join(keys, row_key(docs) == keys["key"], "left_anti")
