@@ -1,4 +1,8 @@
-"""Tells a corpus's languages apart by their common words, without being told any text's language."""
+"""Tells a corpus's languages apart by their common words, without being told any text's language.
+
+Texts are grouped by spherical k-means. Whether a group is a language depends on how distinct its texts are and never on
+its share of the corpus, since in a web corpus most languages are small.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,7 +10,12 @@ from dataclasses import dataclass
 import numpy as np
 
 _PROFILE_SIZE = 512
-# Two groups whose mean profiles have this cosine are one language.
+_SEED_TRIALS = 16
+# The standard deviation of the cosine between unrelated profiles.
+_CHANCE = _PROFILE_SIZE**-0.5
+# A text that is less close to every centre, as a word or two or a heap of noise is, has no language.
+_MIN_CLOSENESS = 4 * _CHANCE
+# A group is no language of its own if other groups fit its texts this well, as a share of how it fits them itself.
 _SAME_LANGUAGE = 0.8
 
 
@@ -25,31 +34,58 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Languages:
-    """The mean profile of each language. Texts are given as their `word_buckets`."""
+    """The mean profile of each language, the largest first. Texts are given as their `word_buckets`."""
 
     centres: np.ndarray
 
+    def __len__(self) -> int:
+        return len(self.centres) + 1
+
     def of(self, texts: Sequence[np.ndarray]) -> np.ndarray:
-        """The number of each text's language; 0 for a text without words."""
-        return (_profiles(texts) @ self.centres.T).argmax(axis=1)
+        """The number of each text's language, from 1. It is 0 for a text that fits none, such as an empty one."""
+        return np.insert(_profiles(texts) @ self.centres.T, 0, _MIN_CLOSENESS, axis=1).argmax(axis=1)
+
+
+def _seeds(profiles: np.ndarray, n_seeds: int) -> np.ndarray:
+    """Greedy k-means++: texts are drawn by their squared distance to the seeds so far, and the best draw is added."""
+    random, seeds, gaps = np.random.default_rng(0), [], np.ones(len(profiles))
+    while len(seeds) < n_seeds and gaps.max() > 1e-9:
+        trials = random.choice(len(profiles), _SEED_TRIALS, p=gaps / gaps.sum())
+        narrowed = np.minimum(gaps, (1 - profiles[trials] @ profiles.T) ** 2)
+        best = narrowed.sum(axis=1).argmin()
+        seeds.append(trials[best])
+        gaps = narrowed[best]
+    return profiles[seeds]
+
+
+def _redundancy(profiles: np.ndarray, groups: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """For each group: how well the best other groups fit its texts, over how well the rest of its own does."""
+    dots, norms, rows = profiles @ sums.T, np.linalg.norm(sums, axis=1), np.arange(len(groups))
+    own = dots[rows, groups]
+    without_itself = (own - 1) / np.sqrt(np.maximum(norms[groups] ** 2 - 2 * own + 1, 0.01))
+    dots[rows, groups] = 0
+    # What a text would share with an unrelated group by chance is added, so that a few odd texts are no language.
+    elsewhere = (dots / norms).max(axis=1) + _CHANCE
+    return np.bincount(groups, elsewhere) / np.maximum(np.bincount(groups, without_itself), 1e-9)
+
 
+def discover_languages(texts: Sequence[np.ndarray], max_languages: int) -> Languages:
+    """Start from `max_languages` groups, and dissolve the most redundant one until each is a language.
 
-def discover_languages(texts: Sequence[np.ndarray], max_languages: int, min_share: float = 0.02) -> Languages:
-    """Spherical k-means from the first texts, dropping groups that are tiny or resemble a larger one, until stable."""
-    profiles = _profiles(texts)
-    centres, fit = profiles[:max_languages], -np.inf
-    while len(centres) > 1:
+    Copies of a text count once, and texts without words not at all.
+    """
+    profiles = _profiles(list({buckets[:, 0].tobytes(): buckets for buckets in texts}.values()))
+    if not len(profiles := profiles[profiles.any(axis=1)]):
+        return Languages(profiles)
+    centres, fit = _seeds(profiles, max_languages), -np.inf
+    while True:
         closeness = profiles @ centres.T
-        nearest = closeness.argmax(axis=1)
-        sizes = np.bincount(nearest)
-        groups = np.argsort(-sizes, kind="stable")
-        means = _unit((nearest == groups[:, None]).astype(np.float32) @ profiles)
-        is_twin = np.tril(means @ means.T > _SAME_LANGUAGE, -1).any(axis=1)
-        # Only the smallest group goes, and only once no twins are left, so the scraps of a language can still unite.
-        is_scrap = (sizes[groups] < min_share * len(texts)) & (groups == groups[-1])
-        means = means[~(is_twin if is_twin.any() else is_scrap)]
-        before, fit = fit, closeness.max(axis=1).mean()
-        if len(means) == len(centres) and abs(fit - before) < 1e-5:
-            break
-        centres = means
-    return Languages(centres if len(centres) else np.zeros((1, _PROFILE_SIZE), np.float32))
+        fits = closeness.max(axis=1) > _MIN_CLOSENESS
+        _, groups, sizes = np.unique(closeness[fits].argmax(axis=1), return_inverse=True, return_counts=True)
+        sums = (groups == np.arange(len(sizes))[:, None]).astype(np.float32) @ profiles[fits]
+        redundancy, centres = _redundancy(profiles[fits], groups, sums), _unit(sums)
+        before, fit = fit, closeness.max(axis=1, initial=_MIN_CLOSENESS).mean()
+        if len(centres) > 1 and redundancy.max() > _SAME_LANGUAGE:
+            centres, fit = np.delete(centres, redundancy.argmax(), axis=0), -np.inf
+        elif fit - before < 1e-5:
+            return Languages(centres[np.argsort(-sizes, kind="stable")])

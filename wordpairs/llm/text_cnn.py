@@ -7,6 +7,7 @@ winning window of a filter has a gradient, which makes training as cheap as scor
 """
 
 from collections.abc import Sequence
+from copy import deepcopy
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,12 @@ _ROWS_PER_WORD = 3
 _BUCKET_BITS = 19
 _STEM_BYTES = 6
 _SLICE_WORDS = 1 << 15
+_BATCH_TEXTS = 32
+# Where the classes are separable, the loss would keep falling by a fixed share for ever.
+_NEGLIGIBLE_LOSS = 1e-4
+
+# Texts as their `word_buckets`, and their labels of 0 or 1.
+Examples = tuple[Sequence[np.ndarray], np.ndarray]
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -48,6 +55,20 @@ def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray, n_rows: int) -> t
     return log_ratio(users), log_ratio(users) - without_one
 
 
+class _Adam:
+    """Changes arrays in place, by their gradients' running means over their running magnitudes."""
+
+    def __init__(self, weights: Sequence[np.ndarray]) -> None:
+        self._states, self._steps = [(own, np.zeros_like(own), np.zeros_like(own)) for own in weights], 0
+
+    def step(self, gradients: Sequence[np.ndarray], pace: float) -> None:
+        self._steps += 1
+        for (weights, mean, square), gradient in zip(self._states, gradients, strict=True):
+            mean += 0.1 * (gradient - mean)
+            square += 0.01 * (gradient**2 - square)
+            weights -= pace * mean / (1 - 0.9**self._steps) / (np.sqrt(square / (1 - 0.99**self._steps)) + 1e-8)
+
+
 class TextCnn:
     """The network. A text is given as the `word_buckets` of all its words."""
 
@@ -66,31 +87,44 @@ class TextCnn:
         pooled = np.array([self._pool(self._padded(buckets))[0] for buckets in texts]).reshape(-1, len(self._output))
         return (pooled * self._output).sum(axis=1, dtype=float) + self._intercept
 
-    def fit(self, texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int, batch_size: int = 32) -> None:
-        """Minimise the logistic loss, by Adam for the dense weights and plain descent for the table.
+    def loss(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> float:
+        """The mean logistic loss, or 0 without texts."""
+        return float(np.logaddexp(0, (1 - 2 * labels) * self.logits(texts)).sum() / max(len(labels), 1))
+
+    def fit(self, taught: Examples, held_out: Examples, patience: int = 3, tolerance: float = 0.01) -> list[float]:
+        """Minimise the logistic loss, and return the held-out loss at the start and after every epoch.
+
+        An epoch fails if it does not lower the best held-out loss by the share `tolerance`. Each failure halves the
+        pace, and training ends with the failure number `patience`. The best network is the one that stays.
 
         One dimension of the table starts from count evidence. Random vectors would leave the pooling to pick words
         blindly, and a rare telling word would seldom get a gradient. A training text is seen without its own share
         of the evidence, as a new text would be.
         """
+        texts, labels = taught
         self._intercept[0] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 2))
         if len(set(labels)) < 2:
-            return
+            return []
         self._table[:, 0], own_shares = _evidence(texts, labels, len(self._table))
         self._filters[:, 0] += 1
         self._biases -= self._random.uniform(0, 3, len(self._biases))
-        dense = self._filters, self._biases, self._output, self._intercept
-        means, squares = ([np.zeros_like(weights) for weights in dense] for _ in range(2))
-        order = np.concatenate([self._random.permutation(len(texts)) for _ in range(epochs)])
-        for step, first in enumerate(range(0, len(order), batch_size), 1):
-            batch, pace = order[first : first + batch_size], 1 - first / len(order)
-            rows, row_gradients, gradients = self._gradients([texts[row] for row in batch], labels[batch], own_shares)
-            np.subtract.at(self._table, rows, pace * row_gradients)
-            self._table[0] = 0
-            for weights, mean, square, gradient in zip(dense, means, squares, gradients, strict=True):
-                mean += 0.1 * (gradient - mean)
-                square += 0.01 * (gradient**2 - square)
-                weights -= 0.02 * pace * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+
+        weights = self._table, self._filters, self._biases, self._output, self._intercept
+        adam, losses, best, failures = _Adam(weights[1:]), [self.loss(*held_out)], deepcopy(weights), 0
+        while failures < patience:
+            order = self._random.permutation(len(texts))
+            for batch in np.split(order, range(_BATCH_TEXTS, len(order), _BATCH_TEXTS)):
+                rows, by_row, gradients = self._gradients([texts[row] for row in batch], labels[batch], own_shares)
+                np.subtract.at(self._table, rows, 0.5**failures * by_row)
+                self._table[0] = 0
+                adam.step(gradients, 0.02 * 0.5**failures)
+            loss = self.loss(*held_out)
+            failures += not loss < (1 - tolerance) * min(losses) - _NEGLIGIBLE_LOSS
+            best = deepcopy(weights) if loss < min(losses) else best
+            losses.append(loss)
+        for array, kept in zip(weights, best, strict=True):
+            array[:] = kept
+        return losses
 
     def _gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray, own_shares: np.ndarray) -> tuple:
         """The mean loss's gradient: the table rows that it touches, theirs, and those of the four dense arrays."""
