@@ -5,12 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pytest
 
 from tests.comparing import rows_of
 from tests.llm.texts import DOCS, ODD_ROWS, in_order, prose, words_of
-from wordpairs.llm.count_min import CountMin, merge_shard
+from wordpairs.llm import count_min
+from wordpairs.llm.count_min import PIECE_SCHEMA, CountMin
 from wordpairs.llm.substring_dedup import _deal_into_parts, remove_repeats
 
 
@@ -47,6 +47,11 @@ def test_neither_a_useless_sketch_nor_hot_anchors_change_the_result(frame, windo
     assert outcome(remove_repeats(frame(DOCS, rows), window, part_bytes=3000, **costs)) == brute_force(rows, window)
 
 
+def test_merging_the_sketches_in_several_levels_changes_nothing(frame):
+    rows = [(at, f"{prose(100 + at, 60)} {prose(at % 40, 14)} {prose(1, 13 * (at % 2))}") for at in range(60)]
+    assert outcome(remove_repeats(frame(DOCS, rows), 12, part_bytes=1000, max_fan=3)) == brute_force(rows, 12)
+
+
 def test_a_flood_of_identical_rows_does_not_fill_one_part(frame):
     rows = [(None, prose(1, 50))] * 500 + [(1, f"{prose(1, 40)} end"), (2, prose(2, 50))]
     assert _deal_into_parts(frame(DOCS, rows), 35, part_bytes=3000)[0].count() == 4
@@ -69,14 +74,27 @@ def test_tables_without_any_window(frame, no_docs):
     assert rows_of(remove_repeats(frame(DOCS, [(1, None), (2, "")])), "text", "n_words") == [("", 0), (None, 0)]
 
 
-def test_merged_sketches_miss_no_repeat_and_pass_few_others():
-    draw, sketch = np.random.default_rng(0), CountMin(width=40_000_000)
-    items = draw.integers(0, 2**63, 30_000).astype(np.uint64)
-    parts = [items[:20_000], np.concatenate([items[19_900:], np.repeat(items[-1], 50_000)])]
-    pieces = pa.concat_tables(pa.table(sketch.sketch(part, own)) for part, own in enumerate(parts))
-    assert pc.sum(pc.binary_length(pieces["high"])).as_py() == 2 * 30_101
+@pytest.mark.parametrize(("max_fan", "levels"), [(1024, 1), (6, 2), (3, 3)])
+def test_merged_sketches_miss_no_repeat_and_no_group_exceeds_the_fan(spark, monkeypatch, max_fan, levels):
+    sketch, map_groups, group_sizes = CountMin(10**12, n_parts=27, max_fan=max_fan), count_min.map_groups, []
+
+    def measuring(rows, key, *rest):
+        group_sizes.extend(size for (size,) in rows_of(rows.groupBy(key).count(), "count"))
+        return map_groups(rows, key, *rest)
+
+    monkeypatch.setattr(count_min, "map_groups", measuring)
+    items = np.random.default_rng(0).integers(0, 2**63, (27, 1000)).astype(np.uint64)
+    items[:, 900:], items[26, :10], items[0, 21] = items[0, 900], items[0, 10:20], items[0, 20]
+    pieces = pa.concat_tables(pa.table(sketch.sketch(part, own)) for part, own in enumerate(items))
+    assert len(count_min._unpack(pieces)[0]) == 2 * 27 * 902
+
+    full = sketch.full_cells(spark.createDataFrame(pieces, PIECE_SCHEMA)).where("source = 0").toArrow()
+    assert sketch.maybe_repeated(items[0], full).tolist() == [*range(10, 22), *range(900, 1000)]
+    assert sketch.levels == levels and max(group_sizes) <= max_fan
+
 
-    shards = [pieces.filter(pc.field("shard") == shard) for shard in pieces["shard"].unique()]
-    merged = pa.concat_tables(pa.table(merge_shard(shard)) for shard in shards)
-    assert len(shards) > 2
-    assert sketch.maybe_repeated(parts[0], merged.filter(pc.field("part") == 0)).tolist() == [*range(19_900, 20_000)]
+@pytest.mark.parametrize("corpus_bytes", [5 * 10**8, 3 * 10**10, 10**12, 10**14])
+def test_a_part_sends_few_rows_and_bytes_however_large_the_corpus(corpus_bytes):
+    items = np.random.default_rng(0).integers(0, 2**63, 670_000).astype(np.uint64)
+    pieces = CountMin(4 * corpus_bytes, n_parts=corpus_bytes >> 22).sketch(0, items)["gaps"]
+    assert len(pieces) <= 1024 and sum(map(len, pieces)) <= 10 * len(items)

@@ -103,10 +103,15 @@ def map_groups(rows: DataFrame, key: list[str], function: Callable[[pa.Table], C
 
 
 def map_cogroups(
-    left: DataFrame, right: DataFrame, key: list[str], function: Callable[[pa.Table, pa.Table], Columns], schema: str
+    left: DataFrame,
+    left_key: list[str],
+    right: DataFrame,
+    right_key: list[str],
+    function: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
 ) -> DataFrame:
     """Turn the two groups of every key, one of which may be empty, into rows."""
     ship_library(left.sparkSession)
     fields = arrow_schema(schema)
-    paired = left.groupBy(key).cogroup(right.groupBy(key))
+    paired = left.groupBy(left_key).cogroup(right.groupBy(right_key))
     return paired.applyInArrow(lambda first, second: pa.table(function(first, second), fields), schema)

@@ -1,75 +1,129 @@
 """A count-min sketch that is as wide as the corpus needs, and therefore never held in one place.
 
-The only question is whether an item occurs twice, so counters stop at 2. A partition's sketch is kept sparse, as
-its sorted cells with at most two copies of each, and cut into shards of the cell range. A task adds up one shard of
-all sketches, and tells each partition which of its own cells are full. An item that fills a third of the corpus
-still sends only two cells per row and partition.
+The only question is whether an item occurs twice, so counters stop at 2. A sketch is kept sparse, as its sorted cells
+with at most two copies of each, and travels in pieces, one per shard of the cell range.
+
+The partitions' sketches are merged in levels. A task adds up one shard of a band of sketches, and cuts the sum into
+finer shards for the next level, until one band holds all. On the way back, each task tells its sources which of their
+own cells are full. However large the corpus and however common an item, a task thus reads and writes a bounded number
+of pieces, with about as many cells as one partition has.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wordpairs.llm.batches import Columns, binary_array, bounds_of, byte_view
+from wordpairs.llm.batches import Columns, bounds_of, map_cogroups, map_groups
 from wordpairs.llm.words import scramble
 
-# The gaps between a piece's cells are stored as their low 16 and high 8 bits. The latter are mostly 0 and compress.
-PIECE_SCHEMA = "part bigint, shard bigint, low binary, high binary"
-_SHARD_BITS = 24
+# A shard is named by its first cell. The gaps between a piece's cells are stored byte plane by byte plane.
+PIECE_SCHEMA = "source bigint, shard bigint, planes int, gaps binary"
 
 
-def _pack(parts: np.ndarray, shards: np.ndarray, cells: np.ndarray, bounds: np.ndarray) -> Columns:
-    """Pieces from the rising cells between `bounds`, which are counted from their shard's start. None is empty."""
-    gaps = np.diff(cells, prepend=0)
-    gaps[bounds[:-1]] = cells[bounds[:-1]]
-    low, high = binary_array(gaps.astype("<u2"), bounds), binary_array((gaps >> 16).astype(np.uint8), bounds)
-    return {"part": parts, "shard": shards, "low": low, "high": high}
+def _pack(pieces: Iterable[tuple[int, int, np.ndarray]]) -> Columns:
+    """Rows for those (source, shard, rising cells) that have any cells."""
+    columns = {"source": [], "shard": [], "planes": [], "gaps": []}
+    for source, shard, cells in pieces:
+        if len(cells):
+            gaps = (cells - np.concatenate([[shard], cells[:-1]])).astype("<i8", copy=False)
+            planes = max((int(gaps.max()).bit_length() + 7) // 8, 1)
+            row = source, shard, planes, gaps.view(np.uint8).reshape(-1, 8).T[:planes].tobytes()
+            for column, value in zip(columns.values(), row, strict=True):
+                column.append(value)
+    return columns
 
 
 def _unpack(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    high, bounds = byte_view(pieces["high"].combine_chunks())
-    running = bounds_of(high.astype(np.int32) << 16 | byte_view(pieces["low"].combine_chunks())[0].view("<u2"))
-    return running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds)), bounds
+    """The cells of all pieces, end to end, and the pieces' bounds among them."""
+    bounds = bounds_of(pc.binary_length(pieces["gaps"]).to_numpy() // pieces["planes"].to_numpy())
+    cells = np.zeros(bounds[-1], "<i8")
+    for piece, own in zip(pieces.to_pylist(), np.split(cells, bounds[1:]), strict=False):
+        for plane, values in enumerate(np.frombuffer(piece["gaps"], np.uint8).reshape(-1, len(own))):
+            own.view(np.uint8)[plane::8] = values
+        own[0] += piece["shard"]
+        own.cumsum(out=own)
+    return cells, bounds
+
+
+def _cut(source: int, cells: np.ndarray, span: int) -> Columns:
+    """The sketch of these cells, as a piece for every shard of `span` cells that it touches."""
+    cells = np.sort(cells)
+    cells = np.concatenate([cells[:2], cells[2:][cells[2:] != cells[:-2]]])
+    shards = range(cells[0] - cells[0] % span, cells[-1] + 1, span) if len(cells) else ()
+    pieces = zip(shards, np.split(cells, cells.searchsorted(shards))[1:], strict=True)
+    return _pack((source, *piece) for piece in pieces)
+
+
+def _add_up(pieces: pa.Table, span: int) -> Columns:
+    return _cut(pieces["band"][0].as_py(), _unpack(pieces)[0], span)
 
 
-def merge_shard(pieces: pa.Table) -> Columns:
-    """Add up all pieces of one shard, and reduce each to those of its cells that reached 2."""
+def _reply(pieces: pa.Table, replies: pa.Table | None = None) -> Columns:
+    """Reduce each piece to its full cells: those in the next level's `replies`, or without one those seen twice."""
     cells, bounds = _unpack(pieces)
-    ordered = np.sort(cells.astype(np.int32))
-    is_full = np.zeros(1 << _SHARD_BITS, bool)
-    is_full[ordered[1:][ordered[1:] == ordered[:-1]]] = True
-    kept = np.flatnonzero(is_full[cells])
-    sizes = np.diff(np.searchsorted(kept, bounds))
-    parts, shards = (pieces[name].to_numpy()[sizes > 0] for name in ("part", "shard"))
-    return _pack(parts, shards, cells[kept], bounds_of(sizes[sizes > 0]))
+    if replies is None:
+        ordered = np.sort(cells)
+        full = ordered[1:][ordered[1:] == ordered[:-1]]
+    else:
+        full = _unpack(replies)[0]
+    kept = np.flatnonzero(pc.is_in(cells, pa.array(full)))
+    reduced = np.split(cells[kept], kept.searchsorted(bounds[1:-1]))
+    return _pack(zip(pieces["source"].to_pylist(), pieces["shard"].to_pylist(), reduced, strict=True))
 
 
 @dataclass(frozen=True)
 class CountMin:
-    """The shape of the sketch. Items are 64-bit hashes."""
+    """The shape of the sketch of partitions numbered below `n_parts`. Items are 64-bit hashes.
+
+    A task reads and writes at most `max_fan` pieces. A smaller number takes more levels and gives the same sketch.
+    """
 
     width: int
+    n_parts: int
+    max_fan: int = 1024
     depth: int = 2
 
+    @property
+    def levels(self) -> int:
+        return next(levels for levels in count(1) if max(self.max_fan, 2) ** levels >= self.n_parts)
+
+    @property
+    def fan(self) -> int:
+        """The sketches in a band, and the finer shards in a shard."""
+        levels = self.levels
+        return next(fan for fan in count(1) if fan**levels >= self.n_parts)
+
+    def _span(self, level: int) -> int:
+        finest = -(-self.width * self.depth // self.fan**self.levels)
+        return finest * self.fan ** (self.levels - level)
+
     def _cells(self, items: np.ndarray, row: int) -> np.ndarray:
         return (scramble(items + row) % self.width).view(np.int64) + row * self.width
 
     def sketch(self, part: int, items: np.ndarray) -> Columns:
-        """One partition's sketch, as a piece for every shard that it touches."""
-        cells = np.concatenate([np.sort(self._cells(items, row)) for row in range(self.depth)])
-        cells = np.concatenate([cells[:2], cells[2:][cells[2:] != cells[:-2]]])
-        shards = cells >> _SHARD_BITS
-        firsts = np.flatnonzero(np.diff(shards, prepend=-1))
-        within = cells & (1 << _SHARD_BITS) - 1
-        return _pack(np.full(len(firsts), part), shards[firsts], within, np.append(firsts, len(cells)))
-
-    def maybe_repeated(self, items: np.ndarray, merged: pa.Table) -> np.ndarray:
+        """One partition's sketch, as pieces whose `source` it is."""
+        return _cut(part, np.concatenate([self._cells(items, row) for row in range(self.depth)]), self._span(1))
+
+    def full_cells(self, pieces: DataFrame, level: int = 1) -> DataFrame:
+        """Merge all sketches, and reduce each of their pieces to the cells that reach 2 in the sum."""
+        if level == self.levels:
+            return map_groups(pieces, ["shard"], _reply, PIECE_SCHEMA)
+        banded, group = pieces.withColumn("band", F.expr(f"source DIV {self.fan}")), ["band", "shard"]
+        sums = map_groups(banded, group, partial(_add_up, span=self._span(level + 1)), PIECE_SCHEMA)
+        replies = self.full_cells(sums, level + 1)
+        origin = {"band": F.col("source"), "coarse_shard": F.col("shard") - F.col("shard") % self._span(level)}
+        return map_cogroups(banded, group, replies.withColumns(origin), [*origin], _reply, PIECE_SCHEMA)
+
+    def maybe_repeated(self, items: np.ndarray, full_cells: pa.Table) -> np.ndarray:
         """The places of a partition's items whose cells are full in every row. No repeated item is missing."""
-        cells, bounds = _unpack(merged)
-        cells += np.repeat(merged["shard"].to_numpy() << _SHARD_BITS, np.diff(bounds))
-        places = np.arange(len(items))
+        cells, places = _unpack(full_cells)[0], np.arange(len(items))
         for row in range(self.depth):
             full = pa.array(cells[cells // self.width == row])
             places = places[np.asarray(pc.is_in(self._cells(items[places], row), full))]

@@ -30,7 +30,7 @@ from wordpairs.llm.batches import (
     row_key,
     texts_of,
 )
-from wordpairs.llm.count_min import PIECE_SCHEMA, CountMin, merge_shard
+from wordpairs.llm.count_min import PIECE_SCHEMA, CountMin
 from wordpairs.llm.words import Words, slide, split_words, window_hashes
 from wordpairs.operators.joins import broadcast_if_small
 from wordpairs.operators.ranking import top_k
@@ -86,8 +86,8 @@ def _lone_windows(stretches: DataFrame, window: int, max_anchor_stretches: int)
     return lone_in(calm.repartition("anchor")).union(lone_in(hot)).select("doc_id", "text_hash", "start")
 
 
-def _deal_into_parts(docs: DataFrame, window: int, part_bytes: int) -> tuple[DataFrame, int]:
-    """The texts that could hold a window, each with its `part`, and their bytes in all.
+def _deal_into_parts(docs: DataFrame, window: int, part_bytes: int) -> tuple[DataFrame, int, int]:
+    """The texts that could hold a window, each with its `part`, then the number of parts and their bytes in all.
 
     Identical rows share a part. Where they would overfill it, two of them stand for all: that proves every repeat.
     """
@@ -101,19 +101,18 @@ def _deal_into_parts(docs: DataFrame, window: int, part_bytes: int) -> tuple[Dat
         two_of_each = top_k(texts.join(heavy, "key", "left_semi"), ["key"], ["key"], 2).drop("rank")
         texts = texts.join(heavy, "key", "left_anti").union(two_of_each)
     n_parts = max(n_bytes // part_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
-    return texts.select("key.*", "text", F.pmod(F.xxhash64("key"), F.lit(n_parts)).alias("part")), n_bytes
+    return texts.select("key.*", "text", F.pmod(F.xxhash64("key"), F.lit(n_parts)).alias("part")), n_parts, n_bytes
 
 
 def _find_repeats(
-    docs: DataFrame, window: int, part_bytes: int, cells_per_byte: float, max_anchor_stretches: int
+    docs: DataFrame, window: int, part_bytes: int, cells_per_byte: float, max_fan: int, max_anchor_stretches: int
 ) -> DataFrame:
     """Per `key` of a document: the `suspects`, as runs of windows, and the starts of the `lone` ones among them."""
-    parts, n_bytes = _deal_into_parts(docs, window, part_bytes)
-    sketch = CountMin(width=int(cells_per_byte * n_bytes) + 1)
+    parts, n_parts, n_bytes = _deal_into_parts(docs, window, part_bytes)
+    sketch = CountMin(int(cells_per_byte * n_bytes) + 1, n_parts, max_fan)
     pieces = map_groups(parts, ["part"], partial(_sketch_part, sketch=sketch, window=window), PIECE_SCHEMA)
-    merged = map_groups(pieces, ["shard"], merge_shard, PIECE_SCHEMA)
-    pick = partial(_suspect_stretches, sketch=sketch, window=window)
-    stretches = materialize(map_cogroups(parts, merged, ["part"], pick, _STRETCH_SCHEMA), "zstd")
+    merged, pick = sketch.full_cells(pieces), partial(_suspect_stretches, sketch=sketch, window=window)
+    stretches = materialize(map_cogroups(parts, ["part"], merged, ["source"], pick, _STRETCH_SCHEMA), "zstd")
 
     lone = _lone_windows(stretches, window, max_anchor_stretches)
     marks = stretches.drop("anchor", "words").unionByName(lone, allowMissingColumns=True)
@@ -162,6 +161,7 @@ def remove_repeats(
     window: int = 35,
     part_bytes: int = 4 << 20,
     cells_per_byte: float = 4,
+    max_fan: int = 1024,
     max_anchor_stretches: int = 64,
 ) -> DataFrame:
     """Remove each word in a run of `window` words that also starts anywhere else, in the same document too.
@@ -172,11 +172,11 @@ def remove_repeats(
     is untouched; repeated rows repeat each other's windows.
 
     The other parameters change only the cost: the bytes of text in a partition, the width of the sketch per byte of
-    the corpus, and the number of distinct stretches above which an anchor is spread over all tasks.
+    the corpus, the sketches that one task merges, and the distinct stretches above which an anchor is spread out.
     """
     if window < 1:
         raise ValueError("A window has at least one word")
-    repeats = _find_repeats(docs, window, part_bytes, cells_per_byte, max_anchor_stretches)
+    repeats = _find_repeats(docs, window, part_bytes, cells_per_byte, max_fan, max_anchor_stretches)
     fields = arrow_schema(_CUT_SCHEMA)
 
     @F.arrow_udf(_CUT_SCHEMA)
