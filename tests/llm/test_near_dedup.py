@@ -1,5 +1,6 @@
 """Near-duplicate classes against a comparison of all pairs."""
 
+import random
 from itertools import combinations
 
 import numpy as np
@@ -77,20 +78,61 @@ CROWDS = {
 }
 
 
-@pytest.mark.parametrize("crowd", CROWDS)
-def test_a_crowd_of_alike_texts_costs_linear_work(frame, monkeypatch, crowd):
-    (texts, n_classes), seats, connect = CROWDS[crowd], [], Linker._connect
+@pytest.fixture
+def seats(monkeypatch) -> list[int]:
+    """For every round of comparisons, how often a text was sent to a cell."""
+    counts, connect = [], Linker._connect
 
     def counting(linker, cells, components):
-        seats.append(cells.count())
+        counts.append(cells.count())
         return connect(linker, cells, components)
 
     monkeypatch.setattr(Linker, "_connect", counting)
+    return counts
+
+
+@pytest.mark.parametrize("crowd", CROWDS)
+def test_a_crowd_of_alike_texts_costs_linear_work(frame, seats, crowd):
+    texts, n_classes = CROWDS[crowd]
     assert near_duplicate_classes(frame(DOCS, enumerate(texts)), tile_docs=32).where("kept").count() == n_classes
     # If all tiles met, each text would take 38 seats in each of its neighbourhoods.
     assert sum(seats) < 8 * len(texts)
 
 
+def mixtures(n_texts: int) -> list[str]:
+    """Texts of 8 of 20 passages each. Some have a few words changed."""
+    draw, passages = random.Random(1), [prose(50 + at, 30 + at) for at in range(20)]
+    return [edited(" ".join(draw.sample(passages, 8)), at, at % 3) for at in range(n_texts)]
+
+
+def smallest_linked(texts: list[str]) -> list[int]:
+    """The classes at the default similarity, from a matrix of the intersections of all pairs."""
+    holders: dict[tuple, list[int]] = {}
+    for at, text in enumerate(texts):
+        for shingle in shingles_of(text, 5):
+            holders.setdefault(shingle, []).append(at)
+    sizes = np.bincount([at for own in holders.values() for at in own])
+    shared = np.array([np.bincount(own, minlength=len(texts)) for own in holders.values() if len(own) > 1], np.float32)
+    common = shared.T @ shared
+    first, second = np.nonzero(100 * common >= 80 * (sizes[:, None] + sizes - common))
+    labels = np.arange(len(texts))
+    while (labels[first] != labels[second]).any():
+        np.minimum.at(labels, first, labels[second])
+    return labels.tolist()
+
+
+def test_mixtures_of_a_few_passages_are_linked_exactly_at_near_linear_cost(frame, seats):
+    totals = []
+    for n_texts in (1500, 6000):
+        texts = mixtures(n_texts)
+        classes = near_duplicate_classes(frame(DOCS, enumerate(texts)), tile_docs=128)
+        expected = smallest_linked(texts)
+        assert rows_of(classes, "doc_id", "component_id") == list(enumerate(expected))
+        assert len(set(expected)) < n_texts
+        totals.append(sum(seats) - sum(totals))
+    assert totals[1] <= 6 * totals[0]
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("aAbéÉ \n\x00\N{NO-BREAK SPACE}", max_size=30), min_size=1, max_size=5), st.integers(1, 6))
 def test_exact_sets_have_the_sizes_and_overlaps_of_the_shingles_themselves(texts, width):

@@ -2,12 +2,14 @@
 
 Texts are compared in cells of bounded size. There, union estimates screen the pairs and exact Jaccard confirms them.
 Two texts that are already connected are not compared, and only a spanning forest is emitted. A small neighbourhood is
-one cell. A crowded one is worked down in three steps, of which the first two cost linear time:
+one cell. A crowded one is worked down in steps:
 
 1. Texts go that have too many shingles of their own to be similar to any other, as the pages of a template do.
 2. The rest are dealt into tiles, each with the most typical text as a guest. This is repeated with a new deal as long
    as it connects many. A huge group of near copies ends here.
-3. Any texts still outside the main component meet all the others, tile by tile, so that no link is lost.
+3. If many texts are still outside the main component, `crowds` regroups all into short lists. Mixtures of the same few
+   passages end here.
+4. In each list, the texts outside the main component meet all the others, tile by tile, so that no link is lost.
 """
 
 from dataclasses import dataclass
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from wordpairs.llm.batches import Columns, map_chunks, map_groups
 from wordpairs.llm.bottom_k import Similarity
 from wordpairs.llm.components import connected_components
+from wordpairs.llm.crowds import split_crowds
 from wordpairs.operators.joins import broadcast_if_small, join_aggregate, join_in_tiles
 from wordpairs.sources.scratch import materialize
 
@@ -135,23 +138,33 @@ class Linker:
             if not strays:
                 return components
             if most_seats <= self.tile_seats or 2 * strays > strays_before:
-                return self._connect(_cells_across_tiles(members, self.tile_seats), components)
+                lists = members if most_seats <= self.tile_seats else self._regrouped(members)
+                return self._connect(_cells_across_tiles(lists, self.tile_seats), components)
             strays_before = strays
 
-    def _with_own_shingles(self, members: DataFrame, is_crowded: Column) -> DataFrame:
-        """Add `n_own`: in crowded neighbourhoods, a text's shingles that no other text there has; elsewhere 0."""
+    def _shingle_sets(self, members: DataFrame) -> DataFrame:
+        """The hashes of all `shingles` of each distinct `node` among the members."""
         similarity = self.similarity
-        crowded = materialize(members.groupBy("neighbourhood").agg(_seats()).where(is_crowded))
-        if crowded.isEmpty():
-            return members.withColumn("n_own", F.lit(0))
 
         def hash_shingles(chunk: pa.RecordBatch) -> Columns:
             return {"node": chunk["node"], "shingles": list(similarity.hashed_sets(chunk["text"]))}
 
+        wanted = broadcast_if_small(members.select("node"), _MAX_BROADCAST_NODES)
+        texts = self.profiles.join(wanted, "node", "left_semi").select("node", "text")
+        return map_chunks(texts, hash_shingles, "node bigint, shingles array<bigint>")
+
+    def _regrouped(self, members: DataFrame) -> DataFrame:
+        percent = self.similarity.percent
+        lists = split_crowds(members, self._shingle_sets(members), percent, self.tile_seats)
+        return _unsettled(lists.join(members.select(_MEMBER).drop("neighbourhood").distinct(), "node"), percent)
+
+    def _with_own_shingles(self, members: DataFrame, is_crowded: Column) -> DataFrame:
+        """Add `n_own`: in crowded neighbourhoods, a text's shingles that no other text there has; elsewhere 0."""
+        crowded = materialize(members.groupBy("neighbourhood").agg(_seats()).where(is_crowded))
+        if crowded.isEmpty():
+            return members.withColumn("n_own", F.lit(0))
         members = members.join(broadcast_if_small(crowded), "neighbourhood", "left")
-        in_crowds = broadcast_if_small(members.where(is_crowded).select("node"), _MAX_BROADCAST_NODES)
-        texts = self.profiles.join(in_crowds, "node", "left_semi").select("node", "text")
-        sets = map_chunks(texts, hash_shingles, "node bigint, shingles array<bigint>")
+        sets = self._shingle_sets(members.where(is_crowded))
         holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
         owned = holders.agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
         counted = members.join(owned.groupBy("node").count(), "node", "left")
