@@ -7,10 +7,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, close_to, rows_of
 from tests.llm.test_byte_bpe import library
+from tests.llm.test_decontamination import plain_leaks
 from tests.llm.test_language_models import PlainPpm, approximately, plain_unigram_scores
 from tests.llm.test_tokens import ids_of
+from tests.llm.test_url_filter import plain_verdicts
+from tests.llm.texts import words_of
 from wordpairs.llm import expected_sql, queries
 
 
@@ -52,6 +55,13 @@ def test_benchmark_contamination(spark, medium_tables):
     report = queries.benchmark_contamination(spark, medium_tables)
     assert any(quoted) and rows_of(report, "doc_id", "contaminated", "item_ids") == expected
 
+    parts = [(item_id, words_of(text)) for item_id, text in zip(items.item_id, items.text, strict=True)]
+    cuts = [(item_id, words, len(words) - len(words) // 4) for item_id, words in parts]
+    asked = [(item_id, " ".join(words[:cut]), " ".join(words[cut:])) for item_id, words, cut in cuts]
+    plain = pd.DataFrame(plain_leaks(zip(docs.doc_id, docs.text, strict=True), asked)).groupby(0)[[3, 4, 5]].max()
+    evidence = rows_of(report.where("score > 0"), "doc_id", "question_overlap", "answer_overlap", "score")
+    assert evidence == close_to(plain.itertuples(name=None))
+
 
 def test_token_counts(spark, small_tables, documents):
     sizes = [(doc_id, len(text.encode()), len(ids_of(text))) for doc_id, text in documents]
@@ -91,6 +101,13 @@ def test_packed_pieces(spark, small_tables, documents):
     assert pieces.sequence_id.nunique() <= 1.015 * pieces.length.sum() / 1024
 
 
+def test_url_verdicts(spark, large_tables):
+    pages = table(large_tables, "pages")
+    assert not pages.html.str.contains("canonical|http-equiv").any()
+    judged = rows_of(queries.url_verdicts(spark, large_tables), "page_id", "host", "path", "rule", "verdict")
+    assert judged == plain_verdicts(dict(zip(pages.page_id, pages.url, strict=True)))
+
+
 def test_quality_verdicts(spark, medium_tables):
     result = queries.quality_verdicts(spark, medium_tables).toArrow()
     assert_matches_sql(result.drop_columns(["kept", "rule"]), expected_sql.BASE_QUALITY_COUNTS_SQL, medium_tables)

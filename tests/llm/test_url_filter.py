@@ -1,6 +1,8 @@
 """Rules, aliases and the components under them. All pages are made up for the test."""
 
 import random
+import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +10,33 @@ from pyspark.sql import functions as F
 from tests.comparing import final_plan, rows_of
 from tests.llm.texts import CLASHING
 from wordpairs.llm.components import connected_components
-from wordpairs.llm.url_filter import judge_urls
+from wordpairs.llm.mirrors import article_digest
+from wordpairs.llm.queries import url_verdicts
+from wordpairs.llm.url_filter import declared_redirects, judge_urls
 
 PAGES = "page_id bigint, url string, html string"
 RULES = "host string, path string, verdict string"
 LINKS = "url string, target string"
+STANDARD_RULES = {"com/": "allow", "www.example.com/en/": "allow"}
+STANDARD_RULES |= {"example.com/en/": "block", "net/es/": "block", "net/fr/": "block"}
+
+
+def plain_parts(url: str) -> tuple[str, str, str | None]:
+    host, path = re.search(r"://([^/?#]*)([^?#]*)", url).groups()
+    labels = host.lower().split(".")
+    tails = [".".join(labels[skip:]) + path for skip in range(len(labels))]
+    fitting = [rule for rule in STANDARD_RULES if any(tail.startswith(rule) for tail in tails)]
+    return host.lower(), path, max(fitting, key=len, default=None)
+
+
+def plain_verdicts(urls: dict[int, str], links=()) -> list[tuple]:
+    """Apply the standard rules, and spread their blocks along the links until nothing changes."""
+    known = {*urls.values(), *(url for link in links for url in link)}
+    reached = {url for url in known if STANDARD_RULES.get(plain_parts(url)[2]) == "block"}
+    while more := {url for link in links if reached.intersection(link) for url in link} - reached:
+        reached |= more
+    rows = [(page_id, *plain_parts(url), "block" if url in reached else "allow") for page_id, url in urls.items()]
+    return sorted((*row[:4], STANDARD_RULES.get(row[3], row[4])) for row in rows)
 
 
 @pytest.fixture(scope="module")
@@ -52,8 +76,8 @@ def test_the_longest_rule_decides(frame, rules):
     }
     pages = frame(PAGES, [(at, url, None) for at, url in enumerate(cases)] + [(None, None, "")] * 2)
     judged = judge_urls(pages.withColumns({name: F.lit(0) for name in CLASHING}), rules)
-    expected = [(at, *case, None) for at, case in enumerate(cases.values())] + [(None, *cases[None], None)] * 2
-    assert rows_of(judged) == expected
+    expected = [(at, *case) for at, case in enumerate(cases.values())] + [(None, *cases[None])] * 2
+    assert rows_of(judged) == [(*row, None, []) for row in expected]
     assert not any(word in final_plan(judged) for word in ("Python", "InArrow", "Pandas", "Cartesian", "NestedLoop"))
 
 
@@ -86,4 +110,46 @@ def test_blocks_reach_all_aliases_but_no_allowed_url(frame, rules):
 def test_no_pages_or_no_rules(frame, rules):
     assert rows_of(judge_urls(frame(PAGES), rules)) == []
     unruled = judge_urls(frame(PAGES, [(1, "a://b/c", "")]), frame(RULES))
-    assert rows_of(unruled) == [(1, "b", "/c", None, "allow", None)]
+    assert rows_of(unruled) == [(1, "b", "/c", None, "allow", None, [])]
+
+
+def test_the_query_equals_a_plain_search_over_long_chains_and_a_hub(spark, frame, tmp_path):
+    draw = random.Random(1)
+    urls = {at: f"http://h{draw.random()}.org/{at}" for at in range(1500)}
+    urls |= {199: "http://a.net/es/end", 100: "http://ok.com/", 999: "http://a.net/fr/spoke"}
+    urls |= {at: f"http://example.com/en/{at}" for at in range(1000, 1040)}
+    targets = {at: at + 1 for at in (*range(199), *range(200, 399))} | dict.fromkeys(range(401, 1000), 400)
+    targets |= {at: draw.choice([*range(1000, at), *range(at + 1, 1500)]) for at in range(1000, 1500, 2)}
+    kinds = {at: draw.choice(["canonical", "refresh", "redirect"]) for at in targets}
+    tags = {"canonical": '<link rel="canonical" href="{}">', "refresh": '<meta http-equiv="refresh" content="0;{}">'}
+    heads = {at: tags[kind].format(urls[targets[at]]) for at, kind in kinds.items() if kind in tags}
+    # Pages that merely carry the same article are no aliases.
+    pages = [(at, url, f"{heads.get(at, '')}<article>{at % 700}</article>") for at, url in urls.items()]
+    frame(PAGES, pages).write.parquet(f"{tmp_path}/pages.parquet")
+    log = [(urls[at], urls[target]) for at, target in targets.items() if at not in heads]
+    frame(LINKS, log).write.parquet(f"{tmp_path}/redirects.parquet")
+
+    expected = plain_verdicts(urls, [(urls[at], urls[target]) for at, target in targets.items()])
+    blocked = {row[0] for row in expected if row[4] == "block"}
+    assert blocked.issuperset([0, 99, 101, 400, 401]) and blocked.isdisjoint([100, *range(200, 400)])
+    judged = url_verdicts(spark, str(tmp_path)).orderBy("page_id").collect()
+    assert [row[:5] for row in judged] == expected
+    for at, row in enumerate(judged):
+        assert row.link_kinds == sorted({kind for source, kind in kinds.items() if at in (source, targets[source])})
+        is_mirror = at not in blocked and not blocked.isdisjoint(range(at % 700, 1500, 700))
+        assert (row.mirror_id, row.mirrors_blocked_page) == (at % 700, is_mirror)
+
+
+def test_a_megabyte_of_unclosed_tags_takes_linear_time(frame):
+    tags = "<article>", "<article ", "<link ", "<meta a='", "<script>", "<!--"
+    pages = frame(PAGES, [(at, "http://a.test/", tag * (10**6 // len(tag))) for at, tag in enumerate(tags)])
+    started = time.perf_counter()
+    assert rows_of(pages.where(article_digest(F.col("html")).isNotNull()), "page_id") == [(0,)]
+    assert rows_of(declared_redirects(pages)) == []
+    assert time.perf_counter() - started < 20
+
+
+def test_null_empty_and_missing_articles_have_no_digest(frame):
+    htmls = [None, "", "<article> </article>", "<articles>x", "<ARTICLE id=1>\nx</Article>", "<article>x"]
+    digests = frame("html string", htmls).select(article_digest(F.col("html"))).collect()
+    assert [digest for (digest,) in digests[:4]] == [None] * 4 and digests[4] == digests[5] != digests[0]

@@ -7,6 +7,7 @@ from wordpairs.llm.bottom_k import Similarity
 from wordpairs.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from wordpairs.llm.decontamination import as_completions, contamination_report, find_leaks
 from wordpairs.llm.filter_audit import STANDARD_FILTERS, audit_filters, standard_failures, with_label_flags
+from wordpairs.llm.mirrors import article_digest, flag_mirrors
 from wordpairs.llm.near_dedup import near_duplicate_classes
 from wordpairs.llm.packing import cut_pieces, pack_pieces
 from wordpairs.llm.phrases import frequent_phrases, score_phrases, top_phrases
@@ -18,7 +19,9 @@ from wordpairs.llm.token_files import read_token_files, write_token_files
 from wordpairs.llm.tokenizing import tokenizer_file
 from wordpairs.llm.toxicity import fit_toxicity, score_toxicity
 from wordpairs.llm.unigram import unigram_scores
+from wordpairs.llm.url_filter import judge_urls
 from wordpairs.llm.words import words_in
+from wordpairs.sources.filesystem import exists
 from wordpairs.sources.scratch import scratch_path
 from wordpairs.sources.tables import Tables
 
@@ -27,6 +30,16 @@ END_ID = 2
 CASED_TOKENIZER, FOLDED_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+URL_RULES_SQL = """
+SELECT * FROM (VALUES
+    ('com', '/', 'allow'),
+    ('example.com', '/en/', 'block'),
+    ('www.example.com', '/en/', 'allow'),
+    ('net', '/es/', 'block'),
+    ('net', '/fr/', 'block')
+) AS rules (host, path, verdict)
+"""
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).read("documents")
@@ -53,7 +66,7 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document gives benchmark items away, and which."""
+    """Whether each document gives benchmark items away with their answers, and which it has whole or in part."""
     docs, items = _documents(spark, folder), as_completions(Tables(spark, folder).read("benchmark"))
     return contamination_report(docs, find_leaks(docs, items))
 
@@ -89,6 +102,16 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on every page's URL: its rule's, or else that of its aliases. Mirrors are reported beside it.
+
+    Aliases come from the links that the pages declare, and from the table `redirects` if the folder has one.
+    """
+    tables, article = Tables(spark, folder), article_digest(F.col("html")).alias("article")
+    redirects = tables.read("redirects") if exists(spark, tables.path("redirects")) else None
+    return flag_mirrors(judge_urls(tables.read("pages"), spark.sql(URL_RULES_SQL), redirects, [article]))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's statistics, and whether the base checks and the rules learnt from the labels keep it."""
     docs = _documents(spark, folder)

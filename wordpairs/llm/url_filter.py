@@ -1,6 +1,7 @@
 """Allows or blocks URLs by rules, and carries blocks over to aliases. Everything runs as DataFrame operations."""
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ def _attribute(tag: Column, name: str) -> Column:
 
 
 def declared_redirects(pages: DataFrame) -> DataFrame:
-    """`url` and `target` of each canonical link and meta refresh in the pages' `html`. Null or broken HTML has none."""
+    """`url`, `target` and `kind` of each `canonical` link and meta `refresh` in `html`. A broken tag is none."""
     tags = pages.select("url", F.explode(F.regexp_extract_all("html", F.lit(_HEAD_TAG), 1)).alias("tag"))
     tag = F.col("tag")
     canonical = tag.ilike("link%") & _attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)")
@@ -78,7 +79,8 @@ def declared_redirects(pages: DataFrame) -> DataFrame:
     target = F.when(canonical, _attribute(tag, "href")).when(
         refresh, F.trim(F.regexp_extract(_attribute(tag, "content"), _REFRESH_TARGET, 1))
     )
-    return tags.select("url", target.alias("target")).where(F.col("target") != "")
+    kind = F.when(canonical, "canonical").otherwise("refresh")
+    return tags.select("url", target.alias("target"), kind.alias("kind")).where(F.col("target") != "")
 
 
 def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
@@ -97,8 +99,12 @@ def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     return fitting.groupBy(address).agg(F.max(precedence).alias("best")).select(address, "best.rule", "best.ruling")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
-    """`page_id`, `host`, `path`, `rule`, `verdict` and `alias_rule` for every row of `pages` (`page_id, url, html`).
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None, carried: Sequence[Column] = ()
+) -> DataFrame:
+    """`page_id`, `host`, `path`, `rule`, `verdict`, `alias_rule`, `link_kinds` and any `carried` columns of each page.
+
+    `pages` has `page_id`, `url` and `html`.
 
     A rule (`host, path, verdict`) fits its host and all subdomains, if the URL's path starts with its own. The
     longest one decides, and of equally long ones an allowing one. Rules without a host or a known verdict are ignored.
@@ -106,29 +112,38 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     URLs are aliases if a chain of canonical links, meta refreshes and `redirects` (`url, target`) connects them, in
     either direction and also through URLs that were not crawled. A URL that no rule fits is blocked if a rule blocks
     one of its aliases; `alias_rule` is then the first such rule in sort order. An explicit allow always stands, but
-    protects its own URL only, so that no page can escape by naming a trusted one.
+    protects its own URL only, so that no page can escape by naming a trusted one. `link_kinds` lists which of
+    `canonical`, `redirect` and `refresh` tie the URL itself to another.
 
     A URL that is null or has no host has no rule and no alias, and is allowed. Repeated rows are each judged.
     """
     links = declared_redirects(pages)
     if redirects is not None:
-        links = links.union(redirects.select("url", "target"))
+        links = links.union(redirects.select("url", "target", F.lit("redirect")))
     url, target = F.col("url"), F.col("target")
-    links = materialize(links.select(_address(url).alias("source"), _resolve(url, target).alias("destination")))
-    aliases = connected_components(links).withColumnRenamed("node", "address")
+    links = links.select(_address(url).alias("source"), _resolve(url, target).alias("destination"), "kind")
+    links = materialize(links).where("source <> destination")
+    aliases = connected_components(links.drop("kind")).withColumnRenamed("node", "address")
 
     # A URL without an address gets a key that matches nothing, and that spreads such rows over the tasks.
     key = F.coalesce(_address(url), F.xxhash64("page_id", url).cast("string")).alias("address")
-    crawled = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), key)
-    linked = links.select(F.explode(F.array("source", "destination")).alias("address"))
-    ruled = materialize(_longest_rules(crawled.select("address").union(linked), rules))
+    parts = host_of(url).alias("host"), path_of(url).alias("path")
+    crawled = pages.select("page_id", *parts, key, F.struct(*carried).alias("carried"))
+    linked = links.select(F.explode(F.array("source", "destination")).alias("address"), "kind")
+    kinds = linked.groupBy("address").agg(F.sort_array(F.collect_set("kind")).alias("link_kinds"))
+    ruled = materialize(_longest_rules(crawled.select("address").union(linked.select("address")), rules))
 
     def with_component(rows: DataFrame) -> DataFrame:
         return rows.join(aliases, "address", "left").withColumn("component", F.coalesce("component", "address"))
 
     blocked = with_component(ruled.where(F.col("ruling") == BLOCK))
     tainted = blocked.groupBy("component").agg(F.min("rule").alias("alias_rule"))
-    judged = join_aggregate(with_component(crawled), tainted, ["component"], "left").join(ruled, "address", "left")
+    described = join_aggregate(with_component(crawled).join(ruled, "address", "left"), kinds, ["address"], "left")
     alias_rule = F.when(F.col("rule").isNull(), F.col("alias_rule"))
-    verdict = F.coalesce("ruling", F.when(alias_rule.isNotNull(), BLOCK).otherwise(ALLOW))
-    return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), alias_rule.alias("alias_rule"))
+    outcome = {
+        "verdict": F.coalesce("ruling", F.when(alias_rule.isNotNull(), BLOCK).otherwise(ALLOW)),
+        "alias_rule": alias_rule,
+        "link_kinds": F.coalesce("link_kinds", F.array()),
+    }
+    judged = join_aggregate(described, tainted, ["component"], "left").withColumns(outcome)
+    return judged.select("page_id", "host", "path", "rule", *outcome, "carried.*")
