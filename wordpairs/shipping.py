@@ -2,6 +2,7 @@
 
 import io
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 from zipfile import ZipFile
 
@@ -12,19 +13,24 @@ from wordpairs.sources.filesystem import TemporaryFolder, write_bytes
 from wordpairs.sources.scratch import shared_folder
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
+
+
+def _send_modules(spark: SparkSession, package: Path) -> None:
+    archive = io.BytesIO()
+    with ZipFile(archive, "w") as modules:
+        for module in package.rglob("*.py"):
+            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{TemporaryFolder(spark, shared_folder(spark)).path}/{package.name}-modules.zip"
+    write_bytes(spark, path, archive.getvalue())
+    spark.sparkContext.addPyFile(path)
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the library's modules to present and future executors, once per application."""
-    if spark.sparkContext in _supplied:
-        return
-    package, archive = Path(__file__).parent, io.BytesIO()
-    # A package that is no folder was imported from an archive, which `--py-files` has already sent.
-    if package.is_dir():
-        with ZipFile(archive, "w") as modules:
-            for module in package.rglob("*.py"):
-                modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{TemporaryFolder(spark, shared_folder(spark)).path}/{package.name}-modules.zip"
-        write_bytes(spark, path, archive.getvalue())
-        spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
+    """Send the library's modules to present and future executors, once per application and from any thread."""
+    package = Path(__file__).parent
+    with _supplying:
+        # A package that is no folder was imported from an archive, which `--py-files` has already sent.
+        if spark.sparkContext not in _supplied and package.is_dir():
+            _send_modules(spark, package)
+        _supplied.add(spark.sparkContext)
