@@ -44,6 +44,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    files, location = _resolve(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     files, location = _resolve(spark, path)

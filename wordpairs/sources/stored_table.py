@@ -7,7 +7,7 @@ written last, lists the folders in force. Nothing is ever deleted. One job may w
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import count
 from uuid import uuid4
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordpairs.sources.filesystem import exists, list_names, read_note, write_note
+from wordpairs.sources.filesystem import exists, folder_bytes, list_names, read_note, write_note
 
 
 @dataclass(frozen=True)
@@ -27,12 +27,22 @@ class Batch:
     number: int = 0
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     applied: dict[str, int] = field(default_factory=dict)
+    write_bytes: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def writes(self) -> list[str]:
+        """The writes that the folders belong to, the oldest first."""
+        return list(dict.fromkeys(map(_write_of, self.folders)))
 
     def has_applied(self, batch: Batch) -> bool:
         return self.applied.get(batch.source, -1) >= batch.number
@@ -63,7 +73,7 @@ class StoredTable:
 
     def live_writes(self) -> set[str]:
         """The subfolders in force. A retention job may remove the other `_write=` folders."""
-        return {folder.partition("/")[0] for folder in self._manifest().folders}
+        return set(self._manifest().writes)
 
     def read(self) -> DataFrame:
         """The rows in force now. Later changes do not affect the result."""
@@ -82,11 +92,29 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless `batch` has been applied before."""
-        self._commit(rows, batch, replaced=())
+        self._commit(rows, batch, supersedes=lambda folder: False)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, partitions: Collection[int] | None = None) -> None:
         """Replace the whole table, or just the `partitions` in which all given rows lie. Some may get no rows."""
-        self._commit(rows, batch, replaced=partitions)
+        endings = tuple(f"/{self.partition_by}={value}" for value in partitions or ())
+        self._commit(rows, batch, supersedes=lambda folder: partitions is None or folder.endswith(endings))
+
+    def compact(self, min_writes: int = 4, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the newest writes as one, if there are `min_writes` whose oldest is no larger than the rest together.
+
+        A large write is thus left alone until as much again has arrived. Called after every append, this keeps both the
+        number of writes and the times that a row is rewritten logarithmic in the table's size. `merge` may reduce the
+        rows, which come with their `_version`. Files of a sorted table get disjoint ranges, which scans can skip.
+        """
+        manifest = self._manifest()
+        sizes = [manifest.write_bytes.get(write, 0) for write in manifest.writes]
+        due = [first for first in range(len(sizes) - min_writes + 1) if sizes[first] <= sum(sizes[first + 1 :])]
+        if due:
+            writes = manifest.writes[due[0] :]
+            rows = self._scan(manifest, [folder for folder in manifest.folders if _write_of(folder) in writes])
+            rows = merge(rows) if merge else rows.drop("_version")
+            rows = rows.repartitionByRange(*self.sort_by) if self.sort_by else rows
+            self._commit(rows, None, supersedes=lambda folder: _write_of(folder) in writes)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:010d}.json"
@@ -109,23 +137,22 @@ class StoredTable:
         files = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return files.selectExpr(*schema.names, "int(substring_index(_write, '-', 1)) AS _version")
 
-    def _commit(self, rows: DataFrame, batch: Batch | None, replaced: Collection[int] | None) -> None:
+    def _commit(self, rows: DataFrame, batch: Batch | None, supersedes: Callable[[str], bool]) -> None:
         old = self._manifest()
         if batch and old.has_applied(batch):
             return
-        kept = []
-        if replaced is not None:
-            endings = tuple(f"/{self.partition_by}={value}" for value in replaced)
-            kept = [folder for folder in old.folders if not folder.endswith(endings)]
         version = old.version + 1
+        name = f"_write={version}-{uuid4().hex}"
+        folders = [folder for folder in old.folders if not supersedes(folder)] + self._write(rows, name)
+        sizes = {**old.write_bytes, name: folder_bytes(self.spark, f"{self.path}/{name}")}
+        sizes = {write: sizes.get(write, 0) for write in map(_write_of, folders)}
         applied = {**old.applied, batch.source: batch.number} if batch else old.applied
-        self._publish(_Manifest(version, rows.schema.jsonValue(), kept + self._write(rows, version), applied))
+        self._publish(_Manifest(version, rows.schema.jsonValue(), folders, applied, sizes))
 
     def _publish(self, manifest: _Manifest) -> None:
         write_note(self.spark, self._manifest_path(manifest.version), json.dumps(asdict(manifest)))
 
-    def _write(self, rows: DataFrame, version: int) -> list[str]:
-        name = f"_write={version}-{uuid4().hex}"
+    def _write(self, rows: DataFrame, name: str) -> list[str]:
         folder = f"{self.path}/{name}"
         if self.partition_by is None:
             (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write.parquet(folder)
@@ -141,23 +168,24 @@ class KeyedTable:
     """A table with one row per key, whose upserts cost as much as the change and not as the table.
 
     Changes are appended and reconciled on reading: the newest row wins, or `combine` aggregates them.
-    The table is rewritten with one row per key once more than `max_writes` changes have piled up.
+    Changes of like size are merged into one row per key once `min_writes` of them have piled up.
     """
 
     log: StoredTable
     key: Sequence[str]
     combine: Sequence[Column] = ()
-    max_writes: int = 16
+    min_writes: int = 4
 
     def upsert(self, changes: DataFrame, batch: Batch) -> None:
         """Apply at most one row per key, unless `batch` has been applied before."""
         self.log.append(changes, batch)
-        if len(self.log.live_writes()) > self.max_writes:
-            self.log.replace(self.read())
+        self.log.compact(self.min_writes, self._reconciled)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        changes = self.log.read_versioned()
+        return self._reconciled(self.log.read_versioned())
+
+    def _reconciled(self, changes: DataFrame) -> DataFrame:
         columns = changes.drop("_version").columns
         newest = [F.max_by(column, "_version").alias(column) for column in columns if column not in self.key]
         return changes.groupBy(*self.key).agg(*(self.combine or newest)).select(columns)
