@@ -76,6 +76,19 @@ def test_pair_counts_neither_lose_nor_double_a_batch(job, arrive, stopwords, mom
     assert rows_of(quarantined, "record_id", "reason") == [(3, "few_fields"), (4, "null_line")]
 
 
+def test_pair_counts_write_a_batch_s_own_pairs_and_rewrite_each_a_logarithmic_number_of_times(spark, job, stopwords):
+    word = "translate(md5(string(id % 9000)), '0123456789', 'ghijklmnop')"
+    line = f"concat({word}, ' x\\t', 1500 + id % 500, '\\t2') AS line"
+    table = spark.range(32 * 300, numPartitions=1).selectExpr("id AS record_id", line)
+    counts = corpus.keep_pair_counts(job, replay_as_feed(table, f"{job.folder}/feed", min_batches=32), stopwords)
+
+    assert rows_of(counts.read().groupBy("c12", "n_records").count()) == [(2, 1, 8400), (4, 2, 600)]
+    written = [size for (size,) in rows_of(spark.read.parquet(counts.log.path).groupBy("_write").count(), "count")]
+    # Rewriting the table for every batch would write each pair sixteen times.
+    assert written[:32] == [300] * 32 and sum(written) <= 4 * 32 * 300
+    assert len(counts.log.live_writes()) <= 6
+
+
 def test_an_overtaken_pair_leaves_the_top_list_and_other_decades_stay(job, arrive, stopwords):
     def run():
         return rows_of(corpus.keep_top_collocations(job, lines, stopwords, Thresholds(0.5, 0.2), k=1).read())
@@ -116,6 +129,25 @@ def test_resent_records_are_recognised_after_a_restart(job, arrive):
     assert rows_of(job.table("records").read(), "record_id", "w1") == [(0, "x"), (1, "the"), (1, "x"), (2, "x")]
 
 
+def test_compacting_the_records_changes_no_total_even_across_a_stop(job, arrive):
+    for number in range(4):
+        lines = arrive(LINES_SCHEMA, raw("x y\t1995\t1") + raw("x y\t1995\t10", first_id=1 + number))
+    compact = StoredTable.compact
+
+    def die_once_compacted(table, *arguments):
+        n_writes = len(table.live_writes())
+        compact(table, *arguments)
+        if table.path.endswith("records") and len(table.live_writes()) < n_writes:
+            raise ConnectionError("stopped")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(StoredTable, "compact", die_once_compacted)
+        corpus.keep_distinct_records(job, lines)
+    totals = corpus.keep_distinct_records(job, arrive(LINES_SCHEMA, raw("x y\t1995\t1", "x y\t1995\t100")))
+    assert rows_of(totals.read()) == [(1995, 6, 141)]
+    assert (job.table("records").read().count(), len(job.table("records").live_writes())) == (6, 2)
+
+
 def test_very_late_rows_revise_their_own_utc_hour(job, arrive, stopwords, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kolkata"})
     arrive(LINES_SCHEMA, [(1, "s", at(1, 3, 0), "x y\t1995\t1"), (2, "s", at(14), None)])

@@ -4,7 +4,7 @@ None has a watermark: a record counts however late it comes and however old its
 is therefore kept in stored tables, which each batch is merged into, and not as the state of the stream.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordpairs.functions.lines import is_record, record_columns
@@ -12,6 +12,7 @@ from wordpairs.functions.words import ENGLISH
 from wordpairs.operators.cleaning import classify_lines, clean_lines
 from wordpairs.operators.counting import bigram_counts, decades_of, with_decade
 from wordpairs.operators.joins import DECADE_PAIR, PAIR, broadcast_if_small
+from wordpairs.operators.novelty import unseen_rows
 from wordpairs.operators.ranking import top_k_per_decade
 from wordpairs.operators.selection import Thresholds
 from wordpairs.plans.mining import Mining
@@ -22,28 +23,26 @@ from wordpairs.streaming.job import StreamJob
 _PAIR_COUNTS = "decade int, w1 string, w2 string, c12 bigint"
 
 
-def _add_to_decades(counts: StoredTable, sums: DataFrame, batch: Batch) -> None:
-    """Add a batch's stored sums per pair to the counts, rewriting only the decades that it touches."""
-    decades = decades_of(sums)
-    both = counts.read().where(F.col("decade").isin(decades)).unionByName(sums)
-    totals = (F.sum(name).alias(name) for name in both.drop(*DECADE_PAIR).columns)
-    counts.replace(both.groupBy(DECADE_PAIR).agg(*totals), batch, decades)
+def _sums_of(*columns: str) -> list[Column]:
+    return [F.sum(column).alias(column) for column in columns]
 
 
-def keep_pair_counts(job: StreamJob, lines: DataFrame, stopwords: DataFrame, alphabet: str = ENGLISH) -> StoredTable:
-    """Keep each decade's pair counts, in one reading of the feed.
+def keep_pair_counts(job: StreamJob, lines: DataFrame, stopwords: DataFrame, alphabet: str = ENGLISH) -> KeyedTable:
+    """Keep each decade's pair counts, in one reading of the feed. A batch writes just its own sums per pair.
 
     Rows that do not parse go to the job's table `quarantine`, with their `reason` and number of `copies`.
     """
-    counts, quarantine = job.table("counts", partition_by="decade"), job.table("quarantine")
-    counts.create_if_absent(f"{_PAIR_COUNTS}, n_records bigint")
+    counts = KeyedTable(job.table("counts"), DECADE_PAIR, _sums_of("c12", "n_records"))
+    counts.log.create_if_absent(f"{_PAIR_COUNTS}, n_records bigint")
+    quarantine = job.table("quarantine")
 
     def merge(classified: DataFrame, batch: Batch) -> None:
         rejected = F.when(F.isnotnull("reason"), F.struct(*lines.columns, "reason")).alias("rejected")
         sums = F.expr("sum(IF(reason IS NULL, occurrences, 0)) AS c12"), F.count("*").alias("n_records")
         tally = materialize(with_decade(classified).groupBy(*DECADE_PAIR, rejected).agg(*sums))
         quarantine.append(tally.where("rejected IS NOT NULL").selectExpr("rejected.*", "n_records AS copies"), batch)
-        _add_to_decades(counts, tally.where("rejected IS NULL").drop("rejected"), batch)
+        quarantine.compact()
+        counts.upsert(tally.where("rejected IS NULL").drop("rejected"), batch)
 
     job.run(classify_lines(lines, stopwords, alphabet).where("reason IS NOT NULL OR clean_words"), "counts", merge)
     return counts
@@ -63,8 +62,10 @@ def keep_top_collocations(
 
     def publish(records: DataFrame, batch: Batch) -> None:
         sums = materialize(bigram_counts(records))
-        _add_to_decades(counts, sums, batch)
-        others = published.read().where(~F.col("decade").isin(decades_of(sums)))
+        decades = decades_of(sums)
+        both = counts.read().where(F.col("decade").isin(decades)).unionByName(sums)
+        counts.replace(both.groupBy(DECADE_PAIR).agg(*_sums_of("c12")), batch, decades)
+        others = published.read().where(~F.col("decade").isin(decades))
         best = top_k_per_decade(Mining(counts.read_last_change(), thresholds).collocations, k)
         published.replace(others.union(best.select(others.columns)), batch)
 
@@ -76,10 +77,10 @@ def keep_distinct_records(job: StreamJob, lines: DataFrame) -> KeyedTable:
     """Store each record once in the job's table `records`, and keep the yearly totals, which are returned.
 
     Rows with equal `record_id` and `line` are copies of one record, however far apart they arrive. A batch folds its
-    own copies before the shuffle. It then meets just the ids and line digests of the stored records in its id range.
+    own copies before the shuffle. Of the stored records, little more than the keys of those that it resends is moved.
     """
-    sums = [F.sum("n_records").alias("n_records"), F.sum("occurrences").alias("occurrences")]
-    records, totals = job.table("records", sort_by=("record_id",)), KeyedTable(job.table("totals"), ["year"], sums)
+    sums, key = _sums_of("n_records", "occurrences"), ("record_id", "digest")
+    records, totals = job.table("records", sort_by=key), KeyedTable(job.table("totals"), ["year"], sums)
     parsed = {"digest": F.unhex(F.sha2("line", 256)), **record_columns()}
     offered = lines.where(is_record()).select("record_id", "line")
     records.create_if_absent(offered.withColumns(parsed).schema)
@@ -87,11 +88,10 @@ def keep_distinct_records(job: StreamJob, lines: DataFrame) -> KeyedTable:
 
     def store(rows: DataFrame, batch: Batch) -> None:
         if not records.has_applied(batch):
-            distinct = materialize(rows.distinct())
-            id_range = distinct.agg(F.min("record_id"), F.max("record_id")).first()
-            known = records.read().where(F.col("record_id").between(*id_range))
-            records.append(distinct.withColumns(parsed).join(known, ["record_id", "digest"], "left_anti"), batch)
+            records.append(unseen_rows(materialize(rows.distinct()).withColumns(parsed), records.read(), key), batch)
         totals.upsert(records.read_last_change().withColumn("n_records", F.lit(1)).groupBy("year").agg(*sums), batch)
+        # Only now that the totals have the batch may the last change be something else.
+        records.compact()
 
     job.run(offered, "records", store)
     return totals
