@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 from itertools import combinations, pairwise
 
+import numpy as np
 import regex
 
 
@@ -117,3 +118,30 @@ def similar_words(collocations: Iterable[tuple], k: int = 5) -> list[tuple]:
         found.sort(key=lambda match: (-round(match[2], 9), match[0]))
         result += [(decade, word, rank, *match) for rank, match in enumerate(found[:k], 1)]
     return result
+
+
+def language_eras(counts: list[tuple], selected: list[tuple], n_eras: int = 6, k: int = 10) -> list[tuple]:
+    """From rows of (decade, w1, w2, c12) and (decade, w1, w2), by trying every division of the decades."""
+    counts = [row for row in counts if row[3]]
+    decades = sorted({row[0] for row in counts})
+    columns = {pair: column for column, pair in enumerate({row[1:3] for row in counts})}
+    p = np.zeros((len(decades), len(columns)))
+    for decade, w1, w2, c12 in counts:
+        p[decades.index(decade), columns[w1, w2]] = c12
+    p /= p.sum(axis=1, keepdims=True)
+
+    def loss(era: np.ndarray) -> float:
+        rows, pairs = era.nonzero()
+        return float(era[rows, pairs] @ np.log(era[rows, pairs] / era.mean(axis=0)[pairs]))
+
+    losses = {span: loss(p[slice(*span)]) for span in combinations(range(len(p) + 1), 2)}
+    divisions = [(0, *cuts, len(p)) for cuts in combinations(range(1, len(p)), min(n_eras, len(p)) - 1)]
+    totals = np.array([sum(map(losses.get, pairwise(division))) for division in divisions])
+    result, g = [], p.mean(axis=0)
+    for era, (first, end) in enumerate(pairwise(divisions[np.argmax(totals <= totals.min() + 1e-6)]), 1):
+        q = p[first:end].mean(axis=0)
+        own = {row[1:]: columns[row[1:]] for row in selected if row[0] in decades[first:end]}
+        weights = {pair: q[at] * math.log(q[at] / g[at]) for pair, at in own.items() if q[at] > g[at]}
+        best = enumerate(sorted(weights, key=lambda pair: (-round(weights[pair], 9), pair))[:k], 1)
+        result += [(era, decades[first], decades[end - 1], rank, *pair, weights[pair]) for rank, pair in best]
+    return result

@@ -3,8 +3,9 @@
 import random
 
 from tests import brute_force
-from tests.comparing import rows_of
+from tests.comparing import close_to, rows_of
 from wordpairs.analysis.passages import chain_collocations, concordance, grow_phrases, tag_pages, with_page_hits
+from wordpairs.analysis.wording import suggest_wording
 from wordpairs.operators.parsing import parse_ngrams
 from wordpairs.operators.text import documents_to_ngrams, pages_to_ngrams, tokenize
 from wordpairs.sources.corpus import format_ngrams
@@ -74,3 +75,23 @@ def test_grown_phrases_match_fusing_by_hand(frame):
     expected = brute_force.grown_phrases(texts, {"the"})
     assert max(n_words for _, n_words, _ in expected) > 4
     assert rows_of(grow_phrases(pages, frame("word string", ["the"]))) == expected
+
+
+def test_an_unknown_pair_gets_the_best_rewording_of_its_own_decade(frame):
+    usual = [("strong", "tea", 0.8), ("powerful", "brew", 0.5), ("mighty", "tea", 0.9), ("weak", "tea", -0.5)]
+    usual += [("strong", "wind", 0.9), ("strong", "the", 0.9), ("tea", "brew", 0.6)]
+    similar = [("powerful", "strong", 0.5), ("tea", "brew", 0.8), ("powerful", "mighty", 0.1)]
+    similar += [("powerful", "weak", 1.0)]
+    counts = frame(f"{PAIRS}, c12 bigint", [(1990, "powerful", "wind", 1), (1990, "powerful", "tea", 0)])
+    texts = [(1995, "powerful tea tea"), (1995, "Powerful tea, powerful, tea. powerful wind; powerful the")]
+    texts += [(1985, "powerful tea"), (None, "powerful tea"), (1995, None), (1999, "A powerful tea")]
+    suggestions = suggest_wording(
+        frame(PAGES, [(page_id, 1, *page) for page_id, page in enumerate(texts)]),
+        frame("word string", ["the"]),
+        counts,
+        frame(f"{PAIRS}, npmi double", [(1990, *row) for row in usual]),
+        frame("decade int, word string, neighbour string, cosine double", [(1990, *row) for row in similar]),
+    )
+    advice = "powerful", "tea", 3, "powerful", "brew", 0.4
+    expected = [(0, 1, *advice), (0, 2, "tea", "tea", 1, "tea", "brew", 0.48), (5, 2, *advice)]
+    assert rows_of(suggestions) == close_to(expected)

@@ -55,6 +55,12 @@ def check_word_centrality(result, tables):
     assert tuples(result) == close_to(brute_force.page_rank(tuples(scores)), 1e-12)
 
 
+def check_language_eras(result, tables):
+    counts = tuples(main_relations(tables, "SELECT decade, w1, w2, c12 FROM counts"))
+    selected = tuples(main_relations(tables, "SELECT decade, w1, w2 FROM collocations"))
+    assert tuples(result) == close_to(brute_force.language_eras(counts, selected))
+
+
 def check_grow_phrases(result, tables):
     texts = main_relations(tables, "SELECT text FROM dated_pages", "pages").text
     assert tuples(result) == brute_force.grown_phrases(texts, set(main_relations(tables, "FROM stop").word))

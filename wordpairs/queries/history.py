@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordpairs.analysis import history
+from wordpairs.analysis import eras, history
 from wordpairs.learning.histories import cluster_profiles, life_profiles
 from wordpairs.learning.vectors import decade_vectors, meaning_paths
 from wordpairs.operators.counting import bigram_counts, yearly_counts
@@ -26,6 +26,12 @@ def decade_overlap(spark: SparkSession, tables: str) -> DataFrame:
     return history.decade_overlap(Inputs(spark, tables).mining().collocations)
 
 
+def language_eras(spark: SparkSession, tables: str) -> DataFrame:
+    """Six eras of similar usage, each with the ten collocations that are most typical of it."""
+    run = Inputs(spark, tables).mining()
+    return eras.language_eras(run.counts, run.collocations)
+
+
 def collocation_frequency_series(spark: SparkSession, tables: str) -> DataFrame:
     """Every collocation's yearly relative frequency, raw and smoothed over seven years."""
     yearly = materialize(yearly_counts(Inputs(spark, tables).clean_records()))

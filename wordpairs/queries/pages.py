@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordpairs.analysis import gaps, passages
+from wordpairs.analysis import gaps, passages, thesaurus, wording
 from wordpairs.learning import dating
 from wordpairs.operators.joins import DECADE_PAIR
 from wordpairs.plans.mining import Mining
@@ -35,6 +35,14 @@ def gapped_collocations(spark: SparkSession, tables: str) -> DataFrame:
     return run.collocations.select(*DECADE_PAIR, "c12", "npmi", "by_distance", "mean_distance")
 
 
+def suggest_usual_wording(spark: SparkSession, tables: str) -> DataFrame:
+    """The word pairs on pages that are unknown in their decade, each with the usual wording by a similar word."""
+    inputs = Inputs(spark, tables)
+    pages, run = inputs.read_texts("book_pages"), inputs.mining()
+    neighbours = thesaurus.similar_words(run.collocations)
+    return wording.suggest_wording(pages, inputs.stopwords(), run.counts, run.collocations, neighbours)
+
+
 def three_word_phrases(spark: SparkSession, tables: str) -> DataFrame:
     """Likely three-word phrases chained from overlapping collocations, and how often pages have them."""
     inputs = Inputs(spark, tables)
