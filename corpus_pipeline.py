@@ -1,55 +1,83 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the one before kept, and the folder of input tables. Its result is
-written as Parquet to shared storage and read again, so a failure never costs more than one stage. All stages but the
-last return the columns that they were given.
+written as Parquet to shared storage and read again, so a lost executor never costs more than one stage. With a work
+folder, neither does a lost application.
+
+Every stage reads only `doc_id` and `text`, takes texts of any length whole, and turns an empty table into an empty one.
+All but the last pass on the columns that they were given, whatever their names and types.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
+from hashlib import sha256
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from wordpairs.llm.decontamination import as_completions, drop_contaminated, find_leaks
 from wordpairs.llm.near_dedup import drop_near_duplicates
+from wordpairs.llm.overlap import FULL, QUESTION
 from wordpairs.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from wordpairs.llm.quality import drop_low_quality, fit_quality_rules
 from wordpairs.llm.queries import CASED_TOKENIZER, END_ID, SEQUENCE_TOKENS
 from wordpairs.llm.substring_dedup import remove_repeats
 from wordpairs.llm.tokenizing import tokenizer_file
+from wordpairs.plans.resume import Stage, run_stages
 from wordpairs.session import build_session
-from wordpairs.sources.filesystem import require_absent
-from wordpairs.sources.scratch import scratch_path, scratch_scope
+from wordpairs.sources.filesystem import TemporaryFolder, require_absent
+from wordpairs.sources.scratch import scratch_scope, shared_folder
 from wordpairs.sources.tables import Tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the base checks, as null and empty texts do, or a rule learnt from the table `labels`."""
+    """Drop what fails the base checks, as null and empty texts do, or a rule learnt from the table `labels`.
+
+    A row is judged by its text alone, so repeated rows share one fate and a null id makes no difference.
+    """
     return drop_low_quality(docs, fit_quality_rules(docs, Tables(spark, sf_dir).read("labels")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of every group of copies, repeated rows and near copies (five-word shingles, similarity 0.8)."""
+    """Keep one row of every group of copies, repeated rows and near copies (five-word shingles, similarity 0.8).
+
+    It has the smallest id, and a null id only if the group has no other. Null and empty texts all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all runs of 35 words that occur twice. A cut text gets a new `n_chars`, or goes if no word is left."""
+    """Cut out all runs of 35 words that occur twice, and drop the texts that lose every word, as repeated rows do.
+
+    Null, empty and shorter texts stay as they are. A cut text gets a new `n_chars` if that is an integer column, or a
+    null one if the length does not fit its type.
+    """
     cut = remove_repeats(docs).where("n_removed = 0 OR n_removed < n_words")
     row = F.col("original").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        new_length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    if "n_chars" in docs.columns and isinstance(length_type := docs.schema["n_chars"].dataType, IntegralType):
+        new_length = F.length("text").try_cast(length_type)
         row = row.withField("n_chars", F.when(F.col("n_removed") > 0, new_length).otherwise(F.col("original.n_chars")))
     return cut.select(row.alias("row")).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that give away an item of the table `benchmark`."""
-    return drop_contaminated(docs, find_leaks(docs, as_completions(Tables(spark, sf_dir).read("benchmark"))))
+    """Drop the documents that give away an item of the table `benchmark`, if only its question.
+
+    Null and empty texts stay. Repeated rows share one fate, and a null id makes no difference.
+    """
+    leaks = find_leaks(docs, as_completions(Tables(spark, sf_dir).read("benchmark")))
+    return drop_contaminated(docs, leaks, kinds=(FULL, QUESTION))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its token ids and its place in a sequence of 1,024 tokens."""
+    """Every piece of every document, with its token ids and its place in a sequence of 1,024 tokens.
+
+    A null or empty text is one piece with the end id alone. Repeated rows and rows with a null id are each packed, and
+    other columns are left out.
+    """
     return pack_pieces(cut_pieces(docs, tokenizer_file(CASED_TOKENIZER), SEQUENCE_TOKENS, END_ID), SEQUENCE_TOKENS)
 
 
@@ -62,25 +90,53 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. A stage's intermediate results are removed when it ends."""
-    docs = spark.read.parquet(Tables(spark, sf_dir).path("documents"))
+def _write_stage(stage: Callable, sf_dir: str, spark: SparkSession, source: str, output: str) -> None:
+    with scratch_scope(spark):
+        stage(spark, spark.read.parquet(source), sf_dir).write.parquet(output)
+
+
+def _run_in_scratch_space(tables: Tables) -> str:
+    spark, source, spent = tables.spark, tables.path("documents"), None
     for name, stage in STAGES:
-        output = scratch_path(spark, name)
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(output)
-        docs = spark.read.parquet(output)
-    return docs
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        _write_stage(stage, tables.folder, spark, source, f"{folder.path}/{name}")
+        if spent:
+            spent.remove()
+        source, spent = f"{folder.path}/{name}", folder
+    return source
+
+
+def _run_resumably(tables: Tables, work_folder: str) -> str:
+    needs = {
+        "quality_rules": {"side_inputs": (tables.path("labels"),)},
+        "decontamination": {"side_inputs": (tables.path("benchmark"),)},
+        "packing": {"parameters": sha256(Path(tokenizer_file(CASED_TOKENIZER)).read_bytes()).hexdigest()},
+    }
+    jobs = [Stage(name, partial(_write_stage, own, tables.folder), **needs.get(name, {})) for name, own in STAGES]
+    *_, last = run_stages(tables.spark, jobs, tables.path("documents"), work_folder)
+    return last.folder
+
+
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the table `documents`. A stage's intermediate results are removed when it ends.
+
+    Outputs in a `work_folder` stay, and a later run repeats no finished stage whose inputs are unchanged. Without one,
+    each output lies in scratch space and is removed as soon as the next stage is done.
+    """
+    tables = Tables(spark, sf_dir)
+    return spark.read.parquet(_run_resumably(tables, work_folder) if work_folder else _run_in_scratch_space(tables))
 
 
 def main() -> None:
-    """Run the pipeline and write one row per training sequence."""
+    """Run the pipeline and write one row per training sequence. Started again, it reuses the finished stages."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("tables", help="folder with the Parquet tables documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--work-folder", help="where the stages' outputs stay; by default OUTPUT.stages")
     args, spark = parser.parse_args(), build_session()
     require_absent(spark, args.output)
-    assemble_sequences(run(spark, args.tables)).write.parquet(args.output)
+    pieces = run(spark, args.tables, args.work_folder or f"{args.output.rstrip('/')}.stages")
+    assemble_sequences(pieces).write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -1,13 +1,15 @@
 """The five stages on a corpus in which each has something to remove."""
 
+import shutil
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.comparing import rows_of
-from tests.llm.test_tokens import library
-from tests.llm.texts import DOCS, edited, prose
+from tests.llm.test_tokens import ids_of, library
+from tests.llm.texts import DOCS, ODD_ROWS, edited, in_order, prose
 from wordpairs.llm.queries import CASED_TOKENIZER
 
 PASSAGE, ITEM = prose(1000, 60), prose(1001, 25)
@@ -16,7 +18,8 @@ CLEAN = {at: prose(at, 40 + 7 * at) for at in range(60)}
 JUNK = {at: prose(at, 50).replace(" ", "### ") for at in range(100, 130)} | {130: "too short", 131: None}
 COPIES = {200: CLEAN[50], 201: edited(CLEAN[50], 1, 2)}
 QUOTING = {at: f"start{at} {prose(at, 30)} x{at} {PASSAGE} end{at}" for at in (300, 301)}
-LEAKING = {400: f"{prose(400, 80)} {ITEM}"}
+LEAKING = {400: f"{prose(400, 80)} {ITEM}", 401: f"{ITEM.rsplit(' ', 6)[0]} {prose(401, 80)}"}
+EXPECTED = CLEAN | {doc_id: text.replace(f"{PASSAGE} ", "") for doc_id, text in QUOTING.items()}
 
 
 @pytest.fixture(scope="module")
@@ -30,19 +33,50 @@ def tables(frame, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_only_clean_text_reaches_the_sequences(spark, tables):
+def texts_in(pieces) -> dict[int, str]:
     ids: dict[int, list[int]] = {}
-    for doc_id, _, piece in rows_of(corpus_pipeline.run(spark, tables), "doc_id", "piece", "ids"):
+    for doc_id, _, piece in rows_of(pieces, "doc_id", "piece", "ids"):
         ids.setdefault(doc_id, []).extend(np.frombuffer(piece, "<u4").tolist())
-    texts = {doc_id: library(CASED_TOKENIZER).decode(own[:-1]) for doc_id, own in ids.items()}
-    assert texts == CLEAN | {doc_id: text.replace(f"{PASSAGE} ", "") for doc_id, text in QUOTING.items()}
+    return {doc_id: library(CASED_TOKENIZER).decode(own[:-1]) for doc_id, own in ids.items()}
+
+
+def test_only_clean_text_reaches_the_sequences_and_no_earlier_output_stays(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "shared_folder", lambda spark: str(tmp_path))
+    assert texts_in(corpus_pipeline.run(spark, tables)) == EXPECTED
+    assert [output.name for output in tmp_path.glob("*/*")] == ["packing"]
+
+
+def test_a_stopped_run_repeats_no_finished_stage_unless_its_input_changed(spark, frame, tables, tmp_path, monkeypatch):
+    tables, names, calls = shutil.copytree(tables, f"{tmp_path}/tables"), [*dict(corpus_pipeline.STAGES)], []
+
+    def watched(name, stage):
+        def call(*arguments):
+            calls.append(name)
+            # The first attempt at the fourth stage fails while it is being written.
+            return stage(*arguments).where(F.isnull(F.assert_true(F.lit(calls != names[:4]), "stopped")))
+
+        return name, call
 
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*stage) for stage in corpus_pipeline.STAGES])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, tables, f"{tmp_path}/work")
+    assert texts_in(corpus_pipeline.run(spark, tables, f"{tmp_path}/work")) == EXPECTED
+    assert calls == names[:4] + names[3:]
 
-def test_a_cut_text_gets_its_new_length(spark, tables):
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    frame("item_id bigint, text string", [(2, CLEAN[0])]).write.mode("append").parquet(f"{tables}/benchmark.parquet")
+    assert texts_in(corpus_pipeline.run(spark, tables, f"{tmp_path}/work")).keys() == EXPECTED.keys() - {0}
+    assert calls[6:] == names[3:]
+
+
+@pytest.mark.parametrize(
+    ("n_chars", "after_cut"), [("n_chars", 300), ("tinyint(7)", None), ("array(7)", [7]), ("'seven'", "seven")]
+)
+def test_a_cut_text_gets_its_new_length_only_in_an_integer_column(spark, frame, tables, n_chars, after_cut):
+    docs = frame(DOCS, [(1, f"{'x' * 300} {PASSAGE}"), (2, PASSAGE), (3, "uncut")]).withColumn("n_chars", F.lit(7))
+    docs = docs.withColumn("n_chars", F.expr(n_chars))
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, tables)
     assert cut.dtypes == docs.dtypes
-    assert all(n_chars == (text and len(text)) for text, n_chars in rows_of(cut, "text", "n_chars"))
+    assert rows_of(cut) == [(1, "x" * 300, after_cut), rows_of(docs)[2]]
 
 
 @pytest.mark.parametrize(
@@ -54,5 +88,13 @@ def test_a_filtering_stage_passes_odd_rows_and_their_columns_on(spark, tables, o
     assert rows_of(kept.drop("doc_id", "text")) == rows_of(odd_docs.drop("doc_id", "text"))[:n_kept]
 
 
+def test_the_packing_stage_packs_every_odd_row(spark, tables, odd_docs):
+    pieces = corpus_pipeline.pack_sequences(spark, odd_docs, tables)
+    assert pieces.columns == ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
+    sizes = [(doc_id, len(ids_of(text)) + 1) for doc_id, text in ODD_ROWS]
+    expected = [(doc_id, min(left, 1024)) for doc_id, size in sizes for left in range(size, 0, -1024)]
+    assert rows_of(pieces, "doc_id", "length") == in_order(expected)
+
+
 def test_every_stage_takes_an_empty_table(spark, tables, no_docs):
     assert [stage(spark, no_docs, tables).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
