@@ -1,6 +1,7 @@
 """Packing loses no token, overfills no sequence and wastes little."""
 
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -27,6 +28,24 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
     return len(gaps)
 
 
+@cache
+def fewest_sequences(lengths: tuple[int, ...], capacity: int, gap: int = 0) -> int:
+    """The optimum, by trying every piece next: in the open sequence's `gap` if it fits, else in a new sequence."""
+    tries = []
+    for place, length in enumerate(lengths):
+        rest, opens = lengths[:place] + lengths[place + 1 :], length > gap
+        tries.append(opens + fewest_sequences(rest, capacity, (capacity if opens else gap) - length))
+    return min(tries, default=0)
+
+
+def test_small_plans_are_nearly_always_optimal_and_never_worse_by_more_than_one():
+    draw, excess = np.random.default_rng(0), Counter()
+    for longest in (10, 15, 20, 30) * 75:
+        lengths = tuple(sorted(draw.integers(1, longest + 1, draw.integers(1, 11)).tolist()))
+        excess[sum(times for _, times in plan_sequences(Counter(lengths), 30)) - fewest_sequences(lengths, 30)] += 1
+    assert set(excess) <= {0, 1} and excess[1] <= 0.02 * excess.total()
+
+
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 5) | st.integers(1, 10**12)))
 def test_a_plan_uses_every_piece_once(counts):
     used = Counter()

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -34,6 +35,43 @@ def test_counts_equal_plain_python(frame, odd_docs):
     assert rows_of(judge_quality(docs, []), *BASE) == in_order(plain_counts(*row) for row in ODD_ROWS + more)
 
 
+def plain_rules(rows: list[tuple[dict, bool]]) -> list[Rule]:
+    """Sequential covering that tries every condition on every row."""
+
+    def gain(condition: Condition, among: list) -> float:
+        covered = [target for values, target in among if condition.holds(values)]
+        base_rate = sum(target for _, target in among) / len(among)
+        return sum(covered) * np.log2(sum(covered) / len(covered) / base_rate) if any(covered) else 0
+
+    def benefit(rule: Rule, among: list) -> int:
+        return sum(1 if target else -1 for values, target in among if rule.holds(values))
+
+    growing, conditions = [row for at, row in enumerate(rows) if at % 3 < 2], []
+    while growing:
+        levels = {name: sorted({values[name] for values, _ in growing}) for name in growing[0][0]}
+        sides = [(name, above) for name in levels for above in (False, True)]
+        options = [Condition(*side, (low + high) / 2) for side in sides for low, high in pairwise(levels[side[0]])]
+        gains = [gain(option, growing) for option in options]
+        if max(gains, default=0) <= 1e-9:
+            break
+        conditions.append(options[gains.index(max(gains))])
+        growing = [row for row in growing if conditions[-1].holds(row[0])]
+    prefixes = [Rule(tuple(conditions[: last + 1])) for last in range(len(conditions))]
+    rule = max(prefixes, key=lambda prefix: benefit(prefix, rows[2::3]), default=None)
+    if not rule or benefit(rule, rows[2::3]) < 0 or benefit(rule, rows) < 3:
+        return []
+    return [rule, *plain_rules([row for row in rows if not rule.holds(row[0])])]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_learner_equals_a_plain_search(seed):
+    draw = np.random.default_rng(seed)
+    features = {name: draw.integers(0, 12, 300).astype(float) for name in "abc"}
+    targets = ((features["a"] > 9) | (features["b"] > 5) & (features["c"] < 4)) ^ (draw.random(300) < 0.05)
+    rows = [({name: values[at] for name, values in features.items()}, targets[at]) for at in range(300)]
+    assert learn_rules(features, targets) == plain_rules(rows) != []
+
+
 def test_covering_finds_planted_conjunctions_despite_noise():
     draw = np.random.default_rng(0)
     features, unseen = ({name: draw.random(3000) for name in "abcd"} for _ in range(2))
