@@ -56,8 +56,8 @@ def _pair_units(chunk: pa.RecordBatch) -> Units:
     ids = ids_in(chunk)
     places = pair_places(ids)
     pairs = np.column_stack([ids[places], ids[places + 1]]).astype(">i8").ravel()
-    coded = binary_array(pairs, np.arange(0, len(pairs) + 1, 2)).dictionary_encode()
-    return Units(coded.dictionary, coded.indices.to_numpy(), places)
+    # Repeats are not folded: Arrow's hash of short strings sends keys that are mostly zeros to very few slots.
+    return Units(binary_array(pairs, np.arange(0, len(pairs) + 1, 2)), np.arange(len(places)), places)
 
 
 def _tally_words(chunk: pa.RecordBatch) -> Columns:
