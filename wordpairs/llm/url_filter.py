@@ -136,7 +136,8 @@ def judge_urls(
     def with_component(rows: DataFrame) -> DataFrame:
         return rows.join(aliases, "address", "left").withColumn("component", F.coalesce("component", "address"))
 
-    blocked = with_component(ruled.where(F.col("ruling") == BLOCK))
+    # A blocked URL without any link has no alias to pass its block on to.
+    blocked = with_component(ruled.where(F.col("ruling") == BLOCK).join(kinds, "address", "left_semi"))
     tainted = blocked.groupBy("component").agg(F.min("rule").alias("alias_rule"))
     described = join_aggregate(with_component(crawled).join(ruled, "address", "left"), kinds, ["address"], "left")
     alias_rule = F.when(F.col("rule").isNull(), F.col("alias_rule"))
