@@ -1,7 +1,8 @@
 """Operators that turn a corpus of documents into training data for language models.
 
-They read the columns `doc_id` (an integer) and `text`. Unless a function says otherwise:
+Unless a function says otherwise:
 
+- they read the columns `doc_id` (an integer) and `text`;
 - a null text is an empty one, and a text of any length is processed whole;
 - every input row is a document of its own, also where its id is null or the row is repeated;
 - other columns are not read, whatever their names. Filters pass them on unchanged and reports leave them out;

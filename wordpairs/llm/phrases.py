@@ -143,8 +143,8 @@ def score_phrases(phrases: DataFrame, max_inside_percent: int = 100) -> DataFram
     """Give `frequent_phrases` the `score` of their weakest cut, and the `head_count` and `tail_count` of its parts.
 
     A cut scores `1000 * count * n / (head_count * tail_count)`, computed exactly and rounded down; 1000 is what chance
-    would give. Of equally weak cuts the first counts, and `cut` is the number of words before it. A phrase is dropped if
-    `max_inside_percent` of its occurrences are accounted for by one longer phrase.
+    would give. Of equally weak cuts the first counts, and `cut` is the number of words before it. A phrase is dropped
+    if `max_inside_percent` of its occurrences are accounted for by one longer phrase.
     """
     exact = {name: f"CAST({name} AS DECIMAL(19, 0))" for name in ("count", "n", "head", "tails[k]")}
     score = f"1000 * {exact['count']} * {exact['n']} DIV ({exact['head']} * {exact['tails[k]']})"
