@@ -1,5 +1,7 @@
 """Finding a batch's new rows without moving the table that it is checked against."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,7 +32,9 @@ def test_one_very_old_resend_moves_one_stored_row(frame, history, configure):
     assert rows_of(matches) == [(2, "old")]
     assert rows_of(unseen_rows(batch, history, KEY)) == sorted(news)
     above_scan, _, scan = final_plan(matches).partition("FileScan")
-    assert "Exchange" not in above_scan and "PushedFilters: [Or(Or(And(GreaterThanOrEqual(id,2)" in scan
+    assert "Exchange" not in above_scan
+    pushed = re.findall(r"GreaterThanOrEqual\(id,(\d+)\),LessThanOrEqual\(id,(\d+)\)", scan)
+    assert pushed[:2] == [("2", "4"), ("200001", "200001")] and pushed[2][0] == "400000"
 
 
 @pytest.mark.parametrize("ids", [[], [6], [7], [-(2**63), 6, 7, 2**63 - 1], range(0, 500_000, 333)])
