@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordpairs.analysis import eras, history
+from wordpairs.analysis.turning_points import turning_points
 from wordpairs.learning.histories import cluster_profiles, life_profiles
 from wordpairs.learning.vectors import decade_vectors, meaning_paths
 from wordpairs.operators.counting import bigram_counts, yearly_counts
-from wordpairs.plans.mining import Mining
+from wordpairs.plans.intake import accept_typed_corpus
+from wordpairs.plans.mining import Mining, mine
 from wordpairs.queries.inputs import THRESHOLDS, Inputs
 from wordpairs.sources.scratch import materialize
 
@@ -53,6 +55,13 @@ def word_context_drift(spark: SparkSession, tables: str) -> DataFrame:
     return history.context_drift(Inputs(spark, tables).scores())
 
 
+def meaning_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """The decade in which each word of the newspaper corpus most clearly changed its company, and how much."""
+    inputs = Inputs(spark, tables)
+    records = accept_typed_corpus(inputs.read("newspaper_bigrams"))
+    return turning_points(mine(records, inputs.stopwords(), THRESHOLDS).scores)
+
+
 def cluster_pair_histories(spark: SparkSession, tables: str) -> DataFrame:
     """Long-lived pairs in six clusters, by the shape of their frequency over their lifetime."""
     return cluster_profiles(life_profiles(Inputs(spark, tables).counts()))
