@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import final_plan, rows_of
 from tests.llm.texts import DOCS, ODD_ROWS, in_order, prose
-from wordpairs.llm.byte_bpe import _Corpus, decode_ids, encode_texts, read_ranks
+from wordpairs.llm.byte_bpe import _Corpus, decode_ids, encode_and_decode, encode_texts, read_ranks
 from wordpairs.llm.merge_replay import Vocabulary, replay_merges
 from wordpairs.llm.pre_tokens import SPLIT_PATTERN, split_pre_tokens
 from wordpairs.llm.queries import RANK_FILE
@@ -91,6 +91,7 @@ def test_odd_rows_are_encoded_and_come_back_whole(odd_docs, configure, replay_by
     trips = decode_ids(encode_texts(odd_docs, vocabulary_of(), replay_bytes), vocabulary_of())
     expected = [(doc_id, library().encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in ODD_ROWS]
     assert rows_of(trips) == in_order(expected)
+    assert rows_of(encode_and_decode(odd_docs, vocabulary_of(), replay_bytes)) == in_order(expected)
 
 
 def test_nothing_is_shuffled(frame):
@@ -98,6 +99,11 @@ def test_nothing_is_shuffled(frame):
     assert "Exchange" not in final_plan(decode_ids(encode_texts(docs, vocabulary_of()), vocabulary_of()))
 
 
+def test_a_round_trip_passes_through_python_once(frame):
+    plan = final_plan(encode_and_decode(frame(DOCS, [(1, "a text")]), vocabulary_of()))
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan and "Exchange" not in plan
+
+
 def test_bytes_that_are_no_utf8_become_replacement_characters(frame):
     # The text is corrupted on purpose.
     docs = frame("doc_id bigint, text binary", [(1, b"a\xffb \xe8\xaa")]).withColumn("text", F.expr("string(text)"))
@@ -115,6 +121,7 @@ def test_lists_that_spell_nothing_or_part_of_a_character(frame):
 
 def test_an_empty_table_has_no_ids(no_docs):
     assert rows_of(decode_ids(encode_texts(no_docs, vocabulary_of()), vocabulary_of())) == []
+    assert rows_of(encode_and_decode(no_docs, vocabulary_of())) == []
 
 
 def test_a_vocabulary_without_every_byte_is_refused():

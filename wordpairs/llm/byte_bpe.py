@@ -20,7 +20,10 @@ from wordpairs.llm.pre_tokens import split_pre_tokens
 from wordpairs.llm.string_table import ABSENT, StringTable
 from wordpairs.shipping import ship_library
 
+REPLAY_BYTES = 24 << 20
+
 _DECODED_IDS = 1 << 19
+_ENCODED = "doc_id bigint, ids array<int>"
 
 
 def read_ranks(path: str) -> Vocabulary:
@@ -57,7 +60,17 @@ class _Corpus:
             yield {"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(offsets[bounds] // 4, data.view(np.int32))}
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = 24 << 20) -> DataFrame:
+def _encode(chunks: Iterator[pa.RecordBatch], vocabulary: Vocabulary, replay_bytes: int) -> Iterator[Columns]:
+    corpus = _Corpus()
+    for chunk in chunks:
+        corpus.add(chunk)
+        if corpus.nbytes >= replay_bytes:
+            yield from corpus.encoded(vocabulary)
+            corpus = _Corpus()
+    yield from corpus.encoded(vocabulary)
+
+
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = REPLAY_BYTES) -> DataFrame:
     """For every row: `doc_id` and the `ids` of its whole text, as `tiktoken` gives them under `SPLIT_PATTERN`.
 
     There are no special tokens, so their strings are ordinary text. A null or empty text has no ids, and bytes that
@@ -65,17 +78,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = 24
     which bounds its memory and never changes an id.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        corpus = _Corpus()
-        for chunk in chunks:
-            corpus.add(chunk)
-            if corpus.nbytes >= replay_bytes:
-                yield from corpus.encoded(shared.value)
-                corpus = _Corpus()
-        yield from corpus.encoded(shared.value)
-
-    return map_chunk_stream(texts_of(docs), encode, "doc_id bigint, ids array<int>")
+    return map_chunk_stream(texts_of(docs), lambda chunks: _encode(chunks, shared.value, replay_bytes), _ENCODED)
 
 
 def _spell(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
@@ -86,6 +89,11 @@ def _spell(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
     return pc.binary_join(texts, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
 
 
+def _decode(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    some = portions(lists.offsets.to_numpy(), _DECODED_IDS)
+    return pa.concat_arrays([_spell(lists[first:end], spellings) for first, end in some])
+
+
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Set the column `decoded` to the bytes that each row's `ids` spell. They need not be whole characters.
 
@@ -96,7 +104,17 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        some = portions(lists.offsets.to_numpy(), _DECODED_IDS)
-        return pa.concat_arrays([_spell(lists[first:end], spellings.value) for first, end in some])
+        return _decode(lists, spellings.value)
 
     return rows.withColumn("decoded", decode("ids"))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = REPLAY_BYTES) -> DataFrame:
+    """The rows of `decode_ids` after `encode_texts`, from one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def round_trips(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for encoded in _encode(chunks, shared.value, replay_bytes):
+            yield {**encoded, "decoded": _decode(encoded["ids"], shared.value.spellings)}
+
+    return map_chunk_stream(texts_of(docs), round_trips, f"{_ENCODED}, decoded binary")

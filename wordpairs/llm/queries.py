@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordpairs.llm.bottom_k import Similarity
-from wordpairs.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from wordpairs.llm.byte_bpe import encode_and_decode, read_ranks
 from wordpairs.llm.decontamination import as_completions, contamination_report, find_leaks
 from wordpairs.llm.filter_audit import STANDARD_FILTERS, audit_filters, standard_failures, with_label_flags
 from wordpairs.llm.mirrors import article_digest, flag_mirrors
@@ -122,8 +122,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of BPE tokens, with digests of its ids and of the bytes that they decode to."""
-    vocabulary = read_ranks(tokenizer_file(RANK_FILE))
-    return decode_ids(encode_texts(_documents(spark, folder), vocabulary), vocabulary).select(
+    return encode_and_decode(_documents(spark, folder), read_ranks(tokenizer_file(RANK_FILE))).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
