@@ -3,13 +3,16 @@
 import random
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.llm.texts import ODD_ROWS, lower, prose
+from wordpairs.llm.key_filter import KeyFilter
 from wordpairs.llm.pair_tiles import count_pairs
 from wordpairs.llm.phrases import frequent_phrases, score_phrases, top_phrases
 
@@ -73,6 +76,24 @@ def test_phrases_equal_a_plain_count_however_little_is_broadcast(frame, max_broa
     assert rows_of(top_phrases(score_phrases(phrases, inside_percent), 150), *COLUMNS) == expected
 
 
+@pytest.mark.parametrize(
+    ("n_keys", "max_words", "most_others"), [(0, 10**6, 0), (8000, 10**6, 100), (8000, 1000, 5000), (8000, 1, 10**5)]
+)
+def test_the_filter_loses_no_key_and_passes_more_others_only_when_it_is_full(frame, n_keys, max_words, most_others):
+    keys = [number.to_bytes(16 + 70 * (number % 50 == 0)) for number in range(n_keys + 10**5)]
+    key_filter = KeyFilter(frame("key binary", keys[:n_keys]), max_words)
+    passed = key_filter.may_hold(pa.array(keys))
+    assert passed[:n_keys].all() and passed[n_keys:].sum() <= most_others
+    assert len(key_filter.may_hold(pa.array([], pa.binary()))) == 0
+
+
+def test_a_filter_that_lets_everything_pass_changes_no_phrase(frame, monkeypatch):
+    monkeypatch.setattr("wordpairs.llm.id_runs.KeyFilter", partial(KeyFilter, max_words=1))
+    rows = [(prose(at, 200, 2000), "en") for at in range(100)]
+    phrases = frequent_phrases(frame(TEXTS, rows), 3, max_words=3, max_broadcast_rows=5)
+    assert rows_of(top_phrases(score_phrases(phrases)), *COLUMNS) == plain_phrases(rows, 3, max_words=3)
+
+
 def test_odd_rows_each_count(odd_docs):
     phrases = frequent_phrases(odd_docs.withColumn("lang", F.lit(None)), min_count=2, max_words=3)
     expected = plain_phrases([(text, None) for _, text in ODD_ROWS], 2, max_words=3, k=10**6)

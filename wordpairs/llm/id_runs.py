@@ -2,7 +2,8 @@
 
 A gap stands where a unit is not frequent or a piece of text ends. Only runs of two ids or more are kept, as nothing
 else can form a pair. The table of ids grows with the corpus, so just its head is broadcast. The head settles all common
-units on the map side. The others meet the rest of the table in a join, which thus has no hot key.
+units on the map side, and a Bloom filter of the rest of the table does so for nearly all that are not frequent. The
+others meet that rest in a join, which thus has no hot key.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,11 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordpairs.llm.batches import Columns, binary_array, byte_view, map_chunks, owners, portions
+from wordpairs.llm.key_filter import KeyFilter
 from wordpairs.llm.string_table import StringTable
 from wordpairs.sources.scratch import materialize, release
 
@@ -44,17 +45,19 @@ def pair_places(ids: np.ndarray) -> np.ndarray:
 
 
 class _Head:
-    """The ids of the most frequent keys. Any other frequent key has `shortest_other` bytes or more."""
+    """The ids of the most frequent keys. Any other frequent key passes the filter of the `rest`."""
 
-    def __init__(self, entries: pa.Table, shortest_other: float) -> None:
-        self._keys, self._shortest_other = StringTable(), shortest_other
+    def __init__(self, entries: pa.Table, rest: KeyFilter) -> None:
+        self._keys, self._rest = StringTable(), rest
         self._keys.add(entries["key"].cast(pa.large_binary()).combine_chunks())
         self._ids = np.append(entries["id"].to_numpy(), GAP)
 
     def rewrite(self, units: Units) -> Columns:
         """Rows of `ids`, each with the keys of those that are `awaited` from the rest of the table."""
         known = self._ids[self._keys.find(units.keys)]
-        known[(known == GAP) & (pc.binary_length(units.keys).to_numpy() >= self._shortest_other)] = _AWAITED
+        if self._rest.n_keys:
+            unknown = np.flatnonzero(known == GAP)
+            known[unknown[self._rest.may_hold(units.keys.take(unknown))]] = _AWAITED
         present = np.flatnonzero(known[units.codes] != GAP)
         continues = np.diff(units.places[present], prepend=-2, append=-2) == 1
         in_run = continues[:-1] | continues[1:]
@@ -86,14 +89,13 @@ def rewrite_as_ids(
     """
     in_head = (F.col("id") <= max_broadcast_rows) & (F.length("key") <= _MAX_BROADCAST_KEY_BYTES)
     others = table.where(~in_head).select("key", "id")
-    shortest_other = others.agg(F.min(F.length("key"))).first()[0]
-    entries = table.where(in_head).select("key", "id").toArrow()
-    head = rows.sparkSession.sparkContext.broadcast(_Head(entries, shortest_other or np.inf))
+    entries, rest = table.where(in_head).select("key", "id").toArrow(), KeyFilter(others)
+    head = rows.sparkSession.sparkContext.broadcast(_Head(entries, rest))
     schema = "ids binary, awaited array<binary>"
     drafts = map_chunks(rows, lambda chunk: head.value.rewrite(units_of(chunk)), schema, column)
     drafts = materialize(drafts.withColumn("row", F.monotonically_increasing_id()), "zstd")
     head.destroy()
-    if shortest_other is None:
+    if not rest.n_keys:
         return drafts
 
     answered = drafts.select("row", F.posexplode("awaited").alias("number", "key")).join(others, "key")
