@@ -2,12 +2,16 @@
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
+from itertools import product
 from pathlib import Path
+from string import ascii_lowercase
 
 import pytest
 
 from tests import sample
 from tests.comparing import close_to, rows_of
+from wordpairs.operators.novelty import probably_among
 from wordpairs.operators.selection import Thresholds
 from wordpairs.session import STATE_ON_DISK
 from wordpairs.sources.stored_table import StoredTable
@@ -110,6 +114,22 @@ def test_a_batch_of_one_decade_rewrites_only_that_decade_and_leaves_no_state(job
     assert not list(Path(job.folder).glob("progress/*/state"))
 
 
+def test_top_lists_store_a_batch_s_own_sums_and_survive_a_stop_before_compaction(job, arrive, stopwords):
+    def run():
+        return rows_of(corpus.keep_top_collocations(job, lines, stopwords, Thresholds(0.5, 0.2), k=1).read())
+
+    for texts in (sample.LINES, ["Hong Li\t1997\t0"], ["Hong Li\t1998\t0"], ["Hong Li\t1997\t1"]):
+        lines = arrive(LINES_SCHEMA, raw(*texts))
+    run()
+    lines = arrive(LINES_SCHEMA, raw("Hong Kong\t1997\t1"))
+    stop(run, table="top")
+    assert run() == close_to([(1990, 1, "Hong", "Kong", 0.926817), (2000, 1, "cold", "tea", -0.261860)], 1e-6)
+    counts = job.table("counts")
+    written = rows_of(job.spark.read.parquet(counts.path).groupBy("_write").count())
+    # The four small writes are merged into their two pairs, and the first is left alone.
+    assert [size for _, size in written] == [18, 1, 1, 1, 1, 2] and len(counts.live_writes()) == 2
+
+
 def test_state_goes_to_rocksdb_on_a_session_with_default_settings(spark, job, arrive, stopwords, configure):
     configure(STATE_ON_DISK)
     for key in STATE_ON_DISK:
@@ -168,6 +188,25 @@ def test_only_new_or_changed_attestations_are_written(job, arrive, stopwords):
     assert rows_of(table.read()) == [*changed, ("x", "same", 1900, 1900, 12)]
 
 
+@pytest.mark.parametrize(("max_words", "moved"), [(10**6, [100]), (1, range(101, 677))])
+def test_attestations_move_the_batch_s_pairs_and_stay_exact_if_others_pass(
+    job, arrive, stopwords, monkeypatch, max_words, moved
+):
+    def counted(*arguments):
+        passed = probably_among(*arguments, max_words)
+        sizes.append(passed.count())
+        return passed
+
+    sizes, seconds = [], [f"q{first}{second}" for first, second in product(ascii_lowercase, repeat=2)]
+    monkeypatch.setattr(corpus, "probably_among", counted)
+    arrive(LINES_SCHEMA, raw(*(f"x {second}\t1900\t1" for second in seconds)))
+    lines = arrive(LINES_SCHEMA, raw(*(f"x {second}\t1800\t1" for second in seconds[:100])))
+    table = corpus.keep_first_attestations(job, lines, stopwords)
+
+    assert sizes[-1] in moved and table.log.read_last_change().count() == 100
+    assert rows_of(table.read().groupBy("first_year", "last_year").count()) == [(1800, 1900, 100), (1900, 1900, 576)]
+
+
 def test_an_older_correction_never_revives_a_deleted_key(job, arrive):
     feed = arrive(CORRECTIONS_SCHEMA, [(1, "a", "b", 1995, "delete", 3, at(5)), (2, "a", "c", 1995, "set", 3, at(5))])
     stop(lambda: keep_latest_corrections(job, feed))
@@ -186,6 +225,14 @@ def test_sightings_add_up_over_batches(job, arrive, frame):
     assert [tuple(row.values()) for row in sightings] == [(1990, "ha", "ha", 3, 2, at(2), at(5))]
 
 
+def test_a_collocation_that_only_passes_the_filter_is_no_sighting(job, arrive, frame, monkeypatch):
+    monkeypatch.setattr("wordpairs.streaming.pages.probably_among", partial(probably_among, max_words=1))
+    collocations = frame("decade int, w1 string, w2 string", [(1990, "aa", "ab"), (1990, "never", "seen")])
+    text = " ".join(map("".join, product(ascii_lowercase, repeat=2)))
+    sightings = keep_sightings(job, arrive(PAGES_SCHEMA, [(1, 1, 1, 1995, at(5), text)]), collocations)
+    assert rows_of(sightings.read(), "w1", "w2", "n_hits") == [("aa", "ab", 1)]
+
+
 @pytest.mark.parametrize(("max_batch_rows", "n_batches"), [(1000, 3), (10, 10)])
 def test_a_backfill_takes_several_batches_of_bounded_size(spark, job, tmp_path, max_batch_rows, n_batches):
     table = job.table("rows")

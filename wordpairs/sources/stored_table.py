@@ -179,6 +179,10 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, batch: Batch) -> None:
         """Apply at most one row per key, unless `batch` has been applied before."""
         self.log.append(changes, batch)
+        self.compact()
+
+    def compact(self) -> None:
+        """Merge the changes that are due. The current rows stay the same."""
         self.log.compact(self.min_writes, self._reconciled)
 
     def read(self) -> DataFrame:

@@ -11,8 +11,8 @@ from wordpairs.functions.lines import is_record, record_columns
 from wordpairs.functions.words import ENGLISH
 from wordpairs.operators.cleaning import classify_lines, clean_lines
 from wordpairs.operators.counting import bigram_counts, decades_of, with_decade
-from wordpairs.operators.joins import DECADE_PAIR, PAIR, broadcast_if_small
-from wordpairs.operators.novelty import unseen_rows
+from wordpairs.operators.joins import DECADE_PAIR, PAIR
+from wordpairs.operators.novelty import probably_among, unseen_rows
 from wordpairs.operators.ranking import top_k_per_decade
 from wordpairs.operators.selection import Thresholds
 from wordpairs.plans.mining import Mining
@@ -54,20 +54,22 @@ def keep_top_collocations(
     """Keep each decade's `k` best collocations.
 
     A new record moves its decade's totals and with them every score there, so a batch rescores the decades
-    that it touches. These are just the counts that it rewrote.
+    that it touches. Their full counts lie in scratch space, and what a batch stores is just its own sums.
     """
-    counts, published = job.table("counts", partition_by="decade"), job.table("top")
-    counts.create_if_absent(_PAIR_COUNTS)
+    counts = KeyedTable(job.table("counts", partition_by="decade"), DECADE_PAIR, _sums_of("c12"))
+    counts.log.create_if_absent(_PAIR_COUNTS)
+    published = job.table("top")
     published.create_if_absent("decade int, rank int, w1 string, w2 string, npmi double")
 
     def publish(records: DataFrame, batch: Batch) -> None:
-        sums = materialize(bigram_counts(records))
-        decades = decades_of(sums)
-        both = counts.read().where(F.col("decade").isin(decades)).unionByName(sums)
-        counts.replace(both.groupBy(DECADE_PAIR).agg(*_sums_of("c12")), batch, decades)
-        others = published.read().where(~F.col("decade").isin(decades))
-        best = top_k_per_decade(Mining(counts.read_last_change(), thresholds).collocations, k)
-        published.replace(others.union(best.select(others.columns)), batch)
+        counts.log.append(bigram_counts(records), batch)
+        if not published.has_applied(batch):
+            is_touched = F.col("decade").isin(decades_of(counts.log.read_last_change()))
+            best = top_k_per_decade(Mining(materialize(counts.read().where(is_touched)), thresholds).collocations, k)
+            others = published.read().where(~is_touched)
+            published.replace(others.union(best.select(others.columns)), batch)
+        # Until the lists are published, the last change has to name the batch's decades.
+        counts.compact()
 
     job.run(clean_lines(lines, stopwords, alphabet).select(*PAIR, "year", "occurrences"), "counts", publish)
     return published
@@ -117,7 +119,8 @@ def keep_first_attestations(
 ) -> KeyedTable:
     """Keep each pair's first and last known year, and the record that attests the first.
 
-    Most evidence changes nothing. A pair is written only if the batch's evidence beats what is stored for it.
+    Most evidence changes nothing. A pair is written only if the batch's evidence beats what is stored for it, and
+    of the stored rows, little more than those of the batch's pairs is moved.
     """
     table = KeyedTable(job.table("attestations"), PAIR)
     evidence = clean_lines(lines, stopwords, alphabet).where("occurrences > 0")
@@ -135,7 +138,7 @@ def keep_first_attestations(
 
     def revise(rows: DataFrame, batch: Batch) -> None:
         news = materialize(extremes(rows.withColumn("is_new", F.lit(True))))
-        stored = table.log.read().join(broadcast_if_small(news.select(PAIR)), PAIR, "left_semi")
+        stored = probably_among(table.log.read(), news.select(PAIR), news.count())
         revised = extremes(news.unionByName(stored.withColumn("is_new", F.lit(False))))
         table.upsert(revised.where("is_new").drop("is_new"), batch)
 

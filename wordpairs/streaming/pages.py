@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordpairs.operators.joins import DECADE_PAIR
+from wordpairs.operators.novelty import probably_among
 from wordpairs.operators.text import dated_tokens, page_pairs
 from wordpairs.sources.scratch import materialize
 from wordpairs.sources.stored_table import Batch, KeyedTable
@@ -14,7 +15,8 @@ def keep_sightings(job: StreamJob, pages: DataFrame, collocations: DataFrame) ->
     """Keep how often, on how many pages and when each collocation was seen on pages of its decade.
 
     Every scan has its own `page_id`, so the sightings of batches simply add up. A batch is aggregated
-    before it meets the collocations, which leaves one row of even the most common pair to join.
+    before it meets the collocations, which leaves one row of even the most common pair to join. Nearly all
+    collocations that it lacks are dropped where they lie.
     """
     known = materialize(collocations.select(DECADE_PAIR))
     combine = [
@@ -34,8 +36,8 @@ def keep_sightings(job: StreamJob, pages: DataFrame, collocations: DataFrame) ->
     table.log.create_if_absent(places.schema)
 
     def record(batch_places: DataFrame, batch: Batch) -> None:
-        sightings = batch_places.groupBy(DECADE_PAIR).agg(*combine).join(known, DECADE_PAIR)
-        table.upsert(sightings, batch)
+        seen = materialize(batch_places.groupBy(DECADE_PAIR).agg(*combine))
+        table.upsert(seen.join(probably_among(known, seen.select(DECADE_PAIR), seen.count()), DECADE_PAIR), batch)
 
     job.run(places, "sightings", record)
     return table
