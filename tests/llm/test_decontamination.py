@@ -10,6 +10,7 @@ import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.comparing import close_to, rows_of
 from tests.llm.texts import DOCS, ODD_ROWS, edited, prose
@@ -21,6 +22,7 @@ from wordpairs.llm.decontamination import (
     contamination_report,
     drop_contaminated,
     find_leaks,
+    item_report,
 )
 from wordpairs.llm.overlap import ANSWER, FULL, KINDS, QUESTION, LeakTest
 
@@ -199,6 +201,24 @@ def test_odd_rows_and_odd_items(frame, odd_docs):
     assert rows_of(clean) == [row for row in rows_of(odd_docs) if row[1] not in leaking]
 
 
+def test_the_item_report_shows_leaked_clean_common_and_wordless_items(frame, odd_docs):
+    question, answer = prose(101, 30), prose(102, 10)
+    rows = [(20, f"{question} {answer}"), (21, question), (22, f"{question} one")]
+    docs = odd_docs.unionByName(frame(DOCS, rows), allowMissingColumns=True)
+    listed = [(1, question, answer)] * 2 + [(2, None, None), (3, "?!", ""), (4, "one", None), (5, "富士山", "です")]
+    items = frame(ITEMS, [*listed, (None, prose(12, 30), None), (None, prose(103, 9), None)])
+    items = items.withColumns({name: F.lit("extra") for name in ("text", "kind", "n_words", "doc_id")})
+    assert rows_of(item_report(items, find_leaks(docs, items))) == [
+        (1, 40, 1, 2, 0, 20),
+        (2, 0, 0, 0, 0, None),
+        (3, 0, 0, 0, 0, None),
+        (4, 1, 3, 0, 0, 4),
+        (5, 5, 0, 0, 0, None),
+        (None, 9, 1, 0, 0, None),
+    ]
+    assert rows_of(item_report(frame(ITEMS), find_leaks(docs, frame(ITEMS)))) == []
+
+
 def test_without_items_or_documents_nothing_leaks(frame, odd_docs, no_docs):
     assert drop_contaminated(odd_docs, find_leaks(odd_docs, frame(ITEMS))).count() == len(ODD_ROWS)
     assert rows_of(contamination_report(no_docs, find_leaks(no_docs, frame(ITEMS, [(1, "a b c d", None)])))) == []

@@ -182,6 +182,27 @@ def contamination_report(docs: DataFrame, leaks: DataFrame, kinds: Collection[st
     return judged.select("key.doc_id", "contaminated", *ids, *_EVIDENCE).fillna(0.0, _EVIDENCE).fillna(False)
 
 
+def _item_sizes(chunk: pa.RecordBatch) -> Columns:
+    return {"item_id": chunk["item_id"], "n_words": np.diff(_split(chunk["text"]).bounds)}
+
+
+def item_report(items: DataFrame, leaks: DataFrame) -> DataFrame:
+    """For every `item_id`: its `n_words`, its leaks as `n_full`, `n_question` and `n_answer`, and the `first_doc_id`.
+
+    Read it before dropping documents: an item without words can match nothing, and one of a word or two with very many
+    leaks is more likely a common phrase. Items that share an id, also a null one, have one row with the fewest words of
+    any. Rows of the corpus with equal id and text count once. Without items there are no rows.
+    """
+    texts = items.select(F.col("item_id").cast("long"), F.concat_ws(" ", "question", "answer").alias("text"))
+    sizes = map_chunks(texts, _item_sizes, "item_id bigint, n_words bigint")
+    both = sizes.unionByName(leaks.select("item_id", "kind", "key.doc_id"), allowMissingColumns=True)
+    return both.groupBy("item_id").agg(
+        F.min("n_words").alias("n_words"),
+        *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in reversed(KINDS)),
+        F.min("doc_id").alias("first_doc_id"),
+    )
+
+
 def drop_contaminated(docs: DataFrame, leaks: DataFrame, kinds: Collection[str] = (FULL,)) -> DataFrame:
     """The rows without a leak of these `kinds`, unchanged."""
     keys = broadcast_if_small(leaks.where(F.col("kind").isin(*kinds)).select("key"))
