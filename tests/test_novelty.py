@@ -41,3 +41,19 @@ def test_one_very_old_resend_moves_one_stored_row(frame, history, configure):
 def test_any_spread_of_ids_gives_exactly_the_new_rows(frame, history, ids):
     unseen = unseen_rows(frame(ROWS, [(own, "old") for own in ids]), history, KEY)
     assert rows_of(unseen, "id") == [(own,) for own in ids if own not in range(0, 400_000, 2)]
+
+
+@pytest.mark.parametrize("outliers", [[], [-(2**63), 2**63 - 1]])
+def test_a_batch_that_would_overfill_one_filter_still_moves_few_other_rows(frame, history, outliers):
+    resent = range(0, 400_000, 100)
+    batch = materialize(frame(ROWS, [(own, "old") for own in (*resent, *outliers)]))
+    moved = [own for (own,) in rows_of(possible_matches(history, batch, KEY, max_words=400), "id")]
+    assert len(set(moved)) == len(moved) < len(resent) + 200 and set(moved) >= set(resent)
+    assert probably_among(history, batch, len(resent), max_words=400).count() > len(resent) + 5000
+
+
+@pytest.mark.parametrize("first_id", [6, 2**63 - 3])
+def test_ids_with_more_rows_than_a_filter_holds_lose_no_match(frame, first_id):
+    rows = [(first_id + at % 2, f"line {at}") for at in range(200)]
+    matches = possible_matches(frame(ROWS, rows[:150]), frame(ROWS, rows[100:]), KEY, max_words=2)
+    assert set(rows[100:150]) <= set(rows_of(matches)) <= set(rows[:150])

@@ -1,22 +1,29 @@
 """Finds the rows of a batch that a far larger table lacks, without shuffling that table.
 
 An anti join cannot broadcast the side that it keeps. So the table is first cut down where it lies: the scan skips what
-is outside the batch's ranges of ids, and a Bloom filter of the batch's keys drops nearly all of the rest.
+is outside the batch's ranges of ids, and a Bloom filter of the batch's keys drops nearly all of the rest. A batch that
+would overfill one filter is cut into slices of ids, each with a filter of its own over its own part of the table.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from wordpairs.sources.scratch import materialize
+
+MAX_FILTER_WORDS = 1 << 21
+
 _ID_RANGES = 32
 _WORDS_PER_KEY, _MAX_BITS_PER_KEY = 4, 10
+# A filter that is this full passes about one other row in 2,000.
+_MAX_KEYS_PER_WORD = 2
 
 
-def probably_among(rows: DataFrame, keys: DataFrame, n_keys: int, max_words: int = 1 << 21) -> DataFrame:
+def probably_among(rows: DataFrame, keys: DataFrame, n_keys: int, max_words: int = MAX_FILTER_WORDS) -> DataFrame:
     """All rows that agree with one of about `n_keys` keys in the keys' columns, and few others. They are not shuffled.
 
     The filter is a broadcast table of at most `max_words` 64-bit words, and a key sets its bits in one of them. It lets
@@ -40,16 +47,51 @@ def _id_ranges(batch: DataFrame, id_column: str) -> list[Row]:
     return sorted(ranges.agg(*ends, F.count("*").alias("size")).collect())
 
 
-def possible_matches(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys of `stored` that the stored `batch` has too, and few others. `key[0]` is a non-null integer."""
+def _within(id_column: str, ranges: Iterable[Row]) -> Column:
+    return reduce(or_, (F.col(id_column).between(own.low, own.high) for own in ranges), F.lit(False))
+
+
+def _narrowed(batch: DataFrame, id_column: str, ranges: list[Row], max_size: int) -> Iterator[Row]:
+    """The ranges in order, cut until each has `max_size` rows at most or its ids can no longer be told apart."""
+    for own in ranges:
+        finer = _id_ranges(batch.where(_within(id_column, [own])), id_column) if own.size > max_size else [own]
+        yield from _narrowed(batch, id_column, finer, max_size) if len(finer) > 1 else finer
+
+
+def _slices(ranges: Iterable[Row], max_size: int) -> Iterator[list[Row]]:
+    """Runs of the ranges with `max_size` rows in all, and few enough of them for a scan's filter."""
+    held = []
+    for own in ranges:
+        if held and (len(held) > _ID_RANGES or sum(other.size for other in held) + own.size > max_size):
+            yield held
+            held = []
+        held.append(own)
+    yield held
+
+
+def possible_matches(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], max_words: int = MAX_FILTER_WORDS
+) -> DataFrame:
+    """The keys of `stored` that the stored `batch` has too, and few others. `key[0]` is a non-null integer.
+
+    One filter of at most `max_words` is broadcast at a time, and the share of others does not grow with the batch.
+    """
     ranges, ids = _id_ranges(batch, key[0]), F.col(key[0])
-    nearby = stored.select(*key).where(reduce(or_, (ids.between(own.low, own.high) for own in ranges), F.lit(False)))
+    nearby = stored.select(*key).where(_within(key[0], ranges))
     # Where ids rise with time, this leaves only the late and resent rows for the filter.
     highest = nearby.agg(F.max(ids)).first()[0]
     if highest is None:
         return nearby.limit(0)
-    suspects = batch.select(*key).where(ids <= highest)
-    return probably_among(nearby, suspects, sum(own.size for own in ranges if own.low <= highest))
+    suspects, max_keys = batch.select(*key).where(ids <= highest), _MAX_KEYS_PER_WORD * max_words
+    ranges = [own for own in ranges if own.low <= highest]
+    if (n_suspects := sum(own.size for own in ranges)) <= max_keys:
+        return probably_among(nearby, suspects, n_suspects, max_words)
+
+    def matches(some: list[Row]) -> DataFrame:
+        inside, n_keys = _within(key[0], some), sum(own.size for own in some)
+        return materialize(probably_among(nearby.where(inside), suspects.where(inside), n_keys, max_words))
+
+    return reduce(DataFrame.union, map(matches, _slices(_narrowed(suspects, key[0], ranges, max_keys), max_keys)))
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
