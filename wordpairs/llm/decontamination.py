@@ -8,8 +8,9 @@ Items of like length share an index, and documents are cut into passages of a fi
 overlap by half, so no leak is split between two. The indexes go to the documents, which are never shuffled.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from wordpairs.operators.joins import broadcast_if_small
 from wordpairs.sources.scratch import materialize
 
 DEFAULT_TEST = LeakTest()
+MAX_INDEX_TERMS = 2_000_000
 
 _EVIDENCE = ["question_overlap", "answer_overlap", "score"]
 _LEAK_SCHEMA = f"key {ROW_KEY_TYPE}, item_id bigint, kind string, {' double, '.join(_EVIDENCE)} double"
@@ -41,7 +43,8 @@ def as_completions(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", *(F.concat_ws(" ", part).alias(name) for name, part in parts.items()))
 
 
-def _split(texts: pa.Array) -> Words:
+def compared_words(texts: pa.Array) -> Words:
+    """The words by which texts and items are compared."""
     return split_terms(pc.replace_substring_regex(mended(texts), _STANDS_APART, r" \1 "))
 
 
@@ -53,6 +56,18 @@ def _terms(words: Words) -> np.ndarray:
     return terms.view(np.int64)
 
 
+class Hit(NamedTuple):
+    """An item that a `passage` retrieved, which starts at the `first_word` of the text in a `row`. Words are hashes."""
+
+    row: int
+    first_word: int
+    passage: np.ndarray
+    item_id: int | None
+    question: np.ndarray
+    answer: np.ndarray
+    score: float
+
+
 class _Shelf:
     """The index of the items whose spans fit in `stride` words, with what is needed to verify a hit."""
 
@@ -60,7 +75,7 @@ class _Shelf:
         terms = items["terms"].combine_chunks()
         self._terms, self._bounds = terms.flatten().to_numpy(), bounds_of(pc.list_value_length(terms).to_numpy())
         self._item_ids, self._asked = items["item_id"].to_pylist(), items["asked"].to_numpy()
-        self._stride, self._test = stride, test
+        self._stride = stride
 
         item = owners(self._bounds)
         is_word = (np.arange(len(item)) - self._bounds[item]) % 2 == 0
@@ -72,8 +87,8 @@ class _Shelf:
         # A word is commoner in other texts than a pair that as many items hold.
         self.index = BlockMaxIndex(term, item, weights, held + is_word, test.min_score)
 
-    def leaks(self, terms: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int | None, tuple]]:
-        """The text, item id and evidence of every verified hit in the passages of texts with these bounds in words."""
+    def hits(self, terms: np.ndarray, bounds: np.ndarray) -> Iterator[Hit]:
+        """What the passages of the texts with these bounds in words retrieve."""
         n_passages = np.maximum((np.diff(bounds) - 1) // self._stride, np.diff(bounds) > 0)
         rows = np.repeat(np.arange(len(n_passages)), n_passages)
         firsts = bounds[rows] + self._stride * ranges(np.zeros_like(n_passages), n_passages)
@@ -81,30 +96,36 @@ class _Shelf:
         for passage, item, score in self.index.search(terms, starts, ends):
             own = self._terms[self._bounds[item] : self._bounds[item + 1] : 2].view(np.uint64)
             words = terms[starts[passage] : ends[passage] : 2].view(np.uint64)
-            if verdict := self._test.verify(own[: self._asked[item]], own[self._asked[item] :], words):
-                yield int(rows[passage]), self._item_ids[item], (*verdict, score)
+            row, parts = int(rows[passage]), np.split(own, [self._asked[item]])
+            yield Hit(row, int(firsts[passage] - bounds[row]), words, self._item_ids[item], *parts, score)
 
 
-class _Searcher:
+class Searcher:
     """The shelves of some items."""
 
     def __init__(self, items: pa.Table, holders: pa.Table, totals: dict, test: LeakTest) -> None:
         # Items of like length also have like weights, which keeps a block's maxima tight.
         items = items.take(pc.sort_indices(pc.list_value_length(items["terms"])))
         spans = test.span((pc.list_value_length(items["terms"]).to_numpy().astype(np.int64) + 1) // 2)
-        self.shelves, stride, first = [], _SHORTEST_STRIDE, 0
+        self.shelves, self.test, stride, first = [], test, _SHORTEST_STRIDE, 0
         while first < len(items):
             if (end := int(np.searchsorted(spans, stride, "right"))) > first:
                 self.shelves.append(_Shelf(items[first:end], stride, holders, totals, test))
             stride, first = stride * _STRIDE_FACTOR, end
 
-    def leaks(self, chunk: pa.RecordBatch) -> Columns:
-        """The leaks in a chunk of documents, with the gravest passage for each document and item id."""
-        words, best = _split(chunk["text"]), {}
+    def hits(self, texts: pa.Array) -> Iterator[Hit]:
+        """Every item that reaches the least score in a passage of the texts."""
+        words = compared_words(texts)
         terms = _terms(words)
         for shelf in self.shelves:
-            for row, item_id, evidence in shelf.leaks(terms, words.bounds):
-                best[row, item_id] = max(best.get((row, item_id), ()), evidence)
+            yield from shelf.hits(terms, words.bounds)
+
+    def leaks(self, chunk: pa.RecordBatch) -> Columns:
+        """The leaks in a chunk of documents, with the gravest passage for each document and item id."""
+        best = {}
+        for hit in self.hits(chunk["text"]):
+            if verdict := self.test.verify(hit.question, hit.answer, hit.passage):
+                best[hit.row, hit.item_id] = max(best.get((hit.row, hit.item_id), ()), (*verdict, hit.score))
         kinds, *evidence = np.array(list(best.values())).reshape(-1, 1 + len(_EVIDENCE)).T
         return {
             "key": chunk["key"].take(np.array([row for row, _ in best], int)),
@@ -115,13 +136,13 @@ class _Searcher:
 
 
 def _item_terms(chunk: pa.RecordBatch) -> Columns:
-    words = _split(chunk["text"])
+    words = compared_words(chunk["text"])
     sizes = np.maximum(2 * np.diff(words.bounds) - 1, 0)
     terms = pa.ListArray.from_arrays(bounds_of(sizes), _terms(words)[ranges(2 * words.bounds[:-1], sizes)])
-    return {"item_id": chunk["item_id"], "terms": terms, "asked": np.diff(_split(chunk["question"]).bounds)}
+    return {"item_id": chunk["item_id"], "terms": terms, "asked": np.diff(compared_words(chunk["question"]).bounds)}
 
 
-def _searchers(items: DataFrame, test: LeakTest, max_index_terms: int) -> Iterator[_Searcher]:
+def _searchers(items: DataFrame, test: LeakTest, max_index_terms: int) -> Iterator[Searcher]:
     """Shards of the distinct items with words, one at a time. All have the weights of the whole benchmark."""
     question, text = F.coalesce("question", F.lit("")), F.concat_ws(" ", "question", "answer")
     texts = items.select(F.col("item_id").cast("long"), question.alias("question"), text.alias("text")).distinct()
@@ -134,11 +155,32 @@ def _searchers(items: DataFrame, test: LeakTest, max_index_terms: int) -> Iterat
         shard = hashed.where(F.pmod(F.xxhash64("item_id", "terms"), F.lit(n_shards)) == number)
         if len(own := shard.toArrow()):
             needed = holders.join(shard.select(F.explode("terms").alias("term")).distinct(), "term")
-            yield _Searcher(own, needed.toArrow(), totals, test)
+            yield Searcher(own, needed.toArrow(), totals, test)
+
+
+def search_shards(
+    docs: DataFrame,
+    items: DataFrame,
+    report: Callable[[Searcher, pa.RecordBatch], Columns],
+    schema: str,
+    test: LeakTest,
+    max_index_terms: int,
+) -> DataFrame:
+    """The stored rows that `report` makes of every shard of the index and every chunk of `key` and `text`."""
+    spark, texts = docs.sparkSession, texts_of(docs, row_key(docs).alias("key"))
+
+    def search(searcher: Searcher) -> DataFrame:
+        shared = spark.sparkContext.broadcast(searcher)
+        rows = materialize(map_chunks(texts, lambda chunk: report(shared.value, chunk), schema))
+        shared.destroy()
+        return rows
+
+    found = [*map(search, _searchers(items, test, max_index_terms))] or [spark.createDataFrame([], schema)]
+    return reduce(DataFrame.union, found)
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, test: LeakTest = DEFAULT_TEST, max_index_terms: int = 2_000_000
+    docs: DataFrame, items: DataFrame, test: LeakTest = DEFAULT_TEST, max_index_terms: int = MAX_INDEX_TERMS
 ) -> DataFrame:
     """One row per document `key` and `item_id` in it: `kind`, `question_overlap`, `answer_overlap` and `score`.
 
@@ -146,17 +188,9 @@ def find_leaks(
     items count once, and of items that share an id the gravest leak counts. A benchmark of over `max_index_terms` is
     indexed in shards of that size, with a pass over the documents for each and equal results.
     """
-    spark, texts = docs.sparkSession, texts_of(docs, row_key(docs).alias("key"))
-
-    def search(searcher: _Searcher) -> DataFrame:
-        shared = spark.sparkContext.broadcast(searcher)
-        leaks = materialize(map_chunks(texts, lambda chunk: shared.value.leaks(chunk), _LEAK_SCHEMA))
-        shared.destroy()
-        return leaks
-
-    found = [*map(search, _searchers(items, test, max_index_terms))] or [spark.createDataFrame([], _LEAK_SCHEMA)]
+    found = search_shards(docs, items, Searcher.leaks, _LEAK_SCHEMA, test, max_index_terms)
     gravest = F.max(F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("gravity"), "kind", *_EVIDENCE))
-    merged = reduce(DataFrame.union, found).groupBy("key", "item_id").agg(gravest.alias("leak"))
+    merged = found.groupBy("key", "item_id").agg(gravest.alias("leak"))
     return merged.select("key", "item_id", "leak.*").drop("gravity")
 
 
@@ -183,7 +217,7 @@ def contamination_report(docs: DataFrame, leaks: DataFrame, kinds: Collection[st
 
 
 def _item_sizes(chunk: pa.RecordBatch) -> Columns:
-    return {"item_id": chunk["item_id"], "n_words": np.diff(_split(chunk["text"]).bounds)}
+    return {"item_id": chunk["item_id"], "n_words": np.diff(compared_words(chunk["text"]).bounds)}
 
 
 def item_report(items: DataFrame, leaks: DataFrame) -> DataFrame:

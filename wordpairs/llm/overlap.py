@@ -1,5 +1,6 @@
 """Decides whether a passage gives a test item away. The verdict depends on that item and that passage alone."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,7 @@ FULL, QUESTION, ANSWER = "full", "question", "answer"
 KINDS = ANSWER, QUESTION, FULL
 
 
-def _united(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+def united(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """For intervals with keys, each key's union as intervals that are apart."""
     starts, ends = np.sort(keys << 32 | starts), np.sort(keys << 32 | ends)
     apart = np.concatenate([[True], starts[1:] > ends[:-1], [True]])
@@ -37,10 +38,10 @@ def _overlaps(part: np.ndarray, passage: np.ndarray, run_words: int, span: int)
     if not len(places):
         return np.zeros(len(passage))
 
-    runs, starts, ends = _united(runs[places], np.maximum(places + width - span, 0), places + 1)
+    runs, starts, ends = united(runs[places], np.maximum(places + width - span, 0), places + 1)
     copies = wanted.searchsorted(wanted[runs], "right") - runs
     words = np.add.outer(order[ranges(runs, copies)], np.arange(width)).ravel()
-    _, starts, ends = _united(words, starts.repeat(copies * width), ends.repeat(copies * width))
+    _, starts, ends = united(words, starts.repeat(copies * width), ends.repeat(copies * width))
     changes = np.bincount(starts, minlength=len(passage) + 1) - np.bincount(ends, minlength=len(passage) + 1)
     return np.cumsum(changes[:-1]) / len(part)
 
@@ -73,17 +74,38 @@ class LeakTest:
         """The most words over which a leak of an item of this length may spread."""
         return self.stretch * n_words + self.slack_words
 
-    def verify(self, question: np.ndarray, answer: np.ndarray, passage: np.ndarray) -> tuple[int, float, float] | None:
-        """The gravest leak among the spans of a passage, as its place in `KINDS` and both overlaps. Texts are hashes.
-
-        Of equally grave ones, that with the most of the question counts, and then that with the most of the answer.
-        """
+    def _judge(self, question: np.ndarray, answer: np.ndarray, passage: np.ndarray) -> tuple:
+        """For the span from each word on: whether it passes the test of each kind, gravest first, and both overlaps."""
         span = self.span(len(question) + len(answer))
         asked, answered = (_overlaps(part, passage, self.run_words, span) for part in (question, answer))
         has_question, has_answer = asked >= self.min_lone_overlap, answered >= self.min_lone_overlap
         has_both = np.minimum(asked, answered) >= self.min_overlap
         is_full = has_both if len(question) and len(answer) else has_question | has_answer
-        for kind, holds in ((FULL, is_full), (QUESTION, has_question), (ANSWER, has_answer)):
+        return {FULL: is_full, QUESTION: has_question, ANSWER: has_answer}, asked, answered
+
+    def verify(self, question: np.ndarray, answer: np.ndarray, passage: np.ndarray) -> tuple[int, float, float] | None:
+        """The gravest leak among the spans of a passage, as its place in `KINDS` and both overlaps. Texts are hashes.
+
+        Of equally grave ones, that with the most of the question counts, and then that with the most of the answer.
+        """
+        passed, asked, answered = self._judge(question, answer, passage)
+        for kind, holds in passed.items():
             if holds.any():
                 return KINDS.index(kind), *max(zip(asked[holds].tolist(), answered[holds].tolist(), strict=True))
         return None
+
+    def locate(
+        self, question: np.ndarray, answer: np.ndarray, passage: np.ndarray, kinds: Collection[str]
+    ) -> set[tuple[int, int]]:
+        """For every span that passes the test of one of the `kinds`: where its first run starts and its last ends."""
+        passed, span = self._judge(question, answer, passage)[0], self.span(len(question) + len(answer))
+        origins = np.flatnonzero(np.any([passed[kind] for kind in kinds], axis=0))
+        firsts, ends = np.full(len(origins), len(passage)), np.zeros(len(origins), int)
+        for part in (question, answer):
+            if 0 < (width := min(self.run_words, len(part))) <= len(passage):
+                places = np.flatnonzero(np.isin(window_hashes(passage, width), window_hashes(part, width)))
+                lows, highs = places.searchsorted(origins), places.searchsorted(origins + span - width, "right")
+                has_run = lows < highs
+                firsts[has_run] = np.minimum(firsts[has_run], places[lows[has_run]])
+                ends[has_run] = np.maximum(ends[has_run], places[highs[has_run] - 1] + width)
+        return set(zip(firsts.tolist(), ends.tolist(), strict=True))
