@@ -3,6 +3,8 @@
 import random
 import re
 import time
+from itertools import product
+from urllib.parse import urljoin
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from tests.llm.texts import CLASHING
 from wordpairs.llm.components import connected_components
 from wordpairs.llm.mirrors import article_digest
 from wordpairs.llm.queries import url_verdicts
-from wordpairs.llm.url_filter import declared_redirects, judge_urls
+from wordpairs.llm.url_filter import _resolve, declared_redirects, judge_urls
 
 PAGES = "page_id bigint, url string, html string"
 RULES = "host string, path string, verdict string"
@@ -149,6 +151,22 @@ def test_a_megabyte_of_unclosed_tags_takes_linear_time(frame):
     assert time.perf_counter() - started < 20
 
 
+def test_every_short_relative_link_leads_where_the_standard_library_says(frame):
+    paths = ["/".join(path) for size in range(1, 6) for path in product(["a", "b.", ".", ".."], repeat=size)]
+    bases = "http://h.test", "http://h.test/", "http://h.test/x/y/z"
+    links = [(base, form.format(path)) for base in bases for path in paths for form in ("{}", "/{}", "{}/?q=../")]
+    resolved = frame(LINKS, links).withColumn("address", _resolve(F.col("url"), F.col("target")))
+    assert rows_of(resolved) == sorted((*link, urljoin(*link).removeprefix("http")) for link in links)
+
+
+def test_a_link_of_very_many_segments_is_followed_in_about_linear_time(frame):
+    links = {"d/" * 100_000: "/x/" + "d/" * 100_000, "d/" * 50_000 + "../" * 60_000 + "e//f": "/e//f"}
+    resolved = frame("link string", links).withColumn("address", _resolve(F.lit("http://h.test/x/y"), F.col("link")))
+    started = time.perf_counter()
+    assert rows_of(resolved) == sorted((link, f"://h.test{path}") for link, path in links.items())
+    assert time.perf_counter() - started < 20
+
+
 def test_null_empty_and_missing_articles_have_no_digest(frame):
     htmls = [None, "", "<article> </article>", "<articles>x", "<ARTICLE id=1>\nx</Article>", "<article>x"]
     digests = frame("html string", htmls).select(article_digest(F.col("html"))).collect()

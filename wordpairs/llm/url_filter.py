@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordpairs.llm.components import connected_components
+from wordpairs.llm.text_statistics import let
 from wordpairs.operators.joins import broadcast_if_small, join_aggregate
 from wordpairs.sources.scratch import materialize
 
@@ -42,12 +43,30 @@ def _address(url: Column) -> Column:
 
 
 def _without_dot_segments(path: Column) -> Column:
-    def walk(kept: Column, segment: Column) -> Column:
-        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
-        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(F.array_append(kept, segment))
+    """Resolve `.` and `..` in a path from the root.
+
+    Every segment enters or leaves one depth, and a name stays if it is the last to touch its own. One sort finds
+    those, whereas a fold over the segments would copy its stack at every step.
+    """
+
+    def at_depth(depth: Column, step: Column) -> Column:
+        return F.struct(depth.alias("depth"), step.alias("step"))
+
+    def by_depth(steps: Column) -> Column:
+        names, ups = F.filter(steps, lambda step: step.text != ".."), F.filter(steps, lambda step: step.text == "..")
+        # Of the steps before one, `at` are of its own kind and the rest of the other, which gives its depth.
+        entries = F.transform(names, lambda step, at: at_depth(2 * at - step.place, step))
+        exits = F.transform(ups, lambda step, at: at_depth(step.place - 2 * at - 1, step))
+        return F.sort_array(F.concat(entries, exits))
+
+    def last_of_each_depth(moves: Column) -> Column:
+        return F.filter(moves, lambda move, at: ~move.depth.eqNullSafe(F.get(moves, at + 1).depth)).step.text
 
     segments = F.split(F.regexp_replace(path, r"(/\.\.?)\z", "$1/"), "/")
-    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), walk), "/")
+    below_root = F.filter(segments, lambda text, at: (at > 0) & (text != "."))
+    steps = F.transform(below_root, lambda text, at: F.struct(at.alias("place"), text.alias("text")))
+    kept = F.array_remove(let(let(steps, by_depth), last_of_each_depth), "..")
+    return F.array_join(F.array_prepend(kept, ""), "/")
 
 
 def _resolve(base: Column, link: Column) -> Column:
@@ -57,12 +76,13 @@ def _resolve(base: Column, link: Column) -> Column:
     full_path = (
         F.when(path == "", path_of(base)).when(path.startswith("/"), path).otherwise(F.concat(folder, F.lit("/"), path))
     )
-    return _address(
+    url = (
         F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
         .when(link.startswith("//"), F.concat(F.lit(":"), link))
         .when(link.startswith("#"), base)
         .otherwise(F.concat(F.lit("://"), host_of(base), _without_dot_segments(full_path), rest))
     )
+    return let(url, _address)
 
 
 def _attribute(tag: Column, name: str) -> Column:
