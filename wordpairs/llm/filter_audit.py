@@ -3,11 +3,11 @@
 All that matters about a document is the set of filters that it fails, its mask. The documents are therefore counted
 per part and mask, once. Each such cell then folds over the array of all orders, which is a constant of the plan and so
 is broadcast with it. That gives a struct of weighted counts per order and step, and the cells of a part are summed
-element by element. Everything is SQL.
+element by element. Only the cells are shuffled, never their hundreds of structs. Everything is SQL.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
@@ -51,9 +51,13 @@ def with_label_flags(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.drop("good", "toxic").join(flags, "doc_id", "left")
 
 
-def _steps_of(order: Column, losses: Sequence[str]) -> Column:
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
+def _steps_of(cell: Column, order: Column, losses: Sequence[str]) -> Column:
     """One cell's way through one order: per step, its documents under each of the counts that they belong to."""
-    mask, n_docs = F.col("mask"), F.col("n_docs")
+    mask, n_docs = cell.mask, cell.n_docs
 
     def take_step(state: Column, number: Column) -> Column:
         fails = F.getbit(mask, number) == 1
@@ -63,12 +67,12 @@ def _steps_of(order: Column, losses: Sequence[str]) -> Column:
             "removed": (falls, n_docs),
             "redundant": (fails & ~state.alive, n_docs),
             "unique_fails": (fails & (F.bit_count(mask) == 1), n_docs),
-            **{name: (falls, F.col("marked")[name]) for name in losses},
+            **{name: (falls, cell.marked[at]) for at, name in enumerate(losses)},
         }
         counts = F.struct([F.when(holds, count).otherwise(0).alias(name) for name, (holds, count) in weights.items()])
         return F.struct((state.alive & ~fails).alias("alive"), F.array_append(state.steps, counts).alias("steps"))
 
-    fields = ", ".join(f"`{name}`: bigint" for name in _counts(losses))
+    fields = ", ".join(f"{_quoted(name)}: bigint" for name in _counts(losses))
     start = F.struct(F.lit(True).alias("alive"), F.array().cast(f"array<struct<{fields}>>").alias("steps"))
     return F.aggregate(order, start, take_step, lambda state: state.steps)
 
@@ -77,11 +81,14 @@ def _counts(losses: Sequence[str]) -> list[str]:
     return ["kept", "removed", "redundant", "unique_fails", *losses]
 
 
-def _elementwise_sum(arrays: Column, fields: Sequence[str]) -> Column:
+def _elementwise_sum(cells: Column, fold: Callable[[Column], Column], fields: Sequence[str]) -> Column:
+    """The sum of the arrays of structs that the cells fold into, of which one is held at a time."""
+
     def add(first: Column, second: Column) -> Column:
         return F.struct([(first[name] + second[name]).alias(name) for name in fields])
 
-    return F.aggregate(F.slice(arrays, 2, F.size(arrays)), arrays[0], lambda total, own: F.zip_with(total, own, add))
+    others = F.slice(cells, 2, F.size(cells))
+    return F.aggregate(others, fold(cells[0]), lambda total, cell: F.zip_with(total, fold(cell), add))
 
 
 def audit_filters(
@@ -102,13 +109,18 @@ def audit_filters(
     losses, n_filters = losses or {}, len(filters)
     orders = F.from_json(F.lit(json.dumps(list(permutations(range(n_filters))))), "array<array<int>>")
 
-    mask = sum(F.when(failures[name], 1 << number).otherwise(0) for number, name in enumerate(filters))
-    marked = F.struct(F.count("*"), *(F.count_if(holds).alias(name) for name, holds in losses.items()))
+    mask = sum(F.when(F.col(_quoted(name)), 1 << number).otherwise(0) for number, name in enumerate(filters))
+    marked = F.array([F.count_if(holds) for holds in losses.values()]).cast("array<bigint>")
     cells = failures.groupBy("part", mask.alias("mask")).agg(F.count("*").alias("n_docs"), marked.alias("marked"))
-    folded = cells.select("part", F.flatten(F.transform(orders, lambda own: _steps_of(own, [*losses]))).alias("steps"))
+    # Cells are small but costly to fold. An explicit number of partitions keeps them from being merged into one task.
+    spread = cells.repartition(int(failures.sparkSession.conf.get("spark.sql.shuffle.partitions")), "part")
     # A part has one cell per mask at most.
-    gathered = folded.groupBy("part").agg(F.collect_list("steps").alias("cells"))
-    summed = gathered.select("part", _elementwise_sum(F.col("cells"), _counts([*losses])).alias("steps"))
+    gathered = spread.groupBy("part").agg(F.collect_list(F.struct("mask", "n_docs", "marked")).alias("cells"))
+
+    def fold(cell: Column) -> Column:
+        return F.flatten(F.transform(orders, lambda own: _steps_of(cell, own, [*losses])))
+
+    summed = gathered.select("part", _elementwise_sum(F.col("cells"), fold, _counts([*losses])).alias("steps"))
 
     def removed_by(number: int) -> Column:
         own = F.zip_with(F.flatten(orders), "steps", lambda its, step: F.when(its == number, step.removed).otherwise(0))
