@@ -55,7 +55,28 @@ def test_without_both_labels_no_text_stands_out(frame, odd_docs, labels):
 
 def test_the_sample_keeps_its_bounds_with_whole_texts(frame):
     sample = frame("text string, label int", [(f"{at:010}", 0) for at in range(50)] + [("x" * 500, 1)])
-    assert [len(_within_bounds(sample, *bounds)) for bounds in ((7, 400), (99, 125), (99, 1000))] == [7, 12, 51]
+    for bounds, fullest in (((7, 400), 7), ((99, 125), 12), ((99, 1000), 51)):
+        stored = _within_bounds(sample, *bounds)
+        assert rows_of(stored, "text", "label") == rows_of(sample)
+        blocks = stored.toPandas().groupby(["part", "block"]).text.agg(list)
+        assert all(len(texts) <= fullest for texts in blocks)
+        assert all(len("".join(texts)) <= bounds[1] or texts == ["x" * 500] for texts in blocks)
+    copies = frame("text string, label int", [("x" * 10, 0)] * 30)
+    for bounds, sizes in (((7, 400), [2, 7, 7, 7, 7]), ((99, 125), [6, 12, 12]), ((99, 1000), [30])):
+        assert sorted(_within_bounds(copies, *bounds).toPandas().groupby(["part", "block"]).size()) == sizes
+
+
+def test_every_labelled_text_teaches_however_small_the_blocks(frame):
+    def insulting(number: int, insult: int) -> str:
+        return f"{text(number, False)} {insult}grr"
+
+    docs = [(at, insulting(at, at // 3 % 70) if at % 3 == 0 else text(at, False)) for at in range(2400)]
+    labels = frame(LABELS, [(at, int(at % 3 == 0)) for at in range(2400)])
+    model = fit_toxicity(frame(DOCS, docs), labels, max_docs=500)
+    unseen = [insulting(5000 + at, at) for at in range(70)] + [text(6000 + at, False) for at in range(70)]
+    scores, languages = model.scores(word_buckets(pa.array(unseen)))
+    assert (scores >= 0.5).tolist() == [True] * 70 + [False] * 70
+    assert len(set(zip(np.arange(140) % 2, languages, strict=True))) == len(set(languages)) == 2
 
 
 def test_wide_filters_learn_word_order():

@@ -1,18 +1,30 @@
-"""Bounded, repeatable samples of labelled documents for fitting classifiers."""
+"""Labelled documents for fitting classifiers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordpairs.llm.batches import texts_of
+from wordpairs.operators.novelty import probably_among
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_docs: int) -> DataFrame:
-    """`doc_id`, `text` and `label` of the rows of at most `max_docs` ids, chosen by the ids' hashes.
+def _agreed_labels(labels: DataFrame, column: str) -> DataFrame:
+    """One `label` per `doc_id`.
 
     Labels other than 0 and 1, and ids that are null or whose labels disagree, are left out.
     """
     label = F.col(column).cast("int")
     usable = labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
     votes = usable.groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("highest"))
-    agreed = votes.where("label = highest").drop("highest").join(docs.select("doc_id"), "doc_id", "left_semi")
+    return votes.where("label = highest").drop("highest")
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """`doc_id`, `text` and `label` of all rows whose labels of 0 or 1 agree. Few other texts reach the join."""
+    agreed = _agreed_labels(labels, column).withColumn("doc_id", F.col("doc_id").cast("long"))
+    return probably_among(texts_of(docs), agreed.select("doc_id"), agreed.count()).join(agreed, "doc_id")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_docs: int) -> DataFrame:
+    """The `labelled_texts` of at most `max_docs` ids, chosen by the ids' hashes."""
+    agreed = _agreed_labels(labels, column).join(docs.select("doc_id"), "doc_id", "left_semi")
     return texts_of(docs).join(F.broadcast(agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)), "doc_id")

@@ -38,6 +38,11 @@ class Languages:
 
     centres: np.ndarray
 
+    @classmethod
+    def of_groups(cls, sums: np.ndarray, sizes: np.ndarray) -> "Languages":
+        """The languages with these `language_groups`."""
+        return cls(_unit(sums.reshape(-1, _PROFILE_SIZE))[np.argsort(-sizes, kind="stable")])
+
     def __len__(self) -> int:
         return len(self.centres) + 1
 
@@ -70,13 +75,34 @@ def _redundancy(profiles: np.ndarray, groups: np.ndarray, sums: np.ndarray) -> n
 
 
 def discover_languages(texts: Sequence[np.ndarray], max_languages: int) -> Languages:
-    """Start from `max_languages` groups, and dissolve the most redundant one until each is a language.
+    """The languages of texts in memory."""
+    return Languages.of_groups(*language_groups(texts, max_languages))
+
+
+def merge_groups(sums: np.ndarray, sizes: np.ndarray, max_languages: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pool the `language_groups` of several blocks: join the closest two until all are distinct and few enough."""
+    sums, sizes = sums.reshape(-1, _PROFILE_SIZE).copy(), sizes.copy()
+    while len(sizes) > 1:
+        closeness = _unit(sums) @ _unit(sums).T
+        np.fill_diagonal(closeness, -np.inf)
+        if closeness.max() <= _SAME_LANGUAGE and len(sizes) <= max_languages:
+            break
+        kept, joined = divmod(closeness.argmax(), len(sizes))
+        sums[kept] += sums[joined]
+        sizes[kept] += sizes[joined]
+        sums, sizes = np.delete(sums, joined, axis=0), np.delete(sizes, joined)
+    return sums, sizes
+
+
+def language_groups(texts: Sequence[np.ndarray], max_languages: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of the profiles and the number of the texts in each language.
 
+    Start from `max_languages` groups, and dissolve the most redundant one until each is a language.
     Copies of a text count once, and texts without words not at all.
     """
     profiles = _profiles(list({buckets[:, 0].tobytes(): buckets for buckets in texts}.values()))
     if not len(profiles := profiles[profiles.any(axis=1)]):
-        return Languages(profiles)
+        return profiles, np.zeros(0, np.int64)
     centres, fit = _seeds(profiles, max_languages), -np.inf
     while True:
         closeness = profiles @ centres.T
@@ -88,4 +114,4 @@ def discover_languages(texts: Sequence[np.ndarray], max_languages: int) -> Langu
         if len(centres) > 1 and redundancy.max() > _SAME_LANGUAGE:
             centres, fit = np.delete(centres, redundancy.argmax(), axis=0), -np.inf
         elif fit - before < 1e-5:
-            return Languages(centres[np.argsort(-sizes, kind="stable")])
+            return sums, sizes

@@ -6,8 +6,9 @@ several widths slide over the vectors, each keeps its strongest response, and a
 winning window of a filter has a gradient, which makes training as cheap as scoring.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from copy import deepcopy
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,13 @@ _NEGLIGIBLE_LOSS = 1e-4
 
 # Texts as their `word_buckets`, and their labels of 0 or 1.
 Examples = tuple[Sequence[np.ndarray], np.ndarray]
+# Applies a function to every block of a data set and adds up the results, which are flat arrays of the given size.
+BlockSum = Callable[[Callable[..., np.ndarray], int], np.ndarray]
+
+
+def one_block(*columns: object) -> BlockSum:
+    """A data set in memory, as a single block."""
+    return lambda function, size: function(*columns)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -39,17 +47,24 @@ def word_buckets(texts: pa.Array) -> list[np.ndarray]:
     return np.split((parts & (1 << _BUCKET_BITS) - 1) + 1, words.bounds[1:])[:-1]
 
 
-def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+def _users(n_rows: int, texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """For each label and table row, the number of texts that use the row. All of them use row 0, the padding."""
+    users = np.zeros((2, n_rows))
+    for buckets, label in zip(texts, labels, strict=True):
+        users[label, np.append(buckets, 0)] += 1
+    return users.ravel()
+
+
+def _evidence(users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each table row, the smoothed log-ratio of positive texts that use it to those that chance would give.
 
     The second result is, by label, how much of that comes from one text that uses the row.
     """
-    users = np.zeros((2, n_rows), np.float32)
-    for buckets, label in zip(texts, labels, strict=True):
-        users[label, buckets.ravel()] += 1
+    positive_share, users = float(users[1, 0] / users[:, 0].sum()), users.astype(np.float32)
+    users[:, 0] = 0
 
     def log_ratio(counts: np.ndarray) -> np.ndarray:
-        return np.log((counts[1] + 2) / (counts.sum(axis=0) * float(labels.mean()) + 2))
+        return np.log((counts[1] + 2) / (counts.sum(axis=0) * positive_share + 2))
 
     without_one = [log_ratio(np.maximum(users - own[:, None], 0)) for own in np.eye(2, dtype=np.float32)]
     return log_ratio(users), log_ratio(users) - without_one
@@ -59,14 +74,19 @@ class _Adam:
     """Changes arrays in place, by their gradients' running means over their running magnitudes."""
 
     def __init__(self, weights: Sequence[np.ndarray]) -> None:
-        self._states, self._steps = [(own, np.zeros_like(own), np.zeros_like(own)) for own in weights], 0
+        self._states, self._steps = [(own, np.zeros_like(own), np.zeros_like(own)) for own in weights], np.zeros(1)
+
+    def arrays(self) -> list[np.ndarray]:
+        """All that a step changes, the weights included."""
+        return [self._steps, *(array for state in self._states for array in state)]
 
     def step(self, gradients: Sequence[np.ndarray], pace: float) -> None:
         self._steps += 1
+        steps = self._steps.item()
         for (weights, mean, square), gradient in zip(self._states, gradients, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            weights -= pace * mean / (1 - 0.9**self._steps) / (np.sqrt(square / (1 - 0.99**self._steps)) + 1e-8)
+            weights -= pace * mean / (1 - 0.9**steps) / (np.sqrt(square / (1 - 0.99**steps)) + 1e-8)
 
 
 class TextCnn:
@@ -92,8 +112,17 @@ class TextCnn:
         return float(np.logaddexp(0, (1 - 2 * labels) * self.logits(texts)).sum() / max(len(labels), 1))
 
     def fit(self, taught: Examples, held_out: Examples, patience: int = 3, tolerance: float = 0.01) -> list[float]:
+        """`fit_blocks` for texts in memory."""
+        return self.fit_blocks(one_block(*taught), one_block(*held_out), patience, tolerance)
+
+    def fit_blocks(
+        self, taught: BlockSum, held_out: BlockSum, patience: int = 3, tolerance: float = 0.01
+    ) -> list[float]:
         """Minimise the logistic loss, and return the held-out loss at the start and after every epoch.
 
+        In an epoch, every block of `Examples` trains a copy of the network, and the copies are averaged by their
+        numbers of texts (McDonald, Hall and Mann, 2010).
+
         An epoch fails if it does not lower the best held-out loss by the share `tolerance`. Each failure halves the
         pace, and training ends with the failure number `patience`. The best network is the one that stays.
 
@@ -101,24 +130,24 @@ class TextCnn:
         blindly, and a rare telling word would seldom get a gradient. A training text is seen without its own share
         of the evidence, as a new text would be.
         """
-        texts, labels = taught
-        self._intercept[0] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 2))
-        if len(set(labels)) < 2:
+        users = taught(partial(_users, len(self._table)), 2 * len(self._table)).reshape(2, -1)
+        n_negative, n_positive = users[:, 0]
+        self._intercept[0] = np.log((n_positive + 1) / (n_negative + 2))
+        if not n_negative or not n_positive:
             return []
-        self._table[:, 0], own_shares = _evidence(texts, labels, len(self._table))
+        self._table[:, 0], own_shares = _evidence(users)
         self._filters[:, 0] += 1
         self._biases -= self._random.uniform(0, 3, len(self._biases))
 
         weights = self._table, self._filters, self._biases, self._output, self._intercept
-        adam, losses, best, failures = _Adam(weights[1:]), [self.loss(*held_out)], deepcopy(weights), 0
+        adam, losses, best, failures = _Adam(weights[1:]), [self._mean_loss(held_out)], deepcopy(weights), 0
+        state = [self._table, *adam.arrays()]
+        ends = np.cumsum([array.size for array in state])
         while failures < patience:
-            order = self._random.permutation(len(texts))
-            for batch in np.split(order, range(_BATCH_TEXTS, len(order), _BATCH_TEXTS)):
-                rows, by_row, gradients = self._gradients([texts[row] for row in batch], labels[batch], own_shares)
-                np.subtract.at(self._table, rows, 0.5**failures * by_row)
-                self._table[0] = 0
-                adam.step(gradients, 0.02 * 0.5**failures)
-            loss = self.loss(*held_out)
+            changes = taught(partial(self._epoch, adam, own_shares, len(losses), 0.5**failures), int(ends[-1]))
+            for array, change in zip(state, np.split(changes, ends[:-1]), strict=True):
+                array += change.reshape(array.shape) / (n_negative + n_positive)
+            loss = self._mean_loss(held_out)
             failures += not loss < (1 - tolerance) * min(losses) - _NEGLIGIBLE_LOSS
             best = deepcopy(weights) if loss < min(losses) else best
             losses.append(loss)
@@ -126,6 +155,36 @@ class TextCnn:
             array[:] = kept
         return losses
 
+    def _mean_loss(self, examples: BlockSum) -> float:
+        loss, n_texts = examples(self._summed_loss, 2)
+        return float(loss / max(n_texts, 1))
+
+    def _summed_loss(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+        return len(texts) * np.array([self.loss(texts, labels), 1])
+
+    def _epoch(
+        self,
+        adam: _Adam,
+        own_shares: np.ndarray,
+        number: int,
+        pace: float,
+        texts: Sequence[np.ndarray],
+        labels: np.ndarray,
+    ) -> np.ndarray:
+        """How one pass over the texts changes a copy of the table and of `adam`'s arrays, times the number of texts."""
+        network, own_adam = deepcopy((self, adam))
+        *_, order = (network._random.permutation(len(texts)) for _ in range(number))
+        for batch in np.split(order, range(_BATCH_TEXTS, len(order), _BATCH_TEXTS)):
+            rows, by_row, gradients = network._gradients([texts[row] for row in batch], labels[batch], own_shares)
+            np.subtract.at(network._table, rows, pace * by_row)
+            network._table[0] = 0
+            own_adam.step(gradients, 0.02 * pace)
+        changes = [network._table, *own_adam.arrays()]
+        for change, before in zip(changes, [self._table, *adam.arrays()], strict=True):
+            change -= before
+            change *= len(texts)
+        return np.concatenate(changes, axis=None, dtype=np.float32)
+
     def _gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray, own_shares: np.ndarray) -> tuple:
         """The mean loss's gradient: the table rows that it touches, theirs, and those of the four dense arrays."""
         winners = []

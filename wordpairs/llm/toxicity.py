@@ -1,23 +1,35 @@
 """Scores toxicity by a convolutional classifier, with a decision threshold for each language.
 
 A score depends on the text alone. The language too is read from the text, so a wrong or missing tag cannot change it.
+
+Training reads every labelled text. Tasks work on blocks of bounded size, Spark adds up what they find, and only sums
+of the model's own size are collected.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordpairs.llm.batches import Columns, map_chunks, texts_of
-from wordpairs.llm.labelled import labelled_sample
-from wordpairs.llm.languages import Languages, discover_languages
-from wordpairs.llm.text_cnn import Examples, TextCnn, sigmoid, word_buckets
-from wordpairs.sources.scratch import materialize, release
+from wordpairs.llm.batches import Columns, map_chunk_stream, map_chunks, map_groups, texts_of
+from wordpairs.llm.labelled import labelled_texts
+from wordpairs.llm.languages import Languages, discover_languages, language_groups, merge_groups
+from wordpairs.llm.text_cnn import BlockSum, Examples, TextCnn, one_block, sigmoid, word_buckets
+from wordpairs.shipping import ship_library
+from wordpairs.sources.scratch import collect_once, materialize, release
 
 _HELD_OUT_SHARE = 5
+# Parts are planned a little below the bounds, so that most of them make a single block.
+_PART_FILL = 0.9
+_MERGED_PARTS = 16
+_SUMS_PER_ROW = 8
+_GROUPS = "part int, sums array<float>, size bigint"
 
 
 @dataclass(frozen=True)
@@ -35,39 +47,154 @@ class ToxicityModel:
         return sigmoid(self.slope * (self.network.logits(texts) - self.thresholds[languages])), languages
 
 
-def calibrate(
-    logits: np.ndarray, languages: np.ndarray, labels: np.ndarray, n_languages: int
-) -> tuple[np.ndarray, float]:
-    """The thresholds and slope of a logistic fit with one offset per language.
+def _calibration_terms(
+    weights: np.ndarray, logits: np.ndarray, languages: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    """The summed logistic loss, its gradient and its second derivatives, end to end."""
+    inputs = np.column_stack([logits, np.ones(len(logits)), np.eye(len(weights) - 2)[languages]])
+    chances = sigmoid(inputs @ weights)
+    loss = np.logaddexp(0, (1 - 2 * labels) * (inputs @ weights)).sum()
+    return np.hstack([loss, inputs.T @ (chances - labels), (inputs.T * (chances * (1 - chances)) @ inputs).ravel()])
+
+
+def calibrate_blocks(judged: BlockSum, n_languages: int) -> tuple[np.ndarray, float]:
+    """The thresholds and slope of a logistic fit with one offset per language, over logits, languages and labels.
 
     A prior keeps a language with few texts near the common threshold, and that near the network's own.
+    Newton's method needs few passes. A step that raises the loss is halved.
     """
-    inputs = np.column_stack([logits, np.ones(len(logits)), np.eye(n_languages)[languages]])
-    prior = np.eye(n_languages + 2)[0]
-    # A quarter bounds the curvature of the logistic loss, so these steps never overshoot.
-    pace = np.linalg.inv(inputs.T @ inputs / 4 + np.eye(len(prior)))
-    weights, step = prior, np.inf
-    while np.abs(step).max() > 1e-5:
-        step = pace @ (inputs.T @ (sigmoid(inputs @ weights) - labels) + weights - prior)
-        weights = weights - step
+    size = n_languages + 2
+    weights = prior = np.eye(size)[0]
+    step, lowest = np.zeros(size), np.inf
+    while lowest == np.inf or np.abs(step).max() > 1e-5:
+        trial = weights - step
+        terms = judged(partial(_calibration_terms, trial), 1 + size + size**2)
+        loss, gradient, curvature = np.split(terms, [1, 1 + size])
+        if (loss := loss.item() + np.sum((trial - prior) ** 2) / 2) < lowest:
+            weights, lowest = trial, loss
+            step = np.linalg.solve(curvature.reshape(size, size) + np.eye(size), gradient + weights - prior)
+        else:
+            step /= 2
     slope = max(float(weights[0]), 0.01)
     return -(weights[1] + weights[2:]) / slope, slope
 
 
-def _within_bounds(sample: DataFrame, max_docs: int, max_bytes: int) -> pa.Table:
-    """Whole texts with their `label` and their hash, `order`, in that order and as far as the bounds allow."""
-    ordered = sample.select("text", "label", F.xxhash64("text").alias("order"), F.octet_length("text").alias("size"))
-    stored = materialize(ordered.withColumn("row", F.monotonically_increasing_id()))
-    sizes = stored.where(F.col("size") <= max_bytes).orderBy("order", "label").select("row", "size").limit(max_docs)
-    sizes = sizes.toArrow()
-    chosen = sizes.filter(np.cumsum(sizes["size"].to_numpy()) <= max_bytes).select(["row"])
-    rows = stored.join(F.broadcast(sample.sparkSession.createDataFrame(chosen, "row bigint")), "row").toArrow()
-    release(stored)
-    return rows.sort_by([("order", "ascending"), ("label", "ascending")])
+def calibrate(
+    logits: np.ndarray, languages: np.ndarray, labels: np.ndarray, n_languages: int
+) -> tuple[np.ndarray, float]:
+    """`calibrate_blocks` for texts in memory."""
+    return calibrate_blocks(one_block(logits, languages, labels), n_languages)
+
+
+def _within_bounds(labelled: DataFrame, max_docs: int, max_bytes: int) -> DataFrame:
+    """Store every text whole, with its `label`, its hash `order`, and the `part` and `block` that it is dealt to.
+
+    A block keeps both bounds, except that a text above `max_bytes` is a block of its own.
+    """
+
+    def number_blocks(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        block = n_docs = n_bytes = 0
+        for chunk in chunks:
+            blocks = []
+            for size in chunk["size"].to_pylist():
+                if n_docs == max_docs or n_bytes + size > max_bytes:
+                    block, n_docs, n_bytes = block + 1, 0, 0
+                n_docs, n_bytes = n_docs + 1, n_bytes + size
+                blocks.append(block)
+            yield {name: chunk[name] for name in ("text", "label", "order", "part")} | {"block": blocks}
+
+    sized = labelled.withColumns({"order": F.xxhash64("text"), "size": F.octet_length("text")})
+    all_docs, all_bytes = sized.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    n_parts = max(1, math.ceil(max(all_docs / max_docs, all_bytes / max_bytes) / _PART_FILL))
+    dealt = sized.repartition(n_parts, F.xxhash64(*labelled.columns)).sortWithinPartitions("order", "label")
+    schema = "text string, label int, order bigint, part int, block int"
+    return materialize(map_chunk_stream(dealt.withColumn("part", F.spark_partition_id()), number_blocks, schema))
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Examples]]:
+    """The part and the examples of each stored block, one block at a time."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = np.diff([batch["part"].to_numpy(), batch["block"].to_numpy()], prepend=-1, append=-1)
+            yield from (batch[first:end] for first, end in pairwise(np.flatnonzero(changes.any(axis=0))))
+
+    for (part, _), own in groupby(runs(), lambda run: (run["part"][0].as_py(), run["block"][0].as_py())):
+        texts, labels = [], []
+        for run in own:
+            for first in range(0, len(run), 256):
+                texts += word_buckets(run["text"][first : first + 256])
+            labels += run["label"].to_pylist()
+        yield part, (texts, np.array(labels))
+
+
+def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[Examples]:
+    return (examples for _, examples in _blocks(batches))
+
+
+def _columns(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    return ([column.to_numpy() for column in batch.columns] for batch in batches)
+
+
+def _sum_blocks(rows: DataFrame, blocks: Callable, function: Callable[..., np.ndarray], size: int) -> np.ndarray:
+    """With the first two arguments bound, the `BlockSum` over the `blocks` of every task's rows."""
+    ship_library(rows.sparkSession)
+    shared = rows.sparkSession.sparkContext.broadcast(function)
+    names, shape = [f"sum{at}" for at in range(_SUMS_PER_ROW)], (math.ceil(size / _SUMS_PER_ROW), _SUMS_PER_ROW)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(shape)
+        for block in blocks(batches):
+            own.ravel()[:size] += shared.value(*block)
+        places = np.flatnonzero(own.any(axis=1))
+        yield pa.record_batch([places, *own[places].T], ["place", *names])
+
+    partials = rows.mapInArrow(add_up, ", ".join(["place bigint", *(f"{name} double" for name in names)]))
+    places, *sums = (column.to_numpy() for column in collect_once(partials.groupBy("place").sum(*names)).columns)
+    shared.destroy()
+    total = np.zeros(shape)
+    total[places] = np.column_stack(sums)
+    return total.ravel()[:size]
+
+
+def _find_languages(stored: DataFrame, max_languages: int) -> Languages:
+    """Group the texts of every block by language, and merge the groups in levels of `_MERGED_PARTS` parts."""
+
+    def as_rows(part: int, sums: np.ndarray, sizes: np.ndarray) -> Columns:
+        return {"part": [part // _MERGED_PARTS] * len(sizes), "sums": list(sums), "size": sizes}
+
+    def as_groups(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return rows["sums"].combine_chunks().flatten().to_numpy(), rows["size"].to_numpy()
+
+    def group(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (as_rows(part, *language_groups(texts, max_languages)) for part, (texts, _) in _blocks(chunks))
+
+    def merge(rows: pa.Table) -> Columns:
+        return as_rows(rows["part"][0].as_py(), *merge_groups(*as_groups(rows), max_languages))
+
+    groups = map_groups(map_chunk_stream(stored, group, _GROUPS), ["part"], merge, _GROUPS)
+    last_part = stored.agg(F.max("part")).first()[0] or 0
+    while last_part := last_part // _MERGED_PARTS:
+        groups = map_groups(groups, ["part"], merge, _GROUPS)
+    return Languages.of_groups(*as_groups(collect_once(groups)))
+
+
+def _calibrated(network: TextCnn, languages: Languages, held_out: DataFrame) -> ToxicityModel:
+    shared = held_out.sparkSession.sparkContext.broadcast((network, languages))
+
+    def judge(chunk: pa.RecordBatch) -> Columns:
+        texts = word_buckets(chunk["text"])
+        return {"logit": shared.value[0].logits(texts), "language": shared.value[1].of(texts), "label": chunk["label"]}
+
+    judged = materialize(map_chunks(held_out, judge, "logit double, language int, label int"))
+    shared.destroy()
+    thresholds, slope = calibrate_blocks(partial(_sum_blocks, judged, _columns), len(languages))
+    release(judged)
+    return ToxicityModel(network, languages, thresholds, slope)
 
 
 def train_model(taught: Examples, held_out: Examples, max_languages: int) -> ToxicityModel:
-    """Train one network. The held-out texts say when to stop, and then set the thresholds of that very network."""
+    """`fit_toxicity` for texts in memory."""
     network, languages = TextCnn(), discover_languages([*taught[0], *held_out[0]], max_languages)
     network.fit(taught, held_out)
     texts, labels = held_out
@@ -78,19 +205,19 @@ def train_model(taught: Examples, held_out: Examples, max_languages: int) -> Tox
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, max_bytes: int = 48 << 20, max_languages: int = 64
 ) -> ToxicityModel:
-    """Train on whole documents with a `toxic` of 0 or 1 in `labels`: at most `max_docs`, with `max_bytes` in all.
+    """Train on all documents with a `toxic` of 0 or 1 in `labels`. A task holds `max_docs` and `max_bytes` at a time.
 
-    A fifth of the distinct texts is held out, with all their copies. Without both kinds of label there is nothing to
-    learn, and every text scores near the smoothed share of toxic ones.
+    A fifth of the distinct texts is held out, with all their copies. They say when to stop, and then set the
+    thresholds of that very network. Without both kinds of label there is nothing to learn, and every text scores near
+    the smoothed share of toxic ones.
     """
-
-    def examples(rows: pa.Table) -> Examples:
-        texts = [buckets for batch in rows.to_batches(256) for buckets in word_buckets(batch["text"])]
-        return texts, rows["label"].to_numpy()
-
-    sample = _within_bounds(labelled_sample(docs, labels, "toxic", max_docs), max_docs, max_bytes)
-    is_held_out = sample["order"].to_numpy() % _HELD_OUT_SHARE == 0
-    return train_model(examples(sample.filter(~is_held_out)), examples(sample.filter(is_held_out)), max_languages)
+    stored = _within_bounds(labelled_texts(docs, labels, "toxic"), max_docs, max_bytes)
+    is_held_out = F.col("order") % _HELD_OUT_SHARE == 0
+    taught, held_out, network = stored.where(~is_held_out), stored.where(is_held_out), TextCnn()
+    network.fit_blocks(partial(_sum_blocks, taught, _examples), partial(_sum_blocks, held_out, _examples))
+    model = _calibrated(network, _find_languages(stored, max_languages), held_out)
+    release(stored)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

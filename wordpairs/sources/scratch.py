@@ -6,6 +6,7 @@ from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
+import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,6 +76,12 @@ def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     return table
 
 
+def collect_once(rows: DataFrame) -> pa.Table:
+    """Collect a result of bounded size, and remove the shuffle files that made it."""
+    with overridden(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        return rows.toArrow()
+
+
 def release(*tables: DataFrame) -> None:
     """Remove the files of tables that `materialize` returned and that nothing will read again."""
     for table in tables:
