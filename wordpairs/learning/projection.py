@@ -1,28 +1,44 @@
 """A truncated singular value decomposition of a sparse matrix that is large in both directions.
 
 This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011). Spark's own SVD keeps a vector as
-long as a matrix row on one machine. Here both thin factors stay tables, a product is a join and a sum, and
-only their small square Gram matrices are collected.
+long as a matrix row on one machine. Here both thin factors stay tables, and only their small square Gram matrices
+and the vectors of the few very long rows are collected.
 
-A matrix is a table of cells: key columns for the row, a `context` for the column, and a `value`. Functions
-that run on workers are nested, so that Spark ships them by value and workers need not have this package.
+A matrix is a table of cells: key columns for the row, a `context` for the column, and a `value`. The cells are dealt
+into blocks of whole rows once, and stay there. A product then moves one vector per block and context that it uses,
+in single precision, and nothing per row or cell. Sums and rotations are in double precision.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordpairs.sources.scratch import materialize, release
+from wordpairs.shipping import ship_library
+from wordpairs.sources.scratch import cache_in_place, collect_once, materialize, release
 
+# A long row is spread over all blocks by its contexts. Every row with more than this share of a block's cells is long.
+_LONG_ROW_SHARE = 0.05
+# Long rows share the vectors of their contexts, so up to this many of the longest rows are spread where that pays.
+_SPREAD_ROWS = 50_000
+_MIN_CELLS_PER_BLOCK = 8
 
-def _multiply(cells: DataFrame, factor: DataFrame, on: list[str], by: list[str], width: int) -> DataFrame:
-    """The product of the matrix and a thin factor keyed by `on`, as a stored `vector` per key `by`."""
-    sums = ", ".join(f"sum(value * vector[{at}])" for at in range(width))
-    products = cells.join(factor.select(*on, "vector"), on).groupBy(by)
-    return materialize(products.agg(F.count("*").alias("n_cells"), F.expr(f"array({sums}) AS vector")))
+
+def _as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(-1, width)
+
+
+def _as_vectors(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
+def _multiply(values: np.ndarray, factor: np.ndarray, on: np.ndarray, by: np.ndarray) -> np.ndarray:
+    """For every number in `by`, the sum of its cells' `values` times the rows of the factor that they name in `on`."""
+    return np.column_stack([np.bincount(by, values * column[on]) for column in np.ascontiguousarray(factor.T)])
 
 
 def _principal_axes(factor: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -31,7 +47,7 @@ def _principal_axes(factor: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
     def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram = np.zeros((width, width))
         for batch in batches:
-            block = batch.column(0).flatten().to_numpy().reshape(-1, width)
+            block = _as_matrix(batch.column(0), width).astype(float)
             gram += block.T @ block
         yield pa.record_batch([np.arange(gram.size), gram.ravel()], ["entry", "value"])
 
@@ -39,49 +55,172 @@ def _principal_axes(factor: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
     gram = np.zeros((width, width))
     for entry, value in partials.groupBy("entry").sum("value").collect():
         gram.flat[entry] = value
+    return _eigenpairs(gram)
+
+
+def _eigenpairs(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     energies, axes = np.linalg.eigh(gram)
     return energies[::-1], axes[:, ::-1]
 
 
-def _rotate(factor: DataFrame, rotation: np.ndarray) -> DataFrame:
-    @F.arrow_udf("array<double>")
-    def times_rotation(vectors: pa.Array) -> pa.Array:
-        block = vectors.flatten().to_numpy().reshape(-1, len(rotation)) @ rotation
-        return pa.ListArray.from_arrays(np.arange(len(block) + 1, dtype=np.int32) * block.shape[1], block.ravel())
+def _orthonormal(energies: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """The rotation that gives a factor orthonormal columns, and zeros for directions that a low-rank matrix lacks."""
+    return axes / np.sqrt(np.where(energies > energies[0] * 1e-12, energies, np.inf))
 
-    return factor.withColumn("vector", times_rotation("vector"))
 
+def _heads(cells: pa.Table) -> pa.Table:
+    """One cell of each row of a block, in the order of their `row_no`."""
+    return cells.take(np.unique(cells["row_no"].to_numpy(), return_index=True)[1])
 
-def _orthonormal(factor: DataFrame, energies: np.ndarray, axes: np.ndarray) -> DataFrame:
-    """The factor with orthonormal columns, and zeros for directions that a low-rank matrix does not have."""
-    lengths = np.sqrt(np.where(energies > energies[0] * 1e-12, energies, np.inf))
-    return _rotate(factor, axes / lengths)
 
+def _row_vectors(cells: pa.Table, right: pa.Table, rotation: np.ndarray) -> np.ndarray:
+    """A block times the rotated right factor, in the order of `row_no`."""
+    places = pc.index_in(cells["context"], right["context"].combine_chunks()).to_numpy()
+    factor = _as_matrix(right["vector"], len(rotation)) @ rotation
+    return _multiply(cells["value"].to_numpy(), factor, places, cells["row_no"].to_numpy())
 
-def _first_guess(cells: DataFrame, row_key: list[str], width: int) -> DataFrame:
-    """Pseudo-random directions that favour the heavy rows, near which the leading directions lie."""
-    rows = materialize(cells.groupBy(row_key).agg(F.expr("sum(value * value) AS energy")))
-    # The heaviest rows weigh alike, or a single very common word would drown out all the others.
-    ceiling = min((row.energy for row in rows.orderBy(F.desc("energy")).take(width)), default=1.0)
-    noise = f"hash({', '.join(row_key)}, at) / {2.0**31}D"
-    weight = f"pow(least(1D, energy / {ceiling}D), 2)"
-    return rows.selectExpr(*row_key, f"transform(sequence(1, {width}), at -> {noise} * {weight}) AS vector")
 
+class _BlockedMatrix:
+    """A stored matrix, cached in blocks of about `block_cells` cells until `close`, and its products with thin factors.
+
+    Rows with the same first key share a block. A cell has its row's `row_no` in the block, and its `long_row`, which
+    numbers the long rows from 0 and is -1 for all others.
+    """
 
-def project_rows(cells: DataFrame, row_key: list[str], dimensions: int, tolerance: float = 0.03) -> DataFrame:
+    def __init__(self, cells: DataFrame, row_key: list[str], width: int, block_cells: int) -> None:
+        ship_library(cells.sparkSession)
+        self._row_key, self._width, self._types = row_key, width, dict(cells.dtypes)
+        self._n_blocks = max(1, math.ceil(cells.count() / block_cells))
+        sizes = F.expr("sum(value * value) AS energy"), F.count("*").alias("n_cells")
+        self._rows = materialize(cells.groupBy(row_key).agg(*sizes), "zstd")
+        self._long_rows = self._find_long_rows(block_cells)
+        dealt = cells.join(F.broadcast(self._long_rows), row_key, "left").selectExpr(
+            *row_key,
+            "context",
+            "value",
+            "energy AS long_energy",
+            "coalesce(long_row, -1) AS long_row",
+            f"pmod(IF(long_row IS NULL, hash({row_key[0]}), hash(context)), {self._n_blocks}) AS block",
+        )
+        row_no = F.dense_rank().over(Window.partitionBy("block").orderBy(*row_key)) - 1
+        self._cells = cache_in_place(dealt.repartition(self._n_blocks, "block").withColumn("row_no", row_no))
+
+    def close(self) -> None:
+        self._cells.unpersist()
+        release(self._rows, self._long_rows)
+
+    def first_guess(self) -> DataFrame:
+        """A stored right factor from pseudo-random sums that favour the heavy rows, near the leading directions."""
+        # The heaviest rows weigh alike, or a single very common word would drown out all the others.
+        ceiling = min((row.energy for row in self._rows.orderBy(F.desc("energy")).take(self._width)), default=1.0)
+        energy = f"coalesce(long_energy, sum(value * value) OVER (PARTITION BY block, {', '.join(self._row_key)}))"
+        weighted = self._cells.withColumn("weight", F.expr(f"value * pow(least(1D, {energy} / {ceiling}D), 2)"))
+        noises = (F.hash(*self._row_key, F.lit(at + 1)) / 2.0**31 for at in range(self._width))
+        vector = F.array([F.sum(F.col("weight") * noise).cast("float") for noise in noises])
+        return self._sum_by_context(weighted.groupBy("block", "context").agg(vector.alias("vector")))
+
+    def deliver(self, right: DataFrame) -> DataFrame:
+        """Cache, beside every block, the vectors of a right factor that the block uses."""
+        copies = right.selectExpr("explode(blocks) AS block", "context", "vector")
+        return cache_in_place(copies.repartition(self._n_blocks, "block"))
+
+    def left_summary(self, delivered: DataFrame, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of the left factor, which is the matrix times the rotated right one: its Gram matrix and its long rows."""
+        width = self._width
+
+        def summarize(cells: pa.Table, right: pa.Table) -> pa.Table:
+            left, long_rows = _row_vectors(cells, right, rotation), _heads(cells)["long_row"].to_numpy()
+            whole, lines = left[long_rows < 0], np.append(np.arange(width), width + long_rows[long_rows >= 0])
+            entries = lines[:, None] * width + np.arange(width)
+            return pa.table({"entry": entries.ravel(), "value": np.append(whole.T @ whole, left[long_rows >= 0])})
+
+        sums = self._beside(delivered, summarize, "entry bigint, value double").groupBy("entry").sum("value")
+        entries, values = (column.to_numpy() for column in collect_once(sums).columns)
+        gram, long_rows = np.split(np.bincount(entries, values, width * width).reshape(-1, width), [width])
+        return gram + long_rows.T @ long_rows, long_rows
+
+    def next_right(self, delivered: DataFrame, rotation: np.ndarray, long_vectors: np.ndarray) -> DataFrame:
+        """The stored product of the transposed matrix and the left factor, whose long rows are given."""
+
+        def multiply_back(cells: pa.Table, right: pa.Table) -> pa.Table:
+            left, long_rows = _row_vectors(cells, right, rotation), _heads(cells)["long_row"].to_numpy()
+            left[long_rows >= 0] = long_vectors[long_rows[long_rows >= 0]]
+            contexts = cells["context"].combine_chunks().dictionary_encode()
+            sums = _multiply(cells["value"].to_numpy(), left, cells["row_no"].to_numpy(), contexts.indices.to_numpy())
+            vectors = _as_vectors(sums.astype(np.float32))
+            return pa.table({"block": cells["block"][: len(sums)], "context": contexts.dictionary, "vector": vectors})
+
+        schema = f"block int, context {self._types['context']}, vector array<float>"
+        return self._sum_by_context(self._beside(delivered, multiply_back, schema))
+
+    def left(self, delivered: DataFrame, rotation: np.ndarray, long_vectors: np.ndarray) -> DataFrame:
+        """The stored left factor, whose long rows are given, with each row's `n_cells`."""
+        row_key = self._row_key
+
+        def whole_rows(cells: pa.Table, right: pa.Table) -> pa.Table:
+            heads, vectors = _heads(cells), _as_vectors(_row_vectors(cells, right, rotation))
+            sizes = {"n_cells": np.bincount(cells["row_no"].to_numpy()), "vector": vectors}
+            return pa.table({key: heads[key] for key in row_key} | sizes).filter(pc.less(heads["long_row"], 0))
+
+        @F.arrow_udf("array<double>")
+        def long_vector(numbers: pa.Array) -> pa.Array:
+            return _as_vectors(long_vectors[numbers.to_numpy()])
+
+        keys = ", ".join(f"{key} {self._types[key]}" for key in row_key)
+        whole = self._beside(delivered, whole_rows, f"{keys}, n_cells bigint, vector array<double>")
+        return materialize(whole.union(self._long_rows.select(*row_key, "n_cells", long_vector("long_row"))), "zstd")
+
+    def _find_long_rows(self, block_cells: int) -> DataFrame:
+        longest = self._rows.select("n_cells").orderBy(F.desc("n_cells")).limit(_SPREAD_ROWS)
+        paying = max(longest.agg(F.min("n_cells")).first()[0] or 0, _MIN_CELLS_PER_BLOCK * self._n_blocks)
+        long_rows = self._rows.where(F.col("n_cells") > min(paying, _LONG_ROW_SHARE * block_cells))
+        return materialize(long_rows.repartition(1).withColumn("long_row", F.monotonically_increasing_id()))
+
+    def _beside(self, delivered: DataFrame, function: Callable, schema: str) -> DataFrame:
+        return self._cells.groupBy("block").cogroup(delivered.groupBy("block")).applyInArrow(function, schema)
+
+    def _sum_by_context(self, partials: DataFrame) -> DataFrame:
+        """Add up the blocks' vectors for each context, and store them with the `blocks` that they came from."""
+        width = self._width
+
+        def add_up(shard: pa.Table) -> pa.Table:
+            contexts = shard["context"].combine_chunks().dictionary_encode()
+            numbers = contexts.indices.to_numpy()
+            order, bounds = np.argsort(numbers), np.append(0, np.bincount(numbers).cumsum()).astype(np.int32)
+            sums = _multiply(np.ones(1), _as_matrix(shard["vector"], width), np.arange(len(shard)), numbers)
+            blocks = pa.ListArray.from_arrays(bounds, shard["block"].to_numpy()[order])
+            vectors = _as_vectors(sums.astype(np.float32))
+            return pa.table({"context": contexts.dictionary, "blocks": blocks, "vector": vectors})
+
+        shards = partials.withColumn("shard", F.pmod(F.xxhash64("context"), F.lit(self._n_blocks))).groupBy("shard")
+        schema = f"context {self._types['context']}, blocks array<int>, vector array<float>"
+        return materialize(shards.applyInArrow(add_up, schema), "zstd")
+
+
+def project_rows(
+    cells: DataFrame, row_key: list[str], dimensions: int, tolerance: float = 0.03, block_cells: int = 500_000
+) -> DataFrame:
     """Each row of a stored matrix as a `vector` on its leading right singular directions, with its `n_cells`.
 
     Passes go on until one adds less than the share `tolerance` to the vectors' squared lengths. Those only grow
     and have the matrix's own as their bound, so that always happens.
     """
     width, captured = 2 * dimensions, 0.0
-    right = _multiply(cells, _first_guess(cells, row_key, width), row_key, ["context"], width)
+    matrix = _BlockedMatrix(cells, row_key, width, block_cells)
+    right = matrix.first_guess()
     while True:
-        projected = _multiply(cells, _orthonormal(right, *_principal_axes(right, width)), ["context"], row_key, width)
-        release(right)
-        energies, axes = _principal_axes(projected, width)
+        rotation, delivered = _orthonormal(*_principal_axes(right, width)), matrix.deliver(right)
+        gram, long_vectors = matrix.left_summary(delivered, rotation)
+        energies, axes = _eigenpairs(gram)
         previous, captured = captured, energies[:dimensions].sum()
         if captured - previous <= tolerance * captured:
-            return _rotate(projected, axes[:, :dimensions])
-        right = _multiply(cells, _orthonormal(projected, energies, axes), row_key, ["context"], width)
-        release(projected)
+            break
+        turn = _orthonormal(energies, axes)
+        used, right = right, matrix.next_right(delivered, rotation @ turn, long_vectors @ turn)
+        delivered.unpersist()
+        release(used)
+    projected = matrix.left(delivered, rotation @ axes[:, :dimensions], long_vectors @ axes[:, :dimensions])
+    delivered.unpersist()
+    release(right)
+    matrix.close()
+    return projected

@@ -11,7 +11,7 @@ from wordpairs.sources.scratch import materialize
 
 def word_vectors(scores: DataFrame, dimensions: int = 16) -> DataFrame:
     """A vector per first word, from its positive scores with each second word summed over all decades."""
-    cells = materialize(scores.where("npmi > 0").groupBy(PAIR).sum("npmi").toDF("word", "context", "value"))
+    cells = materialize(scores.where("npmi > 0").groupBy(PAIR).sum("npmi").toDF("word", "context", "value"), "zstd")
     return project_rows(cells, ["word"], dimensions).withColumnRenamed("n_cells", "n_contexts")
 
 
@@ -24,6 +24,21 @@ def _cosine_distance(a: str, b: str) -> Column:
     return F.expr(f"abs(1 - try_divide({_dot(a, b)}, sqrt({_dot(a, a)}) * sqrt({_dot(b, b)})))")
 
 
+def _with_hashed(projected: DataFrame, cells: DataFrame, dimensions: int) -> DataFrame:
+    """Add each row's random projection, `hashed`, in the one shuffle that also brings a word's decades together.
+
+    Most rows have fewer cells than the projection has numbers, and travel as cells. Those that are dense are
+    projected beforehand, so a very common word brings no more to its task than any other.
+    """
+    key, terms = ["word", "decade"], [f"value * hash(context, {at})" for at in range(dimensions)]
+    dense = cells.where("is_dense").groupBy(key).agg(F.array([F.sum(F.expr(term)) for term in terms]).alias("dense"))
+    pieces = projected.unionByName(dense, allowMissingColumns=True)
+    pieces = pieces.unionByName(cells.where("NOT is_dense"), allowMissingColumns=True)
+    hashed = F.array([F.expr(f"sum(coalesce(dense[{at}], {term}))") for at, term in enumerate(terms)])
+    kept = (F.first(column, ignorenulls=True).alias(column) for column in ("n_cells", "vector"))
+    return pieces.repartition("word").groupBy(key).agg(*kept, hashed.alias("hashed"))
+
+
 def decade_vectors(scores: DataFrame, dimensions: int = 16, hashed_dimensions: int = 32) -> DataFrame:
     """A vector of length 1 for every word and decade with a positive score, from its left and right contexts there.
 
@@ -36,13 +51,15 @@ def decade_vectors(scores: DataFrame, dimensions: int = 16, hashed_dimensions: i
     """
     key = ["word", "decade"]
     ends = by_word(scores.where("npmi > 0"))
-    norms = ends.groupBy(key).agg(F.expr("sqrt(sum(npmi * npmi)) AS norm"))
+    norms = ends.groupBy(key).agg(F.expr("sqrt(sum(npmi * npmi)) AS norm"), F.count("*").alias("size"))
     cells = join_aggregate(ends, norms, key).selectExpr(
-        *key, "concat(IF(is_first, '>', '<'), partner) AS context", "npmi / norm AS value"
+        *key,
+        "concat(IF(is_first, '>', '<'), partner) AS context",
+        "npmi / norm AS value",
+        f"size > {hashed_dimensions} AS is_dense",
     )
-    cells = materialize(cells)
-    sums = ", ".join(f"sum(value * hash(context, {at}))" for at in range(hashed_dimensions))
-    parts = project_rows(cells, key, dimensions).join(cells.groupBy(key).agg(F.expr(f"array({sums}) AS hashed")), key)
+    cells = materialize(cells, "zstd")
+    parts = _with_hashed(project_rows(cells, key, dimensions), cells, hashed_dimensions)
     scale = f"sqrt(greatest(1 - {_dot('vector', 'vector')}, 0) / greatest({_dot('hashed', 'hashed')}, 1))"
     vector = f"concat(vector, zip_with(hashed, array_repeat({scale}, {hashed_dimensions}), (x, by) -> x * by))"
     return parts.selectExpr(*key, "n_cells AS n_contexts", f"{vector} AS vector")

@@ -7,7 +7,7 @@ from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import SparkContext, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from wordpairs.session import overridden
@@ -76,6 +76,15 @@ def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     return table
 
 
+def cache_in_place(dealt: DataFrame) -> DataFrame:
+    """Cache repartitioned rows until they are unpersisted, so that repeated joins on their key do not move them.
+
+    The cache is filled at once, because only then do later plans know its partitioning.
+    """
+    dealt.persist(StorageLevel.MEMORY_AND_DISK).count()
+    return dealt
+
+
 def collect_once(rows: DataFrame) -> pa.Table:
     """Collect a result of bounded size, and remove the shuffle files that made it."""
     with overridden(rows.sparkSession, _DROP_SHUFFLE_FILES):
