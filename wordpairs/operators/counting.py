@@ -1,15 +1,18 @@
 """Pair counts and the three totals that a score needs.
 
 `c12` counts a pair, `c1` its first word in first position, `c2` its second word in second position and
-`n` all pairs. The totals are aggregated and joined back rather than taken over a window, which would
-send every pair of a common word, or of a whole decade, to a single task.
+`n` all pairs. The totals of a common word or of a whole decade are aggregated and joined back rather than
+taken over a window, which would send all their pairs to a single task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordpairs.functions.periods import decade
-from wordpairs.operators.joins import DECADE, PAIR, Scope, join_aggregate
+from wordpairs.operators.joins import DECADE, MAX_BROADCAST_ROWS, PAIR, Scope, join_aggregate
+
+# A word that stands in a larger share of the rows is not sent to a single task.
+_COMMON_SHARE = 0.001
 
 
 def with_decade(ngrams: DataFrame) -> DataFrame:
@@ -99,6 +102,33 @@ def with_totals(counts: DataFrame, words: DataFrame, scope: Scope = DECADE) -> D
     return scope.attach(joined, totals).select(*counts.columns, "n", "c1", "c2")
 
 
+def sum_with_totals(parts: DataFrame, scope: Scope = DECADE) -> DataFrame:
+    """Sum stored counts, a few rows to a pair, and add `n`, `c1` and `c2`, in one shuffle by each word.
+
+    This moves far less than `with_totals` where the table of words is not needed for itself. Most words have few
+    pairs, which are totalled in the task that receives them. The few common words have their totals broadcast
+    and their pairs spread by the partner. Which words count as common has no bearing on the result.
+    """
+    parts = parts.select(scope.key(*PAIR, "c12"))
+    common = parts.sparkSession.createDataFrame(parts.dropna(subset=PAIR).freqItems(PAIR, _COMMON_SHARE).toArrow())
+
+    def dealt_by(rows: DataFrame, word: str, partner: str) -> DataFrame:
+        listed = F.broadcast(common.select(F.explode(f"{word}_freqItems").alias(word)))
+        groups = parts.join(listed, word, "left_semi").groupBy(scope.key(word))
+        totals = groups.agg(F.sum("c12").alias("known"), F.count("*").alias("size"))
+        largest = totals.orderBy(F.desc("size"), *scope.key(word)).limit(MAX_BROADCAST_ROWS).drop("size")
+        marked = rows.join(F.broadcast(largest), scope.key(word), "left")
+        return marked.withColumn("salt", F.expr(f"IF(known IS NULL, 0, hash({partner}))")).repartition(word, "salt")
+
+    def total_of(word: str) -> Column:
+        return F.coalesce("known", F.sum("c12").over(Window.partitionBy(word, "salt", *scope.columns)))
+
+    pairs = dealt_by(parts, "w1", "w2").groupBy(scope.key(*PAIR, "salt", "known"))
+    firsts = pairs.agg(F.sum("c12").alias("c12")).select(*parts.columns, total_of("w1").alias("c1"))
+    both = dealt_by(firsts, "w2", "w1").withColumn("c2", total_of("w2")).dropna(subset=PAIR)
+    return scope.attach(both, decade_totals(parts, scope)).select(*parts.columns, "n", "c1", "c2")
+
+
 def decades_of(rows: DataFrame) -> list[int]:
     """The decades that occur. There are at most a thousand."""
     return sorted(row.decade for row in rows.select("decade").distinct().collect())

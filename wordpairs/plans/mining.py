@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from wordpairs.functions.words import ENGLISH, HEBREW
 from wordpairs.operators.cleaning import clean_ngrams
-from wordpairs.operators.counting import bigram_counts, pair_counts, with_totals, word_counts
+from wordpairs.operators.counting import bigram_counts, pair_counts, sum_with_totals, with_totals, word_counts
 from wordpairs.operators.joins import DECADE, DECADE_PAIR, PAIR, Scope
 from wordpairs.operators.ranking import sort_collocations, top_k_per_decade
 from wordpairs.operators.scoring import score_pairs
@@ -20,6 +20,11 @@ def score_counts(counts: DataFrame, scope: Scope = DECADE) -> DataFrame:
     return score_pairs(with_totals(counts, materialize(word_counts(counts, scope)), scope))
 
 
+def score_parts(parts: DataFrame, scope: Scope = DECADE) -> DataFrame:
+    """Sum, prune and score stored counts, of which a pair may have a few rows. Other columns are dropped."""
+    return score_pairs(sum_with_totals(parts, scope))
+
+
 def strongest_pairs(clean_records: DataFrame, scope: Scope, k: int = 10) -> DataFrame:
     """The `k` best scored pairs of each period, whatever the thresholds."""
     scores = score_counts(materialize(pair_counts(clean_records, scope)), scope)

@@ -8,6 +8,7 @@ from wordpairs.learning.next_words import likeliest_followers
 from wordpairs.learning.word_classes import class_patterns, induce_classes, with_class_patterns
 from wordpairs.operators.cleaning import filter_alphabetic
 from wordpairs.operators.counting import bigram_counts
+from wordpairs.plans.mining import score_parts
 from wordpairs.queries.inputs import Inputs
 from wordpairs.sources.scratch import materialize
 
@@ -40,7 +41,7 @@ def word_centrality(spark: SparkSession, tables: str) -> DataFrame:
 
 def word_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """A vector of sixteen numbers per word, learned from the positive scores."""
-    return vectors.word_vectors(Inputs(spark, tables).scores())
+    return vectors.word_vectors(score_parts(Inputs(spark, tables).counts()))
 
 
 def word_classes(spark: SparkSession, tables: str) -> DataFrame:
