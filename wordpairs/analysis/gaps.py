@@ -8,6 +8,16 @@ from wordpairs.operators.cleaning import remove_stopwords
 from wordpairs.operators.joins import DECADE_PAIR
 from wordpairs.operators.text import dated_tokens, token_places
 
+# This much text has a few million distinct pairs, which one task can count in memory.
+_TASK_TEXT_BYTES = 4 << 20
+
+
+def _in_small_tasks(pages: DataFrame) -> DataFrame:
+    """Deal the pages by their amount of text. Their pairs are many times larger, and would spill if dealt by file."""
+    texts = pages.select("year", "text")
+    n_tasks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _TASK_TEXT_BYTES + 1
+    return texts.repartition(max(n_tasks, pages.sparkSession.sparkContext.defaultParallelism))
+
 
 def gapped_counts(pages: DataFrame, stopwords: DataFrame, reach: int = 5, alphabet: str = ENGLISH) -> DataFrame:
     """Per decade, how often one clean word stands 1 to `reach` tokens after another on a page.
@@ -16,12 +26,13 @@ def gapped_counts(pages: DataFrame, stopwords: DataFrame, reach: int = 5, alphab
     Stop words and punctuation form no pairs, but count towards the distance.
     """
     distances = range(1, reach + 1)
-    padded = dated_tokens(pages).withColumn("tokens", F.concat("tokens", F.array_repeat(F.lit(""), reach - 1)))
+    tokenized = dated_tokens(_in_small_tasks(pages))
+    padded = tokenized.withColumn("tokens", F.concat("tokens", F.array_repeat(F.lit(""), reach - 1)))
     spans = token_places(padded, "decade", length=reach + 1).where(is_word("w1", alphabet))
     later = F.array([F.struct(F.lit(at).alias("distance"), F.col(f"w{at + 1}").alias("w2")) for at in distances])
     places = remove_stopwords(spans.select("decade", "w1", F.inline(later)).where(is_word("w2", alphabet)), stopwords)
-    return places.groupBy(DECADE_PAIR).agg(
-        F.count("*").alias("c12"),
-        F.array([F.count_if(F.col("distance") == at) for at in distances]).alias("by_distance"),
-        F.avg("distance").alias("mean_distance"),
-    )
+    by_distance = F.array([F.count_if(F.col("distance") == at) for at in distances]).alias("by_distance")
+    counts = {at: F.col("by_distance")[at - 1] for at in distances}
+    c12, summed_distance = sum(counts.values()), sum(at * count for at, count in counts.items())
+    pairs = places.groupBy(DECADE_PAIR).agg(by_distance)
+    return pairs.select(*DECADE_PAIR, c12.alias("c12"), "by_distance", (summed_distance / c12).alias("mean_distance"))

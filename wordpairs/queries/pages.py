@@ -31,7 +31,7 @@ def book_key_phrases(spark: SparkSession, tables: str) -> DataFrame:
 def gapped_collocations(spark: SparkSession, tables: str) -> DataFrame:
     """Each decade's words that go together within five tokens on a page, and how far apart they stand."""
     inputs = Inputs(spark, tables)
-    run = Mining(materialize(gaps.gapped_counts(inputs.read_texts("book_pages"), inputs.stopwords())), THRESHOLDS)
+    run = Mining(materialize(gaps.gapped_counts(inputs.read("book_pages"), inputs.stopwords()), "zstd"), THRESHOLDS)
     return run.collocations.select(*DECADE_PAIR, "c12", "npmi", "by_distance", "mean_distance")
 
 
