@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from wordpairs.operators.counting import by_word
 from wordpairs.operators.joins import DECADE, DECADE_PAIR, join_aggregate
-from wordpairs.sources.scratch import materialize
+from wordpairs.sources.scratch import cache_in_place, materialize
 
 _STEPS_PER_CHECKPOINT = 5
+# A decade's sink stands for all its words without an outgoing link. Its id lies below those of words and hubs.
+_SINK = f"-{1 << 40}L - decade"
 
 
 def _link_nodes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -79,35 +81,59 @@ def word_families(collocations: DataFrame, block_size: int = 200_000) -> DataFra
 
 
 def _transfers(links: DataFrame, nodes: DataFrame, hubs: DataFrame, damping: float) -> DataFrame:
-    """The `share` of a node's value that reaches each `target` in one step.
+    """The `share` of a node's value that reaches each `target` in one step, and whether that `is_dead_end`.
 
     What every word of a decade holds alike is kept once, in the decade's hub. A word sends the hub whatever
-    it spreads evenly, and the hub passes on what all words would pass on of that common amount.
+    it spreads evenly, and the hub passes on what all words would pass on of that common amount. A word that no link
+    reaches holds nothing more, and so needs no transfers. Dead ends spread all they have, through the sink.
     """
     along_links = _link_nodes(links, nodes).selectExpr(
         "decade",
-        "source.node",
+        "IF(source.is_reached, source.node, NULL) AS node",
         "source.slices",
         "target.node AS target",
         "target.slices AS target_slices",
+        "target.weight IS NULL AS is_dead_end",
         f"{damping}D * npmi / source.weight AS share",
     )
-    spread_evenly = DECADE.attach(nodes, hubs).selectExpr(
-        "decade", "node", "slices", "hub", "hub_slices", f"IF(weight IS NULL, 1, 1 - {damping}D) / n_words"
-    )
-    from_words = materialize(along_links.union(spread_evenly))
-    received = from_words.groupBy("decade", "target", "target_slices").agg(F.sum("share").alias("share"))
-    from_hubs = DECADE.attach(received, hubs).select("decade", "hub", "hub_slices", "target", "target_slices", "share")
-    return from_words.union(from_hubs).selectExpr(
-        "node", "pmod(hash(target), slices) AS slice", "target", "target_slices", "share"
+    along_links = materialize(along_links, "zstd")
+    target = ["target", "target_slices", "is_dead_end"]
+    received = along_links.groupBy("decade", *target).agg(F.sum("share").alias("share"))
+    relays = DECADE.attach(nodes.where("is_reached AND weight IS NOT NULL"), hubs)
+    to_hub = "hub", "hub_slices", "false"
+    return (
+        along_links.where("node IS NOT NULL")
+        .union(relays.selectExpr("decade", "node", "slices", *to_hub, f"(1 - {damping}D) / n_words"))
+        .union(DECADE.attach(received, hubs).select("decade", "hub", "hub_slices", *target, "share"))
+        .union(hubs.selectExpr("decade", "hub", "hub_slices", *to_hub, f"1 - {damping}D * n_sources / n_words"))
+        .union(hubs.selectExpr("decade", _SINK, "1", *to_hub, "1 / n_words"))
     )
 
 
+def _into_sinks(transfers: DataFrame) -> DataFrame:
+    """The transfers with each decade's dead ends lumped into its sink (Ipsen and Selee, 2007). No value changes."""
+    lumped = transfers.withColumn("target", F.expr(f"IF(is_dead_end, {_SINK}, target)"))
+    return lumped.groupBy("node", "slices", "target", "target_slices").agg(F.sum("share").alias("share"))
+
+
+def _sliced(transfers: DataFrame) -> DataFrame:
+    return transfers.selectExpr("node", "pmod(hash(target), slices) AS slice", "target", "target_slices", "share")
+
+
+def _pass_on(values: DataFrame, sliced: DataFrame) -> DataFrame:
+    """The nodes' values after one more step."""
+    copies = values.selectExpr("node", "explode(sequence(0, slices - 1)) AS slice", "value")
+    # A hash join need not sort the transfers in every step.
+    received = sliced.join(copies.hint("shuffle_hash"), ["node", "slice"]).groupBy("target", "target_slices")
+    return received.agg(F.expr("sum(share * value)")).toDF("node", "slices", "value")
+
+
 def word_centrality(scores: DataFrame, steps: int = 20, damping: float = 0.85, slice_size: int = 50_000) -> DataFrame:
     """Weighted PageRank over each decade's positively scored pairs, after exactly `steps` steps.
 
     A step is one join and one sum. A node's outgoing links are salted into slices of about `slice_size`,
-    and its value is copied to each, so the links of a very common word are spread over many tasks.
+    and its value is copied to each, so the links of a very common word are spread over many tasks. All steps but
+    the last involve only the words that both receive and pass on, whose links stay where they are.
     """
     links = scores.where("npmi > 0").select(*DECADE_PAIR, "npmi")
     words = by_word(links).groupBy("decade", "word")
@@ -115,26 +141,28 @@ def word_centrality(scores: DataFrame, steps: int = 20, damping: float = 0.85, s
         words.agg(
             F.expr("sum(npmi) FILTER (WHERE is_first) AS weight"),
             F.expr(f"int(count_if(is_first) DIV {slice_size} + 1) AS slices"),
-        ).withColumn("node", F.monotonically_increasing_id())
+            F.expr("bool_or(NOT is_first) AS is_reached"),
+        ).withColumn("node", F.monotonically_increasing_id()),
+        "zstd",
     )
     hubs = materialize(
         nodes.groupBy("decade").agg(
             F.expr("-1L - decade AS hub"),
             F.expr(f"int(count(*) DIV {slice_size} + 1) AS hub_slices"),
             F.count("*").alias("n_words"),
+            F.count("weight").alias("n_sources"),
         )
     )
-    # The optimiser infers this filter for all steps but the last. Stating it makes their scans equal.
-    transfers = materialize(_transfers(links, nodes, hubs, damping)).where("target IS NOT NULL")
+    transfers = materialize(_transfers(links, nodes, hubs, damping), "zstd")
+    partitions = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lumped = cache_in_place(_sliced(_into_sinks(transfers)).repartition(partitions, "node", "slice"))
 
     values = hubs.selectExpr("hub AS node", "hub_slices AS slices", "1 / n_words AS value")
     for step in range(1, steps + 1):
-        copies = values.selectExpr("node", "explode(sequence(0, slices - 1)) AS slice", "value")
-        # Equal scans share one shuffle between checkpoints, and a hash join need not sort it every step.
-        received = transfers.join(copies.hint("shuffle_hash"), ["node", "slice"]).groupBy("target", "target_slices")
-        values = received.agg(F.expr("sum(share * value)")).toDF("node", "slices", "value")
+        values = _pass_on(values, lumped if step < steps else _sliced(transfers))
         if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
             values = materialize(values)
+    lumped.unpersist()
 
     common = values.where("node < 0").selectExpr("int(-1 - node) AS decade", "value AS common")
     own = nodes.join(values.select("node", "value"), "node", "left")
