@@ -5,6 +5,7 @@ time, as in Uszkoreit and Brants (2008); only the small table of counts between
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from wordpairs.operators.counting import by_word, with_totals, word_counts
 from wordpairs.operators.joins import PAIR, PERIOD
 from wordpairs.operators.ranking import top_k
 from wordpairs.operators.scoring import with_npmi
-from wordpairs.sources.scratch import materialize, release
+from wordpairs.sources.scratch import cache_in_place, materialize, release
 
 
 def _label_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -21,16 +22,42 @@ def _label_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(firsts, "w1").join(seconds, "w2")
 
 
-def _seed_labels(pairs: DataFrame, n_classes: int) -> DataFrame:
-    """Label pairs with the start: the most frequent words have a class each, and all others share class 0."""
-    words = by_word(pairs).groupBy("word").agg(F.sum("c12").alias("occurrences"))
+def _seed_classes(pairs: DataFrame, n_classes: int, slice_size: int) -> DataFrame:
+    """The start: the most frequent words have a class each, and all others share class 0.
+
+    A word also gets its `occurrences`, and the number of `slices` of about `slice_size` that its pairs fill.
+    """
+    sizes = F.sum("c12").alias("occurrences"), F.expr(f"int(count(*) DIV {slice_size} + 1) AS slices")
+    words = materialize(by_word(pairs).groupBy("word").agg(*sizes), "zstd")
     seeds = F.lit([row.word for row in words.orderBy(F.desc("occurrences"), "word").take(n_classes - 1)])
-    return pairs.withColumns({f"class{at}": F.array_position(seeds, F.col(f"w{at}")).cast("int") for at in (1, 2)})
+    return words.withColumn("word_class", F.array_position(seeds, F.col("word")).cast("int"))
+
 
+def _ends_by_partner(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Both ends of every pair, cached by `partner` and `slice`, so that no turn has to move them."""
+    common = F.broadcast(words.where("slices > 1").selectExpr("word AS partner", "slices"))
+    ends = by_word(pairs).join(common, "partner", "left")
+    ends = ends.selectExpr("word", "partner", "is_first", "c12", "pmod(hash(word), coalesce(slices, 1)) AS slice")
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cache_in_place(ends.repartition(partitions, "partner", "slice"))
+
+
+def _company(ends: DataFrame, classes: DataFrame, n_classes: int) -> DataFrame:
+    """Store every word with its class and `company`: how often each class follows it, and then precedes it."""
+    partners = classes.selectExpr("word AS partner", "explode(sequence(0, slices - 1)) AS slice", "word_class")
+    neighbours = ends.join(partners.hint("shuffle_hash"), ["partner", "slice"]).selectExpr(
+        "word", f"IF(is_first, 0, {n_classes}) + word_class AS neighbour", "c12"
+    )
+    counts = ", ".join(f"sum(IF(neighbour = {at}, c12, 0))" for at in range(2 * n_classes))
+    own = (F.max(column).alias(column) for column in ("word_class", "slices"))
+    words = neighbours.unionByName(classes, allowMissingColumns=True).groupBy("word")
+    return materialize(words.agg(*own, F.expr(f"array({counts}) AS company")), "zstd")
 
-def _counts_between(labelled: DataFrame, n_classes: int) -> np.ndarray:
+
+def _counts_between(company: DataFrame, n_classes: int) -> np.ndarray:
     between = np.zeros((n_classes, n_classes))
-    for first, second, count in labelled.groupBy("class1", "class2").sum("c12").collect():
+    followers = company.selectExpr("word_class", f"posexplode(slice(company, 1, {n_classes})) AS (next_class, c12)")
+    for first, second, count in followers.groupBy("word_class", "next_class").sum("c12").collect():
         between[first, second] = count
     return between
 
@@ -42,40 +69,47 @@ def mutual_information(between: np.ndarray) -> float:
     return float(np.sum(joint / between.sum() * np.log(joint * between.sum() / expected)))
 
 
-def _exchange(labelled: DataFrame, between: np.ndarray, turn: int) -> DataFrame:
+def _exchange(words: DataFrame, between: np.ndarray, turn: int) -> DataFrame:
     """Move words to their best classes. A quarter of them sit out each turn, so partners do not swap forever."""
     n_classes = len(between)
     # Per class, the log chance of being followed by each class, and then of being preceded by each.
     company = np.hstack([between, between.T]) + 0.5
     log_chances = np.log(company / company.sum(axis=1, keepdims=True))
-    fits = ", ".join(f"sum(c12 * array({', '.join(f'{x}D' for x in row)})[neighbour])" for row in log_chances.tolist())
-    ends = by_word(labelled).selectExpr(
-        "word", "c12", "IF(is_first, class1, class2) AS own", f"IF(is_first, class2, {n_classes} + class1) AS neighbour"
-    )
-    words = ends.groupBy("word").agg(
-        F.max("own").alias("own"), F.sum("c12").alias("occurrences"), F.expr(f"array({fits}) AS fits")
-    )
-    choice = f"IF(pmod(hash(word), 4) = {turn % 4}, own, int(array_position(fits, array_max(fits)) - 1))"
-    return words.selectExpr("word", f"{choice} AS word_class", "occurrences")
+
+    # Nested, so that Spark ships it by value and workers need not have this package.
+    @F.arrow_udf("int")
+    def best_class(counts: pa.Array) -> pa.Array:
+        fits = np.einsum("wn,cn->wc", counts.flatten().to_numpy().reshape(-1, 2 * n_classes), log_chances)
+        return pa.array(fits.argmax(axis=1), pa.int32())
+
+    sits_out = F.pmod(F.hash("word"), F.lit(4)) == turn % 4
+    choice = F.when(sits_out, F.col("word_class")).otherwise(best_class("company"))
+    occurrences = " + ".join(f"company[{at}]" for at in range(2 * n_classes))
+    return words.select("word", choice.alias("word_class"), F.expr(f"{occurrences} AS occurrences"), "slices")
 
 
-def induce_classes(pairs: DataFrame, n_classes: int = 16, min_gain: float = 0.005) -> DataFrame:
+def induce_classes(
+    pairs: DataFrame, n_classes: int = 16, min_gain: float = 0.005, slice_size: int = 50_000
+) -> DataFrame:
     """Give every word of the stored `all_time_counts` a `word_class` from 0, along with its `occurrences`.
 
     Every word may move in one of any two turns. Learning ends when two turns together add less than `min_gain`
     to the best `mutual_information` before them. That is at most ln(`n_classes`), so it always ends.
     """
-    labelled = materialize(_seed_labels(pairs, n_classes))
-    between, history = _counts_between(labelled, n_classes), []
+    seeds = _seed_classes(pairs, n_classes, slice_size)
+    ends = _ends_by_partner(pairs, seeds)
+    company = _company(ends, seeds, n_classes)
+    between, history = _counts_between(company, n_classes), []
     while True:
-        classes = materialize(_exchange(labelled, between, len(history)))
-        release(labelled)
-        labelled = materialize(_label_pairs(pairs, classes))
-        between = _counts_between(labelled, n_classes)
+        classes = materialize(_exchange(company, between, len(history)), "zstd")
+        release(company)
+        company = _company(ends, classes, n_classes)
+        between = _counts_between(company, n_classes)
         history.append(mutual_information(between))
         if len(history) > 2 and history[-1] - max(history[:-2]) <= min_gain:
-            release(labelled)
-            return classes
+            release(company)
+            ends.unpersist()
+            return classes.drop("slices")
         release(classes)
 
 
