@@ -28,3 +28,10 @@ def test_a_turn_shuffles_the_classes_and_their_sums_but_not_the_pairs(pairs, mon
     assert (company["The"], company["noun4"], company["verb0"]) == ([78, 0, 0, 0], [2, 0, 0, 5], [0, 0, 8, 0])
     between_join_and_pairs, found, _ = plans[0].partition("ShuffledHashJoin")[2].partition("InMemoryTableScan")
     assert found and "Exchange" not in between_join_and_pairs
+
+
+def test_class_patterns_are_the_same_when_a_hot_word_is_sliced(pairs):
+    whole, sliced = (word_classes.induce_classes(pairs, n_classes=3, slice_size=size) for size in (100, 5))
+    assert rows_of(sliced) == rows_of(whole)
+    patterns = rows_of(word_classes.class_patterns(pairs, sliced), "c12")
+    assert sum(count for (count,) in patterns) == sum(count for *_, count in COUNTS)
