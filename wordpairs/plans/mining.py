@@ -27,7 +27,7 @@ def score_parts(parts: DataFrame, scope: Scope = DECADE) -> DataFrame:
 
 def strongest_pairs(clean_records: DataFrame, scope: Scope, k: int = 10) -> DataFrame:
     """The `k` best scored pairs of each period, whatever the thresholds."""
-    scores = score_counts(materialize(pair_counts(clean_records, scope)), scope)
+    scores = score_parts(materialize(pair_counts(clean_records, scope), "zstd"), scope)
     return top_k_per_decade(scores, k, scope).select(scope.key("rank", *PAIR, "c12", "npmi"))
 
 
