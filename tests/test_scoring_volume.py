@@ -37,3 +37,10 @@ def test_top_pairs_of_every_grain_store_only_their_counts(frame, configure, writ
     plan = final_plan(strongest_pairs(records, periods.GRAIN_PERIOD))
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     assert written == [["grain", "period_start", "w1", "w2", "c12"]]
+
+
+def test_a_batch_writes_only_its_sums_the_scores_and_the_top_lists(spark, frame, tmp_path, written):
+    lines = replay_as_feed(frame("line string", sample.LINES), f"{tmp_path}/feed", min_batches=1)
+    job, stopwords = StreamJob(spark, f"{tmp_path}/job"), frame("word string", sample.STOP_WORDS)
+    keep_top_collocations(job, lines, stopwords, Thresholds(0.5, 0.2))
+    assert [columns[-1] for columns in written] == ["line", "c12", "npmi", "npmi"]

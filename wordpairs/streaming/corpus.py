@@ -14,8 +14,8 @@ from wordpairs.operators.counting import bigram_counts, decades_of, with_decade
 from wordpairs.operators.joins import DECADE_PAIR, PAIR
 from wordpairs.operators.novelty import probably_among, unseen_rows
 from wordpairs.operators.ranking import top_k_per_decade
-from wordpairs.operators.selection import Thresholds
-from wordpairs.plans.mining import Mining
+from wordpairs.operators.selection import Thresholds, select_collocations
+from wordpairs.plans.mining import score_parts
 from wordpairs.sources.scratch import materialize
 from wordpairs.sources.stored_table import Batch, KeyedTable, StoredTable
 from wordpairs.streaming.job import StreamJob
@@ -54,7 +54,7 @@ def keep_top_collocations(
     """Keep each decade's `k` best collocations.
 
     A new record moves its decade's totals and with them every score there, so a batch rescores the decades
-    that it touches. Their full counts lie in scratch space, and what a batch stores is just its own sums.
+    that it touches. What a batch stores is just its own sums, which are added up as they are scored.
     """
     counts = KeyedTable(job.table("counts", partition_by="decade"), DECADE_PAIR, _sums_of("c12"))
     counts.log.create_if_absent(_PAIR_COUNTS)
@@ -65,7 +65,8 @@ def keep_top_collocations(
         counts.log.append(bigram_counts(records), batch)
         if not published.has_applied(batch):
             is_touched = F.col("decade").isin(decades_of(counts.log.read_last_change()))
-            best = top_k_per_decade(Mining(materialize(counts.read().where(is_touched)), thresholds).collocations, k)
+            scores = score_parts(counts.log.read().where(is_touched)).select(*DECADE_PAIR, "npmi")
+            best = top_k_per_decade(select_collocations(materialize(scores, "zstd"), thresholds), k)
             others = published.read().where(~is_touched)
             published.replace(others.union(best.select(others.columns)), batch)
         # Until the lists are published, the last change has to name the batch's decades.
