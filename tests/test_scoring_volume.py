@@ -44,3 +44,13 @@ def test_a_batch_writes_only_its_sums_the_scores_and_the_top_lists(spark, frame,
     job, stopwords = StreamJob(spark, f"{tmp_path}/job"), frame("word string", sample.STOP_WORDS)
     keep_top_collocations(job, lines, stopwords, Thresholds(0.5, 0.2))
     assert [columns[-1] for columns in written] == ["line", "c12", "npmi", "npmi"]
+
+
+def test_a_yearly_corpus_is_stored_sorted_and_published_without_a_table_of_words(spark, frame, tmp_path, written):
+    corpus = YearlyCorpus(spark, f"{tmp_path}/yearly")
+    corpus.load(parse_ngrams(frame("line string", sample.LINES)))
+    published = PublishedCollocations(f"{tmp_path}/out", frame("word string", sample.STOP_WORDS), Thresholds(0.5, 0.9))
+    published.publish(corpus)
+    assert rows_of(published.read()) and not any("c1" in columns for columns in written)
+    files = [pq.read_table(path, columns=["w1"])["w1"].to_pylist() for path in Path(corpus.table.path).rglob("part-*")]
+    assert files and all(words == sorted(words) for words in files)

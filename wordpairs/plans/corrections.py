@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wordpairs.analysis.comparison import selection_changes
 from wordpairs.functions.words import ENGLISH
+from wordpairs.operators.cleaning import clean_ngrams
 from wordpairs.operators.corrections import (
     as_uncorrected,
     check_corrections,
@@ -13,10 +14,10 @@ from wordpairs.operators.corrections import (
     winning_corrections,
 )
 from wordpairs.operators.counting import decades_of, with_decade, yearly_counts
-from wordpairs.operators.joins import DECADE_PAIR
-from wordpairs.operators.selection import Thresholds
-from wordpairs.plans.mining import mine
-from wordpairs.sources.scratch import materialize
+from wordpairs.operators.joins import DECADE_PAIR, PAIR
+from wordpairs.operators.selection import Thresholds, with_test_outcomes
+from wordpairs.plans.mining import score_parts
+from wordpairs.sources.scratch import materialize, release
 from wordpairs.sources.stored_table import Batch, StoredTable
 
 
@@ -28,7 +29,8 @@ class YearlyCorpus:
     """Counts per pair and year, before any word filter, stored in a folder per decade."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, partition_by="decade")
+        # Sorted words compress far better, in the files and in every shuffle that starts from them.
+        self.table = StoredTable(spark, path, partition_by="decade", sort_by=tuple(PAIR))
         self.quarantine = StoredTable(spark, f"{path}/quarantine")
 
     def load(self, ngrams: DataFrame) -> None:
@@ -60,8 +62,13 @@ class PublishedCollocations:
 
     def publish(self, corpus: YearlyCorpus, decades: list[int] | None = None) -> None:
         """Score all or some decades of the corpus and replace their lists, also those that become empty."""
-        tested = mine(corpus.read(decades), self.stopwords, self.thresholds, self.alphabet).tested
+        clean = with_decade(clean_ngrams(corpus.read(decades), self.stopwords, self.alphabet))
+        # A pair has at most ten rows in a decade, so they need no shuffle of their own to be summed.
+        years = materialize(clean.selectExpr(*DECADE_PAIR, "occurrences AS c12"), "zstd")
+        scores = materialize(score_parts(years).select(*DECADE_PAIR, "npmi"), "zstd")
+        tested = with_test_outcomes(scores, self.thresholds)
         self.table.replace(tested.select(*DECADE_PAIR, "npmi", "selected"), partitions=decades)
+        release(years, scores)
 
     def refresh(self, corpus: YearlyCorpus, decades: list[int]) -> DataFrame:
         """Publish some decades again and list the collocations that they gained or lost."""
