@@ -1,6 +1,7 @@
 """The text classifier on held-out texts. The two languages and their insults are made up for the test."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +9,11 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.llm.texts import DOCS, ODD_ROWS, prose
-from wordpairs.llm import text_cnn
+from wordpairs.llm import text_cnn, toxicity
 from wordpairs.llm.languages import discover_languages
 from wordpairs.llm.text_cnn import TextCnn, word_buckets
 from wordpairs.llm.toxicity import _within_bounds, calibrate, fit_toxicity, score_toxicity, train_model
+from wordpairs.sources.scratch import materialize
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -79,6 +81,45 @@ def test_every_labelled_text_teaches_however_small_the_blocks(frame):
     assert len(set(zip(np.arange(140) % 2, languages, strict=True))) == len(set(languages)) == 2
 
 
+@pytest.fixture
+def training_rows(frame, monkeypatch):
+    """Fit a model, and return the rows that it stored to train on."""
+
+    def fit(docs: list[tuple], labels: list[tuple], **bounds: int):
+        stored = []
+
+        def recording(rows, *options):
+            stored.append(rows)
+            return materialize(rows, *options)
+
+        monkeypatch.setattr(toxicity, "materialize", recording)
+        fit_toxicity(frame(DOCS, docs), frame(LABELS, labels), **bounds)
+        return stored[0]
+
+    return fit
+
+
+def test_texts_are_shuffled_once_when_the_labels_are_too_many_to_broadcast(training_rows, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    training_rows([(at, f"text {at}") for at in range(20)], [(at, 0) for at in range(10)]).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("text#" in columns for columns in shuffled) == 1
+
+
+def test_more_tasks_do_not_make_more_blocks(training_rows, no_docs, monkeypatch):
+    docs, labels = [(at, f"text {at}") for at in range(60)], [(at, 0) for at in range(60)]
+    planned, repartition = rows_of(training_rows(docs, labels, max_docs=50)), type(no_docs).repartition
+    monkeypatch.setattr(type(no_docs), "repartition", lambda rows, _, *key: repartition(rows, 13, *key))
+    assert rows_of(training_rows(docs, labels, max_docs=50)) == planned
+    assert len(planned) == 60 and len({(part, block) for *_, part, block in planned}) == 2
+
+
+def test_every_row_of_a_labelled_id_is_stored_and_no_other(frame):
+    texts = frame(DOCS, [(1, "one"), (1, "one"), (1, "again"), (2, ""), (3, "no label"), (None, "no id")])
+    stored = _within_bounds(texts, 2, 100, frame("doc_id bigint, label int", [(1, 1), (2, 0), (4, 1)]))
+    assert rows_of(stored, "text", "label") == [("", 0), ("again", 1), ("one", 1), ("one", 1)]
+
+
 def test_wide_filters_learn_word_order():
     texts = [f"{prose(at, 4, 30)} {'not fine' if at % 2 else 'fine not'} {prose(-at, 4, 30)}" for at in range(600)]
     buckets, labels, network = word_buckets(pa.array(texts)), np.arange(600) % 2, TextCnn()

@@ -18,13 +18,16 @@ def _agreed_labels(labels: DataFrame, column: str) -> DataFrame:
     return votes.where("label = highest").drop("highest")
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    """`doc_id`, `text` and `label` of all rows whose labels of 0 or 1 agree. Few other texts reach the join."""
+def texts_and_labels(docs: DataFrame, labels: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """`doc_id` and `text` of all rows whose labels of 0 or 1 agree and of few others, and `doc_id` and `label`.
+
+    No text is shuffled. The caller brings the two together wherever it sends the texts anyway.
+    """
     agreed = _agreed_labels(labels, column).withColumn("doc_id", F.col("doc_id").cast("long"))
-    return probably_among(texts_of(docs), agreed.select("doc_id"), agreed.count()).join(agreed, "doc_id")
+    return probably_among(texts_of(docs).dropna(subset="doc_id"), agreed.select("doc_id"), agreed.count()), agreed
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_docs: int) -> DataFrame:
-    """The `labelled_texts` of at most `max_docs` ids, chosen by the ids' hashes."""
+    """`doc_id`, `text` and `label` of at most `max_docs` ids whose labels agree, chosen by the ids' hashes."""
     agreed = _agreed_labels(labels, column).join(docs.select("doc_id"), "doc_id", "left_semi")
     return texts_of(docs).join(F.broadcast(agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)), "doc_id")

@@ -14,11 +14,11 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordpairs.llm.batches import Columns, map_chunk_stream, map_chunks, map_groups, texts_of
-from wordpairs.llm.labelled import labelled_texts
+from wordpairs.llm.labelled import texts_and_labels
 from wordpairs.llm.languages import Languages, discover_languages, language_groups, merge_groups
 from wordpairs.llm.text_cnn import BlockSum, Examples, TextCnn, one_block, sigmoid, word_buckets
 from wordpairs.shipping import ship_library
@@ -27,6 +27,8 @@ from wordpairs.sources.scratch import collect_once, materialize, release
 _HELD_OUT_SHARE = 5
 # Parts are planned a little below the bounds, so that most of them make a single block.
 _PART_FILL = 0.9
+# Parts reach their tasks by a hash. With tasks to spare, few of them get more than one.
+_TASKS_PER_PART = 4
 _MERGED_PARTS = 16
 _SUMS_PER_ROW = 8
 _GROUPS = "part int, sums array<float>, size bigint"
@@ -86,29 +88,44 @@ def calibrate(
     return calibrate_blocks(one_block(logits, languages, labels), n_languages)
 
 
-def _within_bounds(labelled: DataFrame, max_docs: int, max_bytes: int) -> DataFrame:
+def _dealt(texts: DataFrame, labels: DataFrame | None, n_parts: int) -> DataFrame:
+    """The labelled texts, with all of a `part` in one task. `labels` travel along, so no join moves a text again."""
+    rows, key = (texts, "text") if labels is None else (texts.unionByName(labels, allowMissingColumns=True), "doc_id")
+    part = F.pmod(F.xxhash64(key), F.lit(n_parts)).cast("int")
+    dealt = rows.withColumn("part", part).repartition(_TASKS_PER_PART * n_parts, "part")
+    if labels is None:
+        return dealt
+    return dealt.withColumn("label", F.max("label").over(Window.partitionBy("part", key))).dropna()
+
+
+def _within_bounds(texts: DataFrame, max_docs: int, max_bytes: int, labels: DataFrame | None = None) -> DataFrame:
     """Store every text whole, with its `label`, its hash `order`, and the `part` and `block` that it is dealt to.
 
-    A block keeps both bounds, except that a text above `max_bytes` is a block of its own.
+    A text brings its label, or gets that of its `doc_id` in `labels` and is left out if there is none.
+
+    A block keeps both bounds, except that a text above `max_bytes` is a block of its own. Every block costs a set of
+    sums in every epoch, so the blocks follow from the texts and the bounds alone, whatever the number of tasks.
     """
 
     def number_blocks(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        block = n_docs = n_bytes = 0
+        last_part = block = n_docs = n_bytes = 0
         for chunk in chunks:
             blocks = []
-            for size in chunk["size"].to_pylist():
+            for part, size in zip(chunk["part"].to_pylist(), chunk["size"].to_pylist(), strict=True):
+                if part != last_part:
+                    last_part, block, n_docs, n_bytes = part, 0, 0, 0
                 if n_docs == max_docs or n_bytes + size > max_bytes:
                     block, n_docs, n_bytes = block + 1, 0, 0
                 n_docs, n_bytes = n_docs + 1, n_bytes + size
                 blocks.append(block)
             yield {name: chunk[name] for name in ("text", "label", "order", "part")} | {"block": blocks}
 
-    sized = labelled.withColumns({"order": F.xxhash64("text"), "size": F.octet_length("text")})
-    all_docs, all_bytes = sized.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    all_docs, all_bytes = texts.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
     n_parts = max(1, math.ceil(max(all_docs / max_docs, all_bytes / max_bytes) / _PART_FILL))
-    dealt = sized.repartition(n_parts, F.xxhash64(*labelled.columns)).sortWithinPartitions("order", "label")
+    sized = _dealt(texts, labels, n_parts).withColumns({"order": F.xxhash64("text"), "size": F.octet_length("text")})
+    ordered = sized.sortWithinPartitions("part", "order", "label")
     schema = "text string, label int, order bigint, part int, block int"
-    return materialize(map_chunk_stream(dealt.withColumn("part", F.spark_partition_id()), number_blocks, schema))
+    return materialize(map_chunk_stream(ordered, number_blocks, schema), "zstd")
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Examples]]:
@@ -211,7 +228,8 @@ def fit_toxicity(
     thresholds of that very network. Without both kinds of label there is nothing to learn, and every text scores near
     the smoothed share of toxic ones.
     """
-    stored = _within_bounds(labelled_texts(docs, labels, "toxic"), max_docs, max_bytes)
+    texts, agreed = texts_and_labels(docs, labels, "toxic")
+    stored = _within_bounds(texts, max_docs, max_bytes, agreed)
     is_held_out = F.col("order") % _HELD_OUT_SHARE == 0
     taught, held_out, network = stored.where(~is_held_out), stored.where(is_held_out), TextCnn()
     network.fit_blocks(partial(_sum_blocks, taught, _examples), partial(_sum_blocks, held_out, _examples))
