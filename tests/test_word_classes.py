@@ -1,6 +1,7 @@
 """Word classes are learnt without moving the pairs in every turn."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import final_plan, rows_of
 from wordpairs.learning import word_classes
@@ -35,3 +36,27 @@ def test_class_patterns_are_the_same_when_a_hot_word_is_sliced(pairs):
     assert rows_of(sliced) == rows_of(whole)
     patterns = rows_of(word_classes.class_patterns(pairs, sliced), "c12")
     assert sum(count for (count,) in patterns) == sum(count for *_, count in COUNTS)
+
+
+def test_a_turn_takes_up_only_the_pairs_of_words_that_moved(pairs):
+    seeds = word_classes._seed_classes(pairs, n_classes=2, slice_size=5)
+    ends = word_classes._ends_by_partner(pairs, seeds)
+    from_all, from_moved = (word_classes._company(some, seeds, 2) for some in (ends, ends.where("partner = 'The'")))
+    ends.unpersist()
+    assert rows_of(from_moved) == rows_of(from_all)
+
+
+def test_the_company_equals_a_recount_after_any_moves(pairs):
+    classes = word_classes._seed_classes(pairs, n_classes=3, slice_size=5)
+    ends = word_classes._ends_by_partner(pairs, classes)
+    for draw in (1, 2, 2, 3):
+        words = word_classes._company(ends, classes, n_classes=3)
+        class_of = dict(rows_of(words, "word", "word_class"))
+        expected = {word: [0] * 6 for word in class_of}
+        for w1, w2, count in COUNTS:
+            expected[w1][class_of[w2]] += count
+            expected[w2][3 + class_of[w1]] += count
+        assert dict(rows_of(words, "word", "company")) == expected
+        drawn = F.pmod(F.hash("word", F.lit(draw)), F.lit(3))
+        classes = words.withColumns({"old_class": F.col("word_class"), "word_class": drawn})
+    ends.unpersist()

@@ -23,14 +23,19 @@ def _label_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _seed_classes(pairs: DataFrame, n_classes: int, slice_size: int) -> DataFrame:
-    """The start: the most frequent words have a class each, and all others share class 0.
+    """The first move: all words have the `old_class` 0, and the most frequent ones leave it for a class each.
 
-    A word also gets its `occurrences`, and the number of `slices` of about `slice_size` that its pairs fill.
+    A word also gets its `company` before that move, and the number of `slices` of about `slice_size` that its pairs
+    fill.
     """
     sizes = F.sum("c12").alias("occurrences"), F.expr(f"int(count(*) DIV {slice_size} + 1) AS slices")
-    words = materialize(by_word(pairs).groupBy("word").agg(*sizes), "zstd")
+    c1 = F.expr("sum(IF(is_first AND partner IS NOT NULL, c12, 0)) AS c1")
+    c2 = F.expr("sum(IF(NOT is_first AND partner IS NOT NULL, c12, 0)) AS c2")
+    words = materialize(by_word(pairs).groupBy("word").agg(*sizes, c1, c2), "zstd")
     seeds = F.lit([row.word for row in words.orderBy(F.desc("occurrences"), "word").take(n_classes - 1)])
-    return words.withColumn("word_class", F.array_position(seeds, F.col("word")).cast("int"))
+    word_class, others = F.array_position(seeds, F.col("word")).cast("int"), ", 0" * (n_classes - 1)
+    company = F.expr(f"array(c1{others}, c2{others}) AS company")
+    return words.select("word", F.lit(0).alias("old_class"), word_class.alias("word_class"), "slices", company)
 
 
 def _ends_by_partner(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -42,15 +47,27 @@ def _ends_by_partner(pairs: DataFrame, words: DataFrame) -> DataFrame:
     return cache_in_place(ends.repartition(partitions, "partner", "slice"))
 
 
+def _changes(ends: DataFrame, classes: DataFrame, n_classes: int) -> DataFrame:
+    """The ends whose partner has moved, with the places in the word's company that have `lost` and `gained` `c12`."""
+    moved = classes.where("word_class != old_class").selectExpr(
+        "word AS partner", "explode(sequence(0, slices - 1)) AS slice", "old_class", "word_class"
+    )
+    side = f"IF(is_first, 0, {n_classes})"
+    return ends.join(moved.hint("shuffle_hash"), ["partner", "slice"]).selectExpr(
+        "word", f"{side} + old_class AS lost", f"{side} + word_class AS gained", "c12"
+    )
+
+
 def _company(ends: DataFrame, classes: DataFrame, n_classes: int) -> DataFrame:
-    """Store every word with its class and `company`: how often each class follows it, and then precedes it."""
-    partners = classes.selectExpr("word AS partner", "explode(sequence(0, slices - 1)) AS slice", "word_class")
-    neighbours = ends.join(partners.hint("shuffle_hash"), ["partner", "slice"]).selectExpr(
-        "word", f"IF(is_first, 0, {n_classes}) + word_class AS neighbour", "c12"
+    """Store every word with its class and `company`: how often each class follows it, and then precedes it.
+
+    `classes` holds the company under every word's `old_class`, so only the pairs of words that moved are shuffled.
+    """
+    counts = ", ".join(
+        f"sum(coalesce(company[{at}], IF(gained = {at}, c12, IF(lost = {at}, -c12, 0))))" for at in range(2 * n_classes)
     )
-    counts = ", ".join(f"sum(IF(neighbour = {at}, c12, 0))" for at in range(2 * n_classes))
     own = (F.max(column).alias(column) for column in ("word_class", "slices"))
-    words = neighbours.unionByName(classes, allowMissingColumns=True).groupBy("word")
+    words = _changes(ends, classes, n_classes).unionByName(classes, allowMissingColumns=True).groupBy("word")
     return materialize(words.agg(*own, F.expr(f"array({counts}) AS company")), "zstd")
 
 
@@ -84,8 +101,7 @@ def _exchange(words: DataFrame, between: np.ndarray, turn: int) -> DataFrame:
 
     sits_out = F.pmod(F.hash("word"), F.lit(4)) == turn % 4
     choice = F.when(sits_out, F.col("word_class")).otherwise(best_class("company"))
-    occurrences = " + ".join(f"company[{at}]" for at in range(2 * n_classes))
-    return words.select("word", choice.alias("word_class"), F.expr(f"{occurrences} AS occurrences"), "slices")
+    return words.select("word", F.col("word_class").alias("old_class"), choice.alias("word_class"), "slices", "company")
 
 
 def induce_classes(
@@ -100,17 +116,18 @@ def induce_classes(
     ends = _ends_by_partner(pairs, seeds)
     company = _company(ends, seeds, n_classes)
     between, history = _counts_between(company, n_classes), []
-    while True:
+    while len(history) <= 2 or history[-1] - max(history[:-2]) > min_gain:
         classes = materialize(_exchange(company, between, len(history)), "zstd")
         release(company)
         company = _company(ends, classes, n_classes)
+        release(classes)
         between = _counts_between(company, n_classes)
         history.append(mutual_information(between))
-        if len(history) > 2 and history[-1] - max(history[:-2]) <= min_gain:
-            release(company)
-            ends.unpersist()
-            return classes.drop("slices")
-        release(classes)
+    ends.unpersist()
+    occurrences = " + ".join(f"company[{at}]" for at in range(2 * n_classes))
+    classes = materialize(company.selectExpr("word", "word_class", f"{occurrences} AS occurrences"), "zstd")
+    release(company)
+    return classes
 
 
 def class_patterns(pairs: DataFrame, classes: DataFrame, n_examples: int = 5) -> DataFrame:
