multi_grain_top_pairs: hold fewer pairs in each task

Symptom: Ranking per year, century and all time spills on large corpora, as every record counts three times in tasks of the usual size.
Evidence: On 5 million lines the largest task held 304 MB, in a stage that summed the already summed counts again beside its sort; the first count held 151 MB.
Fix: Scans and shuffles get a task for every 4 MB of input, and counts that are already summed skip the second hash table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1788 -> 1542 s, shuffle 7.59 -> 7.94 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.30 GB, longest task 37 -> 6 s, peak JVM execution memory of a task 944 -> 197 MB; at 6 GB of input CPU 8140 -> 6988 s, shuffle 39.39 -> 45.04 GB, spill 6.91 -> 0.00 GB, read 16.29 -> 18.11 GB, longest task 70 -> 6 s, peak JVM execution memory of a task 973 -> 235 MB; with hot keys, at 1 GB of input CPU 1422 -> 1509 s, shuffle 7.60 -> 7.93 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.30 GB, longest task 34 -> 7 s, peak JVM execution memory of a task 944 -> 197 MB.

@@ -102,12 +102,14 @@ def with_totals(counts: DataFrame, words: DataFrame, scope: Scope = DECADE) -> D
     return scope.attach(joined, totals).select(*counts.columns, "n", "c1", "c2")
 
 
-def sum_with_totals(parts: DataFrame, scope: Scope = DECADE) -> DataFrame:
+def sum_with_totals(parts: DataFrame, scope: Scope = DECADE, summed: bool = False) -> DataFrame:
     """Sum stored counts, a few rows to a pair, and add `n`, `c1` and `c2`, in one shuffle by each word.
 
     This moves far less than `with_totals` where the table of words is not needed for itself. Most words have few
     pairs, which are totalled in the task that receives them. The few common words have their totals broadcast
     and their pairs spread by the partner. Which words count as common has no bearing on the result.
+
+    Parts that are already `summed` to one row a pair are only sorted, without a hash table beside the sort.
     """
     parts = parts.select(scope.key(*PAIR, "c12"))
     common = parts.sparkSession.createDataFrame(parts.dropna(subset=PAIR).freqItems(PAIR, _COMMON_SHARE).toArrow())
@@ -123,8 +125,10 @@ def sum_with_totals(parts: DataFrame, scope: Scope = DECADE) -> DataFrame:
     def total_of(word: str) -> Column:
         return F.coalesce("known", F.sum("c12").over(Window.partitionBy(word, "salt", *scope.columns)))
 
-    pairs = dealt_by(parts, "w1", "w2").groupBy(scope.key(*PAIR, "salt", "known"))
-    firsts = pairs.agg(F.sum("c12").alias("c12")).select(*parts.columns, total_of("w1").alias("c1"))
+    pairs = dealt_by(parts, "w1", "w2")
+    if not summed:
+        pairs = pairs.groupBy(scope.key(*PAIR, "salt", "known")).agg(F.sum("c12").alias("c12"))
+    firsts = pairs.select(*parts.columns, total_of("w1").alias("c1"))
     both = dealt_by(firsts, "w2", "w1").withColumn("c2", total_of("w2")).dropna(subset=PAIR)
     return scope.attach(both, decade_totals(parts, scope)).select(*parts.columns, "n", "c1", "c2")
 

@@ -20,14 +20,14 @@ def score_counts(counts: DataFrame, scope: Scope = DECADE) -> DataFrame:
     return score_pairs(with_totals(counts, materialize(word_counts(counts, scope)), scope))
 
 
-def score_parts(parts: DataFrame, scope: Scope = DECADE) -> DataFrame:
+def score_parts(parts: DataFrame, scope: Scope = DECADE, summed: bool = False) -> DataFrame:
     """Sum, prune and score stored counts, of which a pair may have a few rows. Other columns are dropped."""
-    return score_pairs(sum_with_totals(parts, scope))
+    return score_pairs(sum_with_totals(parts, scope, summed))
 
 
 def strongest_pairs(clean_records: DataFrame, scope: Scope, k: int = 10) -> DataFrame:
     """The `k` best scored pairs of each period, whatever the thresholds."""
-    scores = score_parts(materialize(pair_counts(clean_records, scope), "zstd"), scope)
+    scores = score_parts(materialize(pair_counts(clean_records, scope), "zstd"), scope, summed=True)
     return top_k_per_decade(scores, k, scope).select(scope.key("rank", *PAIR, "c12", "npmi"))
 
 

@@ -9,6 +9,7 @@ from wordpairs.operators.cleaning import clean_ngrams, respell
 from wordpairs.operators.counting import pair_counts
 from wordpairs.operators.joins import DECADE_PAIR, PAIR, PERIOD, Scope
 from wordpairs.operators.ranking import top_k_per_decade
+from wordpairs.operators.sizing import small_tasks
 from wordpairs.operators.text import dated_tokens, place_records, tokenize
 from wordpairs.plans.intake import accept_typed_corpus, build_page_corpus
 from wordpairs.plans.mining import Mining, mine, strongest_pairs
@@ -62,7 +63,10 @@ def sliding_period_top_pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 def multi_grain_top_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """The ten strongest pairs of each year, of each century and of all time."""
-    return strongest_pairs(periods.at_every_grain(Inputs(spark, tables).clean_records()), periods.GRAIN_PERIOD)
+    records = periods.at_every_grain(Inputs(spark, tables).clean_records())
+    # Every record counts three times, so tasks of the usual size would hold more pairs than fit in memory.
+    with small_tasks(records):
+        return materialize(strongest_pairs(records, periods.GRAIN_PERIOD))
 
 
 def _both_corpora(inputs: Inputs, quarantine: str | None = None) -> DataFrame:
