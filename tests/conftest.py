@@ -3,10 +3,11 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests.comparing import final_plan
 from wordpairs.session import build_session
 
 # The inputs are tiny, so these settings trade peak speed for a quick start of every job.
@@ -77,3 +78,16 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The physical plan of every table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(final_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

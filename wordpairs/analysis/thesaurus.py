@@ -26,11 +26,18 @@ _ROUNDING_MARGIN = 1e-7
 def _unit_cells(collocations: DataFrame, min_contexts: int) -> DataFrame:
     """The `weight` of each word in each context that it shares with others, and that context's `n_users`."""
     ends = by_word(collocations.where("npmi > 0"))
-    cells = materialize(ends.selectExpr(*_WORD, "concat(IF(is_first, '>', '<'), partner) AS context", "npmi"))
-    norms = cells.groupBy(_WORD).agg(F.count("*").alias("n_contexts"), F.expr("sqrt(sum(npmi * npmi)) AS norm"))
-    users = cells.groupBy(_CONTEXT).agg(F.count("*").alias("n_users"))
-    scaled = join_aggregate(cells, norms.where(F.col("n_contexts") >= min_contexts), _WORD)
-    shared = join_aggregate(scaled, users.where("n_users > 1"), _CONTEXT)
+    words = ends.groupBy(_WORD).agg(
+        F.count("*").alias("n_contexts"),
+        F.count_if("is_first").alias("n_followers"),
+        F.expr("sqrt(sum(npmi * npmi)) AS norm"),
+    )
+    has_vector = F.col("n_contexts") >= min_contexts
+    words = materialize(words.where(has_vector | F.expr("n_contexts > 1")))
+    # A word is the context of those that follow it and of those that precede it, so its own counts are their numbers.
+    sides = "stack(2, concat('<', word), n_followers, concat('>', word), n_contexts - n_followers)"
+    users = words.selectExpr("decade", f"{sides} AS (context, n_users)").where("n_users > 1")
+    cells = ends.selectExpr(*_WORD, "concat(IF(is_first, '>', '<'), partner) AS context", "npmi")
+    shared = cells.join(words.where(has_vector), _WORD).join(users, _CONTEXT)
     return materialize(shared.selectExpr(*_WORD, "context", "npmi / norm AS weight", "n_users"))
 
 
@@ -129,12 +136,14 @@ def similar_words(
 ) -> DataFrame:
     """Per decade and word, the `k` words with the highest cosine among those sharing `min_shared` contexts.
 
+    The collocations are read twice, so pass stored ones.
     `max_rare_users` only chooses how a context is searched. It never changes the result.
     """
     cells = _unit_cells(collocations, min_contexts)
     is_rare = F.col("n_users") <= max_rare_users
-    rare, common = cells.where(is_rare), cells.where(~is_rare)
-    shared = rare.join(_as_neighbours(rare), _CONTEXT)
+    rare, common = _as_neighbours(cells.where(is_rare)), cells.where(~is_rare).drop("n_users")
+    # The two sides are named only after the join, so that they share one scan and one shuffle.
+    shared = rare.join(rare, _CONTEXT).toDF(*_CONTEXT, "word", "weight", "neighbour", "neighbour_weight")
     if not common.isEmpty():
         matches = shared.select(_MATCH).union(_nearest_by_common_contexts(common, k, min_shared).select(_MATCH))
         shared = shared.unionByName(_shared_cells(matches, common))

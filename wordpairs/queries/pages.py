@@ -39,8 +39,9 @@ def suggest_usual_wording(spark: SparkSession, tables: str) -> DataFrame:
     """The word pairs on pages that are unknown in their decade, each with the usual wording by a similar word."""
     inputs = Inputs(spark, tables)
     pages, run = inputs.read_texts("book_pages"), inputs.mining()
-    neighbours = thesaurus.similar_words(run.collocations)
-    return wording.suggest_wording(pages, inputs.stopwords(), run.counts, run.collocations, neighbours)
+    collocations = materialize(run.collocations.select(*DECADE_PAIR, "npmi"))
+    neighbours = thesaurus.similar_words(collocations)
+    return wording.suggest_wording(pages, inputs.stopwords(), run.counts, collocations, neighbours)
 
 
 def three_word_phrases(spark: SparkSession, tables: str) -> DataFrame:

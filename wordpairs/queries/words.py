@@ -8,6 +8,7 @@ from wordpairs.learning.next_words import likeliest_followers
 from wordpairs.learning.word_classes import class_patterns, induce_classes, with_class_patterns
 from wordpairs.operators.cleaning import filter_alphabetic
 from wordpairs.operators.counting import bigram_counts
+from wordpairs.operators.joins import DECADE_PAIR
 from wordpairs.plans.mining import score_parts
 from wordpairs.queries.inputs import Inputs
 from wordpairs.sources.scratch import materialize
@@ -15,7 +16,8 @@ from wordpairs.sources.scratch import materialize
 
 def similar_words(spark: SparkSession, tables: str) -> DataFrame:
     """A thesaurus per decade: each word's five neighbours that keep the most similar company."""
-    return thesaurus.similar_words(Inputs(spark, tables).mining().collocations)
+    collocations = Inputs(spark, tables).mining().collocations
+    return thesaurus.similar_words(materialize(collocations.select(*DECADE_PAIR, "npmi")))
 
 
 def approx_interchangeable_words(spark: SparkSession, tables: str) -> DataFrame:
