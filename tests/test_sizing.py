@@ -2,12 +2,19 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from tests.comparing import close_to, rows_of
+from wordpairs.functions.words import LETTERS
 from wordpairs.operators import periods, sizing
-from wordpairs.operators.counting import pair_counts, sum_with_totals, with_totals, word_counts
+from wordpairs.operators.cleaning import filter_alphabetic
+from wordpairs.operators.counting import clean_pair_counts, pair_counts, sum_with_totals, with_totals, word_counts
+from wordpairs.operators.joins import Scope
+from wordpairs.operators.text import tokenize
 from wordpairs.plans.mining import strongest_pairs
 from wordpairs.queries import variants
 from wordpairs.sources.filesystem import folder_bytes
+from wordpairs.sources.tables import SCHEMAS
 
 RECORDS = "w1 string, w2 string, year int, occurrences bigint"
 
@@ -22,6 +29,11 @@ def shuffle_sizes(plan: str, last_key: str) -> list[int]:
     return [int(size) for size in re.findall(rf"Exchange hashpartitioning\([^)]*\b{last_key}#\d+L?, (\d+)\)", plan)]
 
 
+def rows_per_task(rows) -> list[int]:
+    """How many rows each task gets that gets any."""
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def test_tasks_follow_the_size_of_the_files_only_inside_the_block(spark, frame, tmp_path, configure, monkeypatch):
     configure({"spark.sql.files.openCostInBytes": 1})
     spark.range(5000, numPartitions=1).write.parquet(folder := f"{tmp_path}/with space")
@@ -58,3 +70,53 @@ def test_summed_counts_get_the_same_totals_with_null_keys_zeros_and_repeated_rec
     assert rows_of(totals) == rows_of(with_totals(counts, word_counts(counts, scope), scope))
     assert rows_of(totals.where("grain = 'all' AND c12 > 0"), "c12", "n", "c1", "c2") == [(4, 18, 10, 12)]
     assert rows_of(strongest_pairs(periods.at_every_grain(frame(RECORDS)), scope)) == []
+
+
+def test_one_large_row_group_is_cut_evenly_even_after_a_short_first_row(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.files.openCostInBytes": 1})
+    text = "array_join(transform(sequence(0, IF(id = 0, 0, 30)), at -> md5(concat(id, ' ', at))), ' ') AS text"
+    spark.range(900, numPartitions=1).selectExpr(text).write.parquet(folder := f"{tmp_path}/texts")
+    cut_into(9, spark, folder, monkeypatch)
+    stored = sizing.in_small_row_groups(table := spark.read.parquet(folder))
+    with sizing.small_tasks(table):
+        assert rows_per_task(table) == [900] and max(rows_per_task(stored)) < 150
+    assert rows_of(stored) == rows_of(table) and spark.conf.get("parquet.block.size", None) is None
+
+
+def test_documents_are_counted_in_tasks_that_follow_the_input(spark, small_tables, configure, monkeypatch):
+    expected = rows_of(variants.document_collocations(spark, small_tables))
+    configure({"spark.sql.files.openCostInBytes": 1})
+    cut_into(9, spark, f"{small_tables}/documents.parquet", monkeypatch)
+    scans = []
+
+    def watched(documents):
+        scans.append((documents.rdd.getNumPartitions(), rows_per_task(documents)))
+        return tokenize(documents)
+
+    monkeypatch.setattr(variants, "tokenize", watched)
+    assert rows_of(variants.document_collocations(spark, small_tables)) == close_to(expected)
+    [(n_tasks, shares)] = scans
+    assert n_tasks >= 9 and max(shares) < sum(shares) / 4
+
+
+def test_clean_pairs_get_the_same_counts_under_the_shorter_key(frame):
+    odd = [(None, "tea", 1900, 4), ("red", None, 1900, 3), ("", "tea", 1900, 1), ("red hot", "tea", 1900, 1)]
+    words = [("ab", "c", 1900, 2), ("a", "bc", 1900, 3), ("thé", "שחור", None, 1), ("old", "old", 1901, None)]
+    clean, scope = filter_alphabetic(frame(RECORDS, [*odd, *words] * 2), LETTERS), Scope(("year",))
+    counts = clean_pair_counts(clean, scope)
+    assert counts.dtypes == pair_counts(clean, scope).dtypes and counts.count() == len(words)
+    assert rows_of(counts) == rows_of(pair_counts(clean, scope))
+
+
+def test_documents_count_whatever_their_ids_and_odd_ones_add_nothing(spark, frame, tmp_path):
+    def collocations(name: str, documents: list[tuple]) -> list[tuple]:
+        frame(SCHEMAS["documents"], documents).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        return rows_of(variants.document_collocations(spark, f"{tmp_path}/{name}"), "lang", "w1", "w2", "c12")
+
+    # These texts are made up for the test.
+    text = "green tea, green tea, red wine, old wine"
+    odd = [(2, None, "en"), (3, "", "en"), (4, "tea", "en"), (5, text, None)]
+    copies = [(1, text, "en"), (1, text, "en"), (None, text, "en")]
+    found = collocations("mixed", [*copies, (6, "red tea, red tea, old ale, red ale", ""), *odd])
+    assert found == [("", "red", "tea", 2), ("en", "old", "wine", 3), ("en", "red", "wine", 3)]
+    assert collocations("odd", odd) == collocations("empty", []) == []

document_collocations: hold fewer pairs in each task

Symptom: Counting the word pairs of a document collection can spill, as each task keeps every distinct pair of a whole Parquet row group in memory.
Evidence: On 0.51 GB of documents the largest counting task held 369 MB and the final sum 101 MB. A scan cannot cut a row group, so smaller splits alone do not help.
Fix: Store the texts in small row groups until they are counted, and size the tasks by the input. A shorter key and zstd for the counts make up for the disk that the copy takes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1282 -> 1090 s, shuffle 4.66 -> 5.81 GB, spill 1.38 -> 0.00 GB, read 2.72 -> 3.23 GB, longest task 68 -> 6 s, peak JVM execution memory of a task 944 -> 285 MB; at 6 GB of input CPU 5412 -> 4609 s, shuffle 18.19 -> 24.90 GB, spill 8.31 -> 0.00 GB, read 13.72 -> 17.11 GB, longest task 89 -> 7 s, peak JVM execution memory of a task 944 -> 285 MB; with hot keys, at 1 GB of input CPU 324 -> 410 s, shuffle 1.05 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.63 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -25,6 +25,13 @@ def pair_counts(ngrams: DataFrame, scope: Scope, *more: Column) -> DataFrame:
     return ngrams.groupBy(scope.key(*PAIR)).agg(F.sum("occurrences").alias("c12"), *more)
 
 
+def clean_pair_counts(clean_records: DataFrame, scope: Scope) -> DataFrame:
+    """`pair_counts` with a shorter key. Clean words hold no space, so both can be counted as one text in `w1`."""
+    joined = clean_records.withColumns({"w1": F.concat_ws(" ", *PAIR), "w2": F.lit(None).cast("string")})
+    words = {"w1": F.substring_index("w1", " ", 1), "w2": F.substring_index("w1", " ", -1)}
+    return pair_counts(joined, scope).withColumns(words)
+
+
 def bigram_counts(ngrams: DataFrame, *more: Column) -> DataFrame:
     """Sum yearly records per decade and ordered pair."""
     return pair_counts(with_decade(ngrams), DECADE, *more)

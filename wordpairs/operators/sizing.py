@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from wordpairs.session import overridden
+from wordpairs.sources.scratch import materialize
 
 # This much compressed input has up to about a million distinct pairs, which one task can count or sort in memory.
 _TASK_BYTES = 4 << 20
@@ -37,3 +38,19 @@ def small_tasks(rows: DataFrame) -> Iterator[int]:
     }
     with overridden(spark, settings):
         yield n_tasks
+
+
+def in_small_row_groups(rows: DataFrame) -> DataFrame:
+    """Store rows so that `small_tasks` can cut their scan, however large the row groups that they came in.
+
+    Compressed texts take less disk this way than in the shuffle that repartitioning them would need.
+    """
+    settings = {
+        # Several row groups to a task keep the tasks even.
+        "parquet.block.size": str(_TASK_BYTES // 4),
+        # Parquet would otherwise look at a group's size only every 100 to 10,000 rows, however long they are.
+        "parquet.page.size.row.check.min": "1",
+        "parquet.page.size.row.check.max": "10",
+    }
+    with overridden(rows.sparkSession, settings):
+        return materialize(rows, "zstd")

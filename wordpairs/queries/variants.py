@@ -6,15 +6,15 @@ from wordpairs.analysis.comparison import pool_records, pooled_counts, typical_p
 from wordpairs.functions.words import LETTERS, LETTERS_AND_MARKS, compose_accents, fold_case
 from wordpairs.operators import periods
 from wordpairs.operators.cleaning import clean_ngrams, respell
-from wordpairs.operators.counting import pair_counts
+from wordpairs.operators.counting import clean_pair_counts
 from wordpairs.operators.joins import DECADE_PAIR, PAIR, PERIOD, Scope
 from wordpairs.operators.ranking import top_k_per_decade
-from wordpairs.operators.sizing import small_tasks
+from wordpairs.operators.sizing import in_small_row_groups, small_tasks
 from wordpairs.operators.text import dated_tokens, place_records, tokenize
 from wordpairs.plans.intake import accept_typed_corpus, build_page_corpus
 from wordpairs.plans.mining import Mining, mine, strongest_pairs
 from wordpairs.queries.inputs import THRESHOLDS, Inputs
-from wordpairs.sources.scratch import materialize, scratch_path
+from wordpairs.sources.scratch import materialize, release, scratch_path
 from wordpairs.sources.stop_lists import stopwords_from
 
 # The commonest English function words, for collections that come without a stop list.
@@ -37,9 +37,16 @@ def extract_from_pages(spark: SparkSession, tables: str) -> DataFrame:
 def document_collocations(spark: SparkSession, tables: str) -> DataFrame:
     """The collocations of an undated document collection, per language."""
     language = Scope(("lang",))
-    records = place_records(tokenize(Inputs(spark, tables).read_texts("documents")), "lang")
-    counts = pair_counts(clean_ngrams(records, stopwords_from(spark, _BASIC_STOP_WORDS), LETTERS), language)
-    return Mining(materialize(counts), THRESHOLDS, language).collocations.select("lang", *PAIR, "c12", "npmi")
+    documents = Inputs(spark, tables).read_texts("documents")
+    # A text's pairs take many times its room, so those of one large row group would outgrow a task's memory.
+    texts = in_small_row_groups(documents.select("lang", "text").dropna())
+    with small_tasks(documents):
+        records = place_records(tokenize(texts), "lang")
+        clean = clean_ngrams(records, stopwords_from(spark, _BASIC_STOP_WORDS), LETTERS)
+        counts = materialize(clean_pair_counts(clean, language), "zstd")
+    release(texts)
+    with small_tasks(counts):
+        return Mining(counts, THRESHOLDS, language).collocations.select("lang", *PAIR, "c12", "npmi")
 
 
 def case_folded_collocations(spark: SparkSession, tables: str) -> DataFrame:
